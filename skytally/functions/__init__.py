@@ -7,6 +7,6 @@ package's own constants are ever put into such text; text from users or data goe
 `pyspark.sql.functions.lit`.
 """
 
-from skytally.functions.columns import named, stacked
+from skytally.functions.columns import named, settled, stacked
 
-__all__ = ["named", "stacked"]
+__all__ = ["named", "settled", "stacked"]

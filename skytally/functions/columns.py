@@ -15,3 +15,14 @@ def stacked(expressions: Mapping[str, str], label: str, value: str) -> Column:
     """A generator of one row per entry, with its key in column `label` and its result in `value`."""
     entries = ", ".join(f"'{key}', {expression}" for key, expression in expressions.items())
     return F.expr(f"stack({len(expressions)}, {entries}) AS (`{label}`, `{value}`)")
+
+
+def settled(**expressions: str) -> Column:
+    """Like `named`, for costly values that later filters test.
+
+    Catalyst copies a projected expression into every filter on it, along with all that it is
+    computed from. It does not look into a generator, so these columns come from one of one row.
+    The expressions must not reach into structs: Spark 4.1 then prunes the wrong columns.
+    """
+    members = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
+    return F.expr(f"inline(array(named_struct({members})))")

@@ -1,15 +1,22 @@
 """JSON decoding that coerces nothing.
 
-`from_json` lets a number pass for a string and a quoted "NaN" for a number. Here a document is
-parsed into a variant, whose values remember how they were written, and each known field is checked
-against the declared schema. Missing fields, nulls and unknown fields always pass.
+`from_json` is fast, but it takes any value for a string and does not say what it failed on. So the
+few documents about which it leaves doubt are parsed again into a variant, whose values remember
+how they were written, and each known field is checked against the declared schema. Missing fields,
+nulls and unknown fields always pass.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from skytally.schemas import DOUBLE, LONG, TEXT
+from skytally.schemas import DOUBLE, LONG, TEXT, record
+
+_STANDARD_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                        'columnNameOfCorruptRecord', 'unparsed')"""
+
+# How a list, object, number or boolean looks once `from_json` has taken it for a string.
+_COERCED = r'\A(?:[\[{"]|(?:[-+.0-9eE]+|true|false)\z)'
 
 # For each declared type: what to call it, and the variant types that may stand for it.
 _SCALARS = {
@@ -19,46 +26,61 @@ _SCALARS = {
 }
 
 
-def decode_json(text: str, schema: StructType, check: str | None = None) -> Column:
-    """Two columns for a `select`: `decoded`, and `flaw`, which is null for a sound document.
+def decode_json(text: str, schema: StructType, value: str = "decoded", flaw: str = "flaw") -> Column:
+    """Two columns for a `select`: the document's `value`, and its `flaw`, null if it has none.
 
     They come out of a generator of exactly one row. Catalyst does not copy a generator into later
     filters, so the text is parsed once however often its fields are tested.
-
-    Args:
-        text: SQL for the JSON text.
-        schema: The type of `decoded`.
-        check: SQL built from `first_flaw`, if the types to insist on are not those of `schema`.
     """
+    parsed = f"from_json({text}, '{record(schema, unparsed=TEXT).simpleString()}', {_STANDARD_JSON})"
+    failed = "parsed IS NULL OR parsed.unparsed IS NOT NULL"
+    examined = _let("document", f"try_parse_json({text})", _first_flaw(schema, "document", "$"))
+    verdict = f"""CASE WHEN {failed} THEN nvl({examined}, 'not a complete JSON object')
+                       WHEN {_may_be_coerced(schema, "parsed")} THEN {examined} END"""
     return F.expr(
-        f"""inline(transform(array(try_parse_json({text})), document -> named_struct(
-            'decoded', try_variant_get(document, '$', '{schema.simpleString()}'),
-            'flaw', IF({_is_absent('document')}, 'not a complete JSON object',
-                       {check or first_flaw(schema)}))))"""
+        f"""inline(transform(array({parsed}),
+                             parsed -> named_struct('{value}', parsed, '{flaw}', {verdict})))"""
     )
 
 
-def first_flaw(kind: DataType, value: str = "document", path: str = "$") -> str:
-    """SQL that describes a part of the variant `value` that is not of its declared type, if any."""
+def _may_be_coerced(kind: DataType, value: str) -> str:
+    """SQL for whether any string in a value of `from_json` could have been something else."""
+    if isinstance(kind, StructType):
+        doubts = [_may_be_coerced(field.dataType, f"{value}.`{field.name}`") for field in kind]
+        return " OR ".join(doubt for doubt in doubts if doubt != "false") or "false"
+    if isinstance(kind, ArrayType):
+        doubt = _may_be_coerced(kind.elementType, "item")
+        return doubt if doubt == "false" else f"exists({value}, item -> {doubt})"
+    return f"{value} RLIKE r'{_COERCED}'" if kind == TEXT else "false"
+
+
+def _first_flaw(kind: DataType, value: str, path: str) -> str:
+    """SQL that describes a part of a variant that is not of its declared type, if there is one."""
     if isinstance(kind, StructType):
         members = ", ".join(f"`{field.name}`: VARIANT" for field in kind)
         flaws = ", ".join(
-            first_flaw(field.dataType, f"members.`{field.name}`", f"{path}.{field.name}")
+            _first_flaw(field.dataType, f"members.`{field.name}`", f"{path}.{field.name}")
             for field in kind
         )
-        flaw = f"""transform(array(try_cast({value} AS STRUCT<{members}>)), members ->
-            IF(members IS NULL, '{path} is not an object', coalesce({flaws})))[0]"""
+        flaw = _let(
+            "members",
+            f"try_cast({value} AS STRUCT<{members}>)",
+            f"IF(members IS NULL, '{path} is not an object', coalesce({flaws}))",
+        )
     elif isinstance(kind, ArrayType):
-        item_flaw = first_flaw(kind.elementType, "item", f"{path}[]")
-        flaw = f"""transform(array(try_cast({value} AS ARRAY<VARIANT>)), items ->
-            IF(items IS NULL, '{path} is not a list',
-               array_min(transform(items, item -> {item_flaw}))))[0]"""
+        flaws = f"transform(items, item -> {_first_flaw(kind.elementType, 'item', f'{path}[]')})"
+        flaw = _let(
+            "items",
+            f"try_cast({value} AS ARRAY<VARIANT>)",
+            f"IF(items IS NULL, '{path} is not a list', array_min({flaws}))",
+        )
     else:
         wording, accepted = _SCALARS[kind]
         written_as = f"substring_index(schema_of_variant({value}), '(', 1)"
         flaw = f"IF({written_as} IN ({accepted}), NULL, '{path} is not {wording}')"
-    return f"IF({_is_absent(value)}, NULL, {flaw})"
+    return f"IF({value} IS NULL OR is_variant_null({value}), NULL, {flaw})"
 
 
-def _is_absent(value: str) -> str:
-    return f"({value} IS NULL OR is_variant_null({value}))"
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skytally.analyses.monitoring import data_quality
 from skytally.functions import named
 from skytally.ingest.constraints import validate_messages
-from skytally.ingest.messages import distinct_messages, incoming_readings
+from skytally.ingest.messages import decoded_events, distinct_messages, on_topic
 from skytally.schemas import FORECAST, READING, EventKind
 from skytally.session import materialize
 
@@ -61,6 +61,7 @@ def ingest_reconciliation(
 
 def data_quality_by_source(readings: DataFrame, messages: DataFrame) -> DataFrame:
     """The quality checks on the stored readings, and on the incoming ones before validation."""
+    sent = decoded_events(distinct_messages(on_topic(messages, READING)), fill_missing=False)
     stored = data_quality(readings).selectExpr("'stored' AS source", "*")
-    incoming = data_quality(incoming_readings(messages)).selectExpr("'incoming' AS source", "*")
+    incoming = data_quality(sent).selectExpr("'incoming' AS source", "*")
     return stored.unionByName(incoming)

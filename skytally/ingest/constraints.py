@@ -1,8 +1,10 @@
 """What the stored tables accept, and the verdict on each message."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
+from skytally.functions import settled
 from skytally.ingest.messages import EVENT_FIELDS, decode_messages
 from skytally.schemas import MESSAGE_ID, MESSAGES, TEXT, TEXT_LIMITS, TIME, record
 
@@ -50,14 +52,16 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     `reason` and a `detail`, and is the only kind that keeps its raw value.
     """
     envelope = [name for name in messages.columns if name != "msg_value"]
+    decimals = [field for field in EVENT_FIELDS if isinstance(field.dataType, DecimalType)]
     return (
         decode_messages(messages)
-        .selectExpr("*", f"coalesce(detail, {broken_constraint(EVENT_FIELDS)}) AS objection")
+        .withColumns({field.name: F.expr(_rounded_as_written(field)) for field in decimals})
+        .select("*", settled(objection=f"coalesce(detail, {broken_constraint(EVENT_FIELDS)})"))
         .selectExpr(
             *envelope,
-            "IF(objection IS NULL, NULL, msg_value) AS msg_value",
+            "nvl2(objection, msg_value, NULL) AS msg_value",
             *[f"{narrowed(field)} AS {field.name}" for field in EVENT_FIELDS],
-            "IF(objection IS NULL, NULL, nvl(reason, 'constraint')) AS reason",
+            "nvl2(objection, nvl(reason, 'constraint'), NULL) AS reason",
             "objection AS detail",
         )
     )
@@ -82,3 +86,14 @@ def readable(letters: DataFrame) -> DataFrame:
         "make_valid_utf8(string(msg_key)) AS raw_key",
         "make_valid_utf8(string(msg_value)) AS raw_value",
     )
+
+
+def _rounded_as_written(field: StructField) -> str:
+    """SQL for a decoded measure, rounded already if a double is too coarse to say which way.
+
+    That is only so next to a half, where the digits in the message decide.
+    """
+    name, scale = field.name, field.dataType.scale
+    digits = f"try_variant_get(try_parse_json(string(msg_value)), '$.{name}', 'decimal(18,{scale})')"
+    near_half = f"abs(abs({name}) * {10**scale} % 1 - 0.5D) < 1e-6"
+    return f"IF({near_half}, nvl(double({digits}), {name}), {name})"

@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
-from skytally.functions import named
+from skytally.functions import named, settled
 from skytally.functions.clock import parse_rfc3339, rfc3339_text
-from skytally.functions.strict_json import decode_json, first_flaw
+from skytally.functions.strict_json import decode_json
 from skytally.schemas import (
     DOUBLE,
     EVENT_KINDS,
     FORECAST,
     INT,
     LONG,
-    MESSAGE_ID,
-    OUTSIDE_NAMES,
     READING,
     TEXT,
     TIME,
     EventKind,
+    outside_name,
     record,
 )
 
@@ -29,7 +28,7 @@ EVENT_FIELDS = record(
 )
 
 # What a missing or null field stands for. Any missing number is 0.
-_ZERO_TEXT = {TEXT: "", TIME: "0001-01-01T00:00:00Z"}
+_ZERO_VALUES = {TEXT: "''", TIME: "'0001-01-01T00:00:00Z'"}
 
 
 def encode_events(events: DataFrame, kind: EventKind) -> DataFrame:
@@ -37,98 +36,91 @@ def encode_events(events: DataFrame, kind: EventKind) -> DataFrame:
 
     The key is the location, which keeps each location's messages in order on a broker.
     """
-    members = ", ".join(
-        f"'{_wire_name(field)}', {rfc3339_text(field.name) if field.dataType == TIME else field.name}"
-        for field in kind.fields
-    )
+
+    def member(field: StructField) -> str:
+        value = rfc3339_text(field.name) if field.dataType == TIME else field.name
+        return f"'{outside_name(field.name)}', {value}"
+
     return events.select(
         *named(
             topic=f"'{kind.topic}'",
             msg_key="binary(concat(city, ',', state))",
-            msg_value=f"binary(to_json(named_struct({members})))",
+            msg_value=f"binary(to_json(named_struct({', '.join(map(member, kind.fields))})))",
         ),
         *[name for name in events.columns if name not in kind.fields.names],
     )
 
 
+def on_topic(messages: DataFrame, kind: EventKind) -> DataFrame:
+    """The messages on the topic of one kind of event."""
+    return messages.where(f"topic = '{kind.topic}'")
+
+
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    """Each message once, however often it was delivered."""
-    return deliveries.dropDuplicates(list(MESSAGE_ID))
+    """Each message once, however often it was delivered. Its deliveries agree in every column."""
+    return deliveries.distinct()
 
 
 def decode_messages(messages: DataFrame, *, fill_missing: bool = True) -> DataFrame:
-    """Each message with its `EVENT_FIELDS`, or with a `reason` and `detail` if it has none.
+    """Each message with its `EVENT_FIELDS`, or with the `reason` and `detail` why it has none.
 
-    Numbers are kept as the text of their digits, so that they can later be rounded as written.
-    Times keep their wall clock and lose their offset. Missing fields become zero values, unless
-    `fill_missing` is off.
+    Nothing is rounded or checked against a range. Times keep their wall clock and lose their
+    offset. Missing fields become zero values, unless `fill_missing` is off.
     """
-
-    def value_of(field: StructField) -> str:
-        text = f"decoded.`{_wire_name(field)}`"
-        if fill_missing:
-            text = f"nvl({text}, '{_ZERO_TEXT.get(field.dataType, 0)}')"
-        value = parse_rfc3339(text) if field.dataType == TIME else text
-        return f"IF({_topic_has(field)}, {value}, NULL)"
-
-    def bad_time(field: StructField) -> str:
-        name = _wire_name(field)
-        return f"""WHEN {_topic_has(field)} AND decoded.`{name}` IS NOT NULL
-                        AND {field.name} IS NULL THEN '$.{name} is not an RFC 3339 time'"""
-
-    by_topic = " ".join(
-        f"WHEN '{kind.topic}' THEN {first_flaw(_wire_schema(kind))}" for kind in EVENT_KINDS
-    )
-    type_check = f"CASE topic {by_topic} END"
-    time_checks = " ".join(bad_time(field) for field in EVENT_FIELDS if field.dataType == TIME)
-    as_text = record(**{_wire_name(field): TEXT for field in EVENT_FIELDS})
-    unknown = f"NOT {_topic_has(EVENT_FIELDS['event_id'])}"
-    detail = f"""CASE WHEN {unknown} THEN 'no table takes this topic'
-                      WHEN flaw IS NOT NULL THEN flaw {time_checks} END"""
-    reason = f"CASE WHEN {unknown} THEN 'unknown_topic' WHEN detail IS NOT NULL THEN 'undecodable' END"
+    parsed = messages
+    for kind in EVENT_KINDS:
+        text = _by_topic({kind.topic: "string(msg_value)"})
+        document = decode_json(text, _wire_schema(kind), kind.table, f"{kind.table}_flaw")
+        parsed = parsed.select("*", document)
+
+    fields = {}
+    flaws = [_by_topic({kind.topic: f"{kind.table}_flaw" for kind in EVENT_KINDS}, "'no such topic'")]
+    for field in EVENT_FIELDS:
+        name = field.name
+        if field.dataType == TIME:
+            fields[f"{name}_text"] = _as_sent(field, fill_missing)
+            fields[name] = parse_rfc3339(f"{name}_text")
+            flaws.append(
+                f"IF({name} IS NULL AND {name}_text IS NOT NULL,"
+                f" '$.{outside_name(name)} is not an RFC 3339 time', NULL)"
+            )
+        else:
+            fields[name] = _as_sent(field, fill_missing)
+
+    reason = _by_topic({kind.topic: "'undecodable'" for kind in EVENT_KINDS}, "'unknown_topic'")
     return (
-        messages.select("*", decode_json("string(msg_value)", as_text, type_check))
-        .select("*", *named(**{field.name: value_of(field) for field in EVENT_FIELDS}))
-        .select("*", *named(detail=detail))
-        .select("*", *named(reason=reason))
-        .drop("decoded", "flaw")
+        parsed.select("*", *named(**fields))
+        .select("*", settled(detail=f"coalesce({', '.join(flaws)})"))
+        .selectExpr(
+            *messages.columns, *EVENT_FIELDS.names, f"nvl2(detail, {reason}, NULL) AS reason", "detail"
+        )
     )
 
 
-def typed_events(decoded: DataFrame, *carried: str) -> DataFrame:
-    """The messages that decoded: their columns `carried`, then their fields, not yet narrowed."""
-    fields = [
-        f"CAST({field.name} AS {_unconstrained(field.dataType).simpleString()}) AS {field.name}"
-        for field in EVENT_FIELDS
-    ]
-    return decoded.where("reason IS NULL").selectExpr(*carried, *fields)
-
+def decoded_events(messages: DataFrame, *carried: str, fill_missing: bool = True) -> DataFrame:
+    """The messages that decode: their columns `carried`, then their `EVENT_FIELDS`."""
+    decoded = decode_messages(messages, fill_missing=fill_missing)
+    return decoded.where("detail IS NULL").selectExpr(*carried, *EVENT_FIELDS.names)
 
-def incoming_readings(messages: DataFrame) -> DataFrame:
-    """Readings as they were sent: decoded, but with their gaps left open and nothing checked."""
-    on_topic = distinct_messages(messages.where(f"topic = '{READING.topic}'"))
-    return typed_events(decode_messages(on_topic, fill_missing=False))
 
+def _by_topic(cases: dict[str, str], otherwise: str = "NULL") -> str:
+    branches = " ".join(f"WHEN '{topic}' THEN {value}" for topic, value in cases.items())
+    return f"CASE topic {branches} ELSE {otherwise} END"
 
-def _wire_name(field: StructField) -> str:
-    return OUTSIDE_NAMES.get(field.name, field.name)
 
-
-def _unconstrained(stored: DataType) -> DataType:
-    if isinstance(stored, DecimalType):
-        return DOUBLE
-    return LONG if stored == INT else stored
+def _as_sent(field: StructField, fill_missing: bool) -> str:
+    """SQL for a field in whichever decoded document the message's topic has."""
+    zero = _ZERO_VALUES.get(field.dataType, "0") if fill_missing else "NULL"
+    carriers = [kind for kind in EVENT_KINDS if field.name in kind.fields.names]
+    name = outside_name(field.name)
+    return _by_topic({kind.topic: f"nvl({kind.table}.`{name}`, {zero})" for kind in carriers})
 
 
 def _wire_schema(kind: EventKind) -> StructType:
-    return record(
-        **{
-            _wire_name(field): TEXT if field.dataType == TIME else _unconstrained(field.dataType)
-            for field in kind.fields
-        }
-    )
+    return record(**{outside_name(field.name): _wire_type(field.dataType) for field in kind.fields})
 
 
-def _topic_has(field: StructField) -> str:
-    topics = ", ".join(f"'{kind.topic}'" for kind in EVENT_KINDS if field.name in kind.fields.names)
-    return f"topic IN ({topics})"
+def _wire_type(stored: DataType) -> DataType:
+    if isinstance(stored, DecimalType):
+        return DOUBLE
+    return LONG if stored == INT else TEXT

@@ -50,8 +50,8 @@ _OBSERVED_CODE = "nvl(decoded.current.weather_code, 0)"
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Each distinct response with its `decoded` body and a `reason` that is null if it is usable.
 
-    A usable response gives a reading. It gives a forecast too, as `has_forecast` says, unless one
-    of its first two hourly times is unreadable.
+    Copies of a response agree in every column. A usable response gives a reading. It gives a
+    forecast too, as `has_forecast` says, unless one of its first two hourly times is unreadable.
     """
 
     def too_short(name: str) -> str:
@@ -63,7 +63,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     too_few = f"""CASE WHEN {too_short('time')} THEN 'few_hours'
                        WHEN {' OR '.join(map(too_short, _POINT.names))} THEN 'short_hourly' END"""
     return (
-        responses.dropDuplicates(["response_id"])
+        responses.distinct()
         .select("*", decode_json("IF(status = 200, body, NULL)", WEATHER_BODY))
         .select("*", *named(reason=f"coalesce({CALL_FAILURE}, {too_few})"))
         .select("*", *named(has_forecast=f"reason IS NULL AND {readable(0)} AND {readable(1)}"))

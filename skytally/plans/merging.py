@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from skytally.ingest.constraints import dead_letters, validate_messages
-from skytally.ingest.messages import distinct_messages
+from skytally.ingest.messages import distinct_messages, on_topic
 from skytally.operators.upsert import ARRIVALS, BROKER_ORDER, as_arrivals, upsert
 from skytally.schemas import EVENT_KINDS, EventKind
 from skytally.session import cached, materialize, run_together
@@ -59,8 +59,8 @@ def merge_backlog(
     table = store.table(kind)
     stored = table.rows() if history is None else history
     key = list(kind.key)
-    on_topic = distinct_messages(messages.where(f"topic = '{kind.topic}'"))
-    with cached(as_arrivals(validate_messages(on_topic), kind)) as arrivals:
+    backlog = distinct_messages(on_topic(messages, kind))
+    with cached(as_arrivals(validate_messages(backlog), kind)) as arrivals:
         touched = stored.join(arrivals.select(*key).distinct(), key, "left_semi")
         merged = materialize(upsert(kind, arrivals, touched))
     untouched = stored.join(merged, key, "left_anti")

@@ -11,11 +11,6 @@ from importlib.resources import files
 _FOLDER = files("skytally.queries") / "sql"
 
 
-def defined_names() -> list[str]:
-    """The names of all statements, including those that only others build on."""
-    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
-
-
 def sql_definition(name: str) -> str:
     """The statement in `sql/<name>.sql`, with each `{{other}}` replaced by that subquery."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

@@ -69,7 +69,7 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events in the messages that decode, before any constraint."""
     distinct = messages.distinct_messages(DataFolder(spark, data_dir).messages())
-    return messages.typed_events(messages.decode_messages(distinct), *MESSAGE_ID)
+    return messages.decoded_events(distinct, *MESSAGE_ID)
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

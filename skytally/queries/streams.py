@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.ingest.messages import decode_messages, typed_events
+from skytally.ingest.messages import decoded_events
 from skytally.plans.end_to_end import run_end_to_end
 from skytally.plans.loading import load_tables
 from skytally.queries import AS_OF
@@ -30,7 +30,7 @@ def produce_weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = FolderTopics(spark, f"{folder}/topics")
     producer = Producer.configured(data.runs(), data.geocodes(), data.codes(), topics, folder)
     producer.catch_up(data.stream("weather_responses"))
-    return typed_events(decode_messages(topics.read()), "topic", "msg_key", "msg_value").selectExpr(
+    return decoded_events(topics.read(), "topic", "msg_key", "msg_value").selectExpr(
         "topic",
         "string(msg_key) AS msg_key",
         "string(msg_value) AS msg_value",

@@ -59,8 +59,10 @@ TEXT_LIMITS = {
     "message": 255,
 }
 
-# Columns that go by another name in messages and databases. `current_time` is a function in SQL.
-OUTSIDE_NAMES = {"current_at": "current_time"}
+
+def outside_name(column: str) -> str:
+    """A column's name in messages and databases. In Spark, `current_time` would be a function."""
+    return "current_time" if column == "current_at" else column
 
 
 @dataclass(frozen=True)

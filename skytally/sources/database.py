@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from skytally.schemas import FORECAST, OUTSIDE_NAMES, READING, TEXT, TEXT_LIMITS, TIME, EventKind
+from skytally.schemas import FORECAST, READING, TEXT, TEXT_LIMITS, TIME, EventKind, outside_name
 from skytally.session import is_local, materialize
 
 URL_SETTING = "spark.skytally.jdbc.url"
@@ -84,7 +84,7 @@ class Database:
         )
         ranges = _even_ranges(sorted(per_day.collect()), self.connections)
         rows = self.spark.read.jdbc(self.url, kind.table, predicates=ranges, properties=self._options)
-        return rows.selectExpr(*[f"`{_outside(name)}` AS {name}" for name in kind.schema.names])
+        return rows.selectExpr(*[f"`{outside_name(name)}` AS {name}" for name in kind.schema.names])
 
     def readings(self) -> DataFrame:
         """The stored readings."""
@@ -115,7 +115,7 @@ class Database:
     def _staged(self, kind: EventKind, rows: DataFrame) -> Iterator[str]:
         """The name of a new table that holds each of `rows` once, for a `with` block."""
         staging = f"{kind.table}_{uuid.uuid4().hex}"
-        rows = materialize(rows.selectExpr(*[f"{n} AS `{_outside(n)}`" for n in kind.schema.names]))
+        rows = materialize(rows.selectExpr(*[f"{n} AS `{outside_name(n)}`" for n in kind.schema.names]))
         self._execute(f"CREATE TABLE {staging} ({', '.join(map(self._definition, kind.schema))})")
         try:
             for _ in range(_STAGING_ATTEMPTS):
@@ -189,12 +189,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             connect(f"{url};drop=true")
 
 
-def _outside(name: str) -> str:
-    return OUTSIDE_NAMES.get(name, name)
-
-
 def _quoted(name: str) -> str:
-    return f'"{_outside(name)}"'
+    return f'"{outside_name(name)}"'
 
 
 def _even_ranges(rows_per_day: list[tuple], count: int) -> list[str]:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skytally.functions.weather import extreme_type
 from skytally.ingest.constraints import accepted_events, validate_messages
+from skytally.ingest.messages import on_topic
 from skytally.schemas import LOCATION, READING, TEXT, TIME, record
 from skytally.streaming.job import StreamJob
 
@@ -24,9 +25,8 @@ class ExtremeAlerts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Raise the alerts in a stream of messages."""
-        on_topic = stream.where(f"topic = '{READING.topic}'")
         alerts = (
-            accepted_events(validate_messages(on_topic))
+            accepted_events(validate_messages(on_topic(stream, READING)))
             .selectExpr(*LOCATION, "recorded_at", f"{extreme_type()} AS event_type")
             .where("event_type IS NOT NULL")
             .dropDuplicates()

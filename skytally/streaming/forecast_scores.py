@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions import named
 from skytally.functions.clock import hour_start
 from skytally.operators.pairing import ACCURACY, pair_totals
+from skytally.operators.upsert import BROKER_ORDER
 from skytally.plans.merging import apply_messages
 from skytally.schemas import DOUBLE, FORECAST, LONG, READING, TEXT, TIME, record
 from skytally.session import materialize
@@ -20,14 +21,15 @@ _SCORES = record(state=TEXT, hour=TIME, pair_count=LONG, **dict.fromkeys(ACCURAC
 class ForecastScores(TableJob):
     """Merges both kinds of event, then scores again the hours in which either side changed."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, order: tuple[str, str] = BROKER_ORDER):
         super().__init__(f"{folder}/progress")
+        self._order = order
         self._store = WeatherStore(spark, folder)
         self._scores = KeyedTable(spark, f"{folder}/scores", _SCORES, _STATE_HOUR, "date(hour)")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of messages."""
-        apply_messages(self._store, batch, label)
+        apply_messages(self._store, batch, label, order=self._order)
         readings, forecasts = self._store.table(READING), self._store.table(FORECAST)
         touched = materialize(
             _by_hour(readings.changes(label), "recorded_at")

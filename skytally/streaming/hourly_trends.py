@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.analyses.trends import hourly_statistics
 from skytally.functions.clock import hour_start
+from skytally.ingest.messages import on_topic
 from skytally.operators.pairing import LOCATION_HOUR
+from skytally.operators.upsert import BROKER_ORDER
 from skytally.plans.merging import apply_messages
 from skytally.plans.summaries import refresh_summary
 from skytally.schemas import DOUBLE, LONG, READING, TEXT, TIME, record
@@ -22,14 +24,15 @@ _HOURS = record(
 class HourlyTrends(TableJob):
     """Merges readings, then summarises again the hours that they entered or left."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, order: tuple[str, str] = BROKER_ORDER):
         super().__init__(f"{folder}/progress")
+        self._order = order
         self._store = WeatherStore(spark, folder)
         self._hours = KeyedTable(spark, f"{folder}/hours", _HOURS, LOCATION_HOUR, "date(hour)")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of messages."""
-        apply_messages(self._store, batch.where(f"topic = '{READING.topic}'"), label, [READING])
+        apply_messages(self._store, on_topic(batch, READING), label, [READING], self._order)
         readings = self._store.table(READING)
         refresh_summary(self._hours, readings, label, hour_start, hourly_statistics)
 

@@ -162,4 +162,6 @@ def land(folder: Path, name: str, rows: pa.Table) -> None:
     """Add one file to a table that is read as a stream."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"part-{next(_serial):09d}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(rows, folder / "incoming")
+    (folder / "incoming").rename(table / f"part-{next(_serial):09d}.parquet")
