@@ -179,7 +179,10 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     if not is_local(spark):
         raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach.")
     url = f"jdbc:derby:memory:weather-{uuid.uuid4().hex}"
-    connect = spark._jvm.java.sql.DriverManager.getConnection
+    java = spark._jvm.java
+    # Left to itself, Derby would put a log file into the working directory.
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    connect = java.sql.DriverManager.getConnection
     connect(f"{url};create=true").close()
     try:
         yield Database(spark, url)

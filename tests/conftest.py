@@ -11,7 +11,6 @@ from tests.support.awkward import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, which no result may depend on."""
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -21,7 +20,6 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
