@@ -21,7 +21,7 @@ from skytally.operators.pairing import (
     LOCATION_HOUR,
     error_histogram,
     hourly_temperatures,
-    pair_totals,
+    pair_terms,
     side_by_side,
 )
 from skytally.operators.quantiles import histogram_quantiles
@@ -43,7 +43,7 @@ def forecast_accuracy(
     Conditions are compared by label, not by code.
     """
     return (
-        pair_totals(recent(forecasts, as_of, days=days), readings)
+        pair_terms(recent(forecasts, as_of, days=days), readings)
         .groupBy(*LOCATION)
         .agg(*named(total_forecasts="sum(pairs)", **ACCURACY))
         .where(f"total_forecasts >= {min_pairs:d}")
@@ -56,7 +56,7 @@ def forecast_accuracy_by_hour(
 ) -> DataFrame:
     """Rounded mean and deviation of the temperature error by the hour of day that was predicted."""
     return (
-        pair_totals(recent(forecasts, as_of, days=days), readings)
+        pair_terms(recent(forecasts, as_of, days=days), readings)
         .groupBy(*named(hour_of_day="hour(hour)"))
         .agg(
             *named(
@@ -84,7 +84,7 @@ def forecast_best_worst(
     With few locations, one can be in both lists.
     """
     errors = (
-        pair_totals(recent(forecasts, as_of, days=days), readings)
+        pair_terms(recent(forecasts, as_of, days=days), readings)
         .groupBy(*LOCATION)
         .agg(
             *named(
@@ -178,7 +178,9 @@ def forecast_verification(
     )
 
 
-def with_observed_mean(forecasts: DataFrame, readings: DataFrame, time: str, name: str) -> DataFrame:
+def with_observed_mean(
+    forecasts: DataFrame, readings: DataFrame, time: str, name: str
+) -> DataFrame:
     """Add `name`: the mean temperature observed in the clock hour of the column `time`, or null."""
     means = hourly_temperatures(readings).select(
         *LOCATION_HOUR, *named(**{name: ratio("total", "readings")})

@@ -92,10 +92,8 @@ def regional_stats_brief(
 
 def temperature_percentiles(readings: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of temperature per state and month: what is normal."""
-    histogram = (
-        readings.groupBy("state", *named(month=month_start("recorded_at")), "temperature_f")
-        .agg(*named(weight="count(*)"))
-    )
+    month = named(month=month_start("recorded_at"))
+    histogram = readings.groupBy("state", *month, "temperature_f").agg(*named(weight="count(*)"))
     return histogram_quantiles(
         histogram,
         by=["state", "month"],

@@ -72,7 +72,8 @@ def _touching(cells: DataFrame) -> DataFrame:
     steps = ", ".join(f"struct{step}" for step in _STEPS)
     neighbours = cells.selectExpr("*", f"inline(array({steps})) AS (later, north, east)").select(
         *named(source="node", source_block="day"),
-        *named(hour="hour + make_dt_interval(0, later)", lat="lat + north", lon="lon + east"),
+        *named(hour="hour + make_dt_interval(0, later)"),
+        *named(lat="bigint(lat) + north", lon="bigint(lon) + east"),
     )
     targets = cells.select(*_CELL, *named(target="node", target_block="day"))
     return neighbours.join(targets, _CELL).drop(*_CELL)

@@ -126,6 +126,7 @@ def moving_average(
 def hourly_series_filled(readings: DataFrame, max_empty_hours: int = 3) -> DataFrame:
     """A regular hourly temperature series per location, with short outages bridged by a line."""
     by_hour = "OVER (PARTITION BY city, state ORDER BY hour)"
+    bridged = f"IF(hours - 1 <= {max_empty_hours:d}, hours - 1, 0)"
     return (
         hourly_temperatures(readings)
         .select("*", *named(level=ratio("total", "readings")))
@@ -136,10 +137,7 @@ def hourly_series_filled(readings: DataFrame, max_empty_hours: int = 3) -> DataF
                 hours=f"(lead(hour) {by_hour} - hour) DIV INTERVAL 1 HOUR",
             ),
         )
-        .select(
-            "*",
-            *named(step=f"explode(sequence(0, IF(hours - 1 <= {max_empty_hours:d}, hours - 1, 0)))"),
-        )
+        .select("*", *named(step=f"explode(sequence(0, {bridged}))"))
         .select(
             *LOCATION,
             *named(

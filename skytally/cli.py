@@ -17,12 +17,13 @@ from skytally.plans.database_sync import load_database
 from skytally.plans.end_to_end import run_end_to_end
 from skytally.plans.inputs import ReportInputs
 from skytally.plans.loading import load_tables
+from skytally.plans.merging import merge_backlog
 from skytally.queries.catalog import all_queries
 from skytally.schemas import DEFAULT_POLL_MINUTES, EVENT_KINDS, READING
-from skytally.session import start_session
+from skytally.session import materialize, start_session
 from skytally.sources.database import URL_SETTING, Database
 from skytally.sources.exports import export
-from skytally.sources.landing import DataFolder
+from skytally.sources.landing import DataFolder, run_from_config
 from skytally.sources.store import WeatherStore
 from skytally.sources.topics import FolderTopics, KafkaTopics, Topics
 from skytally.streaming.alerts import ExtremeAlerts
@@ -40,6 +41,9 @@ _READING_JOBS = {"changes": RapidChanges, "rain": RainSpells, "regions": Regiona
 
 _OPTIONS = {
     "--data": {"metavar": "DIR", "help": "folder of input tables"},
+    "--data-format": {"choices": ["parquet", "json"], "default": "parquet"},
+    "--config": {"metavar": "FILE", "help": "a JSON list of towns, in place of producer_runs"},
+    "--run-id": {"type": int, "default": 1, "help": "the run that --config belongs to"},
     "--store": {"metavar": "DIR", "help": "folder of the stored tables"},
     "--database": {"action": "store_true", "help": f"use the database in {URL_SETTING}"},
     "--topics": {"metavar": "DIR", "help": "folder that holds the topics"},
@@ -52,6 +56,7 @@ _OPTIONS = {
     "--format": {"choices": ["parquet", "json", "csv"], "default": "parquet"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to look back from"},
     "--once": {"action": "store_true", "help": "stop after what has arrived so far"},
+    "--batch-bytes": {"type": int, "metavar": "N", "help": "the most of --data in one batch"},
     "--every": {
         "type": float,
         "default": DEFAULT_POLL_MINUTES,
@@ -63,7 +68,7 @@ _OPTIONS = {
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Create the stored tables and load their history."""
-    data = DataFolder(spark, args.data)
+    data = _data(spark, args)
     if args.database:
         load_database(_database(spark), data.readings(), data.forecasts())
     else:
@@ -72,10 +77,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Publish arriving weather responses as messages."""
-    data = DataFolder(spark, args.data)
+    data = _data(spark, args)
+    runs = run_from_config(spark, args.config, args.run_id) if args.config else data.runs()
     topics = _topics(spark, args)
-    producer = Producer.configured(data.runs(), data.geocodes(), data.codes(), topics, args.folder)
-    _run(producer, data.stream("weather_responses"), args)
+    producer = Producer.configured(runs, data.geocodes(), data.codes(), topics, args.folder)
+    _run(producer, data.stream("weather_responses", args.batch_bytes), args)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -97,20 +103,27 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def track(spark: SparkSession, args: Namespace) -> None:
     """Keep rapid changes, rain spells or regional windows up to date from readings."""
-    data = DataFolder(spark, args.data)
+    data = _data(spark, args)
     job = _READING_JOBS[args.job]
     lookup = {"regions": data.regions()} if job is RegionalWindows else {}
-    _run(job(spark, args.folder, **lookup), data.stream(READING.table), args)
+    _run(job(spark, args.folder, **lookup), data.stream(READING.table, args.batch_bytes), args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Take landed responses through to stored tables and forecast accuracy."""
-    data = DataFolder(spark, args.data)
-    responses = data.stream("weather_responses")
+    data = _data(spark, args)
+    responses = data.stream("weather_responses", args.batch_bytes)
     accuracy = run_end_to_end(responses, data.codes(), args.folder, args.as_of or datetime.now())
     export(accuracy, args.folder, "forecast_accuracy")
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a large backlog of messages in one go, and write the stored tables anew."""
+    store = WeatherStore(spark, args.store)
+    for kind in EVENT_KINDS:
+        merge_backlog(store, kind, _data(spark, args).messages())
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the stored tables' changes into snapshots, and print the folders this frees."""
     store = WeatherStore(spark, args.store)
@@ -165,17 +178,19 @@ def build_parser() -> ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    tables, messages, pace = "--data|--store|--database", "--data|--topics|--kafka", "--once --every"
-    add(load, "--data --store|--database")
-    add(produce, "--data --topics|--kafka --folder", pace)
-    add(consume, f"{messages} --store", f"--database {pace}")
-    add(watch, f"{messages} --folder", pace).add_argument("job", choices=_MESSAGE_JOBS)
-    add(track, "--data --folder", pace).add_argument("job", choices=_READING_JOBS)
-    add(backfill, "--data --folder", "--as-of")
+    tables, messages = "--data|--store|--database", "--data|--topics|--kafka"
+    streaming, reporting = "--data-format --once --every --batch-bytes", "--data-format --as-of"
+    add(load, "--data --store|--database", "--data-format")
+    add(produce, "--data --topics|--kafka --folder", f"{streaming} --config --run-id")
+    add(consume, f"{messages} --store", f"{streaming} --database")
+    add(watch, f"{messages} --folder", streaming).add_argument("job", choices=_MESSAGE_JOBS)
+    add(track, "--data --folder", streaming).add_argument("job", choices=_READING_JOBS)
+    add(backfill, "--data --folder", f"{reporting} --batch-bytes")
+    add(merge, "--data --store", "--data-format")
     add(compact, "--store")
-    add(suite, f"{tables} --output", "--as-of --only")
-    add(analytics, f"{tables} --output", "--as-of")
-    add(report, f"{tables} --output --city --state", "--as-of")
+    add(suite, f"{tables} --output", f"{reporting} --only")
+    add(analytics, f"{tables} --output", reporting)
+    add(report, f"{tables} --output --city --state", reporting)
     add(query, "--data", "--as-of --output --format").add_argument(
         "name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s"
     )
@@ -190,6 +205,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(SparkSession.getActiveSession() or start_session(), args) or 0
 
 
+def _data(spark: SparkSession, args: Namespace) -> DataFolder:
+    return DataFolder(spark, args.data, args.data_format)
+
+
 def _database(spark: SparkSession) -> Database:
     return Database(spark, spark.conf.get(URL_SETTING))
 
@@ -201,19 +220,20 @@ def _topics(spark: SparkSession, args: Namespace) -> Topics:
 def _messages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, tuple[str, str]]:
     """A stream of messages, and the columns that give their order of arrival."""
     if args.data:
-        return DataFolder(spark, args.data).stream("topic_messages"), BROKER_ORDER
+        return _data(spark, args).stream("topic_messages", args.batch_bytes), BROKER_ORDER
     topics = _topics(spark, args)
     return topics.subscribe(), topics.arrival_order
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> ReportInputs:
-    if args.data:
-        source = DataFolder(spark, args.data)
-        regions = source.regions()
+    """One state of the stored tables. A database is read once, not once per analysis."""
+    if args.database:
+        tables = [materialize(_database(spark).read(kind)) for kind in EVENT_KINDS]
     else:
-        source = _database(spark) if args.database else WeatherStore(spark, args.store)
-        regions = lookups.state_regions(spark)
-    return ReportInputs(source.readings(), source.forecasts(), regions, args.as_of or datetime.now())
+        source = _data(spark, args) if args.data else WeatherStore(spark, args.store)
+        tables = [source.readings(), source.forecasts()]
+    regions = _data(spark, args).regions() if args.data else lookups.state_regions(spark)
+    return ReportInputs(*tables, regions, args.as_of or datetime.now())
 
 
 def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:

@@ -12,7 +12,7 @@ def named(**expressions: str) -> list[Column]:
 
 
 def stacked(expressions: Mapping[str, str], label: str, value: str) -> Column:
-    """A generator of one row per entry, with its key in column `label` and its result in `value`."""
+    """A generator of one row per entry: its key in column `label`, and its result in `value`."""
     entries = ", ".join(f"'{key}', {expression}" for key, expression in expressions.items())
     return F.expr(f"stack({len(expressions)}, {entries}) AS (`{label}`, `{value}`)")
 

@@ -26,13 +26,16 @@ _SCALARS = {
 }
 
 
-def decode_json(text: str, schema: StructType, value: str = "decoded", flaw: str = "flaw") -> Column:
+def decode_json(
+    text: str, schema: StructType, value: str = "decoded", flaw: str = "flaw"
+) -> Column:
     """Two columns for a `select`: the document's `value`, and its `flaw`, null if it has none.
 
     They come out of a generator of exactly one row. Catalyst does not copy a generator into later
     filters, so the text is parsed once however often its fields are tested.
     """
-    parsed = f"from_json({text}, '{record(schema, unparsed=TEXT).simpleString()}', {_STANDARD_JSON})"
+    shape = record(schema, unparsed=TEXT).simpleString()
+    parsed = f"from_json({text}, '{shape}', {_STANDARD_JSON})"
     failed = "parsed IS NULL OR parsed.unparsed IS NOT NULL"
     examined = _let("document", f"try_parse_json({text})", _first_flaw(schema, "document", "$"))
     verdict = f"""CASE WHEN {failed} THEN nvl({examined}, 'not a complete JSON object')

@@ -74,7 +74,8 @@ def decode_messages(messages: DataFrame, *, fill_missing: bool = True) -> DataFr
         parsed = parsed.select("*", document)
 
     fields = {}
-    flaws = [_by_topic({kind.topic: f"{kind.table}_flaw" for kind in EVENT_KINDS}, "'no such topic'")]
+    document_flaws = {kind.topic: f"{kind.table}_flaw" for kind in EVENT_KINDS}
+    flaws = [_by_topic(document_flaws, "'no table takes this topic'")]
     for field in EVENT_FIELDS:
         name = field.name
         if field.dataType == TIME:
@@ -92,7 +93,10 @@ def decode_messages(messages: DataFrame, *, fill_missing: bool = True) -> DataFr
         parsed.select("*", *named(**fields))
         .select("*", settled(detail=f"coalesce({', '.join(flaws)})"))
         .selectExpr(
-            *messages.columns, *EVENT_FIELDS.names, f"nvl2(detail, {reason}, NULL) AS reason", "detail"
+            *messages.columns,
+            *EVENT_FIELDS.names,
+            f"nvl2(detail, {reason}, NULL) AS reason",
+            "detail",
         )
     )
 

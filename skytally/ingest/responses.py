@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 from skytally.functions import named
 from skytally.functions.clock import parse_minute
 from skytally.functions.strict_json import decode_json
+from skytally.ingest.messages import encode_events
 from skytally.schemas import DOUBLE, FORECAST, LOCATION, LONG, READING, TEXT, record
 
 # What the service reports for one point in time.
@@ -155,6 +156,12 @@ def forecast_events(decoded: DataFrame, codes: DataFrame, *carried: str) -> Data
     return events.select("*", *named(message=outlook)).selectExpr(*carried, *FORECAST.fields.names)
 
 
+def response_messages(decoded: DataFrame, codes: DataFrame, *carried: str) -> DataFrame:
+    """The events of both kinds as keyed messages, with their response's columns `carried`."""
+    readings = encode_events(current_events(decoded, codes, *carried), READING)
+    return readings.unionByName(encode_events(forecast_events(decoded, codes, *carried), FORECAST))
+
+
 def poll_outcomes(decoded: DataFrame) -> DataFrame:
     """Successful and failed calls per poll. A call without a forecast is still a success."""
     return decoded.groupBy("poll_id").agg(

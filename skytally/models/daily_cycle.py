@@ -18,6 +18,7 @@ def daily_cycle_model(
     needs at least three. Least squares needs only means and covariances, so all locations are
     fitted by one aggregation. Results have three decimals.
     """
+    # c, s and t are the cosine, the sine and the temperature; two letters are their covariance.
     angle = "2 * pi() * hour(recorded_at) / 24"
     determinant = "(cc * ss - cs * cs)"
     fitted = {
@@ -26,6 +27,7 @@ def daily_cycle_model(
         "sin_coef": "sin_coef",
         "rmse": "sqrt(greatest(tt - cos_coef * ct - sin_coef * st, 0))",
     }
+    rounded = [f"round({value}, 3) AS {name}" for name, value in fitted.items()]
     return (
         recent(readings, as_of, days=days)
         .select(
@@ -48,7 +50,5 @@ def daily_cycle_model(
                 sin_coef=f"(st * cc - ct * cs) / {determinant}",
             ),
         )
-        .selectExpr(
-            *LOCATION, "readings", *[f"round({value}, 3) AS {name}" for name, value in fitted.items()]
-        )
+        .selectExpr(*LOCATION, "readings", *rounded)
     )

@@ -64,10 +64,13 @@ def faulty_feed_scores(
     norms = symptoms.selectExpr(
         *[f"nvl(percentile_approx({name}, array(0.5, 0.75)), array(0D, 0D))" for name in _SYMPTOMS]
     ).first()
-    findings = ", ".join(
-        f"struct(({name} - {median!r}D) / {max(upper - median, least)!r}D AS score, '{fault}' AS fault)"
-        for (name, (fault, least)), (median, upper) in zip(_SYMPTOMS.items(), norms)
-    )
+
+    def finding(name: str, quartiles: list[float]) -> str:
+        (fault, least_spread), (median, upper) = _SYMPTOMS[name], quartiles
+        score = f"({name} - {median!r}D) / {max(upper - median, least_spread)!r}D"
+        return f"struct({score} AS score, '{fault}' AS fault)"
+
+    findings = ", ".join(map(finding, _SYMPTOMS, norms))
     return symptoms.select("*", *named(worst=f"greatest({findings})")).select(
         *symptoms.columns,
         *named(

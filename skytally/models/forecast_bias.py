@@ -38,11 +38,9 @@ class BiasModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from forecasts that have a `forecast_temp` and an `actual_temp`."""
+        error = "round(forecast_temp - actual_temp, 2)"
         histogram = (
-            examples.groupBy(
-                *LOCATION,
-                *named(hour_of_day="hour(forecast_hour)", error="round(forecast_temp - actual_temp, 2)"),
-            )
+            examples.groupBy(*LOCATION, *named(hour_of_day="hour(forecast_hour)", error=error))
             .agg(*named(weight="count(*)"))
             .repartition(*LOCATION)
         )
@@ -86,11 +84,11 @@ def forecast_bias_correction(
     `actual_temp` is the mean observed in the predicted hour, or null. The result starts with the
     forecasts' columns `carried`.
     """
-    predictions = forecasts.selectExpr(
+    predicted = forecasts.selectExpr(
         *carried, *LOCATION, "forecast_hour", "double(temperature_f) AS forecast_temp"
     )
     observed = on_dates_of(readings, forecasts, "forecast_hour")
-    examples = materialize(with_observed_mean(predictions, observed, "forecast_hour", "actual_temp"))
+    examples = materialize(with_observed_mean(predicted, observed, "forecast_hour", "actual_temp"))
     earlier = f"forecast_hour < {time_literal(split)}"
     model = BiasModel.fit(examples.where(f"{earlier} AND actual_temp IS NOT NULL"))
     return model.correct(examples.where(f"NOT {earlier}"))

@@ -20,7 +20,8 @@ def condition_outlook(readings: DataFrame, steps: int = 12) -> DataFrame:
             IF(condition.departures = 0, element_at(path, -1)[condition.summary], 0D),
             (total, way) -> total + element_at(path, -1)[way.origin] * way.chance))))"""
     # Every reading but the last is followed by another, so only its condition has one left over.
-    start = "map_from_entries(transform(chain, c -> struct(c.summary, double(c.visits - c.departures))))"
+    start = """map_from_entries(transform(chain, condition -> struct(
+        condition.summary, double(condition.visits - condition.departures))))"""
     path = f"""aggregate(sequence(1, {steps:d}), array({start}),
                          (path, step) -> array_append(path, {advance}))"""
     return (

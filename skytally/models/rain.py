@@ -67,6 +67,7 @@ def hourly_examples(readings: DataFrame) -> DataFrame:
     codes beyond overcast taken as one.
     """
     by_hour = "OVER (PARTITION BY city, state ORDER BY hour)"
+    last_wet = "max(IF(precipitation_inch > 0, recorded_at, NULL))"
 
     def adjacent(function: str, column: str) -> str:
         is_adjacent = f"abs({function}(hour) {by_hour} - hour) = INTERVAL 1 HOUR"
@@ -76,8 +77,8 @@ def hourly_examples(readings: DataFrame) -> DataFrame:
         readings.groupBy(*LOCATION, *named(hour=hour_start("recorded_at")))
         .agg(
             *named(
-                wet_now="any(precipitation_inch > 0)",
-                wet_at_end="max(IF(precipitation_inch > 0, recorded_at, NULL)) <=> max(recorded_at)",
+                wet_now=f"{last_wet} IS NOT NULL",
+                wet_at_end=f"{last_wet} <=> max(recorded_at)",
                 sky="greatest(0, least(4, max(weather_code)))",
                 humidity_band="width_bucket(avg(humidity), 60, 100, 4)",
                 pressure="avg(double(pressure_hpa))",

@@ -53,7 +53,8 @@ def kmeans(
                 if sum(c.moved for c in clusters) <= tolerance * sum(c.size for c in clusters):
                     break
             else:
-                nearest, clusters = _refill(grouped, axes, [centres[c.cluster] for c in clusters], k)
+                surviving = [centres[cluster.cluster] for cluster in clusters]
+                nearest, clusters = _refill(grouped, axes, surviving, k)
             assignment, centres = nearest, [_centre(cluster) for cluster in clusters]
         else:
             log.warning("The clusters had not settled after %d steps.", max_steps)
@@ -70,7 +71,9 @@ def _in_equal_groups(points: DataFrame, order: Sequence[str], k: int) -> DataFra
             "*", *named(part="spark_partition_id()", serial="monotonically_increasing_id()")
         )
     )
-    parts = sorted(numbered.groupBy("part").agg(*named(first="min(serial)", size="count(*)")).collect())
+    # Serials are consecutive within a part, so one shift per part turns them into ranks.
+    extents = numbered.groupBy("part").agg(*named(first="min(serial)", size="count(*)"))
+    parts = sorted(extents.collect())
     *starts, total = accumulate((part.size for part in parts), initial=0)
     shift_of = {part.part: start - part.first for part, start in zip(parts, starts)}
     shifts = ", ".join(f"{shift_of.get(part, 0)}L" for part in range(max(shift_of, default=0) + 1))
@@ -91,7 +94,9 @@ def _census(points: DataFrame, axes: Sequence[str], assignment: str, previous: s
     )
 
 
-def _refill(points: DataFrame, axes: Sequence[str], centres: Centres, k: int) -> tuple[str, list[Row]]:
+def _refill(
+    points: DataFrame, axes: Sequence[str], centres: Centres, k: int
+) -> tuple[str, list[Row]]:
     """Found clusters at the farthest points until there are `k`, or no point is left over."""
     while True:
         nearest = _nearest(axes, centres)

@@ -17,7 +17,7 @@ LOCATION_HOUR = (*LOCATION, "hour")
 
 _SAME_HOUR = "PARTITION BY city, state, hour"
 
-# Aggregates over `pair_totals` that score a group of hours.
+# Aggregates over `pair_terms` that score a group of hours.
 ACCURACY = {
     "avg_temp_error_f": rounded_ratio("sum(error_total)", "sum(pairs)"),
     "max_temp_error_f": "max(error_max) / 100",
@@ -51,51 +51,48 @@ def side_by_side(forecasts: DataFrame, readings: DataFrame, *by: str) -> DataFra
     )
 
 
-def pair_totals(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per location and hour that has pairs.
+def pair_terms(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Terms that add up to the totals of all pairs, over any set of whole locations and hours.
 
-    `pairs` counts them and `matches` those that agree on the condition. `error_total`,
-    `error_squares` and `error_max` describe their absolute temperature differences, in hundredths.
+    Summed, `pairs` counts them and `matches` those that agree on the condition; `error_total` and
+    `error_squares` are the sums of their absolute temperature differences, in hundredths, and of
+    the squares of those. The greatest `error_max` is the greatest difference.
 
-    Since |f - r| = 2 max(f, r) - f - r, the total error needs only the number of pairs in which
-    each temperature is the higher one. One pass in order of temperature gives that.
+    A temperature adds to the total error once for each partner below it and takes from it once for
+    each partner above it, so one pass in order of temperature is enough.
     """
-    so_far = f"OVER ({_SAME_HOUR} ORDER BY temp, summary ROWS UNBOUNDED PRECEDING)"
-    topped = (
-        f"forecasts * sum(readings) {so_far} + readings * sum(forecasts) {so_far}"
-        " - forecasts * readings"
-    )
-
-    def across_pairs(value: str) -> str:
-        """The sum over all pairs of the forecast's value plus the reading's."""
-        return (
-            f"({wide(f'sum(forecasts * {value})')} * sum(readings)"
-            f" + {wide(f'sum(readings * {value})')} * sum(forecasts))"
-        )
-
-    def reach(high: str, low: str) -> str:
-        return f"max(IF({high} > 0, temp, NULL)) - min(IF({low} > 0, temp, NULL))"
-
+    in_order = f"{_SAME_HOUR} ORDER BY temp, summary ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    before, whole = f"OVER ({in_order} 1 PRECEDING)", f"OVER ({in_order} UNBOUNDED FOLLOWING)"
+    partners = "(forecasts * all_readings + readings * all_forecasts)"
+    below = "(forecasts * lower_readings + readings * lower_forecasts)"
+    above = f"({partners} - {below} - 2 * forecasts * readings)"
     return (
         side_by_side(forecasts, readings, "temp", "summary")
-        .select("*", *named(topped=topped))
-        .select("*", *named(agreeing=f"forecasts * sum(readings) OVER ({_SAME_HOUR}, summary)"))
-        .groupBy(*LOCATION_HOUR)
-        .agg(
+        .select(
+            "*",
             *named(
-                pairs="sum(forecasts) * sum(readings)",
-                matches="sum(agreeing)",
-                error_total=f"2 * sum({wide('topped')} * temp) - {across_pairs('temp')}",
+                lower_forecasts=f"nvl(sum(forecasts) {before}, 0)",
+                lower_readings=f"nvl(sum(readings) {before}, 0)",
+                all_forecasts=f"sum(forecasts) {whole}",
+                all_readings=f"sum(readings) {whole}",
+                observed_total=f"sum(readings * temp) {whole}",
+                coldest=f"min(IF(readings > 0, temp, NULL)) {whole}",
+                warmest=f"max(IF(readings > 0, temp, NULL)) {whole}",
+            ),
+        )
+        .where("all_forecasts > 0 AND all_readings > 0")
+        .select(
+            *LOCATION_HOUR,
+            *named(
+                pairs="forecasts * all_readings",
+                matches=f"forecasts * sum(readings) OVER ({_SAME_HOUR}, summary)",
+                error_total=f"{wide(f'{below} - {above}')} * temp",
                 error_squares=(
-                    f"{across_pairs(wide('temp * temp'))}"
-                    f" - 2 * {wide('sum(forecasts * temp)')} * sum(readings * temp)"
+                    f"({wide(partners)} * temp - 2 * forecasts * {wide('observed_total')}) * temp"
                 ),
-                error_max=(
-                    f"greatest({reach('forecasts', 'readings')}, {reach('readings', 'forecasts')})"
-                ),
-            )
+                error_max="IF(forecasts > 0, greatest(temp - coldest, warmest - temp), 0)",
+            ),
         )
-        .where("pairs > 0")
     )
 
 

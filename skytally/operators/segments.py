@@ -66,7 +66,8 @@ def over_segment(order: Sequence[str], frame: str = "") -> str:
 
 def with_previous(readings: DataFrame, *columns: str) -> DataFrame:
     """Add `segment`, and `previous_<column>` from the location's preceding reading or null."""
-    previous = {f"previous_{name}": f"lag({name}) {over_segment(READING_ORDER)}" for name in columns}
+    window = over_segment(READING_ORDER)
+    previous = {f"previous_{name}": f"lag({name}) {window}" for name in columns}
     return (
         segmented(readings, READING_ORDER, overlap=True)
         .select("*", *named(**previous))

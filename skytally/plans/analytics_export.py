@@ -37,7 +37,9 @@ TRENDS_HEADER = {
 _MANIFEST = record(report=TEXT, format=TEXT, status=TEXT, row_count=LONG)
 
 
-def export_trends_csv(readings: DataFrame, as_of: datetime, output: str, hours: int = 24) -> DataFrame:
+def export_trends_csv(
+    readings: DataFrame, as_of: datetime, output: str, hours: int = 24
+) -> DataFrame:
     """Write the hourly trends, formatted to two decimals, and return the records as text."""
     figures = {
         **trends.ROUNDED_TEMPERATURE_LEVELS,
@@ -49,7 +51,10 @@ def export_trends_csv(readings: DataFrame, as_of: datetime, output: str, hours:
         .agg(*named(**figures, sample_count="count(*)"))
         .orderBy(*LOCATION, F.desc("hour"))
         .selectExpr(
-            *LOCATION, seconds_text("hour"), *map(two_decimals_text, figures), "string(sample_count)"
+            *LOCATION,
+            seconds_text("hour"),
+            *map(two_decimals_text, figures),
+            "string(sample_count)",
         )
     )
     written = export(records.toDF(*TRENDS_HEADER.values()), output, "hourly_trends", "csv")

@@ -1,5 +1,6 @@
 """Applying messages to the stored tables."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,7 +10,7 @@ from skytally.ingest.constraints import dead_letters, validate_messages
 from skytally.ingest.messages import distinct_messages, on_topic
 from skytally.operators.upsert import ARRIVALS, BROKER_ORDER, as_arrivals, upsert
 from skytally.schemas import EVENT_KINDS, EventKind
-from skytally.session import cached, materialize, run_together
+from skytally.session import cached, materialize, run_together, staged
 from skytally.sources.store import WeatherStore
 
 
@@ -25,7 +26,7 @@ def apply_messages(
     Only the rows that change are written, as one change set per table. Calling this again with the
     same label completes whatever an interrupted call left undone.
     """
-    with cached(validate_messages(distinct_messages(messages))) as validated:
+    with staged(validate_messages(distinct_messages(messages))) as validated:
 
         def merge(kind: EventKind) -> None:
             table = store.table(kind)
@@ -50,7 +51,7 @@ def merge_backlog(
     Args:
         store: Where the merged table is written.
         kind: Which table to merge.
-        messages: The backlog. Messages of other topics and rejected ones change nothing.
+        messages: The backlog. Other topics are ignored, and rejected messages are quarantined.
         history: Valid rows to start from; by default the store's own.
 
     Returns:
@@ -59,10 +60,12 @@ def merge_backlog(
     table = store.table(kind)
     stored = table.rows() if history is None else history
     key = list(kind.key)
-    backlog = distinct_messages(on_topic(messages, kind))
-    with cached(as_arrivals(validate_messages(backlog), kind)) as arrivals:
+    with staged(validate_messages(distinct_messages(on_topic(messages, kind)))) as validated:
+        arrivals = as_arrivals(validated, kind)
         touched = stored.join(arrivals.select(*key).distinct(), key, "left_semi")
-        merged = materialize(upsert(kind, arrivals, touched))
+        merge = partial(materialize, upsert(kind, arrivals, touched))
+        set_aside = partial(quarantine, store, validated, f"backlog-{uuid.uuid4().hex}")
+        merged, _ = run_together(store.spark, [merge, set_aside])
     untouched = stored.join(merged, key, "left_anti")
     table.write_snapshot(untouched.unionByName(merged, allowMissingColumns=True))
     return merged.drop(*ARRIVALS.names)

@@ -16,7 +16,7 @@ def read_configurations(runs: DataFrame, output: str) -> DataFrame:
 
 
 def resolve_locations(runs: DataFrame, geocodes: DataFrame, output: str) -> DataFrame:
-    """Return the resolved locations; report `unresolved_locations` and `failed_runs` in `output`."""
+    """Return what resolves, and report `unresolved_locations` and `failed_runs` in `output`."""
     entries = materialize(locations.geocoded_entries(runs, geocodes))
     reports = {
         "unresolved_locations": locations.unresolved_locations(entries),

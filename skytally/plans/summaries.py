@@ -13,7 +13,7 @@ from skytally.functions import named
 from skytally.functions.clock import day_start
 from skytally.functions.exact import highest, lowest, ratio, total_of
 from skytally.schemas import DOUBLE, LOCATION, LONG, READING, TEXT, TIME, record
-from skytally.session import cached
+from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.store import WeatherStore
 
@@ -28,7 +28,7 @@ def refresh_summary(
     """Bring a summary, keyed by location and period, up to date with one change set of readings."""
     period = named(**{summary.key[-1]: period_start("recorded_at")})
     changes = readings.changes(label)
-    with cached(changes.select(*LOCATION, *period).distinct()) as touched:
+    with staged(changes.select(*LOCATION, *period).distinct()) as touched:
         candidates = readings.on_dates("recorded_date", changes, "recorded_date")
         affected = candidates.select("*", *period).join(touched, summary.key, "left_semi")
         summary.replace(label, touched, summarise(affected))
@@ -43,9 +43,8 @@ class DailySummary:
 
     def __init__(self, store: WeatherStore):
         self._readings = store.table(READING)
-        self.table = KeyedTable(
-            store.spark, f"{store.path}/daily_summary", self._SCHEMA, [*LOCATION, "day"], "date(day)"
-        )
+        path = f"{store.path}/daily_summary"
+        self.table = KeyedTable(store.spark, path, self._SCHEMA, [*LOCATION, "day"], "date(day)")
 
     @staticmethod
     def summarise(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from skytally.plans import loading, merging, startup
 from skytally.plans.database_sync import load_database, sync_database
 from skytally.plans.summaries import DailySummary
 from skytally.schemas import FORECAST, MESSAGE_ID, READING
-from skytally.session import cached, materialize, scratch_folder
+from skytally.session import materialize, scratch_folder, staged
 from skytally.sources.database import configured_database
 from skytally.sources.landing import DataFolder
 from skytally.sources.store import WeatherStore
@@ -66,6 +66,15 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.poll_outcomes(_decoded_responses(DataFolder(spark, data_dir)))
 
 
+def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed JSON messages that the usable responses give, as text."""
+    data = DataFolder(spark, data_dir)
+    encoded = responses.response_messages(_decoded_responses(data), data.codes(), "response_id")
+    return encoded.selectExpr(
+        "response_id", "topic", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value"
+    )
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events in the messages that decode, before any constraint."""
     distinct = messages.distinct_messages(DataFolder(spark, data_dir).messages())
@@ -123,7 +132,7 @@ def database_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     See `skytally.sources.database.configured_database` for which database that is.
     """
     data = DataFolder(spark, data_dir)
-    with configured_database(spark) as database, cached(_validated(data)) as validated:
+    with configured_database(spark) as database, staged(_validated(data)) as validated:
         load_database(database, data.readings(), data.forecasts())
         sync_database(database, validated)
         return materialize(loading.load_report(database.readings(), database.forecasts()))

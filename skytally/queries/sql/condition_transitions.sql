@@ -7,8 +7,9 @@ SELECT
     count(*) AS transition_count,
     round(sum(temperature_f * 100)::DOUBLE / count(*))::BIGINT / 100 AS avg_temp_at_transition
 FROM (
-    SELECT *, lead(summary) OVER (PARTITION BY city, state ORDER BY recorded_at, event_id) AS successor
+    SELECT *, lead(summary) OVER w AS successor
     FROM {{last_month_readings}}
+    WINDOW w AS (PARTITION BY city, state ORDER BY recorded_at, event_id)
     QUALIFY successor IS NOT NULL
 )
 GROUP BY ALL

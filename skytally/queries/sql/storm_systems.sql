@@ -2,7 +2,8 @@
 WITH RECURSIVE squares AS (
     SELECT
         city, state,
-        floor(arg_max(lat, run_id))::INT AS y, floor(arg_max(lon, run_id))::INT AS x
+        try_cast(floor(arg_max(lat, run_id)) AS INT) AS y,
+        try_cast(floor(arg_max(lon, run_id)) AS INT) AS x
     FROM {{resolved_locations}}
     GROUP BY ALL
 ),
@@ -10,13 +11,13 @@ wet AS (
     SELECT *, dense_rank() OVER (ORDER BY hour, y, x) AS cell
     FROM (SELECT *, date_trunc('hour', recorded_at) AS hour FROM current_weather)
     JOIN squares USING (city, state)
-    WHERE precipitation_inch > 0
+    WHERE precipitation_inch > 0 AND y IS NOT NULL AND x IS NOT NULL
 ),
 cells AS (SELECT DISTINCT cell, hour, y, x FROM wet),
 links AS (
     SELECT a.cell AS a, b.cell AS b
     FROM (SELECT *, hour + to_hours(unnest([-1, 0, 1])) AS near FROM cells) a
-    JOIN cells b ON b.hour = a.near AND abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1
+    JOIN cells b ON b.hour = a.near AND abs(a.y::BIGINT - b.y) <= 1 AND abs(a.x::BIGINT - b.x) <= 1
 ),
 reached (seed, cell) AS (
     SELECT a, a FROM links GROUP BY a HAVING min(b) = a

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skytally.sources.folders import locate
+
 T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
@@ -63,10 +65,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage, survives the loss of executors, and shows the optimizer their true
     size, so it broadcasts them if and only if they are small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the new folder is removed again at the end of a `with` block."""
+    path = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        file_system, location = locate(rows.sparkSession, path)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -90,3 +100,8 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
     """A few rows held in the plan itself, such as a lookup or the manifest of a job."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

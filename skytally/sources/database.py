@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from skytally.schemas import FORECAST, READING, TEXT, TEXT_LIMITS, TIME, EventKind, outside_name
-from skytally.session import is_local, materialize
+from skytally.session import is_local, staged
 
 URL_SETTING = "spark.skytally.jdbc.url"
 
@@ -68,7 +68,9 @@ class Database:
         ]
         changes = ", ".join(f"{name} = s.{name}" for name in map(_quoted, kind.replaced))
         columns = [_quoted(name) for name in kind.schema.names]
-        with self._staged(kind, rows) as staging:
+        outgoing = rows.select(*kind.schema.names).toDF(*map(outside_name, kind.schema.names))
+        with self._staging_table(kind) as staging:
+            self._fill(staging, outgoing)
             self._execute(
                 f"""MERGE INTO {kind.table} t USING {staging} s ON {' AND '.join(same_key)}
                 {f'WHEN MATCHED THEN UPDATE SET {changes}' if update else ''}
@@ -83,7 +85,9 @@ class Database:
             FROM (SELECT CAST("recorded_at" AS DATE) AS d FROM {kind.table}) days GROUP BY d"""
         )
         ranges = _even_ranges(sorted(per_day.collect()), self.connections)
-        rows = self.spark.read.jdbc(self.url, kind.table, predicates=ranges, properties=self._options)
+        rows = self.spark.read.jdbc(
+            self.url, kind.table, predicates=ranges, properties=self._options
+        )
         return rows.selectExpr(*[f"`{outside_name(name)}` AS {name}" for name in kind.schema.names])
 
     def readings(self) -> DataFrame:
@@ -112,22 +116,25 @@ class Database:
         return f"{_quoted(column.name)} {sql_type}"
 
     @contextmanager
-    def _staged(self, kind: EventKind, rows: DataFrame) -> Iterator[str]:
-        """The name of a new table that holds each of `rows` once, for a `with` block."""
-        staging = f"{kind.table}_{uuid.uuid4().hex}"
-        rows = materialize(rows.selectExpr(*[f"{n} AS `{outside_name(n)}`" for n in kind.schema.names]))
-        self._execute(f"CREATE TABLE {staging} ({', '.join(map(self._definition, kind.schema))})")
+    def _staging_table(self, kind: EventKind) -> Iterator[str]:
+        """The name of a new table without constraints, which lasts for a `with` block."""
+        name = f"{kind.table}_{uuid.uuid4().hex}"
+        self._execute(f"CREATE TABLE {name} ({', '.join(map(self._definition, kind.schema))})")
         try:
+            yield name
+        finally:
+            self._execute(f"DROP TABLE {name}")
+
+    def _fill(self, staging: str, rows: DataFrame) -> None:
+        """Write each row once. A task whose executor is lost just after its commit writes twice."""
+        with staged(rows) as stable:
             for _ in range(_STAGING_ATTEMPTS):
-                rows.write.jdbc(self.url, staging, "append", self._options)
-                # A task whose executor is lost just after its commit is run, and stored, twice.
-                if self._query(f"SELECT COUNT(*) AS n FROM {staging}").collect()[0][0] == rows.count():
-                    yield staging
+                stable.write.jdbc(self.url, staging, "append", self._options)
+                [(written,)] = self._query(f"SELECT COUNT(*) AS n FROM {staging}").collect()
+                if written == stable.count():
                     return
                 self._execute(f"DELETE FROM {staging}")
-            raise RuntimeError(f"Rows for {kind.table} were staged twice in every attempt.")
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"Rows were written to {staging} twice in every attempt.")
 
     def _query(self, select: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, f"({select}) answer", properties=self._options)

@@ -23,12 +23,15 @@ from skytally.sources.folders import children, exists
 # A week of half-hourly batches.
 COMPACT_AFTER = 336
 
+# Nearly all rows of a batch have the same date, and should still be written and read in parallel.
+_CHANGE_PARTS_PER_DAY = 16
+
 
 class KeyedTable:
     """A table with a key, for one writer at a time and any number of readers.
 
-    Rows are stored with their `key_date`, their `recorded_date` if they have a `recorded_at`, and
-    the `revision` that wrote them. They are laid out by the last of those dates.
+    Rows are stored with the `revision` that wrote them and their `key_date`, by which they are
+    clustered. If they have a `recorded_at`, they are partitioned by its `recorded_date` instead.
 
     Args:
         spark: The session.
@@ -54,9 +57,9 @@ class KeyedTable:
         self.key = list(key)
         self.compact_after = compact_after
         self._dates = {"key_date": key_date}
-        if "recorded_at" in schema.names:
+        self._is_recorded = "recorded_at" in schema.names
+        if self._is_recorded:
             self._dates["recorded_date"] = "date(recorded_at)"
-        self._partition = list(self._dates)[-1]
         self._stored = record(schema, revision=LONG, **dict.fromkeys(self._dates, DATE))
         self._listed_snapshot: dict[str, DataFrame] = {}
 
@@ -119,7 +122,7 @@ class KeyedTable:
         rows = self._stamped(added, revision).selectExpr("*", "false AS retired")
         if retired is not None:
             rows = rows.unionByName(retired.selectExpr(*self._stored.names, "true AS retired"))
-        self._write(rows, f"{revision:09d}-changes-{label}", "retired")
+        self._write(rows, f"{revision:09d}-changes-{label}", ["retired"], _CHANGE_PARTS_PER_DAY)
         if self.compact_after and len(self._live_folders()) > self.compact_after:
             self.compact()
 
@@ -134,7 +137,8 @@ class KeyedTable:
     def write_snapshot(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         revision = self._next_revision()
-        self._write(self._stamped(rows, revision), f"{revision:09d}-snapshot", self._partition)
+        partitions = ["recorded_date"] if self._is_recorded else []
+        self._write(self._stamped(rows, revision), f"{revision:09d}-snapshot", partitions, 1)
 
     def compact(self) -> None:
         """Fold all change sets into a new snapshot."""
@@ -188,11 +192,18 @@ class KeyedTable:
         dates = [f"{date} AS {name}" for name, date in self._dates.items()]
         return rows.to(self.schema).selectExpr("*", f"{revision}L AS revision", *dates)
 
-    def _write(self, rows: DataFrame, folder: str, partition: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, partitions: list[str], day_parts: int) -> None:
+        """Write files that each hold few dates. Adaptive execution splits a large part further."""
+        date = "recorded_date" if self._is_recorded else "key_date"
         by_location = [name for name in LOCATION if name in self.schema.names]
-        order = dict.fromkeys([partition, self._partition, *by_location, *self.key])
-        laid_out = rows.hint("rebalance", self._partition).sortWithinPartitions(*order)
-        laid_out.write.partitionBy(partition).parquet(f"{self.path}/{folder}")
+        (
+            rows.selectExpr("*", f"pmod(hash({', '.join(self.key)}), {day_parts}) AS part")
+            .hint("rebalance", date, "part")
+            .drop("part")
+            .sortWithinPartitions(*dict.fromkeys([*partitions, date, *by_location, *self.key]))
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{self.path}/{folder}", partitionBy=partitions)
+        )
 
 
 def _is_snapshot(folder: str) -> bool:

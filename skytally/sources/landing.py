@@ -1,10 +1,13 @@
-"""A folder of input tables, each a Parquet file or folder called `<name>.parquet`."""
+"""A folder of input tables, each a file or folder called `<name>.<format>`."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import lookups, schemas
+from skytally.functions import named
+from skytally.functions.clock import time_literal
 from skytally.sources.folders import exists
 
 _SCHEMAS = {
@@ -21,22 +24,29 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Reads the input tables under their declared schemas; nothing is inferred."""
+    """Reads the input tables under their declared schemas; nothing is inferred.
+
+    Attributes:
+        spark: The session.
+        path: The folder.
+        file_format: `parquet`, or `json` for JSON Lines.
+    """
 
     spark: SparkSession
     path: str
+    file_format: str = "parquet"
 
     def read(self, name: str) -> DataFrame:
         """The whole of a table."""
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.load(self._path_of(name), self.file_format, _SCHEMAS[name])
 
     def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The files of a table as they land."""
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
+        reader = self.spark.readStream.format(self.file_format).schema(_SCHEMAS[name])
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # A file stream takes a single file only if it is named by a pattern.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        return reader.load(self._path_of(f"{{{name}}}"))
 
     def readings(self) -> DataFrame:
         """The stored readings."""
@@ -64,10 +74,19 @@ class DataFolder:
 
     def codes(self) -> DataFrame:
         """The labels of weather codes: the folder's own, or else the built-in ones."""
-        own = exists(self.spark, f"{self.path}/weather_codes.parquet")
+        own = exists(self.spark, self._path_of("weather_codes"))
         return self.read("weather_codes") if own else lookups.weather_codes(self.spark)
 
     def regions(self) -> DataFrame:
         """The regions of states: the folder's own, or else the built-in ones."""
-        own = exists(self.spark, f"{self.path}/state_regions.parquet")
+        own = exists(self.spark, self._path_of("state_regions"))
         return self.read("state_regions") if own else lookups.state_regions(self.spark)
+
+    def _path_of(self, name: str) -> str:
+        return f"{self.path}/{name}.{self.file_format}"
+
+
+def run_from_config(spark: SparkSession, path: str, run_id: int) -> DataFrame:
+    """A producer run that starts now, with the JSON file at `path` as its configuration."""
+    run = named(run_id=f"{run_id:d}L", started_at=time_literal(datetime.now(UTC)), config="value")
+    return spark.read.text(path, wholetext=True).select(*run)

@@ -19,7 +19,11 @@ class WeatherStore:
         )
         self._tables = {
             kind.table: KeyedTable(
-                spark, f"{path}/{kind.table}", record(kind.schema, ARRIVALS), kind.key, kind.key_date
+                spark,
+                f"{path}/{kind.table}",
+                record(kind.schema, ARRIVALS),
+                kind.key,
+                kind.key_date,
             )
             for kind in EVENT_KINDS
         }

@@ -104,8 +104,11 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
     One task sends all messages of a key, unless there are too many for one task.
     """
-    in_order = messages.hint("rebalance", "msg_key").sortWithinPartitions("fetched_ns", "response_id")
-    return in_order.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    return (
+        messages.hint("rebalance", "msg_key")
+        .sortWithinPartitions("fetched_ns", "response_id")
+        .selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from skytally.operators.upsert import BROKER_ORDER
 from skytally.plans.database_sync import sync_database
 from skytally.plans.merging import apply_messages, quarantine
 from skytally.schemas import EVENT_KINDS
-from skytally.session import cached
+from skytally.session import staged
 from skytally.sources.database import Database
 from skytally.sources.store import WeatherStore
 from skytally.streaming.job import TableJob
@@ -57,6 +57,6 @@ class DatabaseConsumer(TableJob):
         """Route, validate and merge one batch of messages."""
         for kind in EVENT_KINDS:
             self._database.create_table(kind)
-        with cached(validate_messages(distinct_messages(batch))) as validated:
+        with staged(validate_messages(distinct_messages(batch))) as validated:
             sync_database(self._database, validated, self._order)
             quarantine(self._store, validated, label)

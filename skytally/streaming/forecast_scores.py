@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions import named
 from skytally.functions.clock import hour_start
-from skytally.operators.pairing import ACCURACY, pair_totals
+from skytally.operators.pairing import ACCURACY, pair_terms
 from skytally.operators.upsert import BROKER_ORDER
 from skytally.plans.merging import apply_messages
 from skytally.schemas import DOUBLE, FORECAST, LONG, READING, TEXT, TIME, record
@@ -42,11 +42,11 @@ class ForecastScores(TableJob):
             candidates = table.on_dates(date_column, touched, "date(hour)")
             return _by_hour(candidates, time).join(touched, _STATE_HOUR, "left_semi")
 
-        totals = pair_totals(
+        terms = pair_terms(
             affected(forecasts, "key_date", "forecast_hour"),
             affected(readings, "recorded_date", "recorded_at"),
         )
-        scores = totals.groupBy(*_STATE_HOUR).agg(*named(pair_count="sum(pairs)", **ACCURACY))
+        scores = terms.groupBy(*_STATE_HOUR).agg(*named(pair_count="sum(pairs)", **ACCURACY))
         self._scores.replace(label, touched, scores)
 
     def result(self) -> DataFrame:

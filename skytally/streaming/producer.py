@@ -8,27 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions import named
-from skytally.ingest.messages import encode_events
-from skytally.ingest.responses import (
-    current_events,
-    decode_responses,
-    forecast_events,
-    poll_outcomes,
-)
+from skytally.ingest.responses import decode_responses, poll_outcomes, response_messages
 from skytally.operators.joins import join_skewed
 from skytally.plans.startup import resolve_locations
-from skytally.schemas import (
-    DEFAULT_POLL_MINUTES,
-    FORECAST,
-    INT,
-    LOCATION,
-    LONG,
-    READING,
-    TEXT,
-    TIME,
-    record,
-)
-from skytally.session import cached, run_together
+from skytally.schemas import DEFAULT_POLL_MINUTES, INT, LOCATION, LONG, TEXT, TIME, record
+from skytally.session import run_together, staged
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.topics import ORIGIN, Topics
 from skytally.streaming.job import TableJob
@@ -108,16 +92,11 @@ class Producer(TableJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Publish the responses of a batch that were not seen before."""
-        with cached(self._admit(decode_responses(self._calls.unseen(batch)))) as calls:
-            readings = encode_events(current_events(calls, self._codes, *ORIGIN), READING)
-            forecasts = encode_events(forecast_events(calls, self._codes, *ORIGIN), FORECAST)
-            run_together(
-                batch.sparkSession,
-                [
-                    partial(self._topics.publish, readings.unionByName(forecasts), label),
-                    partial(self._polls.commit, label, poll_outcomes(calls)),
-                ],
-            )
+        with staged(self._admit(decode_responses(self._calls.unseen(batch)))) as calls:
+            messages = response_messages(calls, self._codes, *ORIGIN)
+            publish = partial(self._topics.publish, messages, label)
+            tally = partial(self._polls.commit, label, poll_outcomes(calls))
+            run_together(batch.sparkSession, [publish, tally])
             # This comes last: until it is written, a replay finds the same responses to be new.
             self._calls.commit(label, calls)
 

@@ -7,12 +7,14 @@ from skytally.functions import named
 from skytally.functions.clock import day_start
 from skytally.functions.exact import ratio, rounded_ratio
 from skytally.schemas import DOUBLE, LOCATION, LONG, MEASURES, READING, TEXT, TIME, record
-from skytally.session import cached
+from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
 from skytally.streaming.job import TableJob
 
 _LOCATION_DAY = [*LOCATION, "day"]
 
+_ROUNDED_SPEED = f"abs({rounded_ratio(*CHANGE_RATE)})"
+
 _POINT = record(recorded_at=TIME, event_id=TEXT, temperature_f=MEASURES["temperature_f"].dataType)
 _TALLY = record(rises=LONG, falls=LONG, fastest_rate=DOUBLE)
 
@@ -45,17 +47,16 @@ class RapidChanges(TableJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of readings."""
         self._readings.commit(label, batch)
-        touched = _by_day(self._readings.changes(label)).select(*_LOCATION_DAY).distinct()
-        candidates = self._readings.on_dates("recorded_date", touched, "date(day)")
-        other_days = (
-            self._days.rows()
-            .join(touched.select(*LOCATION).distinct(), list(LOCATION), "left_semi")
-            .join(touched, _LOCATION_DAY, "left_anti")
-            .selectExpr(*_DAY_PARTS.names, "false AS touched")
-        )
-        with cached(_by_day(candidates).join(touched, _LOCATION_DAY, "left_semi")) as affected:
-            days = self._summarise(affected).selectExpr("*", "true AS touched")
-            with cached(self._link(days.unionByName(other_days))) as revised:
+        arrived = _by_day(self._readings.changes(label))
+        with staged(arrived.select(*_LOCATION_DAY).distinct()) as touched:
+            candidates = _by_day(self._readings.on_dates("recorded_date", touched, "date(day)"))
+            days = self._summarise(candidates.join(touched, _LOCATION_DAY, "left_semi"))
+            other_days = (
+                self._days.rows()
+                .join(touched, list(LOCATION), "left_semi")
+                .join(touched, _LOCATION_DAY, "left_anti")
+            )
+            with staged(self._link(days, other_days)) as revised:
                 self._days.replace(label, revised, revised)
 
     def result(self) -> DataFrame:
@@ -69,18 +70,20 @@ class RapidChanges(TableJob):
         within = f"""named_struct(
             'rises', count_if({self._rise}) {same_day},
             'falls', count_if({self._fall}) {same_day},
-            'fastest_rate', max(abs({rounded_ratio(*CHANGE_RATE)})) {same_day})"""
+            'fastest_rate', max({_ROUNDED_SPEED}) {same_day})"""
         return (
             _by_day(with_change_rate(readings))
             .groupBy(*_LOCATION_DAY)
             .agg(*named(opening=f"min({point})", closing=f"max({point})", within=within))
         )
 
-    def _link(self, days: DataFrame) -> DataFrame:
+    def _link(self, touched_days: DataFrame, other_days: DataFrame) -> DataFrame:
         """The touched days and their successors, each tallied with the change that opens it."""
         by_day = "OVER (PARTITION BY city, state ORDER BY day)"
         return (
-            days.select(
+            touched_days.selectExpr("*", "true AS touched")
+            .unionByName(other_days.selectExpr(*_DAY_PARTS.names, "false AS touched"))
+            .select(
                 "*",
                 "opening.*",
                 *named(
@@ -96,7 +99,7 @@ class RapidChanges(TableJob):
                 *named(
                     rises=f"within.rises + IF({self._rise}, 1, 0)",
                     falls=f"within.falls + IF({self._fall}, 1, 0)",
-                    fastest_rate=f"greatest(within.fastest_rate, abs({rounded_ratio(*CHANGE_RATE)}))",
+                    fastest_rate=f"greatest(within.fastest_rate, {_ROUNDED_SPEED})",
                 ),
             )
         )

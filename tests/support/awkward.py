@@ -62,7 +62,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     dice = Random(seed)
     readings = [_reading(dice) for _ in range(1500)] + _steady_readings()
     forecasts = _forecasts(dice, readings)
-    codes = [{"weather_code": code, "summary": text} for code, text in lookups.CONDITION_LABELS.items()]
+    labels = lookups.CONDITION_LABELS
+    codes = [{"weather_code": code, "summary": label} for code, label in labels.items()]
     regions = [
         {"state": state, "region": region}
         for region, states in lookups.REGION_STATES.items()
@@ -91,7 +92,8 @@ def _place(dice: Random) -> dict:
 def _time(dice: Random) -> datetime:
     centre = dice.choice([NOW, ago(hours=dice.randrange(60)), dice.choice(_EDGES)])
     jitter = dice.choice([0, 0, 0, 0, 1, -1, dice.randrange(10**9)])
-    return centre + timedelta(minutes=15 * dice.choice([0, dice.randint(-8, 8)]), microseconds=jitter)
+    quarters = dice.choice([0, dice.randint(-8, 8)])
+    return centre + timedelta(minutes=15 * quarters, microseconds=jitter)
 
 
 def _weather(dice: Random) -> dict:
@@ -145,7 +147,7 @@ def _forecasts(dice: Random, readings: list[dict]) -> list[dict]:
 
 
 def _spoil(dice: Random, document: dict, chance: float) -> str | None:
-    """The document as JSON; with the given chance it is broken, or one value in it is odd or gone."""
+    """The document as JSON. With the given chance it is broken, or one value is odd or gone."""
     if dice.random() >= chance:
         return json.dumps(document)
     if dice.random() < 0.1:
@@ -187,11 +189,11 @@ def _responses(dice: Random) -> list[dict]:
     rows = []
     for response_id in range(1200):
         at = ago(minutes=15 * dice.randrange(16))
-        body = build.weather_body(
-            at,
-            {"temperature_2m": dice.randint(0, 9000) / 1000, "weather_code": dice.choice([0, 3, 56])},
-            {"temperature_2m": [1, dice.random()], "weather_code": [1, dice.choice([0, 3, 57]), 99]},
-        )
+        now = {"temperature_2m": dice.randint(0, 9000) / 1000}
+        now["weather_code"] = dice.choice([0, 3, 56])
+        hourly = {"temperature_2m": [1, dice.random()]}
+        hourly["weather_code"] = [1, dice.choice([0, 3, 57]), 99]
+        body = build.weather_body(at, now, hourly)
         rows.append(
             build.response(
                 response_id,
@@ -217,7 +219,11 @@ def _runs(dice: Random) -> list[dict]:
 def _geocodes(dice: Random) -> list[dict]:
     def answer() -> dict:
         candidates = [
-            {"latitude": dice.uniform(-3, 3), "longitude": dice.choice([-1, -0.5, 1, 179.5]), "name": ""}
+            {
+                "latitude": dice.uniform(-3, 3),
+                "longitude": dice.choice([-1, -0.5, 1, 179.5]),
+                "name": "",
+            }
             for _ in range(dice.choice([0, 1, 1, 3]))
         ]
         return {"results": candidates}

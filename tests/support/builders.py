@@ -35,8 +35,9 @@ def ago(**span: float) -> datetime:
 def reading(at: datetime = NOW, temp: float = 50, **changes) -> dict:
     """A stored reading. Event ids rise in the order in which readings are built."""
     number = next(_serial)
-    defaults = {"id": number, "event_id": f"evt-{number:09d}", "weather_code": 0, "summary": "Clear"}
-    return {**defaults, **_PLACE, **_MEASURES, "recorded_at": at, "temperature_f": temp, **changes}
+    defaults = {"id": number, "event_id": f"evt-{number:09d}", **_PLACE, **_MEASURES}
+    defaults |= {"weather_code": 0, "summary": "Clear"}
+    return {**defaults, "recorded_at": at, "temperature_f": temp, **changes}
 
 
 def forecast(hour: datetime = NOW, temp: float = 50, **changes) -> dict:
@@ -76,7 +77,9 @@ def on_wire(row: dict, **changes) -> dict:
     return {**fields, **changes}
 
 
-def weather_body(at: datetime = NOW, current: dict | None = None, hourly: dict | None = None) -> dict:
+def weather_body(
+    at: datetime = NOW, current: dict | None = None, hourly: dict | None = None
+) -> dict:
     """An answer of the weather service, with the given fields replaced."""
     point = {
         "temperature_2m": 50.5,

@@ -46,7 +46,8 @@ def test_weekly_percentage_is_of_the_signed_mean(spark):
         *(reading(NOW, this, city=city) for city, (_, this) in weeks.items()),
         reading(NOW, city="New"),
     )
-    assert values(trends.weekly_comparison(rows, NOW), "temp_change", "percent_change", "trend") == [
+    weekly = trends.weekly_comparison(rows, NOW)
+    assert values(weekly, "temp_change", "percent_change", "trend") == [
         (7, None, "\U0001f525 Warming"),
         (5, -50, "\U0001f525 Warming"),
         (0, 0, "→ Stable"),
@@ -185,7 +186,7 @@ def test_empty_tables_still_give_their_headline_figures(spark):
     regional = geography.regional_stats(nothing, state_regions(spark), NOW)
     scores = forecasts.forecast_accuracy(nothing, forecasts_of(spark), NOW)
     report = digests.summary_report(nothing, regional, scores)
-    assert values(report, "section", "value") == [("system", "0"), ("system", "0"), ("system", None)]
+    assert values(report, "section", "value") == [("system", value) for value in ("0", "0", None)]
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])

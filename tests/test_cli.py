@@ -1,6 +1,8 @@
 """The commands, from landed responses to reports."""
 
+import json
 import os
+from datetime import datetime
 
 import pytest
 
@@ -8,8 +10,11 @@ from skytally import session
 from skytally.cli import main
 from skytally.sources.landing import DataFolder
 from skytally.sources.store import WeatherStore
+from skytally.sources.topics import FolderTopics
 from skytally.streaming.hourly_trends import HourlyTrends
 from skytally.streaming.rain_spells import RainSpells
+from tests.support import builders as build
+from tests.support.compare import values
 
 
 @pytest.fixture
@@ -32,11 +37,29 @@ def test_load_produce_consume_and_analyse(spark, data, tmp_path, capsys):
 
     assert "000000001-snapshot" in capsys.readouterr().out
     stored = WeatherStore(spark, f"{tmp_path}/store").readings().count()
-    (added,) = HourlyTrends(spark, f"{tmp_path}/hourly").result().groupBy().sum("sample_count").first()
+    added = sum(values(HourlyTrends(spark, f"{tmp_path}/hourly").result(), "sample_count"))
     assert added > 0 and stored == DataFolder(spark, data).readings().count() + added
     assert not spark.read.parquet(f"{tmp_path}/out/hourly_trends.parquet").isEmpty()
 
 
+def test_produce_from_json_lines_and_a_configuration_file(spark, tmp_path):
+    landed = {
+        "towns": {"cities": [{"city": "Ashby", "state": "CA"}]},
+        "geocode_responses": build.geocode(1, "Ashby", build.found_at(1, 2)),
+        "weather_responses": build.response(1, build.weather_body()),
+    }
+    for name, document in landed.items():
+        indent = 2 if name == "towns" else None
+        text = json.dumps(document, default=datetime.isoformat, indent=indent)
+        (tmp_path / f"{name}.json").write_text(text)
+    run(
+        f"produce --data {tmp_path} --data-format json --config {tmp_path}/towns.json"
+        f" --topics {tmp_path}/topics --folder {tmp_path}/producer --once --batch-bytes 1"
+    )
+    published = FolderTopics(spark, f"{tmp_path}/topics").read()
+    assert values(published, "msg_key", "msg_timestamp") == [(b"Ashby,CA", build.NOW)] * 2
+
+
 def test_track_and_query_agree(spark, data, tmp_path):
     run(f"track rain --data {data} --folder {tmp_path}/rain --once")
     run(f"query stream_rain_spells --data {data} --output {tmp_path}")

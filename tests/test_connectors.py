@@ -1,4 +1,4 @@
-"""The database, through an in-process Derby, and the parts of the Kafka wiring that need no broker."""
+"""The database, through an in-process Derby, and the Kafka wiring as far as it needs no broker."""
 
 from datetime import datetime
 
@@ -36,7 +36,8 @@ def test_the_consumer_merges_into_a_database(spark, database, tmp_path):
         build.land(tmp_path, "topic_messages", build.arrow(sent, MESSAGES))
         stream = DataFolder(spark, str(tmp_path)).stream("topic_messages")
         DatabaseConsumer(database, str(tmp_path / "job")).catch_up(stream)
-    assert sorted(values(database.readings(), "event_id", "city", "temperature_f", "created_at")) == [
+    merged = values(database.readings(), "event_id", "city", "temperature_f", "created_at")
+    assert sorted(merged) == [
         ("stored", "Ashby", 7, None),
         ("stored ", "Ashby", 50, ago(seconds=-2)),
     ]

@@ -12,6 +12,7 @@ import pytest
 from skytally import lookups
 from skytally.ingest import constraints, messages, responses
 from skytally.plans import startup
+from skytally.queries.ingestion import encode_events
 from skytally.schemas import FORECAST, GEOCODE_RESPONSES, PRODUCER_RUNS, READING
 from skytally.sources.landing import DataFolder
 from tests.support import builders as build
@@ -25,7 +26,8 @@ def decoded(spark, *bodies):
 
 
 def verdicts(spark, *texts):
-    return constraints.validate_messages(messages_of(spark, *map(message, range(len(texts)), texts)))
+    sent = [message(offset, text) for offset, text in enumerate(texts)]
+    return constraints.validate_messages(messages_of(spark, *sent))
 
 
 def test_built_in_lookups_equal_the_sample_tables(spark, sample_dir, tmp_path):
@@ -63,7 +65,8 @@ def test_namesakes_share_coordinates_and_failures_are_reported(spark, tmp_path):
     assert sorted(values(found, "state", "lat", "lon")) == [("ME", 1, 2), ("OR", 1, 2)]
 
     def reasons(report):
-        return sorted(values(spark.read.parquet(f"{tmp_path}/{report}.parquet"), "run_id", "reason"))
+        rows = spark.read.parquet(f"{tmp_path}/{report}.parquet")
+        return sorted(values(rows, "run_id", "reason"))
 
     assert reasons("unresolved_locations") == [(1, "no_results"), (2, "no_response")]
     assert reasons("failed_runs") == [(2, "nothing_resolved"), (3, "no_locations")]
@@ -91,9 +94,8 @@ def test_a_missing_observation_is_all_zeros_at_the_fetch_time(spark):
 
 
 def test_the_outlook_compares_codes_and_not_labels(spark):
-    found = decoded(
-        spark, weather_body(), weather_body(NOW, {"weather_code": 56}, {"weather_code": [56, 57, 0]})
-    )
+    unlabelled = weather_body(NOW, {"weather_code": 56}, {"weather_code": [56, 57, 0]})
+    found = decoded(spark, weather_body(), unlabelled)
     events = responses.forecast_events(found, lookups.weather_codes(spark))
     assert sorted(values(events, "message")) == [
         "Expect conditions to continue",
@@ -107,7 +109,7 @@ def test_the_outlook_compares_codes_and_not_labels(spark):
 def test_events_survive_the_wire(spark, awkward_dir, kind, derive):
     data = DataFolder(spark, awkward_dir)
     events = derive(responses.decode_responses(data.responses()), data.codes(), "response_id")
-    sent = messages.encode_events(events, kind)
+    sent = messages.on_topic(encode_events(spark, awkward_dir), kind)
     received = messages.decoded_events(sent, "response_id").select(*events.columns)
     assert sorted(received.collect()) == sorted(events.collect())
 
@@ -115,7 +117,7 @@ def test_events_survive_the_wire(spark, awkward_dir, kind, derive):
     for key, value in values(sent, "msg_key", "msg_value"):
         document = json.loads(value)
         assert document.keys() == build.on_wire(example).keys()
-        assert key.decode() == f"{document['city']},{document['state']}"
+        assert key == f"{document['city']},{document['state']}"
 
 
 def test_an_empty_object_is_stored_as_zero_values(spark):

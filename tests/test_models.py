@@ -12,6 +12,7 @@ import pytest
 from skytally.models.climate_zones import climate_clusters
 from skytally.models.faulty_feeds import faulty_feed_scores
 from skytally.models.forecast_bias import correction_errors, forecast_bias_correction
+from skytally.models.outlook import condition_outlook
 from skytally.models.rain import prediction_errors, rain_next_hour
 from skytally.queries import predictions
 from skytally.queries.definitions import sql_definition
@@ -52,7 +53,7 @@ def test_outlook_equals_stepping_the_chain_by_hand(spark, awkward_dir, awkward_s
 
 def test_a_condition_that_never_ended_stays(spark):
     rows = readings_of(spark, reading(ago(hours=1)), reading(summary="Foggy"), reading(city="Once"))
-    found = predictions.outlook.condition_outlook(rows, steps=2)
+    found = condition_outlook(rows, steps=2)
     assert sorted(values(found, "city", "step", "summary", "probability")) == [
         ("Ashby", 1, "Foggy", 1),
         ("Ashby", 2, "Foggy", 1),
@@ -71,13 +72,14 @@ def test_daily_cycle_is_the_least_squares_fit(spark, awkward_dir, awkward_series
             temps = np.array([float(row.temperature_f) for row in period])
             fit = np.linalg.lstsq(design, temps)[0]
             expected[place] = (len(period), *fit, np.sqrt(np.mean((design @ fit - temps) ** 2)))
-    found = {row[:2]: row[2:] for row in predictions.daily_cycle_model(spark, awkward_dir).collect()}
+    fits = predictions.daily_cycle_model(spark, awkward_dir).collect()
+    found = {row[:2]: row[2:] for row in fits}
     assert found == {place: pytest.approx(fit, abs=0.000501) for place, fit in expected.items()}
     assert found["Frozen", "CA"][1:] == (-3.33, 0, 0, 0)
 
 
 def check_clusters(rows, cluster_count):
-    """Distances are to the cluster means, nearly all are the nearest, and quintiles are no better."""
+    """Distances are to the own mean, which is nearly always nearest; quintiles do no better."""
     rows = sorted(rows, key=attrgetter("avg_temp", "city", "state"))
     traits = np.array([(row.avg_temp, row.avg_humidity, row.avg_wind_speed) for row in rows])
     varies = np.ptp(traits, axis=0) > 0
@@ -133,7 +135,8 @@ def test_corrected_forecasts_beat_the_mean_error_of_their_location(spark, sample
 def test_corrections_learn_nothing_from_the_held_out_hours(spark):
     observed = readings_of(spark, reading(ago(days=3), 48), reading(NOW, -40))
     predicted = forecasts_of(spark, forecast(ago(days=3)), forecast(), forecast(city="Unseen"))
-    assert values(forecast_bias_correction(observed, predicted, SPLIT), "corrected_temp") == [48, 48]
+    trained = forecast_bias_correction(observed, predicted, SPLIT)
+    assert values(trained, "corrected_temp") == [48, 48]
     untrained = forecast_bias_correction(observed, predicted, datetime(2020, 1, 1))
     assert values(untrained, "corrected_temp") == [50, 50, 50]
 
@@ -146,7 +149,8 @@ def test_rain_probabilities_beat_persistence(spark, sample_dir):
                 bool_or(precipitation_inch > 0) AS wet_now
             FROM current_weather GROUP BY ALL)
         SELECT a.*, b.wet_now AS wet_next,
-            avg(b.wet_now::INT) FILTER (b.hour < '{SPLIT}') OVER (PARTITION BY a.wet_now) AS baseline
+            avg(b.wet_now::INT) FILTER (b.hour < '{SPLIT}')
+                OVER (PARTITION BY a.wet_now) AS baseline
         FROM hours a LEFT JOIN hours b
             ON (b.city, b.state, b.hour) = (a.city, a.state, a.hour + INTERVAL 1 HOUR)
         QUALIFY a.hour >= '{SPLIT}'""",
@@ -167,14 +171,14 @@ def test_rain_probabilities_do_not_look_ahead(spark, sample_dir):
 
 def test_planted_faults_are_found_and_named(spark):
     dice = Random(6)
-    faults = {"Stuck": "stuck", "Zeros": "zero_filled", "Biased": "off_forecast", "Far": "misplaced"}
+    faults = {"Stuck": "stuck", "Zeros": "zero_filled", "Hot": "off_forecast", "Far": "misplaced"}
     observed, predicted, places = [], [], []
     for city in [*faults, *(f"Town {number}" for number in range(20))]:
         lat, lon, found_in = (44, -70, "ME") if city == "Far" else (36 + dice.random(), -120, "CA")
         places.append((city, "CA", float(lat), float(lon), found_in))
         for age in range(48):
             true = round(50 + 8 * np.sin(age / 4) + dice.gauss(0, 1), 1)
-            sent = {"Stuck": 50, "Biased": round(true + 25, 1)}.get(city, true)
+            sent = {"Stuck": 50, "Hot": round(true + 25, 1)}.get(city, true)
             pressure = 0 if city == "Zeros" and age % 2 else 1000
             observed.append(reading(ago(hours=age), sent, city=city, pressure_hpa=pressure))
             predicted.append(forecast(ago(hours=age), round(true + dice.gauss(0, 1), 1), city=city))

@@ -11,7 +11,7 @@ import pytest
 from skytally.analyses.forecasts import forecast_error_percentiles
 from skytally.operators.components import connected_components
 from skytally.operators.joins import join_skewed
-from skytally.operators.pairing import pair_totals
+from skytally.operators.pairing import pair_terms
 from skytally.operators.segments import READING_ORDER, segmented, with_previous, with_running_totals
 from skytally.schemas import LONG, record
 from skytally.session import small_table
@@ -25,7 +25,7 @@ def skewed_rows():
     """Half of the readings are of one town at one instant."""
     dice = Random(2)
     spread = [
-        reading(ago(minutes=dice.randrange(99)), city=f"Town {dice.randrange(20)}", humidity=n % 101)
+        reading(ago(minutes=dice.randrange(99)), city=f"Town {dice.randrange(20)}", humidity=n % 99)
         for n in range(2000)
     ]
     return spread + [reading(NOW, city="Town 0", humidity=n % 7) for n in range(2000)]
@@ -77,20 +77,23 @@ def test_a_hot_join_key_is_split(spark):
         assert "skew=true" in final_plan(joined.groupBy("key").sum("id", "count"))
 
 
-def test_pair_totals_equal_those_of_all_pairs(spark):
+def test_pair_terms_add_up_to_the_totals_of_all_pairs(spark):
     dice = Random(3)
 
     def side():
         return [(dice.randint(-40, 40) * 25, dice.choice("abc")) for _ in range(300)]
 
     predicted, observed = side(), side()
-    totals = pair_totals(
+    terms = pair_terms(
         forecasts_of(spark, *(forecast(NOW, t / 100, forecast_summary=s) for t, s in predicted)),
         readings_of(spark, *(reading(NOW, t / 100, summary=s) for t, s in observed)),
     )
     errors = [abs(f - r) for (f, _), (r, _) in product(predicted, observed)]
     matches = sum(f == r for (_, f), (_, r) in product(predicted, observed))
-    assert values(totals, "pairs", "matches", "error_total", "error_squares", "error_max") == [
+    totals = terms.selectExpr(
+        "sum(pairs)", "sum(matches)", "sum(error_total)", "sum(error_squares)", "max(error_max)"
+    )
+    assert totals.collect() == [
         (len(errors), matches, sum(errors), sum(error**2 for error in errors), max(errors))
     ]
 

@@ -103,7 +103,8 @@ def results(request, spark, data_dirs):
     def run(query, data):
         return query(spark, data_dirs[data]).drop(*OPEN_COLUMNS.get(query, [])).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -156,7 +156,8 @@ def test_a_late_reading_joins_two_spells_while_the_job_keeps_running(spark, tmp_
 
     job = RainSpells(spark, folder)
     rain(2, 0)
-    query = job.start(DataFolder(spark, str(tmp_path)).stream(READING.table), timedelta(seconds=0.5))
+    stream = DataFolder(spark, str(tmp_path)).stream(READING.table)
+    query = job.start(stream, every=timedelta(seconds=0.5))
     try:
         query.processAllAvailable()
         assert values(job.result(), "readings") == [1, 1]

@@ -52,7 +52,8 @@ def test_a_label_is_applied_once(table):
     put(table, "two", a=3)
     put(table, "one", a=9, c=9)
     assert content(table.rows()) == [("a", 3), ("b", 2)]
-    assert sorted(values(table.changes("two"), "retired", "temperature_f")) == [(False, 3), (True, 1)]
+    changes = values(table.changes("two"), "retired", "temperature_f")
+    assert sorted(changes) == [(False, 3), (True, 1)]
 
 
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(table):
@@ -93,7 +94,6 @@ def test_a_load_sets_faulty_rows_aside_and_never_adds_a_key_twice(spark, store):
         ("bare", "temperature_f is missing"),
         ("long", "city is longer than 100 characters"),
         ("twice", "the key is repeated"),
-        ("twice", "the key is repeated"),
         ("wet", "humidity is outside 0 to 100"),
     ]
     load_table(store, READING, readings_of(spark, *history, reading(event_id="late")))
@@ -145,7 +145,8 @@ def test_a_forecast_keeps_its_first_event_id(spark, store):
 
 def test_a_backlog_moves_a_row_to_its_new_date_and_can_be_applied_again(spark, store):
     moved = reading(datetime(2024, 1, 1), event_id="moved")
-    backlog = messages_of(spark, message(1, on_wire({**moved, "recorded_at": NOW, "city": "Other"})))
+    correction = on_wire({**moved, "recorded_at": NOW, "city": "Other"})
+    backlog = messages_of(spark, message(1, correction))
     merge_backlog(store, READING, backlog, readings_of(spark, moved, reading(event_id="still")))
     expected = [("moved", "Ashby", NOW, None), ("still", "Ashby", NOW, None)]
     columns = ("event_id", "city", "recorded_at", "created_at")
