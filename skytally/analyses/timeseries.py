@@ -66,11 +66,6 @@ def rapid_changes(
     )
 
 
-def fastest_first(changes: DataFrame) -> DataFrame:
-    """`rapid_changes` sorted by their speed, which is then left out."""
-    return changes.orderBy(F.desc("speed"), *LOCATION, "recorded_at").drop("speed")
-
-
 def temperature_change_rates(
     readings: DataFrame,
     as_of: datetime,
@@ -82,7 +77,8 @@ def temperature_change_rates(
 
     With `inclusive`, a change at exactly that rate counts too.
     """
-    return fastest_first(rapid_changes(readings, as_of, hours, min_rate, inclusive))
+    changes = rapid_changes(readings, as_of, hours, min_rate, inclusive)
+    return changes.orderBy(F.desc("speed"), *LOCATION, "recorded_at").drop("speed")
 
 
 def moving_average(

@@ -126,7 +126,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the stored tables' changes into snapshots, and print the folders this frees."""
-    store = WeatherStore(spark, args.store)
+    store = _existing_store(spark, args.store)
     for table in (*map(store.table, EVENT_KINDS), store.quarantine):
         table.compact()
         for folder in table.superseded_folders():
@@ -209,6 +209,13 @@ def _data(spark: SparkSession, args: Namespace) -> DataFolder:
     return DataFolder(spark, args.data, args.data_format)
 
 
+def _existing_store(spark: SparkSession, path: str) -> WeatherStore:
+    store = WeatherStore(spark, path)
+    if not store.table(READING).is_created():
+        raise SystemExit(f"There are no stored tables in {path}; run load or consume first.")
+    return store
+
+
 def _database(spark: SparkSession) -> Database:
     return Database(spark, spark.conf.get(URL_SETTING))
 
@@ -230,7 +237,7 @@ def _inputs(spark: SparkSession, args: Namespace) -> ReportInputs:
     if args.database:
         tables = [materialize(_database(spark).read(kind)) for kind in EVENT_KINDS]
     else:
-        source = _data(spark, args) if args.data else WeatherStore(spark, args.store)
+        source = _data(spark, args) if args.data else _existing_store(spark, args.store)
         tables = [source.readings(), source.forecasts()]
     regions = _data(spark, args).regions() if args.data else lookups.state_regions(spark)
     return ReportInputs(*tables, regions, args.as_of or datetime.now())

@@ -16,13 +16,14 @@ from skytally.operators.quantiles import histogram_quantiles
 from skytally.schemas import LOCATION
 from skytally.session import materialize
 
-# Each symptom with the fault that it points to, and the least spread that counts as normal.
+# Each symptom with the fault that it points to and the least spread that counts as normal. Causes
+# come before their effects: a feed of zeros is also stuck, and a stuck one is off its forecasts.
 _SYMPTOMS = {
-    "stuck_share": ("stuck", 0.03),
     "zero_share": ("zero_filled", 0.02),
+    "stuck_share": ("stuck", 0.03),
+    "km_from_state": ("misplaced", 150.0),
     "forecast_gap": ("off_forecast", 1.5),
     "neighbour_gap": ("off_neighbours", 3.0),
-    "km_from_state": ("misplaced", 150.0),
 }
 
 # A short history counts as if this many unremarkable hours came with it.
@@ -64,20 +65,15 @@ def faulty_feed_scores(
     norms = symptoms.selectExpr(
         *[f"nvl(percentile_approx({name}, array(0.5, 0.75)), array(0D, 0D))" for name in _SYMPTOMS]
     ).first()
-
-    def finding(name: str, quartiles: list[float]) -> str:
-        (fault, least_spread), (median, upper) = _SYMPTOMS[name], quartiles
-        score = f"({name} - {median!r}D) / {max(upper - median, least_spread)!r}D"
-        return f"struct({score} AS score, '{fault}' AS fault)"
-
-    findings = ", ".join(map(finding, _SYMPTOMS, norms))
-    return symptoms.select("*", *named(worst=f"greatest({findings})")).select(
-        *symptoms.columns,
-        *named(
-            score="greatest(worst.score, 0D)",
-            suspected_fault=f"IF(worst.score > {float(threshold)}D, worst.fault, NULL)",
-        ),
+    scores = {
+        fault: f"({name} - {median!r}D) / {max(upper - median, least_spread)!r}D"
+        for (name, (fault, least_spread)), (median, upper) in zip(_SYMPTOMS.items(), norms)
+    }
+    suspicions = " ".join(
+        f"WHEN {score} > {float(threshold)}D THEN '{fault}'" for fault, score in scores.items()
     )
+    worst = f"greatest(0D, {', '.join(scores.values())})"
+    return symptoms.select("*", *named(score=worst, suspected_fault=f"CASE {suspicions} END"))
 
 
 def _feed_symptoms(readings: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 
 from skytally.functions import named
-from skytally.session import cached, materialize
+from skytally.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,25 +39,24 @@ def kmeans(
         tolerance: Stop once at most this share of the points has a nearer mean than its own.
         max_steps: Stop after this many steps in any case.
     """
-    with cached(_in_equal_groups(points, start_order, k)) as grouped:
-        centres = [_centre(group) for group in _census(grouped, axes, "start_group", "start_group")]
-        if not centres:
-            return points.select("*", *named(cluster="0", distance="0D"))
-
-        # Throughout, `centres` are the means of the clusters that `assignment` forms.
-        assignment = "start_group"
-        for _ in range(max_steps):
-            nearest = _nearest(axes, centres)
-            clusters = _census(grouped, axes, nearest, assignment)
-            if len(clusters) == len(centres):
-                if sum(c.moved for c in clusters) <= tolerance * sum(c.size for c in clusters):
-                    break
-            else:
-                surviving = [centres[cluster.cluster] for cluster in clusters]
-                nearest, clusters = _refill(grouped, axes, surviving, k)
-            assignment, centres = nearest, [_centre(cluster) for cluster in clusters]
-        else:
-            log.warning("The clusters had not settled after %d steps.", max_steps)
+    grouped = _in_equal_groups(points, start_order, k)
+    centres = [_centre(group) for group in _census(grouped, axes, "start_group")]
+    if not centres:
+        return points.select("*", *named(cluster="0", distance="0D"))
+
+    # Throughout, `centres` are the means of the clusters that `assignment` forms.
+    assignment = "start_group"
+    for _ in range(max_steps):
+        nearest = _nearest(axes, centres)
+        clusters = _census(grouped, axes, nearest, previous=assignment)
+        if len(clusters) < len(centres):
+            surviving = [centres[cluster.cluster] for cluster in clusters]
+            nearest, clusters = _refill(grouped, axes, surviving, k)
+        elif sum(c.moved for c in clusters) <= tolerance * sum(c.size for c in clusters):
+            break
+        assignment, centres = nearest, [_centre(cluster) for cluster in clusters]
+    else:
+        log.warning("The clusters had not settled after %d steps.", max_steps)
 
     distance = f"sqrt({_squared_distances(axes, centres)}[cluster])"
     clustered = grouped.select("*", *named(cluster=assignment))
@@ -83,7 +82,9 @@ def _in_equal_groups(points: DataFrame, order: Sequence[str], k: int) -> DataFra
     return numbered.select(*points.columns, *named(start_group=" + ".join(["0", *passed])))
 
 
-def _census(points: DataFrame, axes: Sequence[str], assignment: str, previous: str) -> list[Row]:
+def _census(
+    points: DataFrame, axes: Sequence[str], assignment: str, previous: str = "0"
+) -> list[Row]:
     """Per cluster that has points: its `size`, its `mean`, and how many points `moved` into it."""
     means = ", ".join(f"double(avg(CAST({axis} AS DECIMAL(24, 15))))" for axis in axes)
     return sorted(
@@ -100,7 +101,7 @@ def _refill(
     """Found clusters at the farthest points until there are `k`, or no point is left over."""
     while True:
         nearest = _nearest(axes, centres)
-        clusters = _census(points, axes, nearest, "0")
+        clusters = _census(points, axes, nearest)
         if len(clusters) < len(centres):
             centres = [centres[cluster.cluster] for cluster in clusters]
             continue

@@ -35,7 +35,7 @@ def segmented(
         rows: Rows with a location.
         order: Columns that order a location's rows. Rows that tie share a segment.
         cut_at: The rows from which cuts are drawn; by default `rows`. They are scanned two more
-            times for this, so they should come from files or a cache.
+            times for this, so they should come from files.
         overlap: Repeat each row at a cut at the start of the next segment, and add `lead_in`,
             which is true for these repeats.
     """
@@ -111,9 +111,10 @@ def _draw_cuts(rows: DataFrame, position: str, most: int) -> DataFrame:
     The draw is by hash, so a task that is run again finds the same cuts.
     """
     row_count = rows.selectExpr("greatest(count(*), 1)").scalar()
+    uniform = f"abs(xxhash64(city, state, {position}) / {2**63}D)"
     return (
-        rows.select(*LOCATION, *named(cut=position, draw=f"xxhash64(city, state, {position})"))
-        .where(F.pmod("draw", row_count) <= most // 2)
+        rows.select(*LOCATION, *named(cut=position, draw=uniform))
+        .where(F.col("draw") * row_count <= most / 2)
         .distinct()
         .orderBy("draw", *LOCATION, "cut")
         .limit(most)

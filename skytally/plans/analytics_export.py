@@ -10,14 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.analyses import digests, geography, patterns, timeseries, trends
+from skytally.analyses import geography, patterns, timeseries, trends
 from skytally.functions import named
 from skytally.functions.clock import hour_start, seconds_text
 from skytally.functions.exact import deviation, two_decimals_text
 from skytally.operators.lookback import recent
 from skytally.plans.inputs import ReportInputs
 from skytally.schemas import LOCATION, LONG, TEXT, record
-from skytally.session import cached, run_together, small_table
+from skytally.session import checkpointed, run_together, small_table
 from skytally.sources.exports import export
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,14 @@ TRENDS_HEADER = {
     "sample_count": "SampleCount",
 }
 
+# The exports whose first rows are logged, with the figure by which each is sorted.
+_RANKED_BY = {
+    "weekly_comparison": "temp_change",
+    "forecast_accuracy": "avg_temp_error_f",
+    "temperature_change_rates": "temp_change_rate_per_hour",
+}
+_LEADERS = 10
+
 _MANIFEST = record(report=TEXT, format=TEXT, status=TEXT, row_count=LONG)
 
 
@@ -62,35 +70,38 @@ def export_trends_csv(
 
 
 def run_analytics_export(inputs: ReportInputs, output: str) -> DataFrame:
-    """Write all exports, log the leaderboards, and return one row per export with its outcome.
+    """Write all exports, log the leaders of three, and return one row per export with its outcome.
 
     An export that fails is logged and listed as failed; the others are still written.
     """
     readings, as_of = inputs.readings, inputs.as_of
+    documents = {
+        "hourly_trends": trends.hourly_trends_filled(readings, as_of),
+        "weekly_comparison": trends.weekly_comparison(readings, as_of),
+        "weather_patterns": patterns.condition_distribution(readings, as_of),
+        "extreme_events": patterns.extreme_events(readings, as_of),
+        "forecast_accuracy": inputs.accuracy(),
+        "regional_stats": geography.regional_stats(readings, inputs.regions, as_of),
+        "temperature_change_rates": timeseries.temperature_change_rates(
+            readings, as_of, inclusive=True
+        ),
+    }
+    writers = {
+        (name, "json"): partial(_export_json, rows, output, name)
+        for name, rows in documents.items()
+    }
+    writers["hourly_trends", "csv"] = partial(export_trends_csv, readings, as_of, output)
+    attempts = [partial(_attempt, *target, write) for target, write in writers.items()]
     spark = readings.sparkSession
-    with (
-        cached(trends.weekly_totals(readings, as_of)) as weekly,
-        cached(inputs.accuracy()) as accuracy,
-        cached(timeseries.rapid_changes(readings, as_of, inclusive=True)) as changes,
-    ):
-        documents = {
-            "hourly_trends": trends.hourly_trends_filled(readings, as_of),
-            "weekly_comparison": trends.weekly_comparison(readings, as_of),
-            "weather_patterns": patterns.condition_distribution(readings, as_of),
-            "extreme_events": patterns.extreme_events(readings, as_of),
-            "forecast_accuracy": accuracy,
-            "regional_stats": geography.regional_stats(readings, inputs.regions, as_of),
-            "temperature_change_rates": timeseries.fastest_first(changes),
-        }
-        writers = {
-            (name, "json"): partial(export, rows, output, name, "json")
-            for name, rows in documents.items()
-        }
-        writers["hourly_trends", "csv"] = partial(export_trends_csv, readings, as_of, output)
-        attempts = [partial(_attempt, *target, write) for target, write in writers.items()]
-        boards = digests.leaderboards(weekly, accuracy, changes)
-        *outcomes, _ = run_together(spark, [*attempts, partial(_log_leaderboards, boards)])
-    return small_table(spark, outcomes, _MANIFEST)
+    return small_table(spark, run_together(spark, attempts), _MANIFEST)
+
+
+def _export_json(rows: DataFrame, output: str, name: str) -> DataFrame:
+    if figure := _RANKED_BY.get(name):
+        rows = checkpointed(rows)
+        for rank, row in enumerate(rows.take(_LEADERS), start=1):
+            log.info("%s #%d: %s, %s (%.2f)", name, rank, row.city, row.state, row[figure])
+    return export(rows, output, name, "json")
 
 
 def _attempt(name: str, file_format: str, write: Callable[[], DataFrame]) -> tuple:
@@ -99,11 +110,3 @@ def _attempt(name: str, file_format: str, write: Callable[[], DataFrame]) -> tup
     except (PySparkException, Py4JJavaError):
         log.exception("Could not export %s as %s.", name, file_format)
         return name, file_format, "failed", None
-
-
-def _log_leaderboards(boards: DataFrame) -> None:
-    try:
-        for entry in boards.collect():
-            log.info("%s #%d: %s, %s (%.2f)", *entry)
-    except (PySparkException, Py4JJavaError):
-        log.exception("Could not rank the locations.")

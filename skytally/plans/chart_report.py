@@ -8,11 +8,13 @@ from skytally.analyses import charts, digests, geography, patterns, trends
 from skytally.functions.weather import LOCATION_LABEL
 from skytally.plans.inputs import ReportInputs
 from skytally.schemas import LONG, TEXT, record
-from skytally.session import cached, run_together, small_table
+from skytally.session import run_together, small_table
 from skytally.sources.exports import export_if_any
 
 _FORMATS = {"csv": "csv", "chart": "parquet", "summary": "json"}
 
+_LOCATION = f"{LOCATION_LABEL} AS location"
+
 _MANIFEST = record(report=TEXT, kind=TEXT, status=TEXT, row_count=LONG)
 
 
@@ -24,38 +26,29 @@ def run_chart_report(inputs: ReportInputs, output: str, city: str, state: str) -
     readings, as_of = inputs.readings, inputs.as_of
     spark = readings.sparkSession
 
-    def write(name: str, kind: str, rows: DataFrame) -> tuple:
-        count = export_if_any(rows, output, name, _FORMATS[kind]).count()
-        return name, kind, "written" if count else "skipped", count
-
-    with (
-        cached(trends.hourly_trends_brief(readings, as_of)) as hourly,
-        cached(trends.weekly_comparison_raw(readings, as_of)) as weekly,
-        cached(geography.regional_stats_brief(readings, inputs.regions, as_of)) as regional,
-        cached(inputs.accuracy()) as accuracy,
-        cached(patterns.condition_distribution(readings, as_of)) as conditions,
-    ):
-        outputs = {
-            "csv": {
-                "hourly_trends": hourly,
-                "weekly_comparison": weekly,
-                "regional_stats": regional,
-                "forecast_accuracy": accuracy.selectExpr("*", f"{LOCATION_LABEL} AS location"),
-                "weather_patterns": conditions,
-            },
-            "chart": {
-                "top_city_trends": charts.top_city_trends(hourly),
-                "top_weekly_changes": charts.top_weekly_changes(weekly),
-                "regional_matrix": charts.regional_matrix(regional),
-                "forecast_accuracy_points": charts.forecast_accuracy_points(accuracy),
-                "condition_hierarchy": charts.condition_hierarchy(readings, as_of, state),
-                "city_time_series": charts.city_time_series(readings, as_of, city, state),
-            },
-            "summary": {"summary_report": digests.summary_report(readings, regional, accuracy)},
-        }
-        writes = [
-            partial(write, name, kind, rows)
-            for kind, reports in outputs.items()
-            for name, rows in reports.items()
-        ]
-        return small_table(spark, run_together(spark, writes), _MANIFEST)
+    def write(name: str, kind: str, rows: DataFrame) -> tuple[DataFrame, tuple]:
+        written = export_if_any(rows, output, name, _FORMATS[kind])
+        count = written.count()
+        return written, (name, kind, "written" if count else "skipped", count)
+
+    def write_all(*outputs: tuple[str, str, DataFrame]) -> zip:
+        return zip(*run_together(spark, [partial(write, *entry) for entry in outputs]))
+
+    # The extracts read back without loss, so most charts are made from them and not from scratch.
+    (hourly, weekly, regional, accuracy, _), extracts = write_all(
+        ("hourly_trends", "csv", trends.hourly_trends_brief(readings, as_of)),
+        ("weekly_comparison", "csv", trends.weekly_comparison_raw(readings, as_of)),
+        ("regional_stats", "csv", geography.regional_stats_brief(readings, inputs.regions, as_of)),
+        ("forecast_accuracy", "csv", inputs.accuracy().selectExpr("*", _LOCATION)),
+        ("weather_patterns", "csv", patterns.condition_distribution(readings, as_of)),
+    )
+    _, figures = write_all(
+        ("top_city_trends", "chart", charts.top_city_trends(hourly)),
+        ("top_weekly_changes", "chart", charts.top_weekly_changes(weekly)),
+        ("regional_matrix", "chart", charts.regional_matrix(regional)),
+        ("forecast_accuracy_points", "chart", charts.forecast_accuracy_points(accuracy)),
+        ("condition_hierarchy", "chart", charts.condition_hierarchy(readings, as_of, state)),
+        ("city_time_series", "chart", charts.city_time_series(readings, as_of, city, state)),
+        ("summary_report", "summary", digests.summary_report(readings, regional, accuracy)),
+    )
+    return small_table(spark, extracts + figures, _MANIFEST)

@@ -10,7 +10,7 @@ from skytally.ingest.constraints import dead_letters, validate_messages
 from skytally.ingest.messages import distinct_messages, on_topic
 from skytally.operators.upsert import ARRIVALS, BROKER_ORDER, as_arrivals, upsert
 from skytally.schemas import EVENT_KINDS, EventKind
-from skytally.session import cached, materialize, run_together, staged
+from skytally.session import materialize, run_together, staged
 from skytally.sources.store import WeatherStore
 
 
@@ -31,7 +31,7 @@ def apply_messages(
         def merge(kind: EventKind) -> None:
             table = store.table(kind)
             arrivals = as_arrivals(validated, kind, order)
-            with cached(table.matching(arrivals)) as stored:
+            with staged(table.matching(arrivals)) as stored:
                 table.commit(label, added=upsert(kind, arrivals, stored), retired=stored)
 
         merges = [partial(merge, kind) for kind in kinds]

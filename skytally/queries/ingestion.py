@@ -122,7 +122,7 @@ def daily_trends_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     loading.load_table(store, READING, data.readings())
     summary = DailySummary(store)
     summary.rebuild()
-    merging.apply_messages(store, data.messages(), "backlog", [READING])
+    merging.apply_messages(store, messages.on_topic(data.messages(), READING), "backlog", [READING])
     return summary.refresh("backlog")
 
 

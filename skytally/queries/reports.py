@@ -10,7 +10,7 @@ from skytally.plans.analysis_suite import run_analysis_suite
 from skytally.plans.chart_report import run_chart_report
 from skytally.plans.inputs import ReportInputs
 from skytally.queries import AS_OF, FEATURED_CITY, FEATURED_STATE, accuracy, weather
-from skytally.session import cached, scratch_folder
+from skytally.session import scratch_folder
 from skytally.sources.exports import export, export_if_any
 from skytally.sources.landing import DataFolder
 
@@ -81,8 +81,8 @@ def export_trends_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def export_weekly_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export the unrounded week-on-week comparison as CSV and return the records."""
-    with cached(weather.weekly_comparison_raw(spark, data_dir, as_of)) as weekly:
-        return export_if_any(weekly, scratch_folder(spark, "export"), "weekly_comparison", "csv")
+    weekly = weather.weekly_comparison_raw(spark, data_dir, as_of)
+    return export_if_any(weekly, scratch_folder(spark, "export"), "weekly_comparison", "csv")
 
 
 def export_change_rates_json(

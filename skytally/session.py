@@ -79,14 +79,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a `with` block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for sorted results: a checkpoint keeps the order of its rows."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

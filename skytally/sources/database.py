@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from tempfile import TemporaryDirectory
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,14 @@ URL_SETTING = "spark.skytally.jdbc.url"
 
 _STAGING_ATTEMPTS = 3
 
+# A trial database needs no log in the working directory and need not survive a power cut.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "4000",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -61,6 +70,7 @@ class Database:
         parallel, and one statement merges that, so they take effect together or not at all.
         """
         same_key = [f"t.{_quoted(name)} = s.{_quoted(name)}" for name in kind.key]
+        # Lengths are compared too, for databases that ignore trailing spaces.
         same_key += [
             f"LENGTH(t.{_quoted(name)}) = LENGTH(s.{_quoted(name)})"
             for name in kind.key
@@ -179,24 +189,24 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A new in-memory Derby database for trials, which lasts for a `with` block.
+    """A new Derby database for trials, which lasts for a `with` block.
 
-    It lives in the session's own process and opens no port, so it needs a local session.
+    It runs in the session's own process and opens no port, so it needs a local session.
     """
     if not is_local(spark):
         raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    url = f"jdbc:derby:memory:weather-{uuid.uuid4().hex}"
     java = spark._jvm.java
-    # Left to itself, Derby would put a log file into the working directory.
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    connect = java.sql.DriverManager.getConnection
-    connect(f"{url};create=true").close()
-    try:
-        yield Database(spark, url)
-    finally:
-        # Derby confirms a drop by raising.
-        with suppress(Py4JJavaError):
-            connect(f"{url};drop=true")
+    for name, value in _DERBY_SETTINGS.items():
+        java.lang.System.setProperty(name, value)
+    with TemporaryDirectory(prefix="skytally-") as folder:
+        url = f"jdbc:derby:{folder}/weather"
+        java.sql.DriverManager.getConnection(f"{url};create=true").close()
+        try:
+            yield Database(spark, url)
+        finally:
+            # Derby confirms a shutdown by raising.
+            with suppress(Py4JJavaError):
+                java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
 def _quoted(name: str) -> str:

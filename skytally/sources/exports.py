@@ -7,6 +7,7 @@ function returns what it wrote, read back under the declared schema.
 
 from pyspark.sql import DataFrame
 
+from skytally.session import checkpointed
 from skytally.sources.folders import exists
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "ignoreNullFields": "false"}
@@ -42,8 +43,10 @@ def export_if_any(
     rows: DataFrame, folder: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Like `export`, but an empty result creates nothing. It still replaces an earlier export."""
-    if not exists(rows.sparkSession, export_path(folder, name, file_format)) and rows.isEmpty():
-        return rows.limit(0)
+    if not exists(rows.sparkSession, export_path(folder, name, file_format)):
+        rows = checkpointed(rows)
+        if rows.isEmpty():
+            return rows
     return export(rows, folder, name, file_format)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions import named
 from skytally.functions.clock import hour_start
 from skytally.schemas import LOCATION, LONG, TEXT, TIME, record
-from skytally.session import cached
+from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
 from skytally.streaming.job import TableJob
 
@@ -56,9 +56,9 @@ class RainSpells(TableJob):
             )
             .drop("hour")
         )
-        with cached(wet_hours):
-            stored = self._within_reach(wet_hours)
-            pieces = wet_hours.unionByName(stored.select(*_SPELLS.names))
+        with staged(wet_hours) as arrived:
+            stored = self._within_reach(arrived)
+            pieces = arrived.unionByName(stored.select(*_SPELLS.names))
             self._spells.commit(label, _join_up(pieces), stored)
 
     def result(self) -> DataFrame:

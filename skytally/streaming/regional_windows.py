@@ -6,7 +6,7 @@ from skytally.functions import named
 from skytally.functions.clock import hour_start
 from skytally.functions.exact import highest, lowest, rounded_ratio, total_of
 from skytally.schemas import DOUBLE, LONG, TEXT, TIME, record
-from skytally.session import cached
+from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
 from skytally.streaming.job import TableJob
 
@@ -44,7 +44,7 @@ class RegionalWindows(TableJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of readings."""
-        additions = (
+        hours = (
             batch.groupBy("state", *named(hour=hour_start("recorded_at")))
             .agg(
                 *named(
@@ -57,10 +57,11 @@ class RegionalWindows(TableJob):
                 )
             )
             .join(self._regions, "state")
-            .select("*", *named(age=f"explode(sequence(0, {WINDOW_HOURS - 1}))"))
-            .select("*", *named(window_start="hour - make_dt_interval(0, age)"))
         )
-        with cached(additions):
+        ages = f"explode(sequence(0, {WINDOW_HOURS - 1})) AS age"
+        start = "hour - make_dt_interval(0, age) AS window_start"
+        with staged(hours) as arrived:
+            additions = arrived.selectExpr("*", ages).selectExpr("*", start)
             stored = self._windows.matching(additions)
             both = additions.unionByName(stored, allowMissingColumns=True)
             self._windows.commit(label, both.groupBy(*_WINDOW).agg(*named(**_COMBINED)), stored)

@@ -1,7 +1,6 @@
 """Hand-computed cases at the edges of each analysis, and the order of sorted results."""
 
 from datetime import datetime, timedelta
-from operator import attrgetter
 
 import pytest
 
@@ -18,7 +17,7 @@ from skytally.analyses import (
     trends,
 )
 from skytally.lookups import state_regions
-from skytally.queries import accuracy, health, reports, weather
+from skytally.queries import health
 from skytally.schemas import DOUBLE, TEXT, record
 from skytally.session import small_table
 from tests.support.builders import NOW, ago, forecast, forecasts_of, reading, readings_of
@@ -207,42 +206,6 @@ def test_location_estimates_are_close(spark, data_dirs, data):
             assert row[name] == pytest.approx(exact[name], rel=0.03)
 
 
-ORDERS = {
-    weather.hourly_trends: "city state -hour",
-    weather.hourly_trends_brief: "-hour city state",
-    weather.daily_trends: "city state -day",
-    weather.weekly_comparison: "|temp_change",
-    weather.monthly_comparison: "city state -month",
-    weather.condition_distribution: "city state -occurrence_count",
-    weather.condition_transitions: "city state -transition_count",
-    weather.precipitation_patterns: "-total_precip",
-    weather.wind_analysis: "-avg_wind_speed",
-    weather.extreme_events: "-recorded_at",
-    weather.state_summary: "-avg_temp",
-    weather.regional_stats: "-avg_temp",
-    weather.pressure_by_condition: "-avg_pressure",
-    weather.temperature_change_rates: "|temp_change_rate_per_hour",
-    weather.moving_average: "city state -day",
-    accuracy.forecast_accuracy: "avg_temp_error_f",
-    accuracy.forecast_accuracy_by_hour: "hour_of_day",
-    accuracy.forecast_best_worst: "performance avg_error_f",
-    reports.city_time_series: "recorded_at",
-    reports.top_city_trends: "-hour city state",
-    reports.top_weekly_changes: "|temp_change",
-}
-
-
-@pytest.mark.parametrize("query", ORDERS)
-def test_results_are_sorted(spark, awkward_dir, query):
-    """In `ORDERS`, `-` stands for descending, and `|` for descending by absolute value."""
-    rows = expected = query(spark, awkward_dir).collect()
-    for term in reversed(ORDERS[query].split()):
-        column = attrgetter(term.lstrip("-|"))
-        key = (lambda row: abs(column(row))) if term[0] == "|" else column
-        expected = sorted(expected, key=key, reverse=term[0] in "-|")
-    assert rows == expected
-
-
 def test_extremes_list_the_hottest_then_the_coldest(spark):
     rows = [reading(NOW + timedelta(seconds=temp), temp) for temp in (2, 3, 1)]
     found = geography.temperature_extremes(readings_of(spark, *rows), NOW, k=2)

@@ -5,6 +5,7 @@ import json
 import logging
 from dataclasses import replace
 from datetime import datetime
+from io import StringIO
 
 import pytest
 from hypothesis import given, settings
@@ -96,7 +97,9 @@ def test_the_export_writes_eight_outputs_and_logs_the_leaders(spark, awkward_dir
     assert [row.format for row in manifest] == ["json"] * 7 + ["csv"]
     for name, _, status, rows in manifest:
         assert (status, rows) == ("written", size_of(DEFINED_AS.get(name, name))), name
-    assert len(caplog.records) == size_of("leaderboards")
+    leaders = run_sql(awkward_dir, sql_definition("leaderboards")).drop("board").to_pylist()
+    logged = [entry.args[1:] for entry in caplog.records]
+    assert sorted(logged) == sorted(tuple(leader.values()) for leader in leaders)
 
 
 def test_the_export_carries_on_after_a_failure(inputs, tmp_path):
@@ -113,6 +116,10 @@ def test_the_report_is_complete_and_a_later_one_replaces_it(spark, inputs, size_
     for name, _, status, rows in manifest:
         assert (status, rows) == ("written", size_of(DEFINED_AS.get(name, name))), name
 
+    parts = sorted(tmp_path.glob("hourly_trends.csv/part-*"))
+    hours = [row["hour"] for part in parts for row in csv.DictReader(StringIO(part.read_text()))]
+    assert hours and hours == sorted(hours, reverse=True)
+
     run_chart_report(replace(inputs, as_of=datetime(2030, 1, 1)), str(tmp_path), *HOT)
     assert spark.read.parquet(str(tmp_path / "city_time_series.parquet")).isEmpty()
 

@@ -1,6 +1,7 @@
 """Every query against its plain SQL definition, on sample data and on awkward data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -95,6 +96,31 @@ OPEN_COLUMNS = {
     streams.produce_weather_messages: ["msg_value"],
 }
 
+# How results are sorted: `-` stands for descending, and `|` for descending by absolute value.
+ORDERS = {
+    weather.hourly_trends: "city state -hour",
+    weather.hourly_trends_brief: "-hour city state",
+    weather.daily_trends: "city state -day",
+    weather.weekly_comparison: "|temp_change",
+    weather.monthly_comparison: "city state -month",
+    weather.condition_distribution: "city state -occurrence_count",
+    weather.condition_transitions: "city state -transition_count",
+    weather.precipitation_patterns: "-total_precip",
+    weather.wind_analysis: "-avg_wind_speed",
+    weather.extreme_events: "-recorded_at",
+    weather.state_summary: "-avg_temp",
+    weather.regional_stats: "-avg_temp",
+    weather.pressure_by_condition: "-avg_pressure",
+    weather.temperature_change_rates: "|temp_change_rate_per_hour",
+    weather.moving_average: "city state -day",
+    accuracy.forecast_accuracy: "avg_temp_error_f",
+    accuracy.forecast_accuracy_by_hour: "hour_of_day",
+    accuracy.forecast_best_worst: "performance avg_error_f",
+    reports.city_time_series: "recorded_at",
+    reports.top_city_trends: "-hour city state",
+    reports.top_weekly_changes: "|temp_change",
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
@@ -104,9 +130,9 @@ def results(request, spark, data_dirs):
         return query(spark, data_dirs[data]).drop(*OPEN_COLUMNS.get(query, [])).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
+    cases = dict.fromkeys(itemgetter("query", "data")(item.callspec.params) for item in selected)
     pool = ThreadPoolExecutor(4)
-    yield {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -116,3 +142,14 @@ def test_query_matches_its_definition(results, data_dirs, query, data):
     expected = run_sql(data_dirs[data], sql_definition(DEFINITIONS[query]))
     assert expected.num_rows > 0
     assert_same_rows(results[query, data].result(), expected)
+
+
+@pytest.mark.parametrize("query", ORDERS)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_result_is_sorted(results, query, data):
+    rows = expected = results[query, data].result().to_pylist()
+    for term in reversed(ORDERS[query].split()):
+        column = itemgetter(term.lstrip("-|"))
+        key = (lambda row: abs(column(row))) if term[0] == "|" else column
+        expected = sorted(expected, key=key, reverse=term[0] in "-|")
+    assert rows == expected
