@@ -45,7 +45,7 @@ class BiasModel:
             .repartition(*LOCATION)
         )
         medians = histogram_quantiles(histogram, LOCATION, "error", "weight", {"median": 50})
-        residual = f"greatest(-{_ERROR_REACH}, least({_ERROR_REACH}, error - median))"
+        residual = _clipped("error - median")
         cells = materialize(
             histogram.join(medians, list(LOCATION))
             .groupBy(*LOCATION, "median", "hour_of_day")
@@ -66,8 +66,8 @@ class BiasModel:
         return cls(by_location, by_hour)
 
     def correct(self, forecasts: DataFrame) -> DataFrame:
-        """Add `corrected_temp`. An unseen location is taken to have the median location's bias."""
-        typical = self.by_location.selectExpr("percentile_approx(location_bias, 0.5)").scalar()
+        """Add `corrected_temp`. An unseen location is taken to have the usual bias of the others."""
+        typical = self.by_location.selectExpr(f"avg({_clipped('location_bias')})").scalar()
         bias = F.coalesce("location_bias", typical, F.lit(0)) + F.expr("nvl(hour_bias, 0)")
         return (
             join_skewed(forecasts, self.by_location, LOCATION, "left")
@@ -103,3 +103,7 @@ def correction_errors(corrected: DataFrame) -> DataFrame:
             mae_after="avg(abs(corrected_temp - actual_temp))",
         )
     )
+
+
+def _clipped(error: str) -> str:
+    return f"greatest(-{_ERROR_REACH}, least({_ERROR_REACH}, {error}))"

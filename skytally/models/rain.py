@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions import named
 from skytally.functions.clock import hour_start, time_literal
+from skytally.functions.exact import mean
 from skytally.schemas import LOCATION
 from skytally.session import materialize
 
@@ -81,7 +82,7 @@ def hourly_examples(readings: DataFrame) -> DataFrame:
                 wet_at_end=f"{last_wet} <=> max(recorded_at)",
                 sky="greatest(0, least(4, max(weather_code)))",
                 humidity_band="width_bucket(avg(humidity), 60, 100, 4)",
-                pressure="avg(double(pressure_hpa))",
+                pressure=mean("pressure_hpa"),
             )
         )
         .select(
