@@ -66,7 +66,7 @@ class BiasModel:
         return cls(by_location, by_hour)
 
     def correct(self, forecasts: DataFrame) -> DataFrame:
-        """Add `corrected_temp`. An unseen location is taken to have the usual bias of the others."""
+        """Add `corrected_temp`. An unseen location gets the usual bias of the others."""
         typical = self.by_location.selectExpr(f"avg({_clipped('location_bias')})").scalar()
         bias = F.coalesce("location_bias", typical, F.lit(0)) + F.expr("nvl(hour_bias, 0)")
         return (

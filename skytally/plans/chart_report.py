@@ -1,6 +1,7 @@
 """The periodic report: five CSV extracts, the data behind six charts, and a summary."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,13 @@ _LOCATION = f"{LOCATION_LABEL} AS location"
 _MANIFEST = record(report=TEXT, kind=TEXT, status=TEXT, row_count=LONG)
 
 
+class _Written(NamedTuple):
+    """An output as it reads back, and its row in the manifest."""
+
+    rows: DataFrame
+    outcome: tuple
+
+
 def run_chart_report(inputs: ReportInputs, output: str, city: str, state: str) -> DataFrame:
     """Write the report and return one row per output. Outputs without rows are skipped.
 
@@ -26,29 +34,36 @@ def run_chart_report(inputs: ReportInputs, output: str, city: str, state: str) -
     readings, as_of = inputs.readings, inputs.as_of
     spark = readings.sparkSession
 
-    def write(name: str, kind: str, rows: DataFrame) -> tuple[DataFrame, tuple]:
-        written = export_if_any(rows, output, name, _FORMATS[kind])
-        count = written.count()
-        return written, (name, kind, "written" if count else "skipped", count)
-
-    def write_all(*outputs: tuple[str, str, DataFrame]) -> zip:
-        return zip(*run_together(spark, [partial(write, *entry) for entry in outputs]))
+    def write(outputs: list[tuple[str, str, DataFrame]]) -> list[_Written]:
+        return run_together(spark, [partial(_write, output, *entry) for entry in outputs])
 
-    # The extracts read back without loss, so most charts are made from them and not from scratch.
-    (hourly, weekly, regional, accuracy, _), extracts = write_all(
-        ("hourly_trends", "csv", trends.hourly_trends_brief(readings, as_of)),
-        ("weekly_comparison", "csv", trends.weekly_comparison_raw(readings, as_of)),
-        ("regional_stats", "csv", geography.regional_stats_brief(readings, inputs.regions, as_of)),
-        ("forecast_accuracy", "csv", inputs.accuracy().selectExpr("*", _LOCATION)),
-        ("weather_patterns", "csv", patterns.condition_distribution(readings, as_of)),
+    regional_stats = geography.regional_stats_brief(readings, inputs.regions, as_of)
+    extracts = write(
+        [
+            ("hourly_trends", "csv", trends.hourly_trends_brief(readings, as_of)),
+            ("weekly_comparison", "csv", trends.weekly_comparison_raw(readings, as_of)),
+            ("regional_stats", "csv", regional_stats),
+            ("forecast_accuracy", "csv", inputs.accuracy().selectExpr("*", _LOCATION)),
+            ("weather_patterns", "csv", patterns.condition_distribution(readings, as_of)),
+        ]
     )
-    _, figures = write_all(
-        ("top_city_trends", "chart", charts.top_city_trends(hourly)),
-        ("top_weekly_changes", "chart", charts.top_weekly_changes(weekly)),
-        ("regional_matrix", "chart", charts.regional_matrix(regional)),
-        ("forecast_accuracy_points", "chart", charts.forecast_accuracy_points(accuracy)),
-        ("condition_hierarchy", "chart", charts.condition_hierarchy(readings, as_of, state)),
-        ("city_time_series", "chart", charts.city_time_series(readings, as_of, city, state)),
-        ("summary_report", "summary", digests.summary_report(readings, regional, accuracy)),
+    # The extracts read back without loss, so most charts are made from them and not from scratch.
+    hourly, weekly, regional, accuracy, _ = (extract.rows for extract in extracts)
+    figures = write(
+        [
+            ("top_city_trends", "chart", charts.top_city_trends(hourly)),
+            ("top_weekly_changes", "chart", charts.top_weekly_changes(weekly)),
+            ("regional_matrix", "chart", charts.regional_matrix(regional)),
+            ("forecast_accuracy_points", "chart", charts.forecast_accuracy_points(accuracy)),
+            ("condition_hierarchy", "chart", charts.condition_hierarchy(readings, as_of, state)),
+            ("city_time_series", "chart", charts.city_time_series(readings, as_of, city, state)),
+            ("summary_report", "summary", digests.summary_report(readings, regional, accuracy)),
+        ]
     )
-    return small_table(spark, extracts + figures, _MANIFEST)
+    return small_table(spark, [written.outcome for written in extracts + figures], _MANIFEST)
+
+
+def _write(output: str, name: str, kind: str, rows: DataFrame) -> _Written:
+    written = export_if_any(rows, output, name, _FORMATS[kind])
+    count = written.count()
+    return _Written(written, (name, kind, "written" if count else "skipped", count))

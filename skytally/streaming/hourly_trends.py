@@ -30,9 +30,13 @@ class HourlyTrends(TableJob):
         self._store = WeatherStore(spark, folder)
         self._hours = KeyedTable(spark, f"{folder}/hours", _HOURS, LOCATION_HOUR, "date(hour)")
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The messages that carry readings."""
+        return on_topic(stream, READING)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of messages."""
-        apply_messages(self._store, on_topic(batch, READING), label, [READING], self._order)
+        apply_messages(self._store, batch, label, [READING], self._order)
         readings = self._store.table(READING)
         refresh_summary(self._hours, readings, label, hour_start, hourly_statistics)
 

@@ -36,6 +36,10 @@ class StreamJob(ABC):
 class TableJob(StreamJob):
     """A job that applies each micro-batch to keyed tables, exactly once."""
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs. Only what is dropped here is spared the scan."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Apply one batch. A replay has the same label, and tables that have it are skipped."""
@@ -50,4 +54,4 @@ class TableJob(StreamJob):
                 raise RuntimeError("The stream's id is unknown; is PYSPARK_PIN_THREAD turned off?")
             self.apply(batch, f"{query_id}-{batch_id}")
 
-        return stream.writeStream.foreachBatch(apply_labelled)
+        return self.narrow(stream).writeStream.foreachBatch(apply_labelled)

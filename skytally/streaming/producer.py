@@ -92,7 +92,8 @@ class Producer(TableJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Publish the responses of a batch that were not seen before."""
-        with staged(self._admit(decode_responses(self._calls.unseen(batch)))) as calls:
+        with staged(self._admit(decode_responses(batch))) as decoded:
+            calls = self._calls.unseen(decoded)
             messages = response_messages(calls, self._codes, *ORIGIN)
             publish = partial(self._topics.publish, messages, label)
             tally = partial(self._polls.commit, label, poll_outcomes(calls))

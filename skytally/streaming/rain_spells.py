@@ -39,12 +39,16 @@ class RainSpells(TableJob):
             spark, f"{folder}/spells", _SPELLS, [*LOCATION, "ended_at"], "date(ended_at)"
         )
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The place, time and amount of wet readings."""
+        wet = stream.where("precipitation_inch > 0")
+        return wet.select(*LOCATION, "recorded_at", "precipitation_inch")
+
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of readings."""
         amount = "bigint(precipitation_inch * 1000)"
         wet_hours = (
-            batch.where("precipitation_inch > 0")
-            .groupBy(*LOCATION, *named(hour=hour_start("recorded_at")))
+            batch.groupBy(*LOCATION, *named(hour=hour_start("recorded_at")))
             .agg(
                 *named(
                     started_at="min(recorded_at)",

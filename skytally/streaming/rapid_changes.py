@@ -44,6 +44,10 @@ class RapidChanges(TableJob):
             spark, f"{folder}/days", record(_DAY_PARTS, _TALLY), _LOCATION_DAY, "date(day)"
         )
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The place, time, id and temperature of readings."""
+        return stream.select(*self._readings.schema.names)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of readings."""
         self._readings.commit(label, batch)

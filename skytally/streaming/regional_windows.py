@@ -42,6 +42,10 @@ class RegionalWindows(TableJob):
             spark, f"{folder}/windows", _TOTALS, _WINDOW, "date(window_start)"
         )
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The state, time and three measures of readings."""
+        return stream.select("state", "recorded_at", "temperature_f", "humidity", "wind_speed_mph")
+
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of readings."""
         hours = (

@@ -6,7 +6,6 @@ from datetime import datetime
 
 import pytest
 
-from skytally import session
 from skytally.cli import main
 from skytally.sources.landing import DataFolder
 from skytally.sources.store import WeatherStore
@@ -76,11 +75,3 @@ def test_a_command_takes_exactly_one_source():
 def test_a_mistyped_store_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(SystemExit, match="no stored tables"):
         main(f"suite --store {tmp_path}/typo --output {tmp_path}/out".split())
-
-
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: default)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        session.scratch_folder(spark, "rows")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from skytally.analyses.forecasts import forecast_accuracy
 from skytally.analyses.trends import hourly_trends
 from skytally.plans.loading import load_table
 from skytally.plans.merging import apply_messages, merge_backlog
@@ -17,6 +18,7 @@ from tests.support.builders import (
     NOW,
     ago,
     forecast,
+    forecasts_of,
     message,
     messages_of,
     on_wire,
@@ -111,6 +113,12 @@ def test_a_lookback_prunes_the_dates_of_a_changed_table(spark, store):
     assert values(hourly, "sample_count") == [2]
 
 
+def test_recent_forecasts_prune_the_dates_of_readings(spark, store):
+    load_table(store, READING, readings_of(spark, reading(ago(days=90)), reading(NOW)))
+    load_table(store, FORECAST, forecasts_of(spark, forecast(NOW)))
+    assert "dynamicpruning" in plan(forecast_accuracy(store.readings(), store.forecasts(), NOW))
+
+
 @pytest.mark.parametrize("batches", [[[0, 1, 2, 3]], [[3], [2, 1], [0], [1]]])
 def test_position_and_not_delivery_decides_between_messages(spark, store, batches):
     sent = [
