@@ -4,12 +4,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import lookups
-from skytally.operators.upsert import BROKER_ORDER
+from skytally.operators.upsert import ArrivalOrder
 from skytally.plans.analysis_suite import run_analysis_suite
 from skytally.plans.analytics_export import run_analytics_export
 from skytally.plans.chart_report import run_chart_report
@@ -18,6 +19,7 @@ from skytally.plans.end_to_end import run_end_to_end
 from skytally.plans.inputs import ReportInputs
 from skytally.plans.loading import load_tables
 from skytally.plans.merging import merge_backlog
+from skytally.plans.startup import PolledLocations
 from skytally.queries.catalog import all_queries
 from skytally.schemas import DEFAULT_POLL_MINUTES, EVENT_KINDS, READING
 from skytally.session import materialize, start_session
@@ -78,9 +80,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Publish arriving weather responses as messages."""
     data = _data(spark, args)
-    runs = run_from_config(spark, args.config, args.run_id) if args.config else data.runs()
-    topics = _topics(spark, args)
-    producer = Producer.configured(runs, data.geocodes(), data.codes(), topics, args.folder)
+    runs = partial(run_from_config, spark, args.config, args.run_id) if args.config else data.runs
+    locations = PolledLocations(runs, data.geocodes, args.folder)
+    producer = Producer(spark, args.folder, _topics(spark, args), data.codes(), locations)
     _run(producer, data.stream("weather_responses", args.batch_bytes), args)
 
 
@@ -224,10 +226,10 @@ def _topics(spark: SparkSession, args: Namespace) -> Topics:
     return KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(spark, args.topics)
 
 
-def _messages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, tuple[str, str]]:
-    """A stream of messages, and the columns that give their order of arrival."""
+def _messages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, ArrivalOrder]:
+    """A stream of messages, and their order of arrival."""
     if args.data:
-        return _data(spark, args).stream("topic_messages", args.batch_bytes), BROKER_ORDER
+        return _data(spark, args).stream("topic_messages", args.batch_bytes), ArrivalOrder.BROKER
     topics = _topics(spark, args)
     return topics.subscribe(), topics.arrival_order
 

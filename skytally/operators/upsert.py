@@ -5,24 +5,34 @@ times play no part. A merged row remembers both arrivals, so events can be merge
 any number of batches and any number of times, with the same result.
 """
 
+from enum import Enum
+
 from pyspark.sql import DataFrame
 
 from skytally.functions import named
-from skytally.schemas import LONG, EventKind, record
+from skytally.schemas import INT, LONG, EventKind, record
 
-_ARRIVAL = record(major=LONG, minor=LONG)
+_ARRIVAL = record(source=INT, major=LONG, minor=LONG)
 
 # Rows that were loaded rather than merged have no arrivals, and so come before every message.
 ARRIVALS = record(first_arrival=_ARRIVAL, last_arrival=_ARRIVAL)
 
-BROKER_ORDER = ("msg_partition", "msg_offset")
+
+class ArrivalOrder(Enum):
+    """What says which of two messages came first.
+
+    Where one table gets both kinds, backfilled messages come before those from the broker.
+    """
+
+    FETCH = "0, fetched_ns, msg_offset"
+    BROKER = "1, msg_partition, msg_offset"
 
 
 def as_arrivals(
-    validated: DataFrame, kind: EventKind, order: tuple[str, str] = BROKER_ORDER
+    validated: DataFrame, kind: EventKind, order: ArrivalOrder = ArrivalOrder.BROKER
 ) -> DataFrame:
     """The accepted messages of one kind as table rows that arrived in the given `order`."""
-    arrival = f"CAST(struct({', '.join(order)}) AS {_ARRIVAL.simpleString()})"
+    arrival = f"CAST(struct({order.value}) AS {_ARRIVAL.simpleString()})"
     return validated.where(f"detail IS NULL AND topic = '{kind.topic}'").selectExpr(
         *kind.fields.names,
         "msg_timestamp AS created_at",

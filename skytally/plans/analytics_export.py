@@ -99,8 +99,11 @@ def run_analytics_export(inputs: ReportInputs, output: str) -> DataFrame:
 def _export_json(rows: DataFrame, output: str, name: str) -> DataFrame:
     if figure := _RANKED_BY.get(name):
         rows = checkpointed(rows)
-        for rank, row in enumerate(rows.take(_LEADERS), start=1):
-            log.info("%s #%d: %s, %s (%.2f)", name, rank, row.city, row.state, row[figure])
+        places = (
+            f"{rank}. {row.city}, {row.state}: {row[figure]:.2f}"
+            for rank, row in enumerate(rows.take(_LEADERS), start=1)
+        )
+        log.info("Leaders of %s:\n%s", name, "\n".join(places))
     return export(rows, output, name, "json")
 
 

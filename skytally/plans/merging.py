@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from skytally.ingest.constraints import dead_letters, validate_messages
 from skytally.ingest.messages import distinct_messages, on_topic
-from skytally.operators.upsert import ARRIVALS, BROKER_ORDER, as_arrivals, upsert
+from skytally.operators.upsert import ARRIVALS, ArrivalOrder, as_arrivals, upsert
 from skytally.schemas import EVENT_KINDS, EventKind
 from skytally.session import materialize, run_together, staged
 from skytally.sources.store import WeatherStore
@@ -19,7 +19,7 @@ def apply_messages(
     messages: DataFrame,
     label: str,
     kinds: Sequence[EventKind] = EVENT_KINDS,
-    order: tuple[str, str] = BROKER_ORDER,
+    order: ArrivalOrder = ArrivalOrder.BROKER,
 ) -> None:
     """Validate one batch, merge what is accepted and quarantine the rest.
 

@@ -1,5 +1,6 @@
 """What a producer does before it polls: read its configuration and find its towns."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,43 @@ from skytally.session import materialize, run_together
 from skytally.sources.exports import export
 
 
+class NothingToPoll(RuntimeError):
+    """No configured location could be resolved."""
+
+
+class PolledLocations:
+    """The locations that each run polls, including runs that start later.
+
+    Args:
+        read_runs: Reads the producer runs as they are at the time of the call.
+        read_geocodes: Reads the geocoder's answers likewise.
+        output: Where the reports of `resolve_locations` go.
+
+    Raises:
+        NothingToPoll: If no location resolves now.
+    """
+
+    def __init__(
+        self,
+        read_runs: Callable[[], DataFrame],
+        read_geocodes: Callable[[], DataFrame],
+        output: str,
+    ):
+        self._sources = (read_runs, read_geocodes)
+        self._at_start = resolve_locations(read_runs(), read_geocodes(), output)
+        if self._at_start.isEmpty():
+            raise NothingToPoll(f"No location resolves; see the reports in {output}.")
+
+    def covering(self, calls: DataFrame) -> DataFrame:
+        """Resolved locations for at least the runs that made the given calls."""
+        newer = calls.select("run_id").distinct().join(self._at_start, "run_id", "left_anti")
+        if newer.isEmpty():
+            return self._at_start
+        runs, geocodes = (read().join(newer, "run_id", "left_semi") for read in self._sources)
+        entries = locations.geocoded_entries(runs, geocodes)
+        return self._at_start.unionByName(locations.resolved_locations(entries))
+
+
 def read_configurations(runs: DataFrame, output: str) -> DataFrame:
     """Return the configured locations, and report `invalid_configurations` in `output`."""
     export(locations.invalid_configurations(runs), output, "invalid_configurations")

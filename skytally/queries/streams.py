@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.ingest.messages import decoded_events
 from skytally.plans.end_to_end import run_end_to_end
 from skytally.plans.loading import load_tables
+from skytally.plans.startup import PolledLocations
 from skytally.queries import AS_OF
 from skytally.schemas import MEASURES
 from skytally.session import scratch_folder
@@ -28,7 +29,8 @@ def produce_weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     folder = scratch_folder(spark, "producer")
     topics = FolderTopics(spark, f"{folder}/topics")
-    producer = Producer.configured(data.runs(), data.geocodes(), data.codes(), topics, folder)
+    locations = PolledLocations(data.runs, data.geocodes, folder)
+    producer = Producer(spark, folder, topics, data.codes(), locations)
     producer.catch_up(data.stream("weather_responses"))
     return decoded_events(topics.read(), "topic", "msg_key", "msg_value").selectExpr(
         "topic",

@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators.upsert import BROKER_ORDER
+from skytally.operators.upsert import ArrivalOrder
 from skytally.schemas import EVENT_KINDS, LONG, MESSAGE_ID, MESSAGES, record
 from skytally.sources.keyed_table import KeyedTable
 
@@ -17,8 +17,8 @@ ORIGIN = ("response_id", "fetched_at", "fetched_ns")
 class Topics(Protocol):
     """What lies between producer and consumer."""
 
-    arrival_order: tuple[str, str]
-    """The columns of `subscribe` that say which of two messages came first."""
+    arrival_order: ArrivalOrder
+    """What says which of two messages of `subscribe` came first."""
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Send one batch of messages. A retry of the batch has the same label."""
@@ -34,7 +34,7 @@ class FolderTopics:
     messages count as having arrived in the order in which they were fetched.
     """
 
-    arrival_order = ("fetched_ns", "msg_offset")
+    arrival_order = ArrivalOrder.FETCH
 
     def __init__(self, spark: SparkSession, path: str):
         schema = record(MESSAGES, fetched_ns=LONG)
@@ -74,7 +74,7 @@ class KafkaTopics:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    arrival_order = BROKER_ORDER
+    arrival_order = ArrivalOrder.BROKER
 
     def sink_options(self) -> dict[str, str]:
         """By default a message is sent when all replicas have it, after up to five retries."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from skytally.ingest.constraints import validate_messages
 from skytally.ingest.messages import distinct_messages
-from skytally.operators.upsert import BROKER_ORDER
+from skytally.operators.upsert import ArrivalOrder
 from skytally.plans.database_sync import sync_database
 from skytally.plans.merging import apply_messages, quarantine
 from skytally.schemas import EVENT_KINDS
@@ -20,14 +20,14 @@ class Consumer(TableJob):
     Args:
         store: The tables to keep.
         progress: Where to record progress; by default inside the store.
-        order: The columns that say which of two messages came first.
+        order: What says which of two messages came first.
     """
 
     def __init__(
         self,
         store: WeatherStore,
         progress: str | None = None,
-        order: tuple[str, str] = BROKER_ORDER,
+        order: ArrivalOrder = ArrivalOrder.BROKER,
     ):
         super().__init__(progress or f"{store.path}/progress")
         self.store = store
@@ -44,10 +44,10 @@ class DatabaseConsumer(TableJob):
     Args:
         database: Where the tables are.
         folder: Where the job keeps its progress and its quarantine.
-        order: The columns that say which of two messages in a batch came first.
+        order: What says which of two messages in a batch came first.
     """
 
-    def __init__(self, database: Database, folder: str, order: tuple[str, str] = BROKER_ORDER):
+    def __init__(self, database: Database, folder: str, order: ArrivalOrder = ArrivalOrder.BROKER):
         super().__init__(f"{folder}/progress")
         self._database = database
         self._store = WeatherStore(database.spark, folder)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions import named
 from skytally.functions.clock import hour_start
 from skytally.operators.pairing import ACCURACY, pair_terms
-from skytally.operators.upsert import BROKER_ORDER
+from skytally.operators.upsert import ArrivalOrder
 from skytally.plans.merging import apply_messages
 from skytally.schemas import DOUBLE, FORECAST, LONG, READING, TEXT, TIME, record
 from skytally.session import materialize
@@ -21,7 +21,7 @@ _SCORES = record(state=TEXT, hour=TIME, pair_count=LONG, **dict.fromkeys(ACCURAC
 class ForecastScores(TableJob):
     """Merges both kinds of event, then scores again the hours in which either side changed."""
 
-    def __init__(self, spark: SparkSession, folder: str, order: tuple[str, str] = BROKER_ORDER):
+    def __init__(self, spark: SparkSession, folder: str, order: ArrivalOrder = ArrivalOrder.BROKER):
         super().__init__(f"{folder}/progress")
         self._order = order
         self._store = WeatherStore(spark, folder)

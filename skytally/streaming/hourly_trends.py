@@ -6,7 +6,7 @@ from skytally.analyses.trends import hourly_statistics
 from skytally.functions.clock import hour_start
 from skytally.ingest.messages import on_topic
 from skytally.operators.pairing import LOCATION_HOUR
-from skytally.operators.upsert import BROKER_ORDER
+from skytally.operators.upsert import ArrivalOrder
 from skytally.plans.merging import apply_messages
 from skytally.plans.summaries import refresh_summary
 from skytally.schemas import DOUBLE, LONG, READING, TEXT, TIME, record
@@ -24,7 +24,7 @@ _HOURS = record(
 class HourlyTrends(TableJob):
     """Merges readings, then summarises again the hours that they entered or left."""
 
-    def __init__(self, spark: SparkSession, folder: str, order: tuple[str, str] = BROKER_ORDER):
+    def __init__(self, spark: SparkSession, folder: str, order: ArrivalOrder = ArrivalOrder.BROKER):
         super().__init__(f"{folder}/progress")
         self._order = order
         self._store = WeatherStore(spark, folder)

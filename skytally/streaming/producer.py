@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 from functools import partial
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions import named
 from skytally.ingest.responses import decode_responses, poll_outcomes, response_messages
 from skytally.operators.joins import join_skewed
-from skytally.plans.startup import resolve_locations
+from skytally.plans.startup import PolledLocations
 from skytally.schemas import DEFAULT_POLL_MINUTES, INT, LOCATION, LONG, TEXT, TIME, record
 from skytally.session import run_together, staged
 from skytally.sources.keyed_table import KeyedTable
@@ -40,10 +39,6 @@ _POLLS = record(
 _POLLED = ("run_id", *LOCATION)
 
 
-class NothingToPoll(RuntimeError):
-    """No configured location could be resolved."""
-
-
 class Producer(TableJob):
     """Publishes each response's events once, and records what became of every call.
 
@@ -61,7 +56,7 @@ class Producer(TableJob):
         folder: str,
         topics: Topics,
         codes: DataFrame,
-        locations: DataFrame | None = None,
+        locations: PolledLocations | None = None,
     ):
         super().__init__(f"{folder}/progress")
         self._topics = topics
@@ -74,16 +69,6 @@ class Producer(TableJob):
             spark, f"{folder}/polls", _POLLS, ["poll_id"], "date(first_fetched_at)"
         )
 
-    @classmethod
-    def configured(
-        cls, runs: DataFrame, geocodes: DataFrame, codes: DataFrame, topics: Topics, folder: str
-    ) -> Self:
-        """A producer for the locations that the runs configure and the geocoder resolves."""
-        locations = resolve_locations(runs, geocodes, folder)
-        if locations.isEmpty():
-            raise NothingToPoll(f"No location resolves; see the reports in {folder}.")
-        return cls(runs.sparkSession, folder, topics, codes, locations)
-
     def start(
         self, stream: DataFrame, every: timedelta = timedelta(minutes=DEFAULT_POLL_MINUTES)
     ) -> StreamingQuery:
@@ -92,8 +77,10 @@ class Producer(TableJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Publish the responses of a batch that were not seen before."""
-        with staged(self._admit(decode_responses(batch))) as decoded:
-            calls = self._calls.unseen(decoded)
+        with (
+            staged(decode_responses(batch)) as decoded,
+            staged(self._admit(self._calls.unseen(decoded))) as calls,
+        ):
             messages = response_messages(calls, self._codes, *ORIGIN)
             publish = partial(self._topics.publish, messages, label)
             tally = partial(self._polls.commit, label, poll_outcomes(calls))
@@ -125,7 +112,7 @@ class Producer(TableJob):
         """Fail the calls for locations that their run did not resolve."""
         if self._locations is None:
             return decoded
-        polled = self._locations.selectExpr(*_POLLED, "true AS polled").distinct()
+        polled = self._locations.covering(decoded).selectExpr(*_POLLED, "true AS polled").distinct()
         return join_skewed(decoded, polled, _POLLED, "left").selectExpr(
             "* EXCEPT (reason, has_forecast, polled)",
             "IF(polled, reason, 'unresolved_location') AS reason",

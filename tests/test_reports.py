@@ -97,9 +97,9 @@ def test_the_export_writes_eight_outputs_and_logs_the_leaders(spark, awkward_dir
     assert [row.format for row in manifest] == ["json"] * 7 + ["csv"]
     for name, _, status, rows in manifest:
         assert (status, rows) == ("written", size_of(DEFINED_AS.get(name, name))), name
-    leaders = run_sql(awkward_dir, sql_definition("leaderboards")).drop("board").to_pylist()
-    logged = [entry.args[1:] for entry in caplog.records]
-    assert sorted(logged) == sorted(tuple(leader.values()) for leader in leaders)
+    logged = "".join(caplog.messages)
+    for leader in run_sql(awkward_dir, sql_definition("leaderboards")).to_pylist():
+        assert "{rank}. {city}, {state}: {value:.2f}".format(**leader) in logged
 
 
 def test_the_export_carries_on_after_a_failure(inputs, tmp_path):

@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from skytally import lookups
 from skytally.plans.end_to_end import run_end_to_end
 from skytally.plans.loading import load_tables
+from skytally.plans.startup import NothingToPoll, PolledLocations
 from skytally.queries.definitions import sql_definition
-from skytally.schemas import READING
+from skytally.schemas import GEOCODE_RESPONSES, PRODUCER_RUNS, READING, WEATHER_RESPONSES
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.landing import DataFolder
 from skytally.sources.store import WeatherStore
@@ -21,10 +22,11 @@ from skytally.streaming.alerts import ExtremeAlerts
 from skytally.streaming.consumer import Consumer
 from skytally.streaming.forecast_scores import ForecastScores
 from skytally.streaming.hourly_trends import HourlyTrends
-from skytally.streaming.producer import NothingToPoll, Producer
+from skytally.streaming.producer import Producer
 from skytally.streaming.rain_spells import RainSpells
 from skytally.streaming.rapid_changes import RapidChanges
 from skytally.streaming.regional_windows import RegionalWindows
+from tests.support import builders as build
 from tests.support.builders import NOW, ago, arrow, land, reading
 from tests.support.compare import assert_same_rows, run_sql, values
 
@@ -120,7 +122,8 @@ def test_consumer(spark, deliver, check, folder, awkward_dir):
 def test_producer(spark, deliver, folder, awkward_dir):
     data = DataFolder(spark, awkward_dir)
     topics = FolderTopics(spark, f"{folder}/topics")
-    producer = Producer.configured(data.runs(), data.geocodes(), data.codes(), topics, folder)
+    locations = PolledLocations(data.runs, data.geocodes, folder)
+    producer = Producer(spark, folder, topics, data.codes(), locations)
     deliver("weather_responses", producer.catch_up, "calls")
 
     published = topics.read().selectExpr("topic", "string(msg_key) AS msg_key")
@@ -136,10 +139,26 @@ def test_producer(spark, deliver, folder, awkward_dir):
 
 def test_producer_refuses_to_start_without_a_location(spark, folder, awkward_dir):
     data = DataFolder(spark, awkward_dir)
-    topics = FolderTopics(spark, f"{folder}/topics")
-    errors_only = data.geocodes().where("status != 200")
     with pytest.raises(NothingToPoll):
-        Producer.configured(data.runs(), errors_only, data.codes(), topics, folder)
+        PolledLocations(data.runs, lambda: data.geocodes().where("status != 200"), folder)
+
+
+def test_producer_takes_up_runs_that_start_after_it(spark, tmp_path, folder):
+    def start_run(run_id):
+        config = {"cities": [{"city": "Ashby", "state": "CA"}]}
+        found = build.geocode(run_id, "Ashby", build.found_at(1, 2), run_id=run_id)
+        call = build.response(run_id, build.weather_body(), run_id=run_id)
+        land(tmp_path, "producer_runs", arrow([build.run(run_id, config)], PRODUCER_RUNS))
+        land(tmp_path, "geocode_responses", arrow([found], GEOCODE_RESPONSES))
+        land(tmp_path, "weather_responses", arrow([call], WEATHER_RESPONSES))
+
+    data, topics = DataFolder(spark, str(tmp_path)), FolderTopics(spark, f"{folder}/topics")
+    start_run(1)
+    locations = PolledLocations(data.runs, data.geocodes, folder)
+    producer = Producer(spark, folder, topics, data.codes(), locations)
+    start_run(2)
+    producer.catch_up(data.stream("weather_responses"))
+    assert sorted(values(topics.read(), "msg_offset")) == [1, 1, 2, 2]
 
 
 def test_whole_system(spark, deliver, check, folder):

@@ -7,6 +7,7 @@ import pytest
 
 from skytally.analyses.forecasts import forecast_accuracy
 from skytally.analyses.trends import hourly_trends
+from skytally.operators.upsert import ArrivalOrder
 from skytally.plans.loading import load_table
 from skytally.plans.merging import apply_messages, merge_backlog
 from skytally.plans.summaries import DailySummary
@@ -134,6 +135,16 @@ def test_position_and_not_delivery_decides_between_messages(spark, store, batche
     ]
 
 
+def test_a_correction_from_the_broker_wins_over_a_backfill(spark, store):
+    def sent(temp):
+        return messages_of(spark, message(1, on_wire(reading(temp=temp, event_id="a"))))
+
+    backfilled = sent(1).selectExpr("*", "1707976800000000000 AS fetched_ns")
+    apply_messages(store, backfilled, "backfill", [READING], ArrivalOrder.FETCH)
+    apply_messages(store, sent(2), "live", [READING], ArrivalOrder.BROKER)
+    assert content(store.readings()) == [("a", 2)]
+
+
 def test_a_rejected_message_is_quarantined_once(spark, store):
     # The value is cut short on purpose.
     broken = messages_of(spark, message(1, "{"), message(1, "{"))
