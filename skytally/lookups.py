@@ -1,6 +1,7 @@
 """Built-in lookups, for deployments that do not bring tables of their own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.schemas import STATE_REGIONS, WEATHER_CODES
 from skytally.session import small_table
@@ -45,10 +46,10 @@ REGION_STATES = {
 
 def weather_codes(spark: SparkSession) -> DataFrame:
     """The built-in label of each weather code."""
-    return small_table(spark, CONDITION_LABELS.items(), WEATHER_CODES)
+    return F.broadcast(small_table(spark, CONDITION_LABELS.items(), WEATHER_CODES))
 
 
 def state_regions(spark: SparkSession) -> DataFrame:
     """The built-in reporting region of each state."""
     pairs = [(state, name) for name, states in REGION_STATES.items() for state in states.split()]
-    return small_table(spark, pairs, STATE_REGIONS)
+    return F.broadcast(small_table(spark, pairs, STATE_REGIONS))

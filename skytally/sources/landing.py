@@ -1,14 +1,18 @@
 """A folder of input tables, each a file or folder called `<name>.<format>`."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally import lookups, schemas
 from skytally.functions import named
 from skytally.functions.clock import time_literal
-from skytally.sources.folders import exists
+from skytally.sources.folders import exists, size_in_bytes
+
+_BROADCAST_LOOKUP_BYTES = 2**20
 
 _SCHEMAS = {
     schemas.READING.table: schemas.record(schemas.READING.schema, id=schemas.LONG),
@@ -74,13 +78,17 @@ class DataFolder:
 
     def codes(self) -> DataFrame:
         """The labels of weather codes: the folder's own, or else the built-in ones."""
-        own = exists(self.spark, self._path_of("weather_codes"))
-        return self.read("weather_codes") if own else lookups.weather_codes(self.spark)
+        return self._lookup("weather_codes", lookups.weather_codes)
 
     def regions(self) -> DataFrame:
         """The regions of states: the folder's own, or else the built-in ones."""
-        own = exists(self.spark, self._path_of("state_regions"))
-        return self.read("state_regions") if own else lookups.state_regions(self.spark)
+        return self._lookup("state_regions", lookups.state_regions)
+
+    def _lookup(self, name: str, built_in: Callable[[SparkSession], DataFrame]) -> DataFrame:
+        if not exists(self.spark, self._path_of(name)):
+            return built_in(self.spark)
+        is_small = size_in_bytes(self.spark, self._path_of(name)) <= _BROADCAST_LOOKUP_BYTES
+        return F.broadcast(self.read(name)) if is_small else self.read(name)
 
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{name}.{self.file_format}"

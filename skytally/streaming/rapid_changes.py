@@ -54,13 +54,15 @@ class RapidChanges(TableJob):
         arrived = _by_day(self._readings.changes(label))
         with staged(arrived.select(*_LOCATION_DAY).distinct()) as touched:
             candidates = _by_day(self._readings.on_dates("recorded_date", touched, "date(day)"))
-            days = self._summarise(candidates.join(touched, _LOCATION_DAY, "left_semi"))
             other_days = (
                 self._days.rows()
                 .join(touched, list(LOCATION), "left_semi")
                 .join(touched, _LOCATION_DAY, "left_anti")
             )
-            with staged(self._link(days, other_days)) as revised:
+            with (
+                staged(candidates.join(touched, _LOCATION_DAY, "left_semi")) as affected,
+                staged(self._link(self._summarise(affected), other_days)) as revised,
+            ):
                 self._days.replace(label, revised, revised)
 
     def result(self) -> DataFrame:
