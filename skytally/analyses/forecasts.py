@@ -197,16 +197,19 @@ def forecast_skill(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """
     times = forecasts.selectExpr("explode(array(current_at, forecast_hour)) AS time")
     observed = on_dates_of(readings, times, "time")
-    scored = with_observed_mean(forecasts, observed, "forecast_hour", "actual")
+    # Forecasts that agree on both hours and the temperature score alike, so they are joined once.
+    hours = named(predicted_hour=hour_start("forecast_hour"), base_hour=hour_start("current_at"))
+    alike = forecasts.groupBy(*LOCATION, *hours, "temperature_f").agg(*named(weight="count(*)"))
+    scored = with_observed_mean(alike, observed, "predicted_hour", "actual")
     return (
-        with_observed_mean(scored, observed, "current_at", "baseline")
+        with_observed_mean(scored, observed, "base_hour", "baseline")
         .where("actual IS NOT NULL AND baseline IS NOT NULL")
-        .groupBy("state", *named(day=day_start("forecast_hour")))
+        .groupBy("state", *named(day=day_start("predicted_hour")))
         .agg(
             *named(
-                forecasts="count(*)",
-                forecast_mae="avg(abs(double(temperature_f) - actual))",
-                baseline_mae="avg(abs(baseline - actual))",
+                forecasts="sum(weight)",
+                forecast_mae="sum(weight * abs(double(temperature_f) - actual)) / sum(weight)",
+                baseline_mae="sum(weight * abs(baseline - actual)) / sum(weight)",
             )
         )
         .select("*", *named(error_ratio="try_divide(forecast_mae, baseline_mae)"))

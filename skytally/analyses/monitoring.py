@@ -13,7 +13,7 @@ from skytally.functions.clock import (
     time_literal,
 )
 from skytally.functions.weather import LOCATION_LABEL
-from skytally.operators.joins import join_skewed
+from skytally.operators.joins import join_by_location
 from skytally.schemas import DEFAULT_POLL_MINUTES, LOCATION
 
 # Sketches of 2^14 buckets count distinct values with a standard error of 0.8%.
@@ -89,7 +89,7 @@ def latest_conditions(readings: DataFrame, forecasts: DataFrame, as_of: datetime
         .agg(*named(reading="max(struct(recorded_at, event_id, temperature_f, summary))"))
     )
     in_force = (
-        join_skewed(forecasts, latest, LOCATION)
+        join_by_location(forecasts, latest, spread_by=["current_at", "forecast_hour"])
         .where("current_at <= reading.recorded_at AND reading.recorded_at < forecast_hour")
         .groupBy(*LOCATION)
         .agg(

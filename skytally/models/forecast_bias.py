@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skytally.analyses.forecasts import with_observed_mean
 from skytally.functions import named
 from skytally.functions.clock import time_literal
-from skytally.operators.joins import join_skewed
+from skytally.operators.joins import join_by_location
 from skytally.operators.lookback import on_dates_of
 from skytally.operators.quantiles import histogram_quantiles
 from skytally.schemas import LOCATION
@@ -67,10 +67,11 @@ class BiasModel:
 
     def correct(self, forecasts: DataFrame) -> DataFrame:
         """Add `corrected_temp`. An unseen location gets the usual bias of the others."""
+        spread_by = ["forecast_hour", "forecast_temp"]
         typical = self.by_location.selectExpr(f"avg({_clipped('location_bias')})").scalar()
         bias = F.coalesce("location_bias", typical, F.lit(0)) + F.expr("nvl(hour_bias, 0)")
         return (
-            join_skewed(forecasts, self.by_location, LOCATION, "left")
+            join_by_location(forecasts, self.by_location, spread_by, "left")
             .join(F.broadcast(self.by_hour), F.expr("hour(forecast_hour) = hour_of_day"), "left")
             .select(*forecasts.columns, (F.col("forecast_temp") - bias).alias("corrected_temp"))
         )

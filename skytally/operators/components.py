@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from skytally.session import materialize
 
-_BLOCKS_MERGED_PER_PASS = 32
+_BLOCKS_MERGED_PER_PASS = 256
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

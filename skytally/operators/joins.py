@@ -1,10 +1,14 @@
-"""A join for facts whose keys are skewed."""
+"""Joins for facts whose keys are skewed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.schemas import LOCATION
+
+_SALTS = 16
+
 
 def join_skewed(
     facts: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
@@ -21,3 +25,16 @@ def join_skewed(
         .join(per_key.withColumn("packed_key", packed).drop(*key), "packed_key", how)
         .drop("packed_key")
     )
+
+
+def join_by_location(
+    facts: DataFrame, per_location: DataFrame, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `join_skewed` on the location, with each location's facts salted by other columns.
+
+    Locations are few next to their facts, so repeating each once per salt costs little, and a busy
+    one is shared out even where it is too small for adaptive execution to step in.
+    """
+    salted = facts.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {_SALTS}) AS salt")
+    repeated = per_location.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+    return join_skewed(salted, repeated, [*LOCATION, "salt"], how).drop("salt")

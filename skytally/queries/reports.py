@@ -10,7 +10,7 @@ from skytally.plans.analysis_suite import run_analysis_suite
 from skytally.plans.chart_report import run_chart_report
 from skytally.plans.inputs import ReportInputs
 from skytally.queries import AS_OF, FEATURED_CITY, FEATURED_STATE, accuracy, weather
-from skytally.session import scratch_folder
+from skytally.session import materialize, scratch_folder
 from skytally.sources.exports import export, export_if_any
 from skytally.sources.landing import DataFolder
 
@@ -69,7 +69,7 @@ def summary_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """Write the summary report and return its figures."""
     inputs = _inputs(spark, data_dir, as_of)
     regional = weather.regional_stats_brief(spark, data_dir, as_of)
-    report = digests.summary_report(inputs.readings, regional, inputs.accuracy())
+    report = digests.summary_report(inputs.readings, regional, materialize(inputs.accuracy()))
     return export(report, scratch_folder(spark, "report"), "summary_report", "json")
 
 
