@@ -69,16 +69,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the new folder is removed again at the end of a `with` block."""
-    path = scratch_folder(rows.sparkSession, "staged")
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed again at the end of a `with` block."""
+    path = scratch_folder(spark, purpose)
     try:
-        yield _write_and_read(rows, path)
+        yield path
     finally:
-        file_system, location = locate(rows.sparkSession, path)
+        file_system, location = locate(spark, path)
         file_system.delete(location, True)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the new folder is removed again at the end of a `with` block."""
+    with temporary_folder(rows.sparkSession, "staged") as path:
+        yield _write_and_read(rows, path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for sorted results: a checkpoint keeps the order of its rows."""
     context = rows.sparkSession.sparkContext
