@@ -1,13 +1,63 @@
 """Joins for facts whose keys are skewed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.schemas import LOCATION
+from skytally.session import shuffle_partitions
 
-_SALTS = 16
+_LOCATION_SALTS = 16
+_SALTED_VALUES = 1024
+_LEAST_ROWS_PER_SALT = 64
+
+
+@dataclass(frozen=True)
+class Salting:
+    """Into how many parts a join splits the facts with the hottest values of some columns.
+
+    Attributes:
+        columns: The whole key of the join, or a part of it.
+        salts: The number of parts, by the hash of a value. All other values stay whole.
+    """
+
+    columns: Sequence[str]
+    salts: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> Self:
+        """Count `rows` by value, and split the values that would fill over half a task.
+
+        These are the facts or anything cheaper that is skewed alike; they never change a result.
+        """
+        values = rows.selectExpr(f"xxhash64({', '.join(columns)}) AS value")
+        counts = values.rollup("value").count().orderBy(F.desc("count"))
+        hottest = dict(counts.take(_SALTED_VALUES + 1))
+        total = hottest.pop(None, 0)
+        fair = max(total / (2 * shuffle_partitions(rows.sparkSession)), _LEAST_ROWS_PER_SALT)
+        return cls(columns, {value: ceil(n / fair) for value, n in hottest.items() if n > fair})
+
+    def join(
+        self, facts: DataFrame, other: DataFrame, spread_by: str, how: str, *more_keys: str
+    ) -> DataFrame:
+        """An inner, left or semi join on the `columns` and `more_keys`.
+
+        Hot facts are dealt out by the SQL `spread_by`, and their partners go to each part.
+        """
+        key = [*self.columns, *more_keys]
+        if not self.salts:
+            return facts.join(other, key, how)
+        value = f"xxhash64({', '.join(self.columns)})"
+        hot = ", ".join(f"{value}L" for value in self.salts)
+        entries = ", ".join(f"{value}L, {salts}" for value, salts in self.salts.items())
+        salts = f"IF({value} IN ({hot}), map({entries})[{value}], 1)"
+        dealt = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS salt")
+        repeated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+        return dealt.join(repeated, [*key, "salt"], how).drop("salt")
 
 
 def join_skewed(
@@ -32,9 +82,9 @@ def join_by_location(
 ) -> DataFrame:
     """Like `join_skewed` on the location, with each location's facts salted by other columns.
 
-    Locations are few next to their facts, so repeating each once per salt costs little, and a busy
-    one is shared out even where it is too small for adaptive execution to step in.
+    Locations are few next to their facts, so repeating each once per salt costs less than counting
+    which are busy.
     """
-    salted = facts.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {_SALTS}) AS salt")
-    repeated = per_location.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+    salted = facts.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {_LOCATION_SALTS}) AS salt")
+    repeated = per_location.selectExpr("*", f"explode(sequence(0, {_LOCATION_SALTS - 1})) AS salt")
     return join_skewed(salted, repeated, [*LOCATION, "salt"], how).drop("salt")
