@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from skytally.functions import named
-from skytally.llm.skew import Salting
+from skytally.operators.joins import Salting
 from skytally.session import materialize
 
 

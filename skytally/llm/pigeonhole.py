@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.skew import Salting
 from skytally.llm.workers import ship_package
+from skytally.operators.joins import Salting
 
 BITS = 64
 # A probe is shuffled and sorted; a candidate is only compared.

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skytally.functions import named
-from skytally.llm.skew import shuffle_partitions
-from skytally.session import staged
+from skytally.session import shuffle_partitions, staged
 
 _MEMBER_BITS = 24
 _SAMPLES_PER_RANGE = 8

@@ -4,23 +4,15 @@ These read their input more than once, so give them rows that are materialized o
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import named
+from skytally.operators.joins import Salting
+from skytally.session import shuffle_partitions
 
 BROADCAST_ROWS = 1_000_000
-_SALTED_KEYS = 1024
-_LEAST_ROWS_PER_SALT = 64
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle deals its rows out to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -28,40 +20,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-@dataclass(frozen=True)
-class Salting:
-    """Into how many parts the hottest values of a join key are split.
-
-    Attributes:
-        key: The columns of the key.
-        salts: The number of parts, by the hash of a value. All other values stay whole.
-    """
-
-    key: Sequence[str]
-    salts: dict[int, int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, *key: str) -> Self:
-        """Count the rows of each value, and split those that would fill over half a task."""
-        counts = rows.selectExpr(f"xxhash64({', '.join(key)}) AS value").rollup("value").count()
-        hottest = dict(counts.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
-        total = hottest.pop(None, 0)
-        per_salt = max(total / (2 * shuffle_partitions(rows.sparkSession)), _LEAST_ROWS_PER_SALT)
-        return cls(key, {value: ceil(n / per_salt) for value, n in hottest.items() if n > per_salt})
-
-    def join(self, rows: DataFrame, other: DataFrame, spread_by: str, how: str) -> DataFrame:
-        """An inner or left join that deals hot `rows` out by `spread_by` and repeats `other`."""
-        if not self.salts:
-            return rows.join(other, list(self.key), how)
-        value = f"xxhash64({', '.join(self.key)})"
-        hot = ", ".join(f"{value}L" for value in self.salts)
-        entries = ", ".join(f"{value}L, {salts}" for value, salts in self.salts.items())
-        salts = f"if({value} IN ({hot}), map({entries})[{value}], 1)"
-        dealt = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS salt")
-        repeated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-        return dealt.join(repeated, [*self.key, "salt"], how).drop("salt")
-
-
 def look_up(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join `rows` to a table with one row per `key`, salting the hot keys."""
     return Salting.of(rows, key).join(rows, per_key, spread_by, "left")
