@@ -27,11 +27,13 @@ _HASH_BITS, _FLAG_BITS = 29, 3
 _ANCHOR, _REPEATED, _CROWDED = 1, 2, 4
 _CONTEXTS_AT_ONCE = 2**16
 
+# Contexts are numbered within their bucket. Hits and twins are the places where they occur there.
+_HIT = {"number": "INT", "hit": "INT"}
 _TWINS = {"twin": "INT", "twin_of": "INT"}
 _SOURCE = {"source_id": "BIGINT", "source_start": "INT"}
 _BLOCKS = parcel_schema(block="INT")
-_CONTEXTS = parcel_schema(hit="INT", context="STRING", last_id="BIGINT", **_SOURCE, **_TWINS)
-_EXTENSIONS = parcel_schema(hit="INT", before="INT", length="INT", **_SOURCE, **_TWINS)
+_CONTEXTS = parcel_schema(**_HIT, context="STRING", last_id="BIGINT", **_SOURCE, **_TWINS)
+_EXTENSIONS = parcel_schema(**_HIT, before="INT", length="INT", **_SOURCE, **_TWINS)
 _RESULT = (
     "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING, repeats ARRAY<STRUCT<"
     "start: BIGINT, length: BIGINT, source_id: BIGINT, source_start: BIGINT>>"
@@ -139,14 +141,15 @@ class _Search:
         found, answer = _find(keys, among=hit_keys)
         crowded = answers[answer] & _CROWDED > 0
 
-        sent = [self._distinct_contexts(words, at[found[~crowded]], self.reach, self.reach)]
-        addresses = [keys[np.searchsorted(at, sent[0][0]["hit"])] >> _HASH_BITS]
-        for before in range(self.reach + 1):
-            sent.append(
-                self._distinct_contexts(words, at[found[crowded]], before, self.reach - before)
+        contexts, twins = self._contexts(words, at[found[~crowded]], self.reach, self.reach, 0)
+        addresses = [keys[np.searchsorted(at, contexts["hit"])] >> _HASH_BITS]
+        for before in range(self.reach + 1 if crowded.any() else 0):
+            windows, more_twins = self._contexts(
+                words, at[found[crowded]], before, self.reach - before, contexts.num_rows
             )
-            addresses.append((_hashes(sent[-1][0]["context"]) % self.buckets).astype(np.int64))
-        contexts, twins = (pa.concat_batches(batches) for batches in zip(*sent))
+            addresses.append((_hashes(windows["context"]) % self.buckets).astype(np.int64))
+            contexts = pa.concat_batches([contexts, windows])
+            twins = pa.concat_batches([twins, more_twins])
         return together(
             wrap(bucket, np.concatenate(addresses), **_columns(contexts)),
             wrap(bucket, np.full(twins.num_rows, bucket), **_columns(twins)),
@@ -168,7 +171,7 @@ class _Search:
         extensions = wrap(
             bucket,
             senders(parcels, "hit")[hit],
-            hit=items(parcels, "hit")[hit],
+            **{field: items(parcels, field)[hit] for field in _HIT},
             before=before.astype(np.int32),
             length=(before + self.block + self.reach - least).astype(np.int32),
             source_id=source_id[source],
@@ -190,8 +193,8 @@ class _Search:
         address = (hashes >> 32) * self.buckets >> 32
         return at, (address << _HASH_BITS | (hashes >> 3) % 2**_HASH_BITS).view(np.int64)
 
-    def _distinct_contexts(
-        self, words: _Words, at: np.ndarray, before: int, after: int
+    def _contexts(
+        self, words: _Words, at: np.ndarray, before: int, after: int, first_number: int
     ) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """The distinct contexts of the blocks `at`, and the blocks whose context came before.
 
@@ -220,13 +223,14 @@ class _Search:
         np.minimum.at(anchor, number[is_anchor], at[is_anchor])
         source = np.minimum(anchor, last)
         distinct = {
+            "number": first_number + np.arange(len(first), dtype=np.int32),
             "hit": first.astype(np.int32),
             "context": contexts.dictionary,
             "last_id": words.doc_ids[words.doc[last]],
             "source_id": words.doc_ids[words.doc[source]],
             "source_start": np.where(anchor < end, words.position[source], -1).astype(np.int32),
         }
-        twins = np.stack([at, first[number]])[:, at != first[number]].astype(np.int32)
+        twins = np.stack([at, first_number + number])[:, at != first[number]].astype(np.int32)
         return pa.record_batch(distinct), pa.record_batch(dict(zip(_TWINS, twins, strict=True)))
 
     def _earliest_sources(self, contexts: pa.ChunkedArray, anchors: np.ndarray) -> np.ndarray:
@@ -283,9 +287,9 @@ def _remove(docs: pa.Table, parcels: pa.Table) -> pa.Table:
 
 def _extensions(words: _Words, parcels: pa.Table) -> np.ndarray:
     """Start, stop, source and shift to the source's positions, for all hits and their twins."""
-    hit, twin, twin_of = (items(parcels, field) for field in ("hit", *_TWINS))
-    order = np.argsort(hit)
-    low, high = (np.searchsorted(hit[order], twin_of, side) for side in ("left", "right"))
+    number, hit, twin, twin_of = (items(parcels, field) for field in (*_HIT, *_TWINS))
+    order = np.argsort(number)
+    low, high = (np.searchsorted(number[order], twin_of, side) for side in ("left", "right"))
     counts = high - low
     shared = order[np.arange(counts.sum()) + np.repeat(low - _borders(counts)[:-1], counts)]
     at, extension = np.append(hit, np.repeat(twin, counts)), np.append(np.arange(len(hit)), shared)
