@@ -74,6 +74,8 @@ def learn_profiles(
     totals = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
+    if not totals:
+        return Profiles({}, size, text_grams)
     shares = F.create_map(*(F.lit(x) for lang, n in totals for x in (lang, max_documents / n)))
     drawn = rows.dropna().where(F.expr("pmod(xxhash64(text), 1e12) / 1e12") < shares[F.col("lang")])
     counts = drawn.mapInArrow(_count_by_language, "lang STRING, gram BIGINT, n BIGINT")
