@@ -2,17 +2,23 @@
 
 A row costs Spark tens of bytes and a trip through its sorter; an element of an array costs only its
 own bytes. So all items that one bucket sends to another travel as parallel arrays in one row.
+Texts, which must have no line feed, travel as compressed lines: Spark's default codec for shuffles
+has no entropy coder and leaves them nearly twice as large.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 
 def parcel_schema(**item_types: str) -> str:
     """The Spark schema of parcels whose items have the given fields."""
-    arrays = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in item_types.items())
-    return f"address INT, sender INT, {arrays}"
+    fields = (
+        f"{name} BINARY" if kind == "STRING" else f"{name} ARRAY<{kind}>"
+        for name, kind in item_types.items()
+    )
+    return f"address INT, sender INT, {', '.join(fields)}"
 
 
 def wrap(sender: int, addresses: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Table:
@@ -24,7 +30,7 @@ def wrap(sender: int, addresses: np.ndarray, **fields: np.ndarray | pa.Array) ->
         {
             "address": addresses[order[starts]].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int32),
-            **{name: pa.ListArray.from_arrays(borders, v.take(order)) for name, v in fields.items()},
+            **{name: _bundled(values.take(order), borders) for name, values in fields.items()},
         }
     )
 
@@ -39,7 +45,21 @@ def items(parcels: pa.Table, field: str) -> np.ndarray:
     return pc.list_flatten(parcels[field]).to_numpy()
 
 
+def texts(parcels: pa.Table, field: str) -> pa.Array:
+    """A text field of all items, parcel after parcel."""
+    lines = map(ZstdDecompressor().decompress, parcels[field].drop_null().to_pylist())
+    return pc.split_pattern(pa.array(lines, pa.string()), "\n").values
+
+
 def senders(parcels: pa.Table, field: str) -> np.ndarray:
-    """The sender of each of those items."""
+    """The sender of each item that has this numeric field."""
     counts = pc.list_value_length(parcels[field]).fill_null(0).to_numpy()
     return np.repeat(parcels["sender"].to_numpy(), counts)
+
+
+def _bundled(values: np.ndarray | pa.Array, borders: np.ndarray) -> pa.Array:
+    lists = pa.ListArray.from_arrays(borders, values)
+    if lists.values.type != pa.string():
+        return lists
+    lines = pc.binary_join(lists, "\n").cast(pa.binary()).to_pylist()
+    return pa.array(map(ZstdCompressor().compress, lines), pa.binary())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from skytally.llm.corpus import texts_by_id
-from skytally.llm.parcels import items, parcel_schema, senders, together, wrap
+from skytally.llm.parcels import items, parcel_schema, senders, texts, together, wrap
 from skytally.llm.workers import ship_package
 from skytally.session import shuffle_partitions
 
@@ -58,17 +58,17 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window needs at least one word.")
     ship_package(docs.sparkSession)
-    texts = texts_by_id(docs)
-    size = texts.selectExpr("nvl(sum(octet_length(text) + 8), 0)").first()[0]
+    docs = texts_by_id(docs)
+    size = docs.selectExpr("nvl(sum(octet_length(text) + 8), 0)").first()[0]
     count = max(-(-size // bucket_bytes), shuffle_partitions(docs.sparkSession))
     search = _Search(block=(window + 1) // 2, reach=window // 2, buckets=count, crowd=crowd)
 
-    dealt = texts.selectExpr("*", f"int(pmod(xxhash64(doc_id), {count})) AS bucket")
+    dealt = docs.selectExpr("*", f"int(pmod(xxhash64(doc_id), {count})) AS bucket")
     buckets = dealt.groupBy("bucket")
-    blocks = buckets.applyInArrow(lambda docs: search.hash_blocks(docs), _BLOCKS)
+    blocks = buckets.applyInArrow(lambda own: search.hash_blocks(own), _BLOCKS)
     hits = blocks.groupBy("address").applyInArrow(lambda got: search.probe(got), _BLOCKS)
     contexts = buckets.cogroup(hits.groupBy("address")).applyInArrow(
-        lambda docs, got: search.surround(docs, got), _CONTEXTS
+        lambda own, got: search.surround(own, got), _CONTEXTS
     )
     extended = contexts.groupBy("address").applyInArrow(lambda got: search.extend(got), _EXTENSIONS)
     return buckets.cogroup(extended.groupBy("address")).applyInArrow(_remove, _RESULT)
@@ -161,7 +161,7 @@ class _Search:
         source_id, source_start = items(parcels, "source_id"), items(parcels, "source_start")
         anchors = np.flatnonzero(source_start >= 0)
         anchors = anchors[np.lexsort((source_start[anchors], source_id[anchors]))]
-        sources = self._earliest_sources(pc.list_flatten(parcels["context"]), anchors)
+        sources = self._earliest_sources(texts(parcels, "context"), anchors)
         sources[source_id[sources] >= items(parcels, "last_id")[:, None]] = -1
 
         # Neighbouring windows with one source make one extension.
@@ -233,13 +233,13 @@ class _Search:
         twins = np.stack([at, first_number + number])[:, at != first[number]].astype(np.int32)
         return pa.record_batch(distinct), pa.record_batch(dict(zip(_TWINS, twins, strict=True)))
 
-    def _earliest_sources(self, contexts: pa.ChunkedArray, anchors: np.ndarray) -> np.ndarray:
+    def _earliest_sources(self, contexts: pa.Array, anchors: np.ndarray) -> np.ndarray:
         """Per context and words taken to the left, the first of `anchors` with that window, or -1.
 
         Contexts are not compared in pairs. Those with the same block start in one class, and every
         further word splits the classes.
         """
-        words = pc.split_pattern(contexts.combine_chunks(), " ").values
+        words = pc.split_pattern(contexts, " ").values
         width = self.block + 2 * self.reach
         codes = words.dictionary_encode().indices.to_numpy().reshape(-1, width)
         filled = pc.binary_length(words).to_numpy().reshape(-1, width) > 0
