@@ -27,15 +27,26 @@ def apply_messages(
     same label completes whatever an interrupted call left undone.
     """
     with staged(validate_messages(distinct_messages(messages))) as validated:
+        apply_validated(store, validated, label, kinds, order)
 
-        def merge(kind: EventKind) -> None:
-            table = store.table(kind)
-            arrivals = as_arrivals(validated, kind, order)
-            with staged(table.matching(arrivals)) as stored:
-                table.commit(label, added=upsert(kind, arrivals, stored), retired=stored)
 
-        merges = [partial(merge, kind) for kind in kinds]
-        run_together(store.spark, [*merges, partial(quarantine, store, validated, label)])
+def apply_validated(
+    store: WeatherStore,
+    validated: DataFrame,
+    label: str,
+    kinds: Sequence[EventKind] = EVENT_KINDS,
+    order: ArrivalOrder = ArrivalOrder.BROKER,
+) -> None:
+    """Like `apply_messages`, for distinct messages whose verdicts are stored already."""
+
+    def merge(kind: EventKind) -> None:
+        table = store.table(kind)
+        arrivals = as_arrivals(validated, kind, order)
+        with staged(table.matching(arrivals)) as stored:
+            table.commit(label, added=upsert(kind, arrivals, stored), retired=stored)
+
+    merges = [partial(merge, kind) for kind in kinds]
+    run_together(store.spark, [*merges, partial(quarantine, store, validated, label)])
 
 
 def quarantine(store: WeatherStore, validated: DataFrame, label: str) -> None:
@@ -46,26 +57,29 @@ def quarantine(store: WeatherStore, validated: DataFrame, label: str) -> None:
 def merge_backlog(
     store: WeatherStore, kind: EventKind, messages: DataFrame, history: DataFrame | None = None
 ) -> DataFrame:
-    """Merge a large backlog in one go and write the whole table anew, untouched rows included.
+    """Merge a large backlog in one go. Of the store's own rows, only those that change are written.
 
     Args:
-        store: Where the merged table is written.
+        store: Where the merged table is.
         kind: Which table to merge.
         messages: The backlog. Other topics are ignored, and rejected messages are quarantined.
-        history: Valid rows to start from; by default the store's own.
+        history: Valid rows to start from instead; the table then becomes a merged copy of them.
 
     Returns:
         The inserted and updated rows, with their `action` and their number of `messages`.
     """
-    table = store.table(kind)
-    stored = table.rows() if history is None else history
-    key = list(kind.key)
+    table, key, label = store.table(kind), list(kind.key), f"backlog-{uuid.uuid4().hex}"
     with staged(validate_messages(distinct_messages(on_topic(messages, kind)))) as validated:
         arrivals = as_arrivals(validated, kind)
-        touched = stored.join(arrivals.select(*key).distinct(), key, "left_semi")
+        if history is None:
+            touched = table.matching(arrivals)
+        else:
+            touched = history.join(arrivals.select(*key).distinct(), key, "left_semi")
         merge = partial(materialize, upsert(kind, arrivals, touched))
-        set_aside = partial(quarantine, store, validated, f"backlog-{uuid.uuid4().hex}")
-        merged, _ = run_together(store.spark, [merge, set_aside])
-    untouched = stored.join(merged, key, "left_anti")
-    table.write_snapshot(untouched.unionByName(merged, allowMissingColumns=True))
+        merged, _ = run_together(store.spark, [merge, partial(quarantine, store, validated, label)])
+        if history is None:
+            table.commit(label, added=merged, retired=touched)
+        else:
+            untouched = history.join(merged, key, "left_anti")
+            table.write_snapshot(untouched.unionByName(merged, allowMissingColumns=True))
     return merged.drop(*ARRIVALS.names)

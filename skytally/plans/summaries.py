@@ -12,12 +12,27 @@ from pyspark.sql import DataFrame
 from skytally.functions import named
 from skytally.functions.clock import day_start
 from skytally.functions.exact import highest, lowest, ratio, total_of
+from skytally.operators.joins import Salting
 from skytally.schemas import DOUBLE, LOCATION, LONG, READING, TEXT, TIME, record
 from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.store import WeatherStore
 
 
+def readings_in(
+    readings: KeyedTable, touched: DataFrame, changed: DataFrame, period_start: Callable[[str], str]
+) -> DataFrame:
+    """The stored readings in the `touched` periods, each with its period.
+
+    `touched` has a place, such as a location, and the start of a period as its last column. Places
+    that are busy among the `changed` readings are split over many tasks.
+    """
+    *place, period = touched.columns
+    candidates = readings.on_dates("recorded_date", touched, f"date({period})")
+    by_period = candidates.select("*", *named(**{period: period_start("recorded_at")}))
+    return Salting.of(changed, *place).join(by_period, touched, "event_id", "left_semi", period)
+
+
 def refresh_summary(
     summary: KeyedTable,
     readings: KeyedTable,
@@ -29,8 +44,7 @@ def refresh_summary(
     period = named(**{summary.key[-1]: period_start("recorded_at")})
     changes = readings.changes(label)
     with staged(changes.select(*LOCATION, *period).distinct()) as touched:
-        candidates = readings.on_dates("recorded_date", changes, "recorded_date")
-        affected = candidates.select("*", *period).join(touched, summary.key, "left_semi")
+        affected = readings_in(readings, touched, changes, period_start)
         summary.replace(label, touched, summarise(affected))
 
 

@@ -15,7 +15,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The paths cross from the JVM as one string, and not in a call each.
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    paths = file_util.stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -2,26 +2,27 @@
 
 Rewriting the dates that a batch touches would rewrite most of a table whenever corrections reach
 far back. Instead a batch writes one new folder with the rows it adds and the rows it retires, and
-a read is a union and an anti-join::
+a read is a union and an anti-join. To keep the folders few, runs of them are folded into one::
 
-    <table>/000000007-snapshot/recorded_date=2024-02-15/
-    <table>/000000008-changes-<label>/retired=false/
-    <table>/000000008-changes-<label>/retired=true/
+    <table>/000000007-snapshot/recorded_date=2024-02-15/filed_date=2024-02-15/
+    <table>/000000024-fold-1-000000008/retired=false/recorded_date=.../filed_date=.../
+    <table>/000000025-changes-<label>/retired=false/
+    <table>/000000025-changes-<label>/retired=true/
 
 A folder counts once Spark has put `_SUCCESS` into it, so a batch takes effect wholly or not at all.
 Nothing is overwritten or removed, so a DataFrame keeps seeing the state that it was read from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally.schemas import DATE, LOCATION, LONG, record
-from skytally.sources.folders import children, exists
+from skytally.sources.folders import children
 
-# A week of half-hourly batches.
-COMPACT_AFTER = 336
+FOLD_AFTER = 16
 
 # Nearly all rows of a batch have the same date, and should still be written and read in parallel.
 _CHANGE_PARTS_PER_DAY = 16
@@ -30,16 +31,19 @@ _CHANGE_PARTS_PER_DAY = 16
 class KeyedTable:
     """A table with a key, for one writer at a time and any number of readers.
 
-    Rows are stored with the `revision` that wrote them and their `key_date`, by which they are
-    clustered. If they have a `recorded_at`, they are partitioned by its `recorded_date` instead.
+    Rows are stored with the `revision` that wrote them and are partitioned by their `key_date`.
+    If they have a `recorded_at`, they are partitioned by its `recorded_date` and by `filed_date`
+    instead. That is the same date unless the key's is more than a day away, so both lookbacks and
+    lookups prune partitions, and there are hardly more of those than there are days.
 
     Args:
         spark: The session.
         path: The table's folder. A table that was never written to is empty.
         schema: The declared columns.
-        key: The columns that identify a row.
+        key: The columns that identify a row, or a set of rows that are only replaced together.
         key_date: SQL for a date that follows from the key, so that lookups can skip files.
-        compact_after: How many change sets to gather before they are folded into a snapshot.
+        fold_after: How many change sets, or folds of one level, are folded into one. Folding never
+            touches the snapshot; only `compact` does.
     """
 
     def __init__(
@@ -49,19 +53,25 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         key_date: str,
-        compact_after: int | None = COMPACT_AFTER,
+        fold_after: int | None = FOLD_AFTER,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
-        self.compact_after = compact_after
+        self.fold_after = fold_after
         self._dates = {"key_date": key_date}
-        self._is_recorded = "recorded_at" in schema.names
-        if self._is_recorded:
-            self._dates["recorded_date"] = "date(recorded_at)"
+        self._partitions = ["key_date"]
+        if "recorded_at" in schema.names:
+            recorded = "date(recorded_at)"
+            filed = f"IF(abs(datediff({key_date}, {recorded})) > 1, {key_date}, {recorded})"
+            self._dates |= {"recorded_date": recorded, "filed_date": filed}
+            self._partitions = ["recorded_date", "filed_date"]
         self._stored = record(schema, revision=LONG, **dict.fromkeys(self._dates, DATE))
-        self._listed_snapshot: dict[str, DataFrame] = {}
+        self._identity = [*self.key, *self._dates, "revision"]
+        # A finished folder never changes, so it is looked into only once.
+        self._entries: dict[str, list[str]] = {}
+        self._listed: dict[str, DataFrame] = {}
 
     def is_created(self) -> bool:
         """Whether anything, even no rows, has been written."""
@@ -70,12 +80,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows, with their dates and revision."""
         folders = self._live_folders()
-        rows = self._scan(self._halves(folders, retired=False))
-        if folders and _is_snapshot(folders[0]):
-            rows = rows.unionByName(self._scan_snapshot(folders[0]))
-        if retired := self._halves(folders, retired=True):
-            identity = [*self.key, *self._dates, "revision"]
-            rows = rows.join(self._scan(retired), identity, "left_anti")
+        rows = self._half(folders, retired=False)
+        if any("retired=true" in self._entries[folder] for folder in folders):
+            rows = rows.join(self._half(folders, retired=True), self._identity, "left_anti")
         return rows
 
     def rows(self) -> DataFrame:
@@ -90,13 +97,24 @@ class KeyedTable:
     def on_dates(self, column: str, others: DataFrame, date: str) -> DataFrame:
         """The current rows whose date `column` is a value of the SQL `date` over `others`.
 
-        The dates are collected, which the calendar bounds, so that they reach the scan.
+        The dates are collected, which the calendar bounds, so that they prune partitions.
         """
         if not self.is_created():
             return self.read()
-        days = others.selectExpr(f"unix_date({date})").distinct().collect()
-        wanted = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
-        return self.read().where(f"{column} IN ({wanted})" if days else "false")
+        days = {day for (day,) in others.selectExpr(f"unix_date({date})").distinct().collect()}
+        days.discard(None)
+        rows = self.read().where(_is_among(column, days))
+        if column not in self._partitions:
+            nearby = {day + step for day in days for step in (-1, 0, 1)}
+            rows = rows.where(_is_among("filed_date", nearby))
+        return rows
+
+    def since(self, others: DataFrame, date: str) -> DataFrame:
+        """The current rows whose key date is not before the first SQL `date` over `others`."""
+        if not self.is_created():
+            return self.read()
+        (day,) = others.selectExpr(f"min(unix_date({date}))").first()
+        return self.read().where("false" if day is None else f"key_date >= {_date_literal(day)}")
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that have one of the given keys."""
@@ -108,23 +126,18 @@ class KeyedTable:
         folder = self._committed(label)
         if folder is None:
             raise KeyError(f"{self.path} has no change set {label}.")
-        added, retired = (
-            self._scan(self._halves([folder], flag)).selectExpr("*", f"{flag} AS retired")
-            for flag in (False, True)
-        )
-        return added.unionByName(retired)
+        return _both(self._half([folder], retired=False), self._half([folder], retired=True))
 
     def commit(self, label: str, added: DataFrame, retired: DataFrame | None = None) -> None:
         """Add rows and retire rows from `read`, unless a change set with this label exists."""
         if self._committed(label):
             return
         revision = self._next_revision()
-        rows = self._stamped(added, revision).selectExpr("*", "false AS retired")
-        if retired is not None:
-            rows = rows.unionByName(retired.selectExpr(*self._stored.names, "true AS retired"))
+        retired = self._scan([]) if retired is None else retired.selectExpr(*self._stored.names)
+        rows = _both(self._stamped(added, revision), retired)
         self._write(rows, f"{revision:09d}-changes-{label}", ["retired"], _CHANGE_PARTS_PER_DAY)
-        if self.compact_after and len(self._live_folders()) > self.compact_after:
-            self.compact()
+        while self._fold():
+            pass
 
     def replace(self, label: str, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the only rows with the given keys; a key without a row is deleted."""
@@ -137,33 +150,50 @@ class KeyedTable:
     def write_snapshot(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         revision = self._next_revision()
-        partitions = ["recorded_date"] if self._is_recorded else []
-        self._write(self._stamped(rows, revision), f"{revision:09d}-snapshot", partitions, 1)
+        self._write(self._stamped(rows, revision), f"{revision:09d}-snapshot", self._partitions, 1)
 
     def compact(self) -> None:
-        """Fold all change sets into a new snapshot."""
+        """Write the current rows as a new snapshot."""
         self.write_snapshot(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the latest snapshot, which a retention policy may expire."""
+        """Folders that a snapshot or fold has replaced, which a retention policy may expire."""
         live = self._live_folders()
-        names = children(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if live and name < live[0]]
+        latest = max((name for name in live if _kind(name) != "changes"), default="")
+        replaced = [name for name in self._folders() if name < latest and name not in live]
+        return [f"{self.path}/{name}" for name in replaced]
+
+    def _fold(self) -> bool:
+        """Fold the latest folders into one, if enough of them are of one level."""
+        latest = self._live_folders()[-(self.fold_after or 0) :]
+        levels = {_level(folder) for folder in latest}
+        if len(latest) != self.fold_after or len(levels) > 1:
+            return False
+        added, retired = self._half(latest, retired=False), self._half(latest, retired=True)
+        rows = _both(
+            added.join(retired, self._identity, "left_anti"),
+            retired.join(added, self._identity, "left_anti"),
+        )
+        name = f"{self._next_revision():09d}-fold-{levels.pop() + 1}-{_first_revision(latest[0])}"
+        self._write(rows, name, ["retired", *self._partitions], 1)
+        return True
 
     def _folders(self) -> list[str]:
         return [name for name in children(self.spark, self.path) if name[:9].isdigit()]
 
     def _is_complete(self, folder: str) -> bool:
-        return exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
+        if "_SUCCESS" not in self._entries.get(folder, []):
+            self._entries[folder] = children(self.spark, f"{self.path}/{folder}")
+        return "_SUCCESS" in self._entries[folder]
 
     def _live_folders(self) -> list[str]:
-        """The latest snapshot, if any, and the change sets after it."""
+        """The finished folders that no later snapshot or fold covers, oldest first."""
         live = []
-        for folder in filter(self._is_complete, reversed(self._folders())):
-            live.append(folder)
-            if _is_snapshot(folder):
-                break
-        return live[::-1]
+        for folder in reversed(self._folders()):
+            if (not live or folder < _first_revision(live[0])) and self._is_complete(folder):
+                live.insert(0, folder)
+        self._listed = {at: rows for at, rows in self._listed.items() if at.split("/")[0] in live}
+        return live
 
     def _committed(self, label: str) -> str | None:
         attempts = (name for name in self._folders() if name[9:] == f"-changes-{label}")
@@ -172,29 +202,32 @@ class KeyedTable:
     def _next_revision(self) -> int:
         return max((int(name[:9]) for name in self._folders()), default=0) + 1
 
-    def _halves(self, folders: Sequence[str], retired: bool) -> list[str]:
-        paths = (f"{self.path}/{folder}/retired={str(retired).lower()}" for folder in folders)
-        return [path for path in paths if exists(self.spark, path)]
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if paths:
+    def _half(self, folders: Sequence[str], retired: bool) -> DataFrame:
+        """The rows that the folders add, or those that they retire."""
+        half = f"retired={str(retired).lower()}"
+        parts = [f"{folder}/{half}" for folder in folders if half in self._entries[folder]]
+        parts += [folder for folder in folders if _kind(folder) == "snapshot" and not retired]
+        scans = [self._scan([part for part in parts if _kind(part) == "changes"])]
+        for part in parts:
+            if _kind(part) != "changes":
+                if part not in self._listed:
+                    self._listed[part] = self._scan([part])
+                scans.append(self._listed[part])
+        return reduce(lambda rows, more: rows.unionByName(more), scans)
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if paths := [f"{self.path}/{part}" for part in parts]:
             return self.spark.read.schema(self._stored).parquet(*paths)
         no_rows = f"CAST(array() AS ARRAY<{self._stored.simpleString()}>)"
         return self.spark.sql(f"SELECT inline({no_rows}) LIMIT 0")
 
-    def _scan_snapshot(self, folder: str) -> DataFrame:
-        """Snapshots never change, so the many folders of the latest are listed only once."""
-        if folder not in self._listed_snapshot:
-            self._listed_snapshot = {folder: self._scan([f"{self.path}/{folder}"])}
-        return self._listed_snapshot[folder]
-
     def _stamped(self, rows: DataFrame, revision: int) -> DataFrame:
         dates = [f"{date} AS {name}" for name, date in self._dates.items()]
         return rows.to(self.schema).selectExpr("*", f"{revision}L AS revision", *dates)
 
     def _write(self, rows: DataFrame, folder: str, partitions: list[str], day_parts: int) -> None:
         """Write files that each hold few dates. Adaptive execution splits a large part further."""
-        date = "recorded_date" if self._is_recorded else "key_date"
+        date = self._partitions[0]
         by_location = [name for name in LOCATION if name in self.schema.names]
         (
             rows.selectExpr("*", f"pmod(hash({', '.join(self.key)}), {day_parts}) AS part")
@@ -206,5 +239,31 @@ class KeyedTable:
         )
 
 
-def _is_snapshot(folder: str) -> bool:
-    return folder[9:] == "-snapshot"
+def _kind(folder: str) -> str:
+    return folder.split("-")[1]
+
+
+def _level(folder: str) -> int | None:
+    """How often a folder's changes have been folded. A snapshot has no level."""
+    if _kind(folder) == "fold":
+        return int(folder.split("-")[2])
+    return 0 if _kind(folder) == "changes" else None
+
+
+def _first_revision(folder: str) -> str:
+    """The first revision that a folder stands for."""
+    return {"snapshot": "", "fold": folder[-9:], "changes": folder[:9]}[_kind(folder)]
+
+
+def _both(added: DataFrame, retired: DataFrame) -> DataFrame:
+    marked = added.selectExpr("*", "false AS retired")
+    return marked.unionByName(retired.selectExpr("*", "true AS retired"))
+
+
+def _is_among(column: str, days: Iterable[int]) -> str:
+    wanted = ", ".join(map(_date_literal, sorted(days)))
+    return f"{column} IN ({wanted})" if wanted else "false"
+
+
+def _date_literal(day: int) -> str:
+    return f"date_from_unix_date({day:d})"

@@ -5,9 +5,19 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators.upsert import ArrivalOrder
-from skytally.schemas import EVENT_KINDS, LONG, MESSAGE_ID, MESSAGES, record
+from skytally.schemas import (
+    EVENT_KINDS,
+    LONG,
+    MESSAGE_ID,
+    MESSAGES,
+    TEXT,
+    EventKind,
+    outside_name,
+    record,
+)
 from skytally.sources.keyed_table import KeyedTable
 
 # Columns of its response that an outgoing message carries, besides its topic, key and value.
@@ -39,7 +49,7 @@ class FolderTopics:
     def __init__(self, spark: SparkSession, path: str):
         schema = record(MESSAGES, fetched_ns=LONG)
         self._log = KeyedTable(
-            spark, path, schema, MESSAGE_ID, "date(msg_timestamp)", compact_after=None
+            spark, path, schema, MESSAGE_ID, "date(msg_timestamp)", fold_after=None
         )
 
     def publish(self, messages: DataFrame, label: str) -> None:
@@ -102,10 +112,16 @@ class KafkaTopics:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the layout of the Kafka sink, each task's in the order of their fetch.
 
-    One task sends all messages of a key, unless there are too many for one task.
+    Order matters only among messages for the same stored row, so one task sends all of those. A
+    busy town has many such rows and is still spread over all tasks.
     """
+
+    def stored_row(kind: EventKind) -> str:
+        key = record(**{outside_name(name): TEXT for name in kind.key}).simpleString()
+        return f"WHEN '{kind.topic}' THEN xxhash64(from_json(string(msg_value), '{key}'))"
+
     return (
-        messages.hint("rebalance", "msg_key")
+        messages.repartition(F.expr(f"CASE topic {' '.join(map(stored_row, EVENT_KINDS))} END"))
         .sortWithinPartitions("fetched_ns", "response_id")
         .selectExpr("topic", "msg_key AS key", "msg_value AS value")
     )

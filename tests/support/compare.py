@@ -43,4 +43,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
-    return sorted(zip(*table.to_pydict().values()), key=exact_values_first)
+    # Dates are compared as text, because Python has none before the year 1.
+    columns = [c.cast(pa.string()) if pa.types.is_date(c.type) else c for c in table.columns]
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=exact_values_first)

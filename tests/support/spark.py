@@ -1,11 +1,19 @@
 """Changing session settings for a moment, and looking at plans."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings under which only a plan's own salting can spread a hot key.
+PLAIN_SHUFFLES = {
+    "spark.sql.shuffle.partitions": 16,
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
@@ -31,3 +39,9 @@ def final_plan(rows: DataFrame) -> str:
     """The plan after adaptive execution has run it."""
     rows.collect()
     return plan(rows)
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that comes out of the fullest task."""
+    tasks = Counter(rows.selectExpr("spark_partition_id()").collect())
+    return max(tasks.values()) / tasks.total()

@@ -2,16 +2,19 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from skytally.analyses.forecasts import forecast_accuracy
+from skytally.analyses.forecasts import forecast_accuracy, forecast_verification
 from skytally.analyses.trends import hourly_trends
+from skytally.functions.clock import hour_start
 from skytally.operators.upsert import ArrivalOrder
 from skytally.plans.loading import load_table
 from skytally.plans.merging import apply_messages, merge_backlog
-from skytally.plans.summaries import DailySummary
+from skytally.plans.summaries import DailySummary, readings_in
 from skytally.schemas import FORECAST, READING
+from skytally.sources import keyed_table
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.landing import DataFolder
 from skytally.sources.store import WeatherStore
@@ -27,7 +30,7 @@ from tests.support.builders import (
     readings_of,
 )
 from tests.support.compare import values
-from tests.support.spark import plan
+from tests.support.spark import PLAIN_SHUFFLES, largest_share, plan, settings
 
 
 @pytest.fixture
@@ -69,18 +72,53 @@ def test_an_unfinished_write_is_invisible_and_can_be_repeated(table):
     assert content(table.rows()) == [("a", 2)]
 
 
-def test_compaction_keeps_content_labels_and_earlier_reads(table):
-    put(table, "0", a=0, b=0)
+def test_folding_and_compaction_keep_content_labels_and_earlier_reads(table):
+    loaded = [reading(temp=0, event_id=key) for key in "abc"]
+    table.write_snapshot(readings_of(table.spark, *loaded))
     earlier = table.rows()
-    for step in range(1, 6):
+    put(table, "0", b=7)
+    for step in range(1, 10):
         put(table, str(step), a=step)
     put(table, "1", a=99)
-    assert content(table.rows()) == [("a", 5), ("b", 0)]
-    assert content(earlier) == [("a", 0), ("b", 0)]
+    assert content(table.rows()) == [("a", 9), ("b", 7), ("c", 0)]
     superseded = table.superseded_folders()
-    assert len(superseded) == 4
+    live = sorted(path.name for path in Path(table.path).iterdir() if str(path) not in superseded)
+    assert live == ["000000001-snapshot", "000000014-fold-2-000000002", "000000015-changes-9"]
     assert not [file for file in table.rows().inputFiles() for old in superseded if old in file]
 
+    table.compact()
+    put(table, "2", a=99)
+    assert len(table.superseded_folders()) == 15
+    assert content(table.rows()) == [("a", 9), ("b", 7), ("c", 0)]
+    assert content(earlier) == [("a", 0), ("b", 0), ("c", 0)]
+
+
+def test_a_lookup_opens_only_the_files_near_its_keys(spark, table):
+    def polled(days_ago, **changes):
+        seconds = (ago(days=days_ago) - datetime(1970, 1, 1)).total_seconds()
+        return {**reading(ago(days=days_ago), event_id=f"evt-{seconds:.0f}000000000"), **changes}
+
+    wanted = [polled(0), polled(0.3, recorded_at=NOW), polled(0.1, recorded_at=ago(days=20))]
+    wanted += [polled(300, recorded_at=ago(days=21)), reading(ago(days=22), event_id="odd")]
+    table.write_snapshot(readings_of(spark, *wanted, *map(polled, range(1, 40))))
+    # Older files are ruined on purpose, so opening one would fail.
+    for age in range(3, 40):
+        (file,) = Path(table.path).glob(f"*/*/filed_date={ago(days=age):%F}/*.parquet")
+        file.write_text("ruined")
+    found = table.matching(readings_of(spark, *wanted))
+    assert "PartitionFilters: [filed_date" in plan(found)
+    assert sorted(values(found, "event_id")) == sorted(row["event_id"] for row in wanted)
+
+
+def test_finished_folders_are_looked_into_once(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), READING.schema, READING.key, READING.key_date)
+    for step in range(5):
+        table.commit(str(step), readings_of(spark, reading()))
+    listing = Mock(wraps=keyed_table.children)
+    monkeypatch.setattr(keyed_table, "children", listing)
+    assert table.read().count() == 5
+    assert listing.call_count == 1
+
 
 def test_a_load_sets_faulty_rows_aside_and_never_adds_a_key_twice(spark, store):
     history = [
@@ -120,6 +158,25 @@ def test_recent_forecasts_prune_the_dates_of_readings(spark, store):
     assert "dynamicpruning" in plan(forecast_accuracy(store.readings(), store.forecasts(), NOW))
 
 
+def test_verification_prunes_readings_but_matches_across_midnight(spark, store):
+    midnight = datetime(2024, 2, 15)
+    before = reading(datetime(2024, 2, 14, 23, 45), 47)
+    load_table(store, READING, readings_of(spark, before, reading(ago(days=90))))
+    load_table(store, FORECAST, forecasts_of(spark, forecast(midnight)))
+    verified = forecast_verification(store.readings(), store.forecasts())
+    assert "wanted_date" in plan(verified)
+    assert values(verified.where("measure = 'temperature_f'"), "bias") == [3]
+
+
+def test_the_touched_readings_of_a_busy_town_are_spread_over_tasks(spark, table):
+    rows = [reading(city="Busy" if n % 2 else f"Town {n % 400}") for n in range(4000)]
+    table.commit("all", readings_of(spark, *rows))
+    touched = table.rows().selectExpr("city", "state", "recorded_at AS hour").distinct()
+    with settings(spark, PLAIN_SHUFFLES):
+        found = readings_in(table, touched, table.changes("all"), hour_start)
+        assert found.count() == 4000 and largest_share(found) < 0.2
+
+
 @pytest.mark.parametrize("batches", [[[0, 1, 2, 3]], [[3], [2, 1], [0], [1]]])
 def test_position_and_not_delivery_decides_between_messages(spark, store, batches):
     sent = [
@@ -173,6 +230,7 @@ def test_a_backlog_moves_a_row_to_its_new_date_and_can_be_applied_again(spark, s
     assert not list(Path(store.path).rglob("recorded_date=2024-01-01"))
     merge_backlog(store, READING, backlog)
     assert sorted(values(store.readings(), *columns)) == expected
+    assert len(list(Path(store.path).rglob("*-snapshot"))) == 1
 
 
 def test_a_refreshed_summary_equals_a_new_one(spark, store, awkward_dir):
