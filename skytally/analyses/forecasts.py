@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skytally.functions import named
 from skytally.functions.clock import day_start, hour_start
 from skytally.functions.exact import deviation_from_sums, percentage, ratio
-from skytally.operators.joins import join_skewed
+from skytally.operators.joins import Salting
 from skytally.operators.lookback import on_dates_of, recent
 from skytally.operators.nearest import nearest_readings
 from skytally.operators.pairing import (
@@ -138,10 +138,16 @@ def forecast_confusion(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_error_percentiles(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Median and tail of the absolute temperature error per state, within 0.8% in rank."""
+def forecast_error_percentiles(
+    readings: DataFrame, forecasts: DataFrame, rank_error: float = 1 / 128
+) -> DataFrame:
+    """Median and tail of the absolute temperature error per state.
+
+    The share of pairs below an estimate misses the share asked for by less than `rank_error`, at
+    any size of input. Halving it makes the busiest hours four times as dear.
+    """
     return histogram_quantiles(
-        error_histogram(forecasts, readings),
+        error_histogram(forecasts, readings, rank_error),
         by=["state"],
         value="error / 100",
         weight="pairs",
@@ -159,7 +165,10 @@ def forecast_verification(
     A forecast is compared with the one reading nearest to the hour it predicts, if there is one
     within the given minutes. An error is the forecast's value minus the reading's.
     """
-    nearest = nearest_readings(readings, forecasts, "forecast_hour", MEASURES.names, within_minutes)
+    reach = f"INTERVAL {within_minutes:d} MINUTES"
+    days = f"sequence(date(forecast_hour - {reach}), date(forecast_hour + {reach}))"
+    observed = on_dates_of(readings, forecasts.selectExpr(f"explode({days}) AS day"), "day")
+    nearest = nearest_readings(observed, forecasts, "forecast_hour", MEASURES.names, within_minutes)
 
     def scores(measure: str) -> str:
         thousandths = f"bigint(({measure} - nearest.{measure}) * 1000)"
@@ -170,7 +179,8 @@ def forecast_verification(
 
     per_measure = ", ".join(f"struct({scores(measure)})" for measure in MEASURES.names)
     return (
-        join_skewed(forecasts, nearest, [*LOCATION, "forecast_hour"])
+        Salting.of(forecasts, *LOCATION)
+        .join(forecasts, nearest, "current_at", "inner", "forecast_hour")
         .groupBy(*LOCATION)
         .agg(*named(forecasts="count(*)", scores=f"array({per_measure})"))
         .selectExpr("*", "inline(scores) AS (measure, bias, mae, rmse)")
@@ -179,14 +189,18 @@ def forecast_verification(
 
 
 def with_observed_mean(
-    forecasts: DataFrame, readings: DataFrame, time: str, name: str
+    forecasts: DataFrame, readings: DataFrame, time: str, name: str, busy: Salting | None = None
 ) -> DataFrame:
-    """Add `name`: the mean temperature observed in the clock hour of the column `time`, or null."""
+    """Add `name`: the mean temperature observed in the clock hour of the column `time`, or null.
+
+    `busy` says how to split the locations, if that is known already.
+    """
+    busy = busy or Salting.of(forecasts, *LOCATION)
     means = hourly_temperatures(readings).select(
         *LOCATION_HOUR, *named(**{name: ratio("total", "readings")})
     )
     by_hour = forecasts.select("*", *named(hour=hour_start(time)))
-    return join_skewed(by_hour, means, LOCATION_HOUR, "left").drop("hour")
+    return busy.join(by_hour, means, "*", "left", "hour").drop("hour")
 
 
 def forecast_skill(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -200,9 +214,10 @@ def forecast_skill(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     # Forecasts that agree on both hours and the temperature score alike, so they are joined once.
     hours = named(predicted_hour=hour_start("forecast_hour"), base_hour=hour_start("current_at"))
     alike = forecasts.groupBy(*LOCATION, *hours, "temperature_f").agg(*named(weight="count(*)"))
-    scored = with_observed_mean(alike, observed, "predicted_hour", "actual")
+    busy = Salting.of(forecasts, *LOCATION)
+    scored = with_observed_mean(alike, observed, "predicted_hour", "actual", busy)
     return (
-        with_observed_mean(scored, observed, "base_hour", "baseline")
+        with_observed_mean(scored, observed, "base_hour", "baseline", busy)
         .where("actual IS NOT NULL AND baseline IS NOT NULL")
         .groupBy("state", *named(day=day_start("predicted_hour")))
         .agg(

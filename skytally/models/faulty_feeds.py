@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from skytally.functions import named
 from skytally.functions.clock import hour_start
 from skytally.functions.exact import mean
-from skytally.operators.joins import join_skewed
+from skytally.functions.sphere import great_circle_km
+from skytally.operators.joins import Salting
 from skytally.operators.pairing import LOCATION_HOUR
 from skytally.operators.quantiles import histogram_quantiles
 from skytally.schemas import LOCATION
@@ -32,8 +33,6 @@ _PRIOR_HOURS = 3
 # A state's median says little unless at least this many towns are behind it.
 _MIN_TOWNS = 3
 
-_EARTH_RADIUS_KM = 6371
-
 
 def faulty_feed_scores(
     readings: DataFrame, forecasts: DataFrame, coordinates: DataFrame, threshold: float = 4.0
@@ -59,9 +58,10 @@ def faulty_feed_scores(
         coordinates: The result of `skytally.ingest.locations.latest_coordinates`.
         threshold: The highest score that is still normal.
     """
-    symptoms = materialize(
-        _feed_symptoms(readings, forecasts).join(_displacement(coordinates), list(LOCATION), "left")
-    )
+    towns = materialize(coordinates)
+    large_states = Salting.of(towns, "state")
+    of_feeds = _feed_symptoms(readings, forecasts, large_states)
+    symptoms = materialize(of_feeds.join(_displacement(towns, large_states), [*LOCATION], "left"))
     norms = symptoms.selectExpr(
         *[f"nvl(percentile_approx({name}, array(0.5, 0.75)), array(0D, 0D))" for name in _SYMPTOMS]
     ).first()
@@ -76,7 +76,7 @@ def faulty_feed_scores(
     return symptoms.select("*", *named(score=worst, suspected_fault=f"CASE {suspicions} END"))
 
 
-def _feed_symptoms(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
+def _feed_symptoms(readings: DataFrame, forecasts: DataFrame, large_states: Salting) -> DataFrame:
     impossible = "pressure_hpa = 0 OR humidity = 0"
     observed = readings.groupBy(*LOCATION, *named(hour=hour_start("recorded_at"))).agg(
         *named(
@@ -99,7 +99,7 @@ def _feed_symptoms(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
 
     hours = observed.join(predicted, list(LOCATION_HOUR), "left")
     return (
-        join_skewed(hours, neighbours, ["state", "hour"], "left")
+        large_states.join(hours, neighbours, "city", "left", "hour")
         .select("*", *named(repeats=repeats))
         .groupBy(*LOCATION)
         .agg(
@@ -114,15 +114,12 @@ def _feed_symptoms(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _displacement(coordinates: DataFrame) -> DataFrame:
-    towns = materialize(coordinates)
+def _displacement(towns: DataFrame, large_states: Salting) -> DataFrame:
     middles = _median_of_towns(towns, ["state"], "lat", "mid_lat").join(
         _median_of_towns(towns, ["state"], "lon", "mid_lon"), "state"
     )
-    haversine = """pow(sin(radians(lat - mid_lat) / 2), 2)
-        + cos(radians(lat)) * cos(radians(mid_lat)) * pow(sin(radians(lon - mid_lon) / 2), 2)"""
-    distance = f"2 * {_EARTH_RADIUS_KM} * asin(sqrt(greatest(0, least(1, {haversine}))))"
-    return join_skewed(towns, middles, ["state"], "left").select(
+    distance = great_circle_km("lat", "lon", "mid_lat", "mid_lon")
+    return large_states.join(towns, middles, "city", "left").select(
         *LOCATION, *named(km_from_state=f"IF(upper(found_in) = upper(state), 0D, {distance})")
     )
 

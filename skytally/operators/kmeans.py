@@ -5,7 +5,6 @@ from equal groups in a given order, and adds up coordinates as decimals, which i
 step makes a clustering worse, the result is at least as tight as those starting groups.
 """
 
-import logging
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,8 +13,6 @@ from pyspark.sql import DataFrame, Row
 from skytally.functions import named
 from skytally.session import materialize
 
-log = logging.getLogger(__name__)
-
 Centres = list[tuple[float, ...]]
 
 
@@ -25,11 +22,11 @@ def kmeans(
     start_order: Sequence[str],
     k: int,
     tolerance: float = 0.01,
-    max_steps: int = 200,
 ) -> DataFrame:
     """Add each point's `cluster` and its `distance` from the mean of that cluster.
 
-    All `k` clusters are used, unless there are fewer distinct points.
+    All `k` clusters are used, unless there are fewer distinct points. The steps go on until the
+    clusters have settled, which they must, as each makes them tighter.
 
     Args:
         points: The points.
@@ -37,7 +34,6 @@ def kmeans(
         start_order: Columns that put the points in a total order, for the starting groups.
         k: The number of clusters.
         tolerance: Stop once at most this share of the points has a nearer mean than its own.
-        max_steps: Stop after this many steps in any case.
     """
     grouped = _in_equal_groups(points, start_order, k)
     centres = [_centre(group) for group in _census(grouped, axes, "start_group")]
@@ -46,7 +42,7 @@ def kmeans(
 
     # Throughout, `centres` are the means of the clusters that `assignment` forms.
     assignment = "start_group"
-    for _ in range(max_steps):
+    while True:
         nearest = _nearest(axes, centres)
         clusters = _census(grouped, axes, nearest, previous=assignment)
         if len(clusters) < len(centres):
@@ -55,8 +51,6 @@ def kmeans(
         elif sum(c.moved for c in clusters) <= tolerance * sum(c.size for c in clusters):
             break
         assignment, centres = nearest, [_centre(cluster) for cluster in clusters]
-    else:
-        log.warning("The clusters had not settled after %d steps.", max_steps)
 
     distance = f"sqrt({_squared_distances(axes, centres)}[cluster])"
     clustered = grouped.select("*", *named(cluster=assignment))

@@ -5,6 +5,8 @@ a town that many producers poll, that is a product of two large numbers per hour
 therefore first reduced to counts per temperature, of which the column type allows only so many.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from skytally.functions import named
@@ -96,15 +98,17 @@ def pair_terms(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def error_histogram(forecasts: DataFrame, readings: DataFrame, bins: int = 256) -> DataFrame:
+def error_histogram(forecasts: DataFrame, readings: DataFrame, rank_error: float) -> DataFrame:
     """Per state: the number of `pairs` at each absolute `error`, in hundredths.
 
-    Within a location and hour, each side is gathered into at most `bins` bins of equal weight, and
-    bins are compared instead of rows. A bin stands at its highest temperature, which moves less
-    than 1 / `bins` of that side's weight past any point, so a rank in the result is off by less
-    than 2 / `bins`. Sides of at most `bins` rows lose nothing. The counts are always exact, and so
-    is the greatest `error_max` of a state.
+    Within a location and hour, each side is gathered into 2 / `rank_error` bins of equal weight,
+    and bins are compared instead of rows. A bin stands at its highest temperature, which moves less
+    than one bin's weight past any point, so a rank in the result is off by less than `rank_error`.
+    The counts are always exact, and so is the greatest `error_max` of a state.
     """
+    if not 0 < rank_error <= 1:
+        raise ValueError("The rank error must be above 0 and at most 1.")
+    bins = ceil(2 / rank_error)
     counts = side_by_side(forecasts, readings, "temp")
 
     def bin_of(side: str) -> str:

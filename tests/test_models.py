@@ -5,6 +5,7 @@ from datetime import datetime
 from itertools import groupby, pairwise
 from operator import attrgetter
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -192,3 +193,24 @@ def test_planted_faults_are_found_and_named(spark):
     ).collect()
     assert len(scores) == len(places) + 1
     assert {row.city: row.suspected_fault for row in scores if row.suspected_fault} == faults
+
+
+def test_every_feed_of_the_sample_is_scored(spark, sample_dir):
+    scores = predictions.faulty_feed_scores(spark, sample_dir).collect()
+    places = DataFolder(spark, sample_dir).readings().select("city", "state").distinct().collect()
+    assert sorted((row.city, row.state) for row in scores) == sorted(places)
+    assert all((row.suspected_fault is not None) == (row.score > 4) for row in scores)
+
+
+@pytest.mark.parametrize(
+    ("query", "figure", "to_beat"),
+    [
+        (predictions.rain_next_hour, "model_mse", "baseline_mse"),
+        (predictions.forecast_bias_correction, "mae_after", "mae_before"),
+    ],
+)
+def test_a_model_reports_its_held_out_errors(spark, sample_dir, tmp_path, query, figure, to_beat):
+    with patch.object(predictions, "scratch_folder", return_value=str(tmp_path)):
+        query(spark, sample_dir)
+    (errors,) = spark.read.json(f"{tmp_path}/held_out_errors.json").collect()
+    assert 0 < errors[figure] < errors[to_beat]

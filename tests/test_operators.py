@@ -11,6 +11,7 @@ import pytest
 from skytally.analyses.forecasts import forecast_error_percentiles
 from skytally.operators.components import connected_components
 from skytally.operators.joins import join_skewed
+from skytally.operators.kmeans import kmeans
 from skytally.operators.pairing import pair_terms
 from skytally.operators.segments import READING_ORDER, segmented, with_previous, with_running_totals
 from skytally.schemas import LONG, record
@@ -98,7 +99,8 @@ def test_pair_terms_add_up_to_the_totals_of_all_pairs(spark):
     ]
 
 
-def test_error_percentiles_stay_within_their_rank_error(spark):
+@pytest.mark.parametrize("rank_error", [2 / 256, 0.002])
+def test_error_percentiles_stay_within_their_rank_error(spark, rank_error):
     dice = Random(4)
     temps = {
         "CA": [[round(dice.gauss(50, 9), 2) for _ in range(1500)] + [50] * 700 for _ in range(2)],
@@ -108,14 +110,15 @@ def test_error_percentiles_stay_within_their_rank_error(spark):
     found = forecast_error_percentiles(
         readings_of(spark, *(reading(NOW, t, state=s) for s in temps for t in temps[s][1])),
         forecasts_of(spark, *(forecast(NOW, t, state=s) for s in temps for t in temps[s][0])),
+        rank_error,
     ).collect()
     assert {row.state for row in found} == temps.keys()
     for row in found:
         errors = np.abs(np.subtract.outer(*temps[row.state])).round(2)
         assert (row.pair_count, row.max_error) == (errors.size, errors.max())
         for estimate, share in [(row.p50, 0.5), (row.p90, 0.9), (row.p95, 0.95)]:
-            assert (errors < estimate).mean() <= share + 2 / 256
-            assert (errors <= estimate).mean() >= share - 2 / 256
+            assert (errors < estimate).mean() <= share + rank_error
+            assert (errors <= estimate).mean() >= share - rank_error
 
 
 def test_components_of_long_chains_and_loose_pieces(spark):
@@ -134,3 +137,10 @@ def test_components_of_long_chains_and_loose_pieces(spark):
         members[a] |= {a, b}
     expected = {(node, min(component)) for node, component in members.items()}
     assert Counter(values(connected_components(edges), "node", "root")) == Counter(expected)
+
+
+def test_kmeans_goes_on_until_no_point_has_a_nearer_mean(spark):
+    points = spark.range(300).selectExpr("id", "exp(id / 60) AS x")
+    found = kmeans(points, ["x"], ["id"], k=3, tolerance=0).collect()
+    means = [np.mean([row.x for row in found if row.cluster == cluster]) for cluster in range(3)]
+    assert all(np.abs(np.subtract(means, row.x)).argmin() == row.cluster for row in found)
