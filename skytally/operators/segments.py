@@ -14,35 +14,39 @@ from pyspark.sql import functions as F
 
 from skytally.functions import named
 from skytally.schemas import LOCATION
+from skytally.session import shuffle_partitions
 
 # Polls can report the same time, so the event id settles the order of readings.
 READING_ORDER = ("recorded_at", "event_id")
 
-_CUTS_PER_PARTITION = 8
+_CUTS_PER_PARTITION = 16
 _MOST_CUTS = 2**16 - 1
+# Only one row in so many is a candidate for a cut, so drawing them sorts few rows.
+_ROWS_PER_CANDIDATE = 32
 
 
 def segmented(
     rows: DataFrame,
     order: Sequence[str],
     *,
+    series: Sequence[str] = LOCATION,
     cut_at: DataFrame | None = None,
     overlap: bool = False,
 ) -> DataFrame:
-    """Add `segment`, the number of the stretch of its location's series in which a row lies.
+    """Add `segment`, the number of the stretch of its series in which a row lies.
 
     Args:
-        rows: Rows with a location.
-        order: Columns that order a location's rows. Rows that tie share a segment.
-        cut_at: The rows from which cuts are drawn; by default `rows`. They are scanned two more
-            times for this, so they should come from files.
+        rows: The rows.
+        order: Columns that order the rows of a series. Rows that tie share a segment.
+        series: Columns that say which series a row belongs to.
+        cut_at: The rows from which cuts are drawn; by default `rows`. They are scanned once more
+            for this, so they should come from files.
         overlap: Repeat each row at a cut at the start of the next segment, and add `lead_in`,
             which is true for these repeats.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_cuts = min(2 * _CUTS_PER_PARTITION * partitions - 1, _MOST_CUTS)
+    most_cuts = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, _MOST_CUTS)
     position = f"struct({', '.join(order)})"
-    cuts = _draw_cuts(rows if cut_at is None else cut_at, position, most_cuts)
+    cuts = _draw_cuts(rows if cut_at is None else cut_at, series, position, most_cuts)
 
     # A binary search counts the cuts before each row. Unrolled, it stays in generated code.
     search, found = {}, "0"
@@ -50,7 +54,7 @@ def segmented(
         further = f"{found} + {2**bit}"
         search[f"cuts_{bit}"] = f"IF(get(cuts, {further} - 1) < {position}, {further}, {found})"
         found = f"cuts_{bit}"
-    searched = rows.join(F.broadcast(cuts), list(LOCATION), "left").select("*", *named(**search))
+    searched = rows.join(F.broadcast(cuts), list(series), "left").select("*", *named(**search))
 
     # The result leaves through a generator, or Catalyst would inline the search into any filter.
     at_cut = f"get(cuts, {found}) <=> {position}" if overlap else "false"
@@ -59,9 +63,9 @@ def segmented(
     return placed.selectExpr("* EXCEPT (copy)", *(["copy > 0 AS lead_in"] if overlap else []))
 
 
-def over_segment(order: Sequence[str], frame: str = "") -> str:
+def over_segment(order: Sequence[str], frame: str = "", series: Sequence[str] = LOCATION) -> str:
     """The SQL window over the rows of one segment."""
-    return f"OVER (PARTITION BY city, state, segment ORDER BY {', '.join(order)} {frame})"
+    return f"OVER (PARTITION BY {', '.join(series)}, segment ORDER BY {', '.join(order)} {frame})"
 
 
 def with_previous(readings: DataFrame, *columns: str) -> DataFrame:
@@ -76,48 +80,50 @@ def with_previous(readings: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def with_running_totals(rows: DataFrame, order: Sequence[str], **amounts: str) -> DataFrame:
-    """Add, under each keyword, the sum of its amount over the location's rows up to this one.
+def with_running_totals(
+    rows: DataFrame, order: Sequence[str], series: Sequence[str] = LOCATION, **amounts: str
+) -> DataFrame:
+    """Add, under each keyword, the sum of its amount over the series up to this row.
 
     `rows` must be segmented by `order`. They are read twice: once for the totals of whole
     segments, and once for the sums within each.
     """
     earlier = (
-        "OVER (PARTITION BY city, state ORDER BY segment"
+        f"OVER (PARTITION BY {', '.join(series)} ORDER BY segment"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     # Only segments that follow a cut have anything to carry, so the cuts bound this table.
     carried = (
-        rows.groupBy(*LOCATION, "segment")
+        rows.groupBy(*series, "segment")
         .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
         .select(
-            *LOCATION,
+            *series,
             "segment",
             *named(**{f"carried_{name}": f"sum({name}) {earlier}" for name in amounts}),
         )
         .where("segment > 0")
     )
-    so_far = over_segment(order, "ROWS UNBOUNDED PRECEDING")
+    so_far = over_segment(order, "ROWS UNBOUNDED PRECEDING", series)
     totals = {
         name: f"nvl(carried_{name}, 0) + sum({amount}) {so_far}" for name, amount in amounts.items()
     }
-    joined = rows.join(F.broadcast(carried), [*LOCATION, "segment"], "left")
+    joined = rows.join(F.broadcast(carried), [*series, "segment"], "left")
     return joined.select(*rows.columns, *named(**totals))
 
 
-def _draw_cuts(rows: DataFrame, position: str, most: int) -> DataFrame:
-    """Per location, its sorted share of at most `most` positions.
+def _draw_cuts(rows: DataFrame, series: Sequence[str], position: str, most: int) -> DataFrame:
+    """Per series, its sorted share of at most `most` positions.
 
-    The draw is by hash, so a task that is run again finds the same cuts.
+    Candidates fall into `most` lots by hash, and the lowest hash of each lot is drawn. That needs
+    no count of the rows, and a task that is run again finds the same cuts.
     """
-    row_count = rows.selectExpr("greatest(count(*), 1)").scalar()
-    uniform = f"abs(xxhash64(city, state, {position}) / {2**63}D)"
+    columns = ", ".join(series)
     return (
-        rows.select(*LOCATION, *named(cut=position, draw=uniform))
-        .where(F.col("draw") * row_count <= most / 2)
-        .distinct()
-        .orderBy("draw", *LOCATION, "cut")
-        .limit(most)
-        .groupBy(*LOCATION)
+        rows.select(*series, *named(cut=position, draw=f"xxhash64({columns}, {position})"))
+        .where(f"draw % {_ROWS_PER_CANDIDATE} = 0")
+        .groupBy(*named(lot=f"pmod(draw DIV {_ROWS_PER_CANDIDATE}, {most})"))
+        .agg(*named(drawn=f"min(struct(draw, {columns}, cut))"))
+        .select("drawn.*")
+        .groupBy(*series)
         .agg(*named(cuts="sort_array(collect_list(cut))"))
     )
