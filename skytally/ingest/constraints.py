@@ -94,7 +94,6 @@ def _rounded_as_written(field: StructField) -> str:
     That is only so next to a half, where the digits in the message decide.
     """
     name, scale = field.name, field.dataType.scale
-    document = "try_parse_json(string(msg_value))"
-    digits = f"try_variant_get({document}, '$.{name}', 'decimal(18,{scale})')"
+    digits = f"from_json(string(msg_value), '{name} DECIMAL(18, {scale})').{name}"
     near_half = f"abs(abs({name}) * {10**scale} % 1 - 0.5D) < 1e-6"
     return f"IF({near_half}, nvl(double({digits}), {name}), {name})"

@@ -1,5 +1,7 @@
 """The wire format: events as keyed JSON messages on one topic per kind."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
@@ -12,6 +14,7 @@ from skytally.schemas import (
     FORECAST,
     INT,
     LONG,
+    MEASURES,
     READING,
     TEXT,
     TIME,
@@ -31,24 +34,23 @@ EVENT_FIELDS = record(
 _ZERO_VALUES = {TEXT: "''", TIME: "'0001-01-01T00:00:00Z'"}
 
 
-def encode_events(events: DataFrame, kind: EventKind) -> DataFrame:
-    """Replace the events' fields by `topic`, `msg_key` and `msg_value`; other columns stay.
+def encoded_event(kind: EventKind, values: Mapping[str, str]) -> str:
+    """SQL for the `topic`, `msg_key` and `msg_value` of an event, from SQL for its fields.
 
     The key is the location, which keeps each location's messages in order on a broker.
     """
 
     def member(field: StructField) -> str:
-        value = rfc3339_text(field.name) if field.dataType == TIME else field.name
+        value = rfc3339_text(values[field.name]) if field.dataType == TIME else values[field.name]
         return f"'{outside_name(field.name)}', {value}"
 
-    return events.select(
-        *named(
-            topic=f"'{kind.topic}'",
-            msg_key="binary(concat(city, ',', state))",
-            msg_value=f"binary(to_json(named_struct({', '.join(map(member, kind.fields))})))",
-        ),
-        *[name for name in events.columns if name not in kind.fields.names],
-    )
+    document = f"to_json(named_struct({', '.join(map(member, kind.fields))}))"
+    # `to_json` quotes a number that was too large for a double. It goes on as a number.
+    infinite = f'("(?:{"|".join(MEASURES.names)})":)"(-?)Infinity"'
+    return f"""named_struct(
+        'topic', '{kind.topic}',
+        'msg_key', binary(concat({values["city"]}, ',', {values["state"]})),
+        'msg_value', binary(regexp_replace({document}, '{infinite}', r'$1$2\\1e999')))"""
 
 
 def on_topic(messages: DataFrame, kind: EventKind) -> DataFrame:
@@ -64,8 +66,8 @@ def distinct_messages(deliveries: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame, *, fill_missing: bool = True) -> DataFrame:
     """Each message with its `EVENT_FIELDS`, or with the `reason` and `detail` why it has none.
 
-    Nothing is rounded or checked against a range. Times keep their wall clock and lose their
-    offset. Missing fields become zero values, unless `fill_missing` is off.
+    Nothing is rounded, or checked against a range but that of a double. Times keep their wall
+    clock and lose their offset. Missing fields become zero values, unless `fill_missing` is off.
     """
     parsed = messages
     for kind in EVENT_KINDS:
@@ -87,6 +89,8 @@ def decode_messages(messages: DataFrame, *, fill_missing: bool = True) -> DataFr
             )
         else:
             fields[name] = _as_sent(field, fill_missing)
+        if isinstance(field.dataType, DecimalType):
+            flaws.append(f"IF(abs({name}) = double('inf'), '$.{name} overflows a double', NULL)")
 
     reason = _by_topic({kind.topic: "'undecodable'" for kind in EVENT_KINDS}, "'unknown_topic'")
     return (

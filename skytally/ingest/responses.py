@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 from skytally.functions import named
 from skytally.functions.clock import parse_minute
 from skytally.functions.strict_json import decode_json
-from skytally.ingest.messages import encode_events
+from skytally.ingest.messages import encoded_event
 from skytally.schemas import DOUBLE, FORECAST, LOCATION, LONG, READING, TEXT, record
 
 # What the service reports for one point in time.
@@ -43,9 +43,38 @@ CALL_FAILURE = """CASE WHEN status IS NULL THEN 'transport'
                        WHEN status != 200 THEN 'http_status'
                        WHEN flaw IS NOT NULL THEN 'bad_json' END"""
 
-_EVENT_ID = "concat_ws('-', 'evt', string(fetched_ns), city, state)"
 _OBSERVED_AT = f"coalesce({parse_minute('decoded.current.time')}, fetched_at)"
 _OBSERVED_CODE = "nvl(decoded.current.weather_code, 0)"
+# The hourly lists start with the current hour, so the forecast is their second element.
+_NEXT_HOUR = "get(decoded.hourly.{}, 1)"
+
+# The fields of both events, as SQL over a response that has passed `_labelled`.
+_COMMON_FIELDS = {
+    "event_id": "concat_ws('-', 'evt', string(fetched_ns), city, state)",
+    "city": "city",
+    "state": "state",
+}
+_READING_FIELDS = {
+    **_COMMON_FIELDS,
+    **{name: f"nvl(decoded.current.{source}, 0)" for name, source in _MEASURE_SOURCES.items()},
+    "weather_code": "observed_code",
+    "summary": "observed_label",
+    "recorded_at": _OBSERVED_AT,
+}
+_FORECAST_FIELDS = {
+    **_COMMON_FIELDS,
+    "current_at": _OBSERVED_AT,
+    "current_weather_code": "observed_code",
+    "current_summary": "observed_label",
+    "forecast_hour": parse_minute(_NEXT_HOUR.format("time")),
+    "forecast_weather_code": "predicted_code",
+    "forecast_summary": "predicted_label",
+    **{name: f"nvl({_NEXT_HOUR.format(source)}, 0)" for name, source in _MEASURE_SOURCES.items()},
+    "message": f"""IF(predicted_code = observed_code, '{NO_CHANGE}',
+                      format_string('{CHANGE}', observed_label, predicted_label))""",
+    "recorded_at": "fetched_at",
+}
+_CODES = {"observed": _OBSERVED_CODE, "predicted": f"nvl({_NEXT_HOUR.format('weather_code')}, 0)"}
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -64,8 +93,9 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     too_few = f"""CASE WHEN {too_short('time')} THEN 'few_hours'
                        WHEN {' OR '.join(map(too_short, _POINT.names))} THEN 'short_hourly' END"""
     return (
-        responses.distinct()
-        .select("*", decode_json("IF(status = 200, body, NULL)", WEATHER_BODY))
+        responses.selectExpr("* EXCEPT (body)", "IF(status = 200, body, NULL) AS body")
+        .distinct()
+        .select("*", decode_json("body", WEATHER_BODY))
         .select("*", *named(reason=f"coalesce({CALL_FAILURE}, {too_few})"))
         .select("*", *named(has_forecast=f"reason IS NULL AND {readable(0)} AND {readable(1)}"))
         .drop("body", "flaw")
@@ -112,54 +142,26 @@ def current_events(decoded: DataFrame, codes: DataFrame, *carried: str) -> DataF
     Missing values are 0, nothing is rounded or checked, and the fetch time stands in for an
     unreadable observation time.
     """
-    measures = {
-        name: f"nvl(decoded.current.{source}, 0)" for name, source in _MEASURE_SOURCES.items()
-    }
-    events = decoded.where("reason IS NULL").select(
-        *carried,
-        *LOCATION,
-        *named(
-            event_id=_EVENT_ID, **measures, weather_code=_OBSERVED_CODE, recorded_at=_OBSERVED_AT
-        ),
-    )
-    labelled = label_weather_codes(events, codes, "weather_code", "summary")
-    return labelled.selectExpr(*carried, *READING.fields.names)
+    usable = _labelled(decoded.where("reason IS NULL"), codes, "observed")
+    return usable.select(*carried, *named(**_READING_FIELDS))
 
 
 def forecast_events(decoded: DataFrame, codes: DataFrame, *carried: str) -> DataFrame:
     """The next-hour forecast in each response that has one, after its columns `carried`.
 
-    The hourly lists start with the current hour, so the forecast is their second element. The
-    event shares the id of the reading, and is recorded at the fetch time.
+    The event shares the id of the reading, and is recorded at the fetch time.
     """
-
-    def next_hour(source: str) -> str:
-        return f"get(decoded.hourly.{source}, 1)"
-
-    events = decoded.where("has_forecast").select(
-        *carried,
-        *LOCATION,
-        *named(
-            event_id=_EVENT_ID,
-            current_at=_OBSERVED_AT,
-            current_weather_code=_OBSERVED_CODE,
-            forecast_hour=parse_minute(next_hour("time")),
-            forecast_weather_code=f"nvl({next_hour('weather_code')}, 0)",
-            **{name: f"nvl({next_hour(source)}, 0)" for name, source in _MEASURE_SOURCES.items()},
-            recorded_at="fetched_at",
-        ),
-    )
-    for moment in ("current", "forecast"):
-        events = label_weather_codes(events, codes, f"{moment}_weather_code", f"{moment}_summary")
-    outlook = f"""IF(forecast_weather_code = current_weather_code, '{NO_CHANGE}',
-                     format_string('{CHANGE}', current_summary, forecast_summary))"""
-    return events.select("*", *named(message=outlook)).selectExpr(*carried, *FORECAST.fields.names)
+    usable = _labelled(decoded.where("has_forecast"), codes, *_CODES)
+    return usable.select(*carried, *named(**_FORECAST_FIELDS))
 
 
 def response_messages(decoded: DataFrame, codes: DataFrame, *carried: str) -> DataFrame:
     """The events of both kinds as keyed messages, with their response's columns `carried`."""
-    readings = encode_events(current_events(decoded, codes, *carried), READING)
-    return readings.unionByName(encode_events(forecast_events(decoded, codes, *carried), FORECAST))
+    reading = encoded_event(READING, _READING_FIELDS)
+    forecast = encoded_event(FORECAST, _FORECAST_FIELDS)
+    return _labelled(decoded.where("reason IS NULL"), codes, *_CODES).selectExpr(
+        f"inline(array({reading}) || IF(has_forecast, array({forecast}), array()))", *carried
+    )
 
 
 def poll_outcomes(decoded: DataFrame) -> DataFrame:
@@ -173,3 +175,11 @@ def poll_outcomes(decoded: DataFrame) -> DataFrame:
             last_fetched_at="max(fetched_at)",
         )
     )
+
+
+def _labelled(decoded: DataFrame, codes: DataFrame, *moments: str) -> DataFrame:
+    """Add the `<moment>_code` and `<moment>_label` of the observed or predicted condition."""
+    for moment in moments:
+        coded = decoded.select("*", *named(**{f"{moment}_code": _CODES[moment]}))
+        decoded = label_weather_codes(coded, codes, f"{moment}_code", f"{moment}_label")
+    return decoded

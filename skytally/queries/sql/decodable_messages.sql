@@ -18,7 +18,8 @@ WHERE topic IN ('weather.current', 'weather.forecast_comparison')
         FROM json_each(doc) JOIN fields ON topic LIKE topics AND list_contains(names, key)
         WHERE type != 'NULL' AND NOT CASE expected
             WHEN 'text' THEN type = 'VARCHAR'
-            WHEN 'number' THEN type LIKE '%INT' OR type = 'DOUBLE'
+            WHEN 'number' THEN (type LIKE '%INT' OR type = 'DOUBLE')
+                AND coalesce(isfinite(try_cast(value AS DOUBLE)), false)
             WHEN 'integer' THEN type LIKE '%INT' AND try_cast(value AS BIGINT) IS NOT NULL
             ELSE (value ->> '$') SIMILAR TO
                     '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'

@@ -41,8 +41,13 @@ def test_thresholds_reach_the_scan(spark, awkward_dir):
     assert "GreaterThan(wind_speed_mph,40.00)" in plan(weather.extreme_events(spark, awkward_dir))
 
 
-def test_a_body_is_parsed_once_however_often_it_is_tested(spark, awkward_dir):
-    assert plan(ingestion.forecast_events(spark, awkward_dir)).count("from_json(") == 1
+def test_a_series_is_cut_without_counting_its_rows(spark, awkward_dir):
+    assert nodes(plan(weather.condition_transitions(spark, awkward_dir)), "Scan parquet") == 2
+
+
+@pytest.mark.parametrize("query", [ingestion.forecast_events, ingestion.encode_events])
+def test_a_body_is_parsed_once_however_often_it_is_tested(spark, awkward_dir, query):
+    assert plan(query(spark, awkward_dir)).count("from_json(") == 1
 
 
 @pytest.mark.parametrize("columns", [[], ["humidity"], ["event_id", "recorded_at"]])
