@@ -6,21 +6,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from skytally.ingest import locations
+from skytally.schemas import LOCATION
 from skytally.session import materialize, run_together
 from skytally.sources.exports import export
 
+# What a call is made for.
+POLLED = ("run_id", *LOCATION)
+
 
 class NothingToPoll(RuntimeError):
     """No configured location could be resolved."""
 
 
 class PolledLocations:
-    """The locations that each run polls, including runs that start later.
+    """The locations that each run polls, including those whose run or geocode lands later.
 
     Args:
         read_runs: Reads the producer runs as they are at the time of the call.
         read_geocodes: Reads the geocoder's answers likewise.
         output: Where the reports of `resolve_locations` go.
+        arriving_geocodes: The same answers as a stream. With it, a late answer is acted on as soon
+            as it lands; without, when its run's next response does.
 
     Raises:
         NothingToPoll: If no location resolves now.
@@ -31,20 +37,21 @@ class PolledLocations:
         read_runs: Callable[[], DataFrame],
         read_geocodes: Callable[[], DataFrame],
         output: str,
+        arriving_geocodes: DataFrame | None = None,
     ):
+        self.arriving_geocodes = arriving_geocodes
         self._sources = (read_runs, read_geocodes)
-        self._at_start = resolve_locations(read_runs(), read_geocodes(), output)
+        self._at_start = resolve_locations(read_runs(), read_geocodes(), output).select(*POLLED)
         if self._at_start.isEmpty():
             raise NothingToPoll(f"No location resolves; see the reports in {output}.")
 
     def covering(self, calls: DataFrame) -> DataFrame:
-        """Resolved locations for at least the runs that made the given calls."""
-        newer = calls.select("run_id").distinct().join(self._at_start, "run_id", "left_anti")
-        if newer.isEmpty():
-            return self._at_start
-        runs, geocodes = (read().join(newer, "run_id", "left_semi") for read in self._sources)
-        entries = locations.geocoded_entries(runs, geocodes)
-        return self._at_start.unionByName(locations.resolved_locations(entries))
+        """Distinct runs and locations that resolve by now; at least all those among the calls."""
+        open_runs = calls.select(*POLLED).distinct().join(self._at_start, [*POLLED], "left_anti")
+        open_runs = open_runs.select("run_id").distinct()
+        runs, geocodes = (read().join(open_runs, "run_id", "left_semi") for read in self._sources)
+        since = locations.resolved_locations(locations.geocoded_entries(runs, geocodes))
+        return self._at_start.union(since.select(*POLLED)).distinct()
 
 
 def read_configurations(runs: DataFrame, output: str) -> DataFrame:

@@ -5,26 +5,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from skytally.functions import named
-from skytally.ingest.responses import decode_responses, poll_outcomes, response_messages
-from skytally.operators.joins import join_skewed
-from skytally.plans.startup import PolledLocations
-from skytally.schemas import DEFAULT_POLL_MINUTES, INT, LOCATION, LONG, TEXT, TIME, record
+from skytally.ingest.responses import (
+    WEATHER_BODY,
+    decode_responses,
+    poll_outcomes,
+    response_messages,
+)
+from skytally.operators.joins import Salting
+from skytally.plans.startup import POLLED, PolledLocations
+from skytally.schemas import DEFAULT_POLL_MINUTES, LONG, TEXT, TIME, WEATHER_RESPONSES, record
 from skytally.session import run_together, staged
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.topics import ORIGIN, Topics
 from skytally.streaming.job import TableJob
 
+# Each response with its body decoded, and whether it is `waiting` for its location to resolve.
 _CALLS = record(
-    response_id=LONG,
-    run_id=LONG,
-    poll_id=LONG,
-    city=TEXT,
-    state=TEXT,
-    fetched_at=TIME,
-    status=INT,
-    reason=TEXT,
+    WEATHER_RESPONSES[:-1],
+    record(decoded=WEATHER_BODY, reason=TEXT, has_forecast=BooleanType(), waiting=BooleanType()),
 )
 
 _POLLS = record(
@@ -36,8 +37,6 @@ _POLLS = record(
     last_fetched_at=TIME,
 )
 
-_POLLED = ("run_id", *LOCATION)
-
 
 class Producer(TableJob):
     """Publishes each response's events once, and records what became of every call.
@@ -47,7 +46,8 @@ class Producer(TableJob):
         folder: Where the job keeps its progress and its records.
         topics: Where messages go.
         codes: The labels of weather codes.
-        locations: If given, only responses for these runs and locations are published.
+        locations: If given, only responses for these runs and locations are published. The others
+            wait, and are published if their location resolves later.
     """
 
     def __init__(
@@ -75,22 +75,31 @@ class Producer(TableJob):
         """Keep running, by default at the pace at which the service is polled."""
         return super().start(stream, every)
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The responses, and a row with nothing but its run for each geocode that lands."""
+        if self._locations is None or self._locations.arriving_geocodes is None:
+            return stream
+        news = self._locations.arriving_geocodes.select("run_id")
+        return stream.unionByName(news, allowMissingColumns=True)
+
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Publish the responses of a batch that were not seen before."""
-        with (
-            staged(decode_responses(batch)) as decoded,
-            staged(self._admit(self._calls.unseen(decoded))) as calls,
-        ):
-            messages = response_messages(calls, self._codes, *ORIGIN)
-            publish = partial(self._topics.publish, messages, label)
-            tally = partial(self._polls.commit, label, poll_outcomes(calls))
-            run_together(batch.sparkSession, [publish, tally])
-            # This comes last: until it is written, a replay finds the same responses to be new.
-            self._calls.commit(label, calls)
+        """Publish the responses that were not seen before, and those that need wait no longer."""
+        with staged(decode_responses(batch)) as arrived:
+            new = self._calls.unseen(arrived.where("response_id IS NOT NULL"))
+            # This comes first, so a replay publishes the same whatever has been geocoded since.
+            self._calls.commit(label, *self._admit(new, arrived.select("run_id").distinct()))
+        calls = _with_reasons(self._calls.changes(label))
+        decided, revised = calls.where("NOT retired"), calls.where("retired")
+        taken_back = poll_outcomes(revised).selectExpr("* EXCEPT (failed)", "-failed AS failed")
+        messages = response_messages(decided, self._codes, *ORIGIN)
+        publish = partial(self._topics.publish, messages, label)
+        tally = partial(self._polls.commit, label, poll_outcomes(decided).unionByName(taken_back))
+        run_together(batch.sparkSession, [publish, tally])
 
     def failed_responses(self) -> DataFrame:
-        """The calls that gave no message, with their `reason`."""
-        return self._calls.rows().where("reason IS NOT NULL")
+        """The calls that have given no message, with their `reason`."""
+        failed = _with_reasons(self._calls.rows()).where("reason IS NOT NULL")
+        return failed.drop("fetched_ns", "decoded", "has_forecast")
 
     def poll_outcomes(self) -> DataFrame:
         """Successes and failures per poll, added up over the batches in which it arrived."""
@@ -108,13 +117,23 @@ class Producer(TableJob):
             )
         )
 
-    def _admit(self, decoded: DataFrame) -> DataFrame:
-        """Fail the calls for locations that their run did not resolve."""
+    def _admit(self, new: DataFrame, active_runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The calls to record, and the records of waiting calls that these replace."""
         if self._locations is None:
-            return decoded
-        polled = self._locations.covering(decoded).selectExpr(*_POLLED, "true AS polled").distinct()
-        return join_skewed(decoded, polled, _POLLED, "left").selectExpr(
-            "* EXCEPT (reason, has_forecast, polled)",
-            "IF(polled, reason, 'unresolved_location') AS reason",
-            "IF(polled, has_forecast, false) AS has_forecast",
-        )
+            return new.selectExpr("*", "false AS waiting"), None
+        held = self._calls.read().where("waiting").join(active_runs, "run_id", "left_semi")
+        asking = new.select(*POLLED).union(held.select(*POLLED))
+        polled = self._locations.covering(asking).selectExpr("*", "true AS polled")
+        busy = Salting.of(asking, *POLLED)
+        released = busy.join(held, polled, "response_id", "left_semi")
+        judged = busy.join(new, polled, "response_id", "left")
+        recorded = judged.selectExpr("*", "polled IS NULL AS waiting").to(_CALLS)
+        freed = released.selectExpr("* EXCEPT (waiting)", "false AS waiting").to(_CALLS)
+        return recorded.union(freed), released
+
+
+def _with_reasons(calls: DataFrame) -> DataFrame:
+    """Calls as decoded responses, in which those that wait count as failed."""
+    return calls.selectExpr(
+        "* EXCEPT (reason, waiting)", "IF(waiting, 'unresolved_location', reason) AS reason"
+    )
