@@ -17,8 +17,8 @@ from skytally.functions.exact import deviation, two_decimals_text
 from skytally.operators.lookback import recent
 from skytally.plans.inputs import ReportInputs
 from skytally.schemas import LOCATION, LONG, TEXT, record
-from skytally.session import checkpointed, run_together, small_table
-from skytally.sources.exports import export
+from skytally.session import run_together, small_table
+from skytally.sources.exports import export, first_rows
 
 log = logging.getLogger(__name__)
 
@@ -72,23 +72,24 @@ def export_trends_csv(
 def run_analytics_export(inputs: ReportInputs, output: str) -> DataFrame:
     """Write all exports, log the leaders of three, and return one row per export with its outcome.
 
-    An export that fails is logged and listed as failed; the others are still written.
+    An export that cannot be planned or written is logged and listed as failed; the others are
+    still written.
     """
     readings, as_of = inputs.readings, inputs.as_of
     documents = {
-        "hourly_trends": trends.hourly_trends_filled(readings, as_of),
-        "weekly_comparison": trends.weekly_comparison(readings, as_of),
-        "weather_patterns": patterns.condition_distribution(readings, as_of),
-        "extreme_events": patterns.extreme_events(readings, as_of),
-        "forecast_accuracy": inputs.accuracy(),
-        "regional_stats": geography.regional_stats(readings, inputs.regions, as_of),
-        "temperature_change_rates": timeseries.temperature_change_rates(
-            readings, as_of, inclusive=True
+        "hourly_trends": partial(trends.hourly_trends_filled, readings, as_of),
+        "weekly_comparison": partial(trends.weekly_comparison, readings, as_of),
+        "weather_patterns": partial(patterns.condition_distribution, readings, as_of),
+        "extreme_events": partial(patterns.extreme_events, readings, as_of),
+        "forecast_accuracy": inputs.accuracy,
+        "regional_stats": partial(geography.regional_stats, readings, inputs.regions, as_of),
+        "temperature_change_rates": partial(
+            timeseries.temperature_change_rates, readings, as_of, inclusive=True
         ),
     }
     writers = {
-        (name, "json"): partial(_export_json, rows, output, name)
-        for name, rows in documents.items()
+        (name, "json"): partial(_export_json, build, output, name)
+        for name, build in documents.items()
     }
     writers["hourly_trends", "csv"] = partial(export_trends_csv, readings, as_of, output)
     attempts = [partial(_attempt, *target, write) for target, write in writers.items()]
@@ -96,15 +97,15 @@ def run_analytics_export(inputs: ReportInputs, output: str) -> DataFrame:
     return small_table(spark, run_together(spark, attempts), _MANIFEST)
 
 
-def _export_json(rows: DataFrame, output: str, name: str) -> DataFrame:
+def _export_json(build: Callable[[], DataFrame], output: str, name: str) -> DataFrame:
+    written = export(build(), output, name, "json")
     if figure := _RANKED_BY.get(name):
-        rows = checkpointed(rows)
         places = (
             f"{rank}. {row.city}, {row.state}: {row[figure]:.2f}"
-            for rank, row in enumerate(rows.take(_LEADERS), start=1)
+            for rank, row in enumerate(first_rows(written, _LEADERS), start=1)
         )
         log.info("Leaders of %s:\n%s", name, "\n".join(places))
-    return export(rows, output, name, "json")
+    return written
 
 
 def _attempt(name: str, file_format: str, write: Callable[[], DataFrame]) -> tuple:

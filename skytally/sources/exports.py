@@ -5,7 +5,7 @@ Exporting a name again replaces that export and leaves the rest of the output fo
 function returns what it wrote, read back under the declared schema.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from skytally.session import checkpointed
 from skytally.sources.folders import exists
@@ -42,12 +42,26 @@ def export(rows: DataFrame, folder: str, name: str, file_format: str = "parquet"
 def export_if_any(
     rows: DataFrame, folder: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Like `export`, but an empty result creates nothing. It still replaces an earlier export."""
-    if not exists(rows.sparkSession, export_path(folder, name, file_format)):
-        rows = checkpointed(rows)
-        if rows.isEmpty():
-            return rows
-    return export(rows, folder, name, file_format)
+    """Like `export`, but an empty result writes no file, not even a header.
+
+    It still replaces an earlier export, of which only the bare folder then remains.
+    """
+    rows = checkpointed(rows)
+    if not rows.isEmpty():
+        return export(rows, folder, name, file_format)
+    spark, path = rows.sparkSession, export_path(folder, name, file_format)
+    if exists(spark, path):
+        # A partitioned write starts a file only for a partition that has rows.
+        nothing = spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
+        unmarked = nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.save(path, file_format, "overwrite")
+    return rows
+
+
+def first_rows(written: DataFrame, count: int) -> list[Row]:
+    """The first rows of what `export` returned, in the order in which they were written."""
+    place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
+    return written.selectExpr("*", f"{place} AS place").orderBy("place").drop("place").take(count)
 
 
 def export_path(folder: str, name: str, file_format: str) -> str:

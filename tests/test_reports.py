@@ -110,7 +110,14 @@ def test_the_export_carries_on_after_a_failure(inputs, tmp_path):
     assert manifest.count() == 8
 
 
-def test_the_report_is_complete_and_a_later_one_replaces_it(spark, inputs, size_of, tmp_path):
+def test_the_export_carries_on_when_an_analysis_cannot_be_planned(inputs, tmp_path):
+    incomplete = inputs.forecasts.drop("forecast_summary")
+    manifest = run_analytics_export(replace(inputs, forecasts=incomplete), str(tmp_path))
+    assert values(manifest.where("status = 'failed'"), "report") == ["forecast_accuracy"]
+    assert manifest.where("status = 'written'").count() == 7
+
+
+def test_the_report_is_complete_and_a_later_one_replaces_it(inputs, size_of, tmp_path):
     manifest = run_chart_report(inputs, str(tmp_path), *HOT).collect()
     assert [row.kind for row in manifest] == ["csv"] * 5 + ["chart"] * 6 + ["summary"]
     for name, _, status, rows in manifest:
@@ -120,8 +127,10 @@ def test_the_report_is_complete_and_a_later_one_replaces_it(spark, inputs, size_
     hours = [row["hour"] for part in parts for row in csv.DictReader(StringIO(part.read_text()))]
     assert hours and hours == sorted(hours, reverse=True)
 
+    (tmp_path / "notes.txt").write_text("keep me")
     run_chart_report(replace(inputs, as_of=datetime(2030, 1, 1)), str(tmp_path), *HOT)
-    assert spark.read.parquet(str(tmp_path / "city_time_series.parquet")).isEmpty()
+    left = {file.relative_to(tmp_path).parts[0] for file in tmp_path.rglob("*") if file.is_file()}
+    assert left == {"notes.txt", "summary_report.json"}
 
 
 def test_the_report_writes_nothing_for_empty_results(inputs, tmp_path):
