@@ -1,11 +1,38 @@
 """What the reporting jobs work from."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from skytally import lookups
 from skytally.analyses.forecasts import REPORT_MIN_PAIRS, forecast_accuracy
+from skytally.schemas import FORECAST, READING
+from skytally.session import materialize, small_table
+from skytally.sources.database import Database
+
+# How many days before `as_of` each standing analysis starts to read. The others read everything.
+_DAYS_OF_READINGS = {
+    **dict.fromkeys(["hourly_trends", "temperature_extremes"], 1),
+    **dict.fromkeys(["state_summary", "regional_stats"], 1),
+    "temperature_change_rates": 2,
+    "wind_analysis": 7,
+    "weekly_comparison": 14,
+    **dict.fromkeys(["daily_trends", "moving_average", "extreme_events"], 30),
+    **dict.fromkeys(["condition_distribution", "condition_transitions"], 30),
+    **dict.fromkeys(["precipitation_patterns", "pressure_by_condition"], 30),
+    "temp_humidity_correlation": 30,
+    "monthly_comparison": 184,
+}
+_DAYS_OF_FORECASTS = {
+    **dict.fromkeys(["forecast_accuracy", "forecast_best_worst"], 7),
+    "forecast_accuracy_by_hour": 14,
+}
+
+# The analyses that look furthest back among those of the export and of the report.
+REPORTED = ("condition_distribution", "forecast_accuracy")
 
 
 @dataclass(frozen=True)
@@ -17,6 +44,27 @@ class ReportInputs:
     regions: DataFrame
     as_of: datetime
 
+    @classmethod
+    def from_database(
+        cls, database: Database, as_of: datetime, analyses: Collection[str] | None = None
+    ) -> Self:
+        """Copy, once, only the tables and days that the named analyses need, or that all do."""
+        names = analyses or [*_DAYS_OF_FORECASTS, "system_health"]
+
+        def first_days(reach: dict[str, int]) -> list[date]:
+            return [as_of.date() - timedelta(reach[name]) for name in names if name in reach]
+
+        observed, predicted = first_days(_DAYS_OF_READINGS), first_days(_DAYS_OF_FORECASTS)
+        if len(observed) + len(predicted) < len(names):
+            observed.append(date.min)
+        forecasts = small_table(database.spark, [], FORECAST.schema)
+        if predicted:
+            forecasts = materialize(database.read(FORECAST, since=min(predicted)))
+            # A recent forecast pairs with the readings of its hour, however old that hour is.
+            observed.append(forecasts.selectExpr("min(date(forecast_hour))").first()[0] or date.max)
+        readings = materialize(database.read(READING, since=min(observed)))
+        return cls(readings, forecasts, lookups.state_regions(database.spark), as_of)
+
     def accuracy(self) -> DataFrame:
         """Forecast accuracy for the locations that have enough pairs to be reported."""
         return forecast_accuracy(

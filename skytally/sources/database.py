@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import date
 from tempfile import TemporaryDirectory
 
 from py4j.protocol import Py4JJavaError
@@ -88,13 +89,15 @@ class Database:
                 VALUES ({', '.join(f's.{name}' for name in columns)})"""
             )
 
-    def read(self, kind: EventKind) -> DataFrame:
-        """A whole table, read in parallel in ranges of `recorded_at` with about as many rows."""
+    def read(self, kind: EventKind, since: date = date.min) -> DataFrame:
+        """The rows recorded from a day on, read in parallel in ranges with about as many each."""
+        wanted = _recorded_from(since)
         per_day = self._query(
             f"""SELECT d, COUNT(*) AS n
-            FROM (SELECT CAST("recorded_at" AS DATE) AS d FROM {kind.table}) days GROUP BY d"""
+            FROM (SELECT CAST("recorded_at" AS DATE) AS d FROM {kind.table} WHERE {wanted}) days
+            GROUP BY d"""
         )
-        ranges = _even_ranges(sorted(per_day.collect()), self.connections)
+        ranges = _even_ranges(sorted(per_day.collect()), self.connections, since)
         rows = self.spark.read.jdbc(
             self.url, kind.table, predicates=ranges, properties=self._options
         )
@@ -213,14 +216,17 @@ def _quoted(name: str) -> str:
     return f'"{outside_name(name)}"'
 
 
-def _even_ranges(rows_per_day: list[tuple], count: int) -> list[str]:
-    """At most `count` conditions on `recorded_at` that share out all rows, old and new."""
+def _recorded_from(day: date) -> str:
+    return f""""recorded_at" >= '{day.isoformat()} 00:00:00'""" if day > date.min else "1 = 1"
+
+
+def _even_ranges(rows_per_day: list[tuple], count: int, since: date) -> list[str]:
+    """At most `count` conditions on `recorded_at` that share out all rows from `since` on."""
     share = sum(rows for _, rows in rows_per_day) / count
     borders, passed = [], 0
     for day, rows in rows_per_day:
         if passed >= share * (len(borders) + 1):
-            borders.append(f"'{day.isoformat()} 00:00:00'")
+            borders.append(_recorded_from(day))
         passed += rows
-    lower = ["1 = 1", *(f'"recorded_at" >= {border}' for border in borders)]
-    upper = [*(f'"recorded_at" < {border}' for border in borders), "1 = 1"]
-    return [f"{start} AND {end}" for start, end in zip(lower, upper)]
+    upper = [*(f"NOT ({border})" for border in borders), "1 = 1"]
+    return [f"{start} AND {end}" for start, end in zip([_recorded_from(since), *borders], upper)]

@@ -1,19 +1,25 @@
 """The database, through an in-process Derby, and the Kafka wiring as far as it needs no broker."""
 
+import json
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
 
+from skytally import lookups
+from skytally.ingest.responses import decode_responses, response_messages
 from skytally.plans.database_sync import load_database
+from skytally.plans.inputs import ReportInputs
 from skytally.schemas import FORECAST, MESSAGES, READING
 from skytally.sources.database import embedded_database
 from skytally.sources.landing import DataFolder
 from skytally.sources.store import WeatherStore
-from skytally.sources.topics import KafkaTopics, from_kafka_records, to_kafka_records
+from skytally.sources.topics import ORIGIN, KafkaTopics, from_kafka_records, to_kafka_records
 from skytally.streaming.consumer import DatabaseConsumer
 from tests.support import builders as build
-from tests.support.builders import ago, message, on_wire, reading, readings_of
+from tests.support.builders import NOW, ago, message, on_wire, reading, readings_of
 from tests.support.compare import values
+from tests.support.spark import settings
 
 
 @pytest.fixture
@@ -95,3 +101,41 @@ def test_messages_pass_through_the_layout_of_kafka_records(spark):
     )
     assert incoming.dtypes == [(field.name, field.dataType.simpleString()) for field in MESSAGES]
     assert incoming.first()[1:4] == (3, 9, datetime(2024, 3, 10, 2, 30, 0, 500_000))
+
+
+def test_one_task_sends_all_messages_for_a_stored_row_in_order(spark):
+    # One town is polled 50 times at each of 40 observation times.
+    calls = [
+        build.response(n, build.weather_body(ago(minutes=n % 40)), ago(seconds=n))
+        for n in range(2000)
+    ]
+    decoded = decode_responses(build.responses_of(spark, *calls))
+    outgoing = response_messages(decoded, lookups.weather_codes(spark), *ORIGIN)
+    tiny_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    sent = defaultdict(list)
+    with settings(spark, tiny_tasks):
+        records = to_kafka_records(outgoing).selectExpr("*", "spark_partition_id() AS task")
+        for topic, value, task in values(records, "topic", "value", "task"):
+            if topic == FORECAST.topic:
+                event = json.loads(value)
+                sent[event["current_time"]].append((task, event["recorded_at"]))
+    assert len(sent) == 40 and len({own[0][0] for own in sent.values()}) > 4
+    assert all(own == sorted(own) and own[0][0] == own[-1][0] for own in sent.values())
+
+
+def test_analyses_copy_only_what_they_need_from_a_database(spark, database):
+    times = [NOW, ago(days=1), ago(days=20), ago(days=40), ago(days=400)]
+    late = build.forecast(ago(days=20), recorded_at=NOW)
+    forecasts = build.forecasts_of(spark, late, build.forecast(ago(days=40)))
+    load_database(database, readings_of(spark, *map(reading, times)), forecasts)
+
+    def copied(analyses):
+        inputs = ReportInputs.from_database(database, NOW, analyses)
+        return inputs.readings.count(), inputs.forecasts.count()
+
+    assert copied(["hourly_trends"]) == (2, 0)
+    assert copied(["forecast_accuracy"]) == (3, 1)
+    assert copied(None) == (5, 1)
