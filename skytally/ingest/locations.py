@@ -18,21 +18,19 @@ GEOCODE_BODY = record(
 
 _ENTRY = ("run_id", "position", *LOCATION)
 
+_CONFIGURED = "decoded.update_interval_minutes"
+_INTERVAL = f"IF({_CONFIGURED} > 0, {_CONFIGURED}, {DEFAULT_POLL_MINUTES}) AS interval_minutes"
+
 
 def read_locations(runs: DataFrame) -> DataFrame:
     """One row per entry in the town list of every valid configuration, with the poll interval.
 
     A missing name is empty, and an interval that is missing or not positive is the default.
     """
-    interval = "decoded.update_interval_minutes"
     return (
         _decode_configs(runs)
         .where("flaw IS NULL")
-        .selectExpr(
-            "run_id",
-            f"IF({interval} > 0, {interval}, {DEFAULT_POLL_MINUTES}) AS interval_minutes",
-            "posexplode(decoded.cities) AS (position, entry)",
-        )
+        .selectExpr("run_id", _INTERVAL, "posexplode(decoded.cities) AS (position, entry)")
         .select(
             "run_id",
             "position",
@@ -42,6 +40,11 @@ def read_locations(runs: DataFrame) -> DataFrame:
     )
 
 
+def poll_intervals(runs: DataFrame) -> DataFrame:
+    """The runs with a valid configuration: when each started, and its `interval_minutes`."""
+    return _decode_configs(runs).where("flaw IS NULL").selectExpr("run_id", "started_at", _INTERVAL)
+
+
 def invalid_configurations(runs: DataFrame) -> DataFrame:
     """The runs whose configuration cannot be used, with a `detail` of what is wrong."""
     invalid = _decode_configs(runs).where("flaw IS NOT NULL")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.analyses import monitoring
-from skytally.ingest import audit
+from skytally.ingest import audit, schedule
 from skytally.ingest.locations import geocoded_entries
 from skytally.queries import AS_OF
 from skytally.sources.landing import DataFolder
@@ -55,3 +55,9 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_locations_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many locations reported per day and trailing week."""
     return monitoring.active_locations_estimate(DataFolder(spark, data_dir).readings())
+
+
+def poll_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that each run's rounds were due to make, against those that landed."""
+    data = DataFolder(spark, data_dir)
+    return schedule.poll_schedule(data.runs(), data.geocodes(), data.responses())

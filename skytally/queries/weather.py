@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analyses import correlation, geography, patterns, storms, timeseries, trends
+from skytally.analyses import correlation, geography, maps, patterns, storms, timeseries, trends
 from skytally.ingest.locations import geocoded_entries, latest_coordinates
 from skytally.queries import AS_OF
 from skytally.sources.landing import DataFolder
@@ -153,3 +153,10 @@ def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     coordinates = latest_coordinates(geocoded_entries(data.runs(), data.geocodes()))
     return storms.storm_systems(data.readings(), coordinates)
+
+
+def temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperatures on a half-degree grid, estimated from the towns within 100 km."""
+    data = DataFolder(spark, data_dir)
+    coordinates = latest_coordinates(geocoded_entries(data.runs(), data.geocodes()))
+    return maps.temperature_map(data.readings(), coordinates)

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from skytally.analyses import (
@@ -10,6 +11,7 @@ from skytally.analyses import (
     digests,
     forecasts,
     geography,
+    maps,
     monitoring,
     patterns,
     storms,
@@ -215,3 +217,19 @@ def test_extremes_list_the_hottest_then_the_coldest(spark):
         ("Coldest", 1),
         ("Coldest", 2),
     ]
+
+
+@pytest.mark.parametrize(("lat", "lon"), [(10.0, 179.9), (-89.7, 3.0), (88.9, -180.0), (91.0, 0.0)])
+def test_the_map_reaches_across_the_date_line_and_the_poles(spark, lat, lon):
+    def on_sphere(north, east):
+        north, east = np.radians(north), np.radians(east)
+        return np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+    grid = np.mgrid[-89.5:90:0.5, -180:180:0.5].reshape(2, -1)
+    is_near = on_sphere(lat, lon) @ on_sphere(*grid) >= np.cos(100 / 6371)
+    expected = list(map(tuple, grid.T[is_near])) if abs(lat) <= 90 else []
+    place = record(city=TEXT, state=TEXT, lat=DOUBLE, lon=DOUBLE)
+    coordinates = small_table(spark, [("Ashby", "CA", lat, lon)], place)
+    found = maps.temperature_map(readings_of(spark, reading()), coordinates).collect()
+    assert sorted((float(row.lat), float(row.lon)) for row in found) == expected
+    assert [row.estimated_temp for row in found] == pytest.approx([50] * len(found))

@@ -12,6 +12,7 @@ import pytest
 from skytally import lookups
 from skytally.ingest import constraints, messages, responses
 from skytally.plans import startup
+from skytally.ingest.schedule import poll_schedule
 from skytally.queries.ingestion import encode_events
 from skytally.schemas import FORECAST, GEOCODE_RESPONSES, PRODUCER_RUNS, READING
 from skytally.sources.landing import DataFolder
@@ -139,7 +140,10 @@ def test_measures_are_rounded_from_their_written_digits(spark):
         "1005e-3": "1.01",
         "1.00499999999999999999": "1.00",
         "999.99499999999999999999": "999.99",
+        "100.499999999999999999e-2": "1.00",
+        "-0.1005000000000000000000000000000000000000000001E1": "-1.01",
         "1e-300": "0.00",
+        "1e-400": "0.00",
     }
     found = verdicts(spark, *(f'{{"temperature_f": {digits}}}' for digits in stored))
     assert values(found, "temperature_f") == [Decimal(value) for value in stored.values()]
@@ -148,7 +152,8 @@ def test_measures_are_rounded_from_their_written_digits(spark):
 def test_each_rejection_says_what_is_wrong(spark):
     details = {
         '{"temperature_f": 999.995}': ("constraint", "temperature_f does not fit decimal(5,2)"),
-        '{"pressure_hpa": 1e400}': ("constraint", "pressure_hpa does not fit decimal(7,2)"),
+        '{"pressure_hpa": 1e300}': ("constraint", "pressure_hpa does not fit decimal(7,2)"),
+        '{"pressure_hpa": 1e400}': ("undecodable", "$.pressure_hpa overflows a double"),
         '{"weather_code": 2147483648}': ("constraint", "weather_code does not fit int"),
         '{"humidity": 101}': ("constraint", "humidity is outside 0 to 100"),
         '{"state": "CAL"}': ("constraint", "state is longer than 2 characters"),
@@ -169,3 +174,29 @@ def test_bytes_that_are_not_text_are_quarantined_unchanged(spark):
     garbage = {**message(1, None), "msg_value": b"\xff\x00{"}
     letters = constraints.dead_letters(constraints.validate_messages(messages_of(spark, garbage)))
     assert values(letters, "reason", "msg_value") == [("undecodable", b"\xff\x00{")]
+
+
+def test_the_schedule_lists_skipped_rounds_and_stray_calls(spark):
+    def config(minutes):
+        twice = [{"city": "Ashby", "state": "CA"}] * 2
+        return {"update_interval_minutes": minutes, "cities": twice}
+
+    runs = [build.run(1, config(15)), build.run(2, config(2**62))]
+    found = [build.geocode(n, "Ashby", build.found_at(1, 2), run_id=n) for n in (1, 2)]
+    calls = [
+        build.response(0, None, build.ago(microseconds=1)),
+        *[build.response(1, None, build.ago(minutes=-15))] * 2,
+        build.response(2, None, build.ago(minutes=-45, seconds=-1.5), city="Unlisted"),
+        build.response(3, None, build.ago(days=-1), run_id=2),
+    ]
+    rounds = poll_schedule(
+        build.frame(spark, runs, PRODUCER_RUNS),
+        build.frame(spark, found, GEOCODE_RESPONSES),
+        build.responses_of(spark, *calls),
+    )
+    assert sorted(map(tuple, rounds.drop("interval_minutes", "due_at").collect())) == [
+        (1, 1, 2, 1, 1, 0, 0),
+        (1, 2, 2, 0, 2, 0, None),
+        (1, 3, 2, 1, 2, 1, 1.5),
+        (2, 0, 2, 1, 1, 0, 86_400),
+    ]
