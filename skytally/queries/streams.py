@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.ingest.messages import decoded_events
+from skytally.ingest.messages import decode_messages
 from skytally.plans.end_to_end import run_end_to_end
 from skytally.plans.loading import load_tables
 from skytally.plans.startup import PolledLocations
@@ -18,9 +18,11 @@ from skytally.streaming.alerts import ExtremeAlerts
 from skytally.streaming.consumer import Consumer
 from skytally.streaming.forecast_scores import ForecastScores
 from skytally.streaming.hourly_trends import HourlyTrends
+from skytally.streaming.live_tracking import LiveTracking
 from skytally.streaming.producer import Producer
 from skytally.streaming.rain_spells import RainSpells
 from skytally.streaming.rapid_changes import RapidChanges
+from skytally.streaming.reading_history import ReadingHistory
 from skytally.streaming.regional_windows import RegionalWindows
 
 
@@ -29,10 +31,10 @@ def produce_weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     folder = scratch_folder(spark, "producer")
     topics = FolderTopics(spark, f"{folder}/topics")
-    locations = PolledLocations(data.runs, data.geocodes, folder)
+    locations = PolledLocations(data.runs, data.geocodes, folder, data.stream("geocode_responses"))
     producer = Producer(spark, folder, topics, data.codes(), locations)
     producer.catch_up(data.stream("weather_responses"))
-    return decoded_events(topics.read(), "topic", "msg_key", "msg_value").selectExpr(
+    return decode_messages(topics.read()).selectExpr(
         "topic",
         "string(msg_key) AS msg_key",
         "string(msg_value) AS msg_value",
@@ -101,8 +103,26 @@ def stream_rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(DataFolder(spark, data_dir).stream("current_weather")).result()
 
 
-def _consume(data: DataFolder) -> WeatherStore:
+def live_tracking_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the messages with four live results in step; return the daily totals of those."""
+    data = DataFolder(spark, data_dir)
+    job = LiveTracking(_loaded_store(data), scratch_folder(spark, "live"), data.regions())
+    return job.catch_up(data.stream("topic_messages")).overview()
+
+
+def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that the stored readings and the messages give each reading."""
+    data = DataFolder(spark, data_dir)
+    job = ReadingHistory(spark, scratch_folder(spark, "history"))
+    job.start_from(data.readings())
+    return job.catch_up(data.stream("topic_messages")).result()
+
+
+def _loaded_store(data: DataFolder) -> WeatherStore:
     store = WeatherStore(data.spark, scratch_folder(data.spark, "store"))
     load_tables(store, data.readings(), data.forecasts())
-    Consumer(store).catch_up(data.stream("topic_messages"))
     return store
+
+
+def _consume(data: DataFolder) -> WeatherStore:
+    return Consumer(_loaded_store(data)).catch_up(data.stream("topic_messages")).store

@@ -9,7 +9,17 @@ from skytally.ingest.messages import on_topic
 from skytally.schemas import LOCATION, READING, TEXT, TIME, record
 from skytally.streaming.job import StreamJob
 
-_ALERTS = record(city=TEXT, state=TEXT, recorded_at=TIME, event_type=TEXT)
+ALERTS = record(city=TEXT, state=TEXT, recorded_at=TIME, event_type=TEXT)
+
+
+def alerts_in(validated: DataFrame) -> DataFrame:
+    """The distinct extreme observations among validated messages."""
+    return (
+        accepted_events(on_topic(validated, READING))
+        .selectExpr(*LOCATION, "recorded_at", f"{extreme_type()} AS event_type")
+        .where("event_type IS NOT NULL")
+        .dropDuplicates()
+    )
 
 
 class ExtremeAlerts(StreamJob):
@@ -25,14 +35,9 @@ class ExtremeAlerts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Raise the alerts in a stream of messages."""
-        alerts = (
-            accepted_events(validate_messages(on_topic(stream, READING)))
-            .selectExpr(*LOCATION, "recorded_at", f"{extreme_type()} AS event_type")
-            .where("event_type IS NOT NULL")
-            .dropDuplicates()
-        )
+        alerts = alerts_in(validate_messages(stream))
         return alerts.writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
         """All alerts raised so far."""
-        return self._spark.read.schema(_ALERTS).parquet(self._path)
+        return self._spark.read.schema(ALERTS).parquet(self._path)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions import named
 from skytally.functions.clock import hour_start
+from skytally.operators.joins import Salting
 from skytally.operators.pairing import ACCURACY, pair_terms
 from skytally.operators.upsert import ArrivalOrder
 from skytally.plans.merging import apply_messages
+from skytally.plans.summaries import readings_in
 from skytally.schemas import DOUBLE, FORECAST, LONG, READING, TEXT, TIME, record
-from skytally.session import materialize
+from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.store import WeatherStore
 from skytally.streaming.job import TableJob
@@ -31,28 +33,25 @@ class ForecastScores(TableJob):
         """Take in one batch of messages."""
         apply_messages(self._store, batch, label, order=self._order)
         readings, forecasts = self._store.table(READING), self._store.table(FORECAST)
-        touched = materialize(
-            _by_hour(readings.changes(label), "recorded_at")
-            .select(*_STATE_HOUR)
-            .unionByName(_by_hour(forecasts.changes(label), "forecast_hour").select(*_STATE_HOUR))
-            .distinct()
+        changed = _hours(readings.changes(label), "recorded_at").union(
+            _hours(forecasts.changes(label), "forecast_hour")
         )
-
-        def affected(table: KeyedTable, date_column: str, time: str) -> DataFrame:
-            candidates = table.on_dates(date_column, touched, "date(hour)")
-            return _by_hour(candidates, time).join(touched, _STATE_HOUR, "left_semi")
-
-        terms = pair_terms(
-            affected(forecasts, "key_date", "forecast_hour"),
-            affected(readings, "recorded_date", "recorded_at"),
-        )
-        scores = terms.groupBy(*_STATE_HOUR).agg(*named(pair_count="sum(pairs)", **ACCURACY))
-        self._scores.replace(label, touched, scores)
+        with staged(changed.distinct()) as touched:
+            candidates = forecasts.on_dates("key_date", touched, "date(hour)")
+            by_hour = candidates.select("*", *named(hour=hour_start("forecast_hour")))
+            terms = pair_terms(
+                Salting.of(changed, "state").join(
+                    by_hour, touched, "city, current_at", "left_semi", "hour"
+                ),
+                readings_in(readings, touched, changed, hour_start),
+            )
+            scores = terms.groupBy(*_STATE_HOUR).agg(*named(pair_count="sum(pairs)", **ACCURACY))
+            self._scores.replace(label, touched, scores)
 
     def result(self) -> DataFrame:
         """The scores of every state and hour that has pairs."""
         return self._scores.rows()
 
 
-def _by_hour(rows: DataFrame, time: str) -> DataFrame:
-    return rows.select("*", *named(hour=hour_start(time)))
+def _hours(rows: DataFrame, time: str) -> DataFrame:
+    return rows.select("state", *named(hour=hour_start(time)))

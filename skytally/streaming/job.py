@@ -7,6 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# How often a job looks for new input unless it is told otherwise.
+PROMPTLY = timedelta(seconds=5)
+
 
 class StreamJob(ABC):
     """A job that records its progress in a folder and resumes from there after a stop."""
@@ -18,7 +21,7 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's work on a stream, ready to be started."""
 
-    def start(self, stream: DataFrame, every: timedelta) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: timedelta = PROMPTLY) -> StreamingQuery:
         """Keep running, and take up what has arrived at the given interval."""
         interval = f"{every // timedelta(milliseconds=1)} milliseconds"
         return self._start(stream, processingTime=interval)

@@ -1,21 +1,26 @@
-"""Spells of precipitation per location, extended and merged as readings arrive."""
+"""Spells of precipitation per location, extended, merged and split as readings change."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from skytally.functions import named
 from skytally.functions.clock import hour_start
+from skytally.operators.pairing import LOCATION_HOUR
+from skytally.plans.summaries import readings_in
 from skytally.schemas import LOCATION, LONG, TEXT, TIME, record
 from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
-from skytally.streaming.job import TableJob
+from skytally.streaming.follower import ReadingsFollower
+
+_WET = "precipitation_inch > 0"
 
 # Wet readings at most this far apart belong to one spell.
 _GAP = "INTERVAL 60 MINUTES"
 
-# Amounts are in thousandths of an inch.
-_SPELLS = record(
-    city=TEXT, state=TEXT, started_at=TIME, ended_at=TIME, readings=LONG, total=LONG, peak=LONG
-)
+# The totals of a spell or of one of its hours. Amounts are in thousandths of an inch.
+_TOTALS = record(started_at=TIME, ended_at=TIME, readings=LONG, total=LONG, peak=LONG)
+_SPELLS = record(record(city=TEXT, state=TEXT), _TOTALS, hours=ArrayType(_TOTALS))
 
 _COMBINED = {
     "started_at": "min(started_at)",
@@ -26,72 +31,71 @@ _COMBINED = {
 }
 
 
-class RainSpells(TableJob):
-    """Joins each batch's wet readings to the stored spells within their reach.
+class RainSpells(ReadingsFollower):
+    """Totals the hours in which a wet reading changed, and joins them up with the spells nearby.
 
-    Readings of one clock hour always share a spell, so they are combined first. What is then put
-    in order per location is at most two rows an hour, however often the location is polled.
+    Readings of one clock hour always share a spell, so a spell is stored with its hours and can be
+    taken apart again. What is put in order per location is at most one row an hour, however often
+    the location is polled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(f"{folder}/progress")
-        self._spells = KeyedTable(
+        super().__init__(spark, folder, *LOCATION, "precipitation_inch")
+        self.table = KeyedTable(
             spark, f"{folder}/spells", _SPELLS, [*LOCATION, "ended_at"], "date(ended_at)"
         )
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        """The place, time and amount of wet readings."""
-        wet = stream.where("precipitation_inch > 0")
-        return wet.select(*LOCATION, "recorded_at", "precipitation_inch")
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Take in one batch of readings."""
-        amount = "bigint(precipitation_inch * 1000)"
-        wet_hours = (
-            batch.groupBy(*LOCATION, *named(hour=hour_start("recorded_at")))
-            .agg(
-                *named(
-                    started_at="min(recorded_at)",
-                    ended_at="max(recorded_at)",
-                    readings="count(*)",
-                    total=f"sum({amount})",
-                    peak=f"max({amount})",
-                )
-            )
-            .drop("hour")
-        )
-        with staged(wet_hours) as arrived:
-            stored = self._within_reach(arrived)
-            pieces = arrived.unionByName(stored.select(*_SPELLS.names))
-            self._spells.commit(label, _join_up(pieces), stored)
+        """The id, place, time and amount of wet readings."""
+        return super().narrow(stream.where(_WET))
+
+    def follow(self, readings: KeyedTable, changed: DataFrame, label: str) -> None:
+        """Rebuild the spells that have a reading in or next to an hour that changed."""
+        changed = changed.where(_WET)
+        hour = named(hour=hour_start("recorded_at"))
+        with staged(changed.select(*LOCATION, *hour).distinct()) as touched:
+            wet = readings_in(readings, touched, changed, hour_start).where(_WET)
+            stored = self._within_reach(touched)
+            unchanged = _hours_of(stored).join(touched, list(LOCATION_HOUR), "left_anti")
+            self.table.commit(label, _join_up(_hourly_totals(wet).unionByName(unchanged)), stored)
 
     def result(self) -> DataFrame:
         """Every spell, including single readings and spells that are still going on."""
-        return self._spells.rows().selectExpr(
-            "* EXCEPT (total, peak)", "total / 1000 AS total_precip", "peak / 1000 AS max_precip"
+        return self.table.rows().selectExpr(
+            "* EXCEPT (total, peak, hours)",
+            "total / 1000 AS total_precip",
+            "peak / 1000 AS max_precip",
         )
 
-    def _within_reach(self, wet_hours: DataFrame) -> DataFrame:
-        """The stored spells that touch the time spanned by their location's new readings."""
-        reach = wet_hours.groupBy(*LOCATION).agg(
-            *named(earliest=f"min(started_at) - {_GAP}", latest=f"max(ended_at) + {_GAP}")
-        )
-        first_day = reach.selectExpr("nvl(unix_date(date(min(earliest))), 0)").first()[0]
-        return (
-            self._spells.read()
-            .where(f"key_date >= date_from_unix_date({first_day})")
-            .join(reach, list(LOCATION))
-            .where("ended_at >= earliest AND started_at <= latest")
-        )
+    def _within_reach(self, touched: DataFrame) -> DataFrame:
+        """The stored spells that come within the gap of a touched hour of their location."""
+        spells = self.table.since(touched, f"date(hour - {_GAP})")
+        hours = touched.selectExpr("city AS of_city", "state AS of_state", "hour")
+        near = f"hour BETWEEN {hour_start('started_at')} - {_GAP} AND ended_at + {_GAP}"
+        meets = F.expr(f"city = of_city AND state = of_state AND {near}")
+        return spells.join(hours, meets, "left_semi")
+
+
+def _hourly_totals(wet: DataFrame) -> DataFrame:
+    amount = "bigint(precipitation_inch * 1000)"
+    alone = named(
+        started_at="recorded_at", ended_at="recorded_at", readings="1L", total=amount, peak=amount
+    )
+    return wet.select(*LOCATION_HOUR, *alone).groupBy(*LOCATION_HOUR).agg(*named(**_COMBINED))
+
+
+def _hours_of(spells: DataFrame) -> DataFrame:
+    hours = spells.selectExpr(*LOCATION, "inline(hours)")
+    return hours.select("*", *named(hour=hour_start("started_at")))
 
 
-def _join_up(pieces: DataFrame) -> DataFrame:
-    """Combine pieces of spells that overlap or lie within the gap of each other."""
-    in_order = "PARTITION BY city, state ORDER BY started_at, ended_at"
-    reached = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+def _join_up(hours: DataFrame) -> DataFrame:
+    """Combine the hours that lie within the gap of each other."""
+    in_order = "OVER (PARTITION BY city, state ORDER BY started_at)"
+    members = f"sort_array(collect_list(struct({', '.join(_TOTALS.names)})))"
     return (
-        pieces.select("*", *named(opens=f"started_at > {reached} + {_GAP}"))
-        .select("*", *named(spell=f"count_if(opens) OVER ({in_order})"))
+        hours.select("*", *named(opens=f"started_at > lag(ended_at) {in_order} + {_GAP}"))
+        .select("*", *named(spell=f"count_if(opens) {in_order}"))
         .groupBy(*LOCATION, "spell")
-        .agg(*named(**_COMBINED))
+        .agg(*named(**_COMBINED, hours=members))
     )

@@ -1,15 +1,17 @@
-"""Rapid temperature changes per location and day, revised when late readings fall in between."""
+"""Rapid temperature changes per location and day, revised when readings fall in between or move."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.analyses.timeseries import CHANGE_RATE, with_change_rate
 from skytally.functions import named
 from skytally.functions.clock import day_start
 from skytally.functions.exact import ratio, rounded_ratio
-from skytally.schemas import DOUBLE, LOCATION, LONG, MEASURES, READING, TEXT, TIME, record
+from skytally.plans.summaries import readings_in
+from skytally.schemas import DOUBLE, LOCATION, LONG, MEASURES, TEXT, TIME, record
 from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
-from skytally.streaming.job import TableJob
+from skytally.streaming.follower import ReadingsFollower
 
 _LOCATION_DAY = [*LOCATION, "day"]
 
@@ -20,54 +22,47 @@ _TALLY = record(rises=LONG, falls=LONG, fastest_rate=DOUBLE)
 
 # `within` tallies the changes inside a day; the day's own tally adds the one that leads into it.
 _DAY_PARTS = record(city=TEXT, state=TEXT, day=TIME, opening=_POINT, closing=_POINT, within=_TALLY)
+_DAYS = record(_DAY_PARTS, _TALLY, previous=_POINT)
 
+# Each location has a row without readings on this day, so that its latest day has a successor too.
+_END_OF_TIME = "TIMESTAMP_NTZ '+10000-01-01'"
 
-class RapidChanges(TableJob):
+
+class RapidChanges(ReadingsFollower):
     """Counts rises and falls of at least `min_rate` °F an hour between consecutive readings.
 
-    A late reading affects its own day and the first change of the next day with readings. So only
-    the days that a batch touches are read again; of other days, the stored ends are enough.
+    A reading affects its own day and the first change of the next day with readings. Every stored
+    day knows the `previous` reading that leads into it, so a batch needs only the days that it
+    touches and the one that follows each. Earlier history is never read, however long the gap.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_rate: float = 2.0):
-        super().__init__(f"{folder}/progress")
+        super().__init__(spark, folder, *LOCATION, "temperature_f")
         self._rise = f"rate >= {float(min_rate)}D"
         self._fall = f"-rate >= {float(min_rate)}D"
-        self._readings = KeyedTable(
-            spark,
-            f"{folder}/readings",
-            record(_POINT, city=TEXT, state=TEXT),
-            READING.key,
-            READING.key_date,
-        )
-        self._days = KeyedTable(
-            spark, f"{folder}/days", record(_DAY_PARTS, _TALLY), _LOCATION_DAY, "date(day)"
-        )
+        self.table = KeyedTable(spark, f"{folder}/days", _DAYS, _LOCATION_DAY, "date(day)")
 
-    def narrow(self, stream: DataFrame) -> DataFrame:
-        """The place, time, id and temperature of readings."""
-        return stream.select(*self._readings.schema.names)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Take in one batch of readings."""
-        self._readings.commit(label, batch)
-        arrived = _by_day(self._readings.changes(label))
-        with staged(arrived.select(*_LOCATION_DAY).distinct()) as touched:
-            candidates = _by_day(self._readings.on_dates("recorded_date", touched, "date(day)"))
-            other_days = (
-                self._days.rows()
-                .join(touched, list(LOCATION), "left_semi")
-                .join(touched, _LOCATION_DAY, "left_anti")
-            )
+    def follow(self, readings: KeyedTable, changed: DataFrame, label: str) -> None:
+        """Tally the touched days again, and link them to the days around them."""
+        with staged(_by_day(changed).select(*_LOCATION_DAY).distinct()) as touched:
+            whole_days = readings_in(readings, touched, changed, day_start)
             with (
-                staged(candidates.join(touched, _LOCATION_DAY, "left_semi")) as affected,
-                staged(self._link(self._summarise(affected), other_days)) as revised,
+                staged(whole_days.select(*LOCATION, *_POINT.names)) as affected,
+                staged(self._on_or_next_after(touched)) as stored,
             ):
-                self._days.replace(label, revised, revised)
+                revised = self._link(self._summarise(affected), stored, touched)
+                self.table.commit(label, revised, stored)
 
     def result(self) -> DataFrame:
         """The days with a rapid change: `rises`, `falls` and the rounded `fastest_rate`."""
-        return self._days.rows().where("rises + falls > 0").select(*_LOCATION_DAY, *_TALLY.names)
+        return self.table.rows().where("rises + falls > 0").select(*_LOCATION_DAY, *_TALLY.names)
+
+    def _on_or_next_after(self, touched: DataFrame) -> DataFrame:
+        """The stored days that are touched, or are the first after a touched one."""
+        wanted = touched.selectExpr("city AS of_city", "state AS of_state", "day AS touched")
+        leads_in = f"previous IS NULL OR touched >= {day_start('previous.recorded_at')}"
+        covers = F.expr(f"city = of_city AND state = of_state AND touched <= day AND ({leads_in})")
+        return self.table.since(touched, "date(day)").join(wanted, covers, "left_semi")
 
     def _summarise(self, readings: DataFrame) -> DataFrame:
         """The `_DAY_PARTS` of whole days of readings."""
@@ -83,25 +78,36 @@ class RapidChanges(TableJob):
             .agg(*named(opening=f"min({point})", closing=f"max({point})", within=within))
         )
 
-    def _link(self, touched_days: DataFrame, other_days: DataFrame) -> DataFrame:
-        """The touched days and their successors, each tallied with the change that opens it."""
-        by_day = "OVER (PARTITION BY city, state ORDER BY day)"
+    def _link(self, fresh: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        """The fresh days and their successors, each tallied with the change that opens it."""
+        newcomers = touched.select(*LOCATION).distinct().join(stored, list(LOCATION), "left_anti")
+        predecessors = stored.where("previous IS NOT NULL").select(
+            *LOCATION,
+            *named(day=day_start("previous.recorded_at"), closing="previous", lead_in="true"),
+        )
+        around = (
+            stored.select(*_DAY_PARTS.names)
+            .unionByName(predecessors, allowMissingColumns=True)
+            .join(touched, _LOCATION_DAY, "left_anti")
+            .unionByName(newcomers.select("*", *named(day=_END_OF_TIME)), allowMissingColumns=True)
+        )
+        previous = "lag(closing) OVER (PARTITION BY city, state ORDER BY day, lead_in)"
         return (
-            touched_days.selectExpr("*", "true AS touched")
-            .unionByName(other_days.selectExpr(*_DAY_PARTS.names, "false AS touched"))
+            fresh.unionByName(around, allowMissingColumns=True)
+            .select("*", *named(previous=previous))
+            .where("lead_in IS NULL")
             .select(
                 "*",
                 "opening.*",
                 *named(
-                    previous_recorded_at=f"lag(closing.recorded_at) {by_day}",
-                    previous_temperature_f=f"lag(closing.temperature_f) {by_day}",
-                    follows_touched=f"lag(touched) {by_day}",
+                    previous_recorded_at="previous.recorded_at",
+                    previous_temperature_f="previous.temperature_f",
                 ),
             )
-            .where("touched OR follows_touched")
             .select("*", *named(rate=ratio(*CHANGE_RATE)))
             .select(
                 *_DAY_PARTS.names,
+                "previous",
                 *named(
                     rises=f"within.rises + IF({self._rise}, 1, 0)",
                     falls=f"within.falls + IF({self._fall}, 1, 0)",

@@ -1,4 +1,4 @@
-"""A 24-hour regional overview for every clock hour, kept up to date as readings arrive."""
+"""A 24-hour regional overview for every clock hour, kept up to date as readings change."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,79 +8,71 @@ from skytally.functions.exact import highest, lowest, rounded_ratio, total_of
 from skytally.schemas import DOUBLE, LONG, TEXT, TIME, record
 from skytally.session import staged
 from skytally.sources.keyed_table import KeyedTable
-from skytally.streaming.job import TableJob
+from skytally.streaming.follower import ReadingsFollower
 
 WINDOW_HOURS = 24
 
 _WINDOW = ["region", "window_start"]
 
-_TOTALS = record(
-    record(region=TEXT, window_start=TIME, max_temp=DOUBLE, min_temp=DOUBLE),
-    record(readings=LONG, temp_total=LONG, humidity_total=LONG, wind_total=LONG),
-)
+_OF_HOUR = {
+    "readings": "count(*)",
+    "temp_total": total_of("temperature_f"),
+    "max_temp": highest("temperature_f"),
+    "min_temp": lowest("temperature_f"),
+    "humidity_total": total_of("humidity"),
+    "wind_total": total_of("wind_speed_mph"),
+}
 
-_COMBINED = {
+_OF_WINDOW = {
+    "avg_temp": rounded_ratio("sum(temp_total)", "sum(readings)"),
     "max_temp": "max(max_temp)",
     "min_temp": "min(min_temp)",
-    "readings": "sum(readings)",
-    "temp_total": "sum(temp_total)",
-    "humidity_total": "sum(humidity_total)",
-    "wind_total": "sum(wind_total)",
+    "avg_humidity": rounded_ratio("sum(humidity_total)", "sum(readings)"),
+    "avg_wind_speed": rounded_ratio("sum(wind_total)", "sum(readings)"),
 }
 
+_WINDOWS = record(
+    record(region=TEXT, window_start=TIME, window_end=TIME, readings=LONG),
+    **dict.fromkeys(_OF_WINDOW, DOUBLE),
+)
 
-class RegionalWindows(TableJob):
-    """Adds each batch to the totals of the windows that it falls into.
 
-    Readings are totalled by hour first, so it is the hours that are copied into 24 windows each.
+class RegionalWindows(ReadingsFollower):
+    """Summarises again the windows that a reading entered or left.
+
+    Readings are totalled by state and hour before any join, so it is the hours that are copied into
+    24 windows each.
     """
 
     def __init__(self, spark: SparkSession, folder: str, regions: DataFrame):
-        super().__init__(f"{folder}/progress")
+        super().__init__(spark, folder, "state", "temperature_f", "humidity", "wind_speed_mph")
         self._regions = regions
-        self._windows = KeyedTable(
-            spark, f"{folder}/windows", _TOTALS, _WINDOW, "date(window_start)"
-        )
+        self.table = KeyedTable(spark, f"{folder}/windows", _WINDOWS, _WINDOW, "date(window_start)")
 
-    def narrow(self, stream: DataFrame) -> DataFrame:
-        """The state, time and three measures of readings."""
-        return stream.select("state", "recorded_at", "temperature_f", "humidity", "wind_speed_mph")
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Take in one batch of readings."""
-        hours = (
-            batch.groupBy("state", *named(hour=hour_start("recorded_at")))
-            .agg(
-                *named(
-                    max_temp=highest("temperature_f"),
-                    min_temp=lowest("temperature_f"),
-                    readings="count(*)",
-                    temp_total=total_of("temperature_f"),
-                    humidity_total=total_of("humidity"),
-                    wind_total=total_of("wind_speed_mph"),
-                )
+    def follow(self, readings: KeyedTable, changed: DataFrame, label: str) -> None:
+        """Read the dates that the touched windows cover, and replace those windows."""
+        with staged(self._by_window(changed).select(*_WINDOW).distinct()) as touched:
+            last_hour = f"window_start + INTERVAL {WINDOW_HOURS - 1} HOURS"
+            days = touched.selectExpr(f"explode(array(window_start, {last_hour})) AS time")
+            windows = (
+                self._by_window(readings.on_dates("recorded_date", days, "date(time)"))
+                .groupBy(*_WINDOW)
+                .agg(*named(readings="sum(readings)", **_OF_WINDOW))
+                .join(touched, _WINDOW, "left_semi")
+                .selectExpr("*", f"window_start + INTERVAL {WINDOW_HOURS} HOURS AS window_end")
             )
-            .join(self._regions, "state")
-        )
-        ages = f"explode(sequence(0, {WINDOW_HOURS - 1})) AS age"
-        start = "hour - make_dt_interval(0, age) AS window_start"
-        with staged(hours) as arrived:
-            additions = arrived.selectExpr("*", ages).selectExpr("*", start)
-            stored = self._windows.matching(additions)
-            both = additions.unionByName(stored, allowMissingColumns=True)
-            self._windows.commit(label, both.groupBy(*_WINDOW).agg(*named(**_COMBINED)), stored)
+            self.table.replace(label, touched, windows)
 
     def result(self) -> DataFrame:
         """Rounded statistics per region and window with readings, unfinished windows included."""
-        return self._windows.rows().select(
-            *_WINDOW,
-            *named(
-                window_end=f"window_start + INTERVAL {WINDOW_HOURS} HOURS",
-                readings="readings",
-                avg_temp=rounded_ratio("temp_total", "readings"),
-                max_temp="max_temp",
-                min_temp="min_temp",
-                avg_humidity=rounded_ratio("humidity_total", "readings"),
-                avg_wind_speed=rounded_ratio("wind_total", "readings"),
-            ),
+        return self.table.rows()
+
+    def _by_window(self, readings: DataFrame) -> DataFrame:
+        """The totals of each state and hour, once for every window that holds the hour."""
+        return (
+            readings.groupBy("state", *named(hour=hour_start("recorded_at")))
+            .agg(*named(**_OF_HOUR))
+            .join(self._regions, "state")
+            .selectExpr("*", f"explode(sequence(0, {WINDOW_HOURS - 1})) AS age")
+            .selectExpr("*", "hour - make_dt_interval(0, age) AS window_start")
         )

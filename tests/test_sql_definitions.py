@@ -86,6 +86,10 @@ DEFINITIONS = {
     streams.stream_rapid_changes: "rapid_change_days",
     streams.stream_regional_windows: "regional_windows",
     streams.stream_rain_spells: "rain_spells",
+    streams.live_tracking_run: "live_overview",
+    streams.reading_history: "reading_versions",
+    health.poll_schedule: "poll_schedule",
+    weather.temperature_map: "temperature_map",
     ingestion.dead_letters: "rejected_messages",
     streams.produce_weather_messages: "published_messages",
 }

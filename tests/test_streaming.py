@@ -1,5 +1,7 @@
 """Streaming jobs give the batch result across shuffled batches, crashes and restarts."""
 
+import json
+import math
 from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
@@ -13,7 +15,10 @@ from skytally.plans.end_to_end import run_end_to_end
 from skytally.plans.loading import load_tables
 from skytally.plans.startup import NothingToPoll, PolledLocations
 from skytally.queries.definitions import sql_definition
+from skytally.queries.streams import produce_weather_messages
 from skytally.schemas import GEOCODE_RESPONSES, PRODUCER_RUNS, READING, WEATHER_RESPONSES
+from skytally.session import shared_folder
+from skytally.sources.folders import children
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.landing import DataFolder
 from skytally.sources.store import WeatherStore
@@ -22,9 +27,11 @@ from skytally.streaming.alerts import ExtremeAlerts
 from skytally.streaming.consumer import Consumer
 from skytally.streaming.forecast_scores import ForecastScores
 from skytally.streaming.hourly_trends import HourlyTrends
+from skytally.streaming.live_tracking import LiveTracking
 from skytally.streaming.producer import Producer
 from skytally.streaming.rain_spells import RainSpells
 from skytally.streaming.rapid_changes import RapidChanges
+from skytally.streaming.reading_history import ReadingHistory
 from skytally.streaming.regional_windows import RegionalWindows
 from tests.support import builders as build
 from tests.support.builders import NOW, ago, arrow, land, reading
@@ -105,6 +112,89 @@ def test_live_results(spark, deliver, check, folder, job, source, crash_table, d
     check(finished.result(), definition)
 
 
+def test_live_tracking(spark, deliver, check, folder, awkward_dir):
+    data = DataFolder(spark, awkward_dir)
+    load_tables(WeatherStore(spark, f"{folder}/store"), data.readings(), data.forecasts())
+
+    def track(stream):
+        store = WeatherStore(spark, f"{folder}/store")
+        return LiveTracking(store, folder, data.regions()).catch_up(stream)
+
+    finished = deliver("topic_messages", track, "spells")
+    check(finished.overview(), "live_overview")
+    check(finished.store.forecasts().drop("recorded_date"), "consumed_forecasts")
+
+
+def test_corrections_split_spells_and_relink_days_weeks_apart(spark, folder):
+    def wet(age, temp):
+        return reading(ago(hours=age), temp, precipitation_inch=0.25)
+
+    early, middle, late = wet(2, 50), wet(1, 50), wet(0, 50)
+    job = LiveTracking(WeatherStore(spark, folder), folder, lookups.state_regions(spark))
+
+    def after(offset, *rows):
+        sent = [build.message(offset + n, build.on_wire(row)) for n, row in enumerate(rows)]
+        job.apply(build.messages_of(spark, *sent), str(offset))
+        outputs = job.outputs()
+        spells = sorted(values(outputs["rain_spells"], "readings"))
+        changes = values(outputs["rapid_changes"], "rises", "fastest_rate")
+        return spells, changes, outputs["regional_windows"].count(), outputs["alerts"].count()
+
+    assert after(0, early, middle, late) == ([3], [], 26, 0)
+    moved = {**middle, "recorded_at": ago(hours=402), "temperature_f": -950}
+    assert after(10, moved) == ([1, 1, 1], [(1, 2.5)], 50, 1)
+    assert after(20, middle) == ([3], [], 26, 1)
+
+
+def test_reading_history(spark, deliver, check, folder, awkward_dir):
+    data = DataFolder(spark, awkward_dir)
+
+    def keep(stream):
+        job = ReadingHistory(spark, folder)
+        job.start_from(data.readings())
+        return job.catch_up(stream)
+
+    finished = deliver("topic_messages", keep, "versions")
+    finished.apply(data.messages(), "again")
+    check(finished.result(), "reading_versions")
+
+
+def test_a_late_delivery_renumbers_the_versions_of_a_busy_id(spark, folder):
+    job = ReadingHistory(spark, folder)
+    events = [build.on_wire(reading(temp=n // 2 % 2, event_id="")) for n in range(900)]
+    sent = [build.message(*numbered) for numbered in enumerate(events)]
+    job.apply(build.messages_of(spark, *sent[0::4], *sent[1::4]), "equal values")
+    assert values(job.result(), "version", "msg_offset", "is_current") == [(1, 0, True)]
+    job.apply(build.messages_of(spark, *sent), "all")
+    expected = [(n + 1, 2 * n, n == 449) for n in range(450)]
+    assert sorted(values(job.result(), "version", "msg_offset", "is_current")) == expected
+
+
+@pytest.mark.parametrize("job", [RainSpells, regional_windows])
+def test_a_reading_that_lands_again_counts_once(spark, tmp_path, folder, job):
+    twice = arrow([reading(precipitation_inch=0.25)] * 2, READING.schema)
+    for _ in range(2):
+        land(tmp_path, READING.table, twice)
+        stream = DataFolder(spark, str(tmp_path)).stream(READING.table)
+        finished = job(spark, folder).catch_up(stream)
+    assert set(values(finished.result(), "readings")) == {1}
+
+
+def test_rapid_changes_carry_on_after_compaction(spark, folder):
+    job = RapidChanges(spark, folder)
+    job.apply(job.narrow(build.readings_of(spark, reading(ago(days=1), 0))), "first")
+    job.table.compact()
+    job.apply(job.narrow(build.readings_of(spark, reading(NOW, 72))), "second")
+    assert values(job.result(), "rises", "fastest_rate") == [(1, 3)]
+
+
+def test_a_batch_leaves_no_scratch_behind(spark, folder, awkward_dir):
+    scratch = f"{shared_folder(spark)}/skytally"
+    before = children(spark, scratch)
+    ForecastScores(spark, folder).apply(DataFolder(spark, awkward_dir).messages(), "one")
+    assert children(spark, scratch) == before
+
+
 def test_consumer(spark, deliver, check, folder, awkward_dir):
     data = DataFolder(spark, awkward_dir)
     load_tables(WeatherStore(spark, folder), data.readings(), data.forecasts())
@@ -161,6 +251,48 @@ def test_producer_takes_up_runs_that_start_after_it(spark, tmp_path, folder):
     assert sorted(values(topics.read(), "msg_offset")) == [1, 1, 2, 2]
 
 
+@pytest.mark.parametrize("restart", [False, True])
+@pytest.mark.parametrize("order", [1, -1], ids=["geocode first", "response first"])
+def test_a_late_geocode_loses_no_message(spark, tmp_path, folder, restart, order):
+    towns = ["Ashby", "Late"]
+    config = {"cities": [{"city": town, "state": "CA"} for town in towns]}
+    land(tmp_path, "producer_runs", arrow([build.run(1, config)], PRODUCER_RUNS))
+
+    def landings(number):
+        found = build.geocode(number, towns[number], build.found_at(1, 2))
+        call = build.response(number, build.weather_body(), city=towns[number])
+        yield "geocode_responses", arrow([found], GEOCODE_RESPONSES)
+        yield "weather_responses", arrow([call], WEATHER_RESPONSES)
+
+    def start():
+        geocodes = data.stream("geocode_responses")
+        locations = PolledLocations(data.runs, data.geocodes, folder, geocodes)
+        return Producer(spark, folder, topics, data.codes(), locations)
+
+    data, topics = DataFolder(spark, str(tmp_path)), FolderTopics(spark, f"{folder}/topics")
+    for name, rows in landings(0):
+        land(tmp_path, name, rows)
+    producer = start()
+    for name, rows in list(landings(1))[::order]:
+        land(tmp_path, name, rows)
+        producer = (start() if restart else producer).catch_up(data.stream("weather_responses"))
+    assert sorted(values(topics.read(), "msg_offset")) == [0, 0, 1, 1]
+    assert producer.failed_responses().isEmpty()
+    assert values(producer.poll_outcomes(), "success", "failed") == [(2, 0)]
+
+
+def test_a_number_beyond_a_double_is_published_as_a_number(spark, tmp_path):
+    config = {"cities": [{"city": "Ashby", "state": "CA"}]}
+    found = build.geocode(1, "Ashby", build.found_at(1, 2))
+    body = json.dumps(build.weather_body()).replace("50.5", "-1e400", 1)
+    land(tmp_path, "producer_runs", arrow([build.run(1, config)], PRODUCER_RUNS))
+    land(tmp_path, "geocode_responses", arrow([found], GEOCODE_RESPONSES))
+    land(tmp_path, "weather_responses", arrow([build.response(1, body)], WEATHER_RESPONSES))
+    published = produce_weather_messages(spark, str(tmp_path)).orderBy("topic").collect()
+    assert [row.temperature_f for row in published] == [-math.inf, 50.5]
+    assert json.loads(published[0].msg_value)["temperature_f"] == -math.inf
+
+
 def test_whole_system(spark, deliver, check, folder):
     def run(stream):
         return run_end_to_end(stream, lookups.weather_codes(spark), folder, NOW)
