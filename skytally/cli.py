@@ -10,19 +10,20 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import lookups
+from skytally.ingest.locations import poll_intervals
 from skytally.operators.upsert import ArrivalOrder
 from skytally.plans.analysis_suite import run_analysis_suite
 from skytally.plans.analytics_export import run_analytics_export
 from skytally.plans.chart_report import run_chart_report
 from skytally.plans.database_sync import load_database
 from skytally.plans.end_to_end import run_end_to_end
-from skytally.plans.inputs import ReportInputs
+from skytally.plans.inputs import REPORTED, ReportInputs
 from skytally.plans.loading import load_tables
 from skytally.plans.merging import merge_backlog
 from skytally.plans.startup import PolledLocations
 from skytally.queries.catalog import all_queries
 from skytally.schemas import DEFAULT_POLL_MINUTES, EVENT_KINDS, READING
-from skytally.session import materialize, start_session
+from skytally.session import start_session
 from skytally.sources.database import URL_SETTING, Database
 from skytally.sources.exports import export
 from skytally.sources.landing import DataFolder, run_from_config
@@ -32,10 +33,12 @@ from skytally.streaming.alerts import ExtremeAlerts
 from skytally.streaming.consumer import Consumer, DatabaseConsumer
 from skytally.streaming.forecast_scores import ForecastScores
 from skytally.streaming.hourly_trends import HourlyTrends
-from skytally.streaming.job import StreamJob
+from skytally.streaming.job import PROMPTLY, StreamJob
+from skytally.streaming.live_tracking import LiveTracking
 from skytally.streaming.producer import Producer
 from skytally.streaming.rain_spells import RainSpells
 from skytally.streaming.rapid_changes import RapidChanges
+from skytally.streaming.reading_history import ReadingHistory
 from skytally.streaming.regional_windows import RegionalWindows
 
 _MESSAGE_JOBS = {"alerts": ExtremeAlerts, "hourly": HourlyTrends, "accuracy": ForecastScores}
@@ -61,9 +64,8 @@ _OPTIONS = {
     "--batch-bytes": {"type": int, "metavar": "N", "help": "the most of --data in one batch"},
     "--every": {
         "type": float,
-        "default": DEFAULT_POLL_MINUTES,
         "metavar": "MINUTES",
-        "help": "time between batches (default: %(default)s)",
+        "help": "time between batches (default: the poll interval for produce, else seconds)",
     },
 }
 
@@ -81,9 +83,14 @@ def produce(spark: SparkSession, args: Namespace) -> None:
     """Publish arriving weather responses as messages."""
     data = _data(spark, args)
     runs = partial(run_from_config, spark, args.config, args.run_id) if args.config else data.runs
-    locations = PolledLocations(runs, data.geocodes, args.folder)
+    geocodes = data.stream("geocode_responses")
+    locations = PolledLocations(runs, data.geocodes, args.folder, geocodes)
     producer = Producer(spark, args.folder, _topics(spark, args), data.codes(), locations)
-    _run(producer, data.stream("weather_responses", args.batch_bytes), args)
+    minutes = DEFAULT_POLL_MINUTES
+    if args.config:
+        minutes = poll_intervals(runs()).first().interval_minutes
+    responses = data.stream("weather_responses", args.batch_bytes)
+    _run(producer, responses, args, usually=timedelta(minutes=minutes))
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -95,6 +102,22 @@ def consume(spark: SparkSession, args: Namespace) -> None:
         _run(Consumer(WeatherStore(spark, args.store), order=order), messages, args)
 
 
+def live(spark: SparkSession, args: Namespace) -> None:
+    """Merge arriving messages, and keep alerts, spells, changes and regions in step with them."""
+    messages, order = _messages(spark, args)
+    store = WeatherStore(spark, args.store)
+    _run(LiveTracking(store, args.folder, _regions(spark, args), order=order), messages, args)
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Keep every version of each reading, starting from those in --store or --data."""
+    job = ReadingHistory(spark, args.folder)
+    if args.store or args.data:
+        source = _existing_store(spark, args.store) if args.store else _data(spark, args)
+        job.start_from(source.readings())
+    _run(job, _messages(spark, args)[0], args)
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep alerts, hourly trends or forecast scores up to date from messages."""
     messages, order = _messages(spark, args)
@@ -104,7 +127,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def track(spark: SparkSession, args: Namespace) -> None:
-    """Keep rapid changes, rain spells or regional windows up to date from readings."""
+    """Keep rapid changes, rain spells or regional windows up to date from landed readings."""
     data = _data(spark, args)
     job = _READING_JOBS[args.job]
     lookup = {"regions": data.regions()} if job is RegionalWindows else {}
@@ -120,7 +143,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a large backlog of messages in one go, and write the stored tables anew."""
+    """Merge a large backlog of messages into the stored tables in one go."""
     store = WeatherStore(spark, args.store)
     for kind in EVENT_KINDS:
         merge_backlog(store, kind, _data(spark, args).messages())
@@ -137,7 +160,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def suite(spark: SparkSession, args: Namespace) -> None:
     """Store the results of the 21 standing analyses."""
-    _show(run_analysis_suite(_inputs(spark, args), args.output, args.only))
+    _show(run_analysis_suite(_inputs(spark, args, args.only), args.output, args.only))
 
 
 def analytics(spark: SparkSession, args: Namespace) -> int:
@@ -185,6 +208,8 @@ def build_parser() -> ArgumentParser:
     add(load, "--data --store|--database", "--data-format")
     add(produce, "--data --topics|--kafka --folder", f"{streaming} --config --run-id")
     add(consume, f"{messages} --store", f"{streaming} --database")
+    add(live, f"{messages} --store --folder", streaming)
+    add(history, "--data|--kafka --folder", f"{streaming} --store")
     add(watch, f"{messages} --folder", streaming).add_argument("job", choices=_MESSAGE_JOBS)
     add(track, "--data --folder", streaming).add_argument("job", choices=_READING_JOBS)
     add(backfill, "--data --folder", f"{reporting} --batch-bytes")
@@ -234,22 +259,27 @@ def _messages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, ArrivalO
     return topics.subscribe(), topics.arrival_order
 
 
-def _inputs(spark: SparkSession, args: Namespace) -> ReportInputs:
-    """One state of the stored tables. A database is read once, not once per analysis."""
+def _regions(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _data(spark, args).regions() if args.data else lookups.state_regions(spark)
+
+
+def _inputs(
+    spark: SparkSession, args: Namespace, analyses: Sequence[str] | None = REPORTED
+) -> ReportInputs:
+    """One state of the stored tables, with at least the rows that the analyses need."""
+    as_of = args.as_of or datetime.now()
     if args.database:
-        tables = [materialize(_database(spark).read(kind)) for kind in EVENT_KINDS]
-    else:
-        source = _data(spark, args) if args.data else _existing_store(spark, args.store)
-        tables = [source.readings(), source.forecasts()]
-    regions = _data(spark, args).regions() if args.data else lookups.state_regions(spark)
-    return ReportInputs(*tables, regions, args.as_of or datetime.now())
+        return ReportInputs.from_database(_database(spark), as_of, analyses)
+    source = _data(spark, args) if args.data else _existing_store(spark, args.store)
+    return ReportInputs(source.readings(), source.forecasts(), _regions(spark, args), as_of)
 
 
-def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
+def _run(job: StreamJob, stream: DataFrame, args: Namespace, usually: timedelta = PROMPTLY) -> None:
     if args.once:
         job.catch_up(stream)
     else:
-        job.start(stream, timedelta(minutes=args.every)).awaitTermination()
+        every = usually if args.every is None else timedelta(minutes=args.every)
+        job.start(stream, every).awaitTermination()
 
 
 def _show(rows: DataFrame) -> None:

@@ -3,17 +3,21 @@
 import json
 import os
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
+from skytally import schemas
 from skytally.cli import main
+from skytally.queries.definitions import sql_definition
 from skytally.sources.landing import DataFolder
 from skytally.sources.store import WeatherStore
 from skytally.sources.topics import FolderTopics
 from skytally.streaming.hourly_trends import HourlyTrends
+from skytally.streaming.job import StreamJob
 from skytally.streaming.rain_spells import RainSpells
 from tests.support import builders as build
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, run_sql, values
 
 
 @pytest.fixture
@@ -67,6 +71,53 @@ def test_track_and_query_agree(spark, data, tmp_path):
     assert tracked and sorted(tracked) == sorted(queried)
 
 
+def test_merge_export_and_report(spark, awkward_dir, tmp_path):
+    store, as_of = f"--store {tmp_path}/store", f"--as-of {build.NOW.isoformat()}"
+    run(f"load --data {awkward_dir} {store}")
+    run(f"merge --data {awkward_dir} {store}")
+    run(f"analytics {store} --output {tmp_path}/exports {as_of}")
+    run(f"report {store} --output {tmp_path}/report {as_of} --city Nowhere --state CA")
+
+    merged = WeatherStore(spark, f"{tmp_path}/store").readings().drop("recorded_date")
+    assert_same_rows(merged.toArrow(), run_sql(awkward_dir, sql_definition("consumed_readings")))
+    assert len(list((tmp_path / "exports").iterdir())) == 8
+    assert len(list((tmp_path / "report").iterdir())) == 11
+
+
+def test_backfill(spark, awkward_dir, tmp_path):
+    run(f"backfill --data {awkward_dir} --folder {tmp_path} --as-of {build.NOW.isoformat()}")
+    found = spark.read.parquet(f"{tmp_path}/forecast_accuracy.parquet").toArrow()
+    assert_same_rows(found, run_sql(awkward_dir, sql_definition("response_accuracy")))
+
+
+@pytest.mark.parametrize(
+    ("command", "seconds"),
+    [
+        ("produce --topics {at}/topics --folder {at}/job", 30 * 60),
+        ("produce --topics {at}/topics --folder {at}/job --config {at}/towns.json", 15 * 60),
+        ("produce --topics {at}/topics --folder {at}/job --config {at}/towns.json --every 2", 120),
+        ("consume --store {at}/store", 5),
+        ("watch alerts --folder {at}/job", 5),
+        ("track rain --folder {at}/job", 5),
+        ("live --store {at}/store --folder {at}/job", 5),
+        ("history --folder {at}/job", 5),
+    ],
+)
+def test_only_the_producer_waits_for_the_poll_interval(spark, tmp_path, command, seconds):
+    config = {"update_interval_minutes": 15, "cities": [{"city": "Ashby", "state": "CA"}]}
+    (tmp_path / "towns.json").write_text(json.dumps(config))
+    found = build.geocode(1, "Ashby", build.found_at(1, 2))
+    for name, rows, schema in [
+        ("producer_runs", [build.run(1, config)], schemas.PRODUCER_RUNS),
+        ("geocode_responses", [found], schemas.GEOCODE_RESPONSES),
+        ("current_weather", [], schemas.READING.schema),
+    ]:
+        build.land(tmp_path, name, build.arrow(rows, schema))
+    with patch.object(StreamJob, "_start") as start:
+        run(f"{command.format(at=tmp_path)} --data {tmp_path}")
+    assert start.call_args.kwargs == {"processingTime": f"{1000 * seconds} milliseconds"}
+
+
 def test_a_command_takes_exactly_one_source():
     with pytest.raises(SystemExit):
         main("suite --data here --store there --output out".split())
