@@ -90,7 +90,10 @@ def format_conversations(
         .selectExpr("*", "transform(pieces, piece -> bigint(length(piece.text))) AS lengths")
         .selectExpr("*", f"{_running_sums('lengths')} AS borders")
         .selectExpr(
-            "conv_id", "segment", "concat_ws('', pieces.text) AS formatted", f"{spans} AS loss_spans"
+            "conv_id",
+            "segment",
+            "concat_ws('', pieces.text) AS formatted",
+            f"{spans} AS loss_spans",
         )
     )
 
@@ -109,8 +112,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                 {template.unescape("fields[0]")} AS role, {template.unescape("text")} AS text))))"""
     # In UTF-32 a span is found without scanning. It is cut out with the character before it,
     # because decoding would drop a byte-order mark at its start.
-    with_lead = "decode(substring(wide, int(4 * span.start - 3), int(4 * span.length + 4)), 'UTF-32')"
-    trained = template.unescape(f"substring({with_lead}, 2)")
+    with_lead = "substring(wide, int(4 * span.start - 3), int(4 * span.length + 4))"
+    trained = template.unescape(f"substring(decode({with_lead}, 'UTF-32'), 2)")
     loss_text = f"""
         transform(
             array(encode(formatted, 'UTF-32')),
@@ -125,7 +128,8 @@ def _with_messages(conversations: DataFrame) -> DataFrame:
     messages = """
         transform(sequence(0, size(changes) - 2), run -> struct(
             turns[changes[run]].role AS role,
-            transform(sequence(changes[run], changes[run + 1] - 1), i -> turns[i].text) AS texts))"""
+            transform(sequence(changes[run], changes[run + 1] - 1), i -> turns[i].text) AS texts
+        ))"""
     return conversations.selectExpr("*", f"{changes} AS changes").selectExpr(
         "*", f"{messages} AS messages"
     )

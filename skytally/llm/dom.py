@@ -32,12 +32,13 @@ _ENDS = {
 # What the words in an element's tag, class, id and role suggest that it is.
 _HINT_WORDS = {
     "content": "article articlebody body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip",
+    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination "
+    "skip",
     "frame": "banner colophon contentinfo copyright foot footer header legal masthead topbar",
-    "aside": "aside complementary popular rail recommended related share sharing side sidebar social "
-    "tags teaser trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay "
-    "paywall popup",
+    "aside": "aside complementary popular rail recommended related share sharing side sidebar "
+    "social tags teaser trending widget",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification "
+    "overlay paywall popup",
     "form": "form login newsletter search signup subscribe",
     "advert": "ad ads adv advert advertisement advertising adverts promo sponsor sponsored",
     "comments": "comment comments discussion feedback replies reply respond responses thread",

@@ -5,7 +5,9 @@ is judged with its whole surroundings: a short line in an article stays, and a l
 """
 
 from collections.abc import Iterator
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +55,14 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     """
     ship_package(pages.sparkSession)
 
+    def main_text(tree: Observed, marginals: np.ndarray) -> str:
+        return "\n".join(filter(None, compress(tree.texts, marginals[:, CONTENT] > threshold)))
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch, "html", _PARSED_AT_ONCE):
                 trees = [observe(html or "") for html in part["html"].to_pylist()]
-                texts = [
-                    "\n".join(t for t, p in zip(tree.texts, found[:, CONTENT]) if t and p > threshold)
-                    for tree, found in zip(trees, model.marginals(trees), strict=True)
-                ]
+                texts = map(main_text, trees, model.marginals(trees))
                 yield part.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.selectExpr("bigint(page_id) page_id", "string(url) url", "string(html) html")

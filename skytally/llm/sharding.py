@@ -54,7 +54,7 @@ class ShardPlan:
         )
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write a new folder with a Parquet folder per shard. Each file is in the order of slots."""
+        """Write a new folder with a Parquet folder per shard. Each file is sorted by slot."""
         placed = self.assign(rows).sortWithinPartitions("shard", "slot")
         placed.write.partitionBy("shard").parquet(path)
 
@@ -100,10 +100,9 @@ def plan_shards(
 
 def _measure(records: DataFrame, splitters: Sequence[int]) -> list[Row]:
     """The totals of each range that has rows, in order."""
-    totals = named(
-        rows="count(1)", size="sum(size)", largest="max(size)", lowest="min(key)", highest="max(key)"
-    )
-    return sorted(_with_range(records, splitters).groupBy("range").agg(*totals).collect())
+    totals = named(rows="count(1)", size="sum(size)", largest="max(size)")
+    ends = named(lowest="min(key)", highest="max(key)")
+    return sorted(_with_range(records, splitters).groupBy("range").agg(*totals, *ends).collect())
 
 
 def _subdivide(
