@@ -17,7 +17,7 @@ from skytally.llm.tokenizing import encoder_for
 from skytally.llm.workers import bounded_slices, ship_package
 from skytally.session import materialize, small_table
 
-_TOKENIZED_AT_ONCE = 8 * 2**20
+_TOKENIZED_AT_ONCE = 4 * 2**20
 _ID = np.dtype("<u4")
 
 

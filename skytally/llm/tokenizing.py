@@ -1,44 +1,49 @@
 """Token ids of many texts at once, from a tokenizer file of the `tokenizers` library."""
 
+import json
+import re
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 _WORDS_PER_CALL = 256
 # Bytes that may begin a white-space character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# How a byte-level tokenizer splits a text before merging, and the bytes that it writes as they are.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Beyond Latin, Greek, Cyrillic and punctuation, regex engines may know different letters.
+_UNSETTLED_CHARACTER = "[^\0-\u052f\u2000-\u206f]"
+
 
 class BatchEncoder:
     """Gives the ids that the tokenizer itself gives, without adding special tokens.
 
-    A byte-level tokenizer never merges across the space that begins a word. Texts are cut there,
-    and only the distinct words of a batch are tokenized, which is several times faster. Any other
-    tokenizer gets the texts whole.
+    A byte-level BPE never merges across the space that begins a word. Texts are cut there, and only
+    the distinct words of a batch are tokenized, by `tiktoken` on the same vocabulary wherever that
+    is sure to agree. This is several times faster. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        splitter = self.tokenizer.pre_tokenizer
-        self.by_words = (
-            self.tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(map(_is_plain, self.tokenizer.get_added_tokens_decoder().values()))
-        )
+        settings = json.loads(self.tokenizer.to_str())
+        self._ranked = _by_rank(settings["model"]["vocab"]) if _is_plain_bpe(settings) else None
+        added = [re.escape(token["content"]) for token in settings["added_tokens"]]
+        self._needs_tokenizer = re.compile("|".join([_UNSETTLED_CHARACTER, *added]))
         vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts there and the last one ends."""
-        if not self.by_words:
+        if self._ranked is None:
             ids = [self._ids(text.as_py()) for text in texts]
             return np.fromiter(chain(*ids), np.int32), np.cumsum([0, *map(len, ids)])
         data, text_borders = _bytes_and_borders(texts)
@@ -57,10 +62,12 @@ class BatchEncoder:
         can_follow[::_WORDS_PER_CALL] = False
         lines = _strings(data, borders[np.append(~can_follow, True)])
         ids = np.fromiter(chain.from_iterable(map(self._ids, lines.to_pylist())), np.int32)
-        token_borders = np.append(0, np.cumsum(self.token_bytes[ids]))
+        token_borders = np.append(0, np.cumsum(self._token_bytes[ids]))
         return pa.LargeListArray.from_arrays(np.searchsorted(token_borders, borders), ids)
 
     def _ids(self, text: str) -> list[int]:
+        if self._ranked is not None and not self._needs_tokenizer.search(text):
+            return self._ranked.encode_ordinary(text)
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
@@ -70,10 +77,27 @@ def encoder_for(path: str) -> BatchEncoder:
     return BatchEncoder(path)
 
 
-def _is_plain(token) -> bool:
-    """Whether an added token stays within a word and has a byte per character."""
-    reaches_out = token.lstrip or token.rstrip or token.single_word or " " in token.content
-    return token.content.isascii() and not reaches_out
+def _is_plain_bpe(settings: dict) -> bool:
+    """Whether a tokenizer is a byte-level BPE without extras, whose ids rank its merges."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    extras = [
+        settings["normalizer"],
+        splitter.get("add_prefix_space") or not splitter.get("use_regex"),
+        *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]),
+        *(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"]),
+        *(re.search("[^!-~]", token["content"]) for token in settings["added_tokens"]),
+    ]
+    if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
+        return False
+    merged = (model["vocab"]["".join(pair)] for pair in model["merges"])
+    return all(earlier < later for earlier, later in pairwise(merged))
+
+
+def _by_rank(vocabulary: dict[str, int]) -> Encoding:
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    byte_of = dict(enumerate(others, start=256))
+    ranks = {token.translate(byte_of).encode("latin-1"): n for token, n in vocabulary.items()}
+    return Encoding("ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def _begins_word(data: np.ndarray) -> np.ndarray:
