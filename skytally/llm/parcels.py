@@ -12,6 +12,18 @@ import pyarrow.compute as pc
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 
+def compressed(strings: pa.Array) -> pa.Array:
+    """Each string as a Zstandard frame."""
+    compressor = ZstdCompressor()
+    frames = (compressor.compress(string.as_buffer()) for string in strings)
+    return pa.array(frames, pa.binary(), size=len(strings))
+
+
+def decompressed(frames: pa.ChunkedArray) -> pa.Array:
+    """The strings that `compressed` was given."""
+    return pa.array(map(ZstdDecompressor().decompress, frames.to_pylist()), pa.string())
+
+
 def parcel_schema(**item_types: str) -> str:
     """The Spark schema of parcels whose items have the given fields."""
     fields = (
@@ -47,8 +59,7 @@ def items(parcels: pa.Table, field: str) -> np.ndarray:
 
 def texts(parcels: pa.Table, field: str) -> pa.Array:
     """A text field of all items, parcel after parcel."""
-    lines = map(ZstdDecompressor().decompress, parcels[field].drop_null().to_pylist())
-    return pc.split_pattern(pa.array(lines, pa.string()), "\n").values
+    return pc.split_pattern(decompressed(parcels[field].drop_null()), "\n").values
 
 
 def senders(parcels: pa.Table, field: str) -> np.ndarray:
@@ -59,7 +70,4 @@ def senders(parcels: pa.Table, field: str) -> np.ndarray:
 
 def _bundled(values: np.ndarray | pa.Array, borders: np.ndarray) -> pa.Array:
     lists = pa.ListArray.from_arrays(borders, values)
-    if lists.values.type != pa.string():
-        return lists
-    lines = pc.binary_join(lists, "\n").cast(pa.binary()).to_pylist()
-    return pa.array(map(ZstdCompressor().compress, lines), pa.binary())
+    return compressed(pc.binary_join(lists, "\n")) if lists.values.type == pa.string() else lists

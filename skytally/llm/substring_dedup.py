@@ -4,9 +4,9 @@ Every document is cut into non-overlapping blocks of half a window, its anchors.
 lies in a document, it covers one of them whole. So probing the anchors with the block at every word
 of every document misses no repeated window, and extending the hits word by word finds them all.
 
-Documents are dealt into buckets of a few megabytes. Their texts are shuffled once, and that shuffle
-is read by three of the five steps; the other two run on the bucket that a hash points to. Hashes
-only decide what is compared, so a collision costs time but never changes the result.
+Documents are dealt into buckets of a few megabytes. Their texts are compressed and shuffled once,
+and three of the five steps read that shuffle; the other two run on the bucket that a hash points
+to. Hashes only decide what is compared, so a collision costs time but never changes the result.
 """
 
 from dataclasses import dataclass
@@ -15,10 +15,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skytally.llm.corpus import texts_by_id
-from skytally.llm.parcels import items, parcel_schema, senders, texts, together, wrap
+from skytally.llm.parcels import (
+    compressed,
+    decompressed,
+    items,
+    parcel_schema,
+    senders,
+    texts,
+    together,
+    wrap,
+)
 from skytally.llm.workers import ship_package
 from skytally.session import shuffle_partitions
 
@@ -63,7 +73,8 @@ def remove_repeats(
     count = max(-(-size // bucket_bytes), shuffle_partitions(docs.sparkSession))
     search = _Search(block=(window + 1) // 2, reach=window // 2, buckets=count, crowd=crowd)
 
-    dealt = docs.selectExpr("*", f"int(pmod(xxhash64(doc_id), {count})) AS bucket")
+    squeezed = docs.select("doc_id", F.arrow_udf(compressed, "binary")("text").alias("text"))
+    dealt = squeezed.selectExpr("*", f"int(pmod(xxhash64(doc_id), {count})) AS bucket")
     buckets = dealt.groupBy("bucket")
     blocks = buckets.applyInArrow(lambda own: search.hash_blocks(own), _BLOCKS)
     hits = blocks.groupBy("address").applyInArrow(lambda got: search.probe(got), _BLOCKS)
@@ -79,7 +90,7 @@ class _Words:
 
     def __init__(self, docs: pa.Table):
         docs = docs.sort_by("doc_id")
-        split = pc.ascii_split_whitespace(docs["text"].combine_chunks())
+        split = pc.ascii_split_whitespace(decompressed(docs["text"]))
         is_word = pc.not_equal(split.values, "")
         self.words = split.values.filter(is_word)
         self.doc = pc.list_parent_indices(split).filter(is_word).to_numpy()
@@ -227,7 +238,7 @@ class _Search:
             "hit": first.astype(np.int32),
             "context": contexts.dictionary,
             "last_id": words.doc_ids[words.doc[last]],
-            "source_id": words.doc_ids[words.doc[source]],
+            "source_id": np.where(anchor < end, words.doc_ids[words.doc[source]], 0),
             "source_start": np.where(anchor < end, words.position[source], -1).astype(np.int32),
         }
         twins = np.stack([at, first_number + number])[:, at != first[number]].astype(np.int32)
