@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from skytally.functions import named
 from skytally.session import shuffle_partitions, staged
@@ -70,9 +69,9 @@ def plan_shards(
 
     Keys are sampled in proportion to size, and their quantiles become splitters. The ranges are
     then measured exactly, and overfull ones are sampled and subdivided until none is left. A shard
-    misses its share of what remains by at most half of `tolerance` or of the largest row. Within
-    that slack, keys that differ only in their low 24 bits, such as those of equal texts, stay
-    together; larger groups of them are split.
+    misses its share of what remains by about half of `tolerance` or of the largest row, at most.
+    Keys that differ only in their low 24 bits, such as those of equal texts, form a group. Borders
+    fall between groups, unless one is too large for that.
 
     Rows with one key are never separated. A null key counts as 0, and a null size or one below 1
     as 1. Shards stay empty only if there are fewer ranges with rows than shards.
@@ -110,27 +109,29 @@ def _subdivide(
 ) -> set[int]:
     """Splitters that cut the overfull ranges into parts of about half the limit.
 
-    The sample is a priority sample: the rows with the highest size / uniform number. Each stands
-    for its own size or for the highest priority that was left out, whichever is more.
+    A row is drawn with a chance of its size over the `stride`, and then stands for that much or for
+    its own size, whichever is more. The sample's size follows from the number of parts alone.
     """
-    wanted = round(2 * _SAMPLES_PER_RANGE * sum(r.size for r in overfull) / limit)
-    uniform = f"(shiftrightunsigned(xxhash64(key, {len(splitters)}), 11) + 1) / {2**53}"
+    stride = limit / (2 * _SAMPLES_PER_RANGE)
+    expected = round(sum(measured.size for measured in overfull) / stride)
+    uniform = f"shiftrightunsigned(xxhash64(key, {len(splitters)}), 11) / {2**53}"
+    candidates = records.where(f"size > {stride!r}D * {uniform}").distinct()
     drawn = (
-        _with_range(records, splitters)
+        _with_range(candidates, splitters)
         .where(f"range IN ({', '.join(str(r.range) for r in overfull)})")
-        .selectExpr("key", "range", "size", f"size / ({uniform}) AS priority")
-        .orderBy(F.desc("priority"), "key")
-        .take(wanted + 1)
+        .orderBy("key")
+        .take(4 * expected)
     )
-    left_out = drawn.pop().priority if len(drawn) > wanted else 0
     samples = {number: list(rows) for number, rows in groupby(sorted(drawn), lambda r: r.range)}
     found = set()
     for measured in overfull:
         cuts, filled = set(), 0
         for sample in samples.get(measured.range, []):
-            weight = max(sample.size, left_out)
+            weight = max(sample.size, stride)
             if filled + weight > limit / 2 and sample.key > measured.lowest:
-                cuts.add(sample.key)
+                group_start = sample.key >> _MEMBER_BITS << _MEMBER_BITS
+                is_uncut = group_start > measured.lowest and group_start not in cuts
+                cuts.add(group_start if is_uncut else sample.key)
                 filled = 0
             filled += weight
         found |= cuts or {(measured.lowest + measured.highest + 1) // 2}
