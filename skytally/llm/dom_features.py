@@ -16,6 +16,7 @@ _SMALL_PRINT = re.compile(
     re.IGNORECASE,
 )
 _SMALL_PRINT_CHARS = 200
+_COMMENTS_HEADING = re.compile(r"(?i)(?:\w+ ){0,2}(?:comments?|responses|replies)[ (\d):]*")
 
 
 @dataclass
@@ -33,37 +34,33 @@ def observe(html: str) -> Observed:
     None of this decides anything: training finds out how far each observation can be trusted.
     """
     nodes = parse(html)
-    chars, links = [len(node.text) for node in nodes], [node.link_chars for node in nodes]
-    last = list(range(len(nodes)))
-    for index in range(len(nodes) - 1, 0, -1):
-        parent = nodes[index].parent
-        chars[parent] += chars[index]
-        links[parent] += links[index]
-        last[parent] = max(last[parent], last[index])
-    densest = _densest(nodes, last)
+    _hint_at_comments(nodes)
+    outline = _Outline(nodes)
+    densest = outline.densest()
+    headline = outline.headline_before(densest)
     region = _region_around(nodes, densest)
-    headline = max((i for i in range(last[densest] + 1) if nodes[i].tag == "h1"), default=-1)
-
-    def place(index: int, other: int) -> str:
-        if index <= other:
-            return "same" if index == other else "around" if other <= last[index] else "before"
-        return "within" if index <= last[other] else "after"
+    story = outline.story_around(region, headline)
+    # Where clutter goes by telling names, having none speaks for a node.
+    style = "named" if sum(map(_is_suspect, nodes)) > 1 else "unnamed"
 
     page, numbers = Observed(), {-1: -1}
     for index, node in enumerate(nodes):
-        if not chars[index]:
+        if not outline.chars[index]:
             continue
-        where = f"{place(index, region)}/{place(index, densest)}"
+        where = "/".join(outline.place(index, other) for other in (story, region, densest))
         kind = f"text in {nodes[node.parent].tag}" if node.tag == TEXT else node.tag
+        links = f"links {bisect((0.1, 0.4, 0.8), outline.links[index] / outline.chars[index])}"
+        standing = "suspect" if outline.doubts[index] > outline.doubts[densest] else f"clear {style}"
         traits = [
-            kind,
-            f"links {bisect((0.1, 0.4, 0.8), links[index] / chars[index])}",
-            f"share {bisect((0.05, 0.25, 0.6), chars[index] / chars[0])}",
+            *(kind, links, f"{kind} {links}", standing),
+            f"share {bisect((0.05, 0.25, 0.6), outline.chars[index] / outline.chars[0])}",
             *(f"hint {hint}" for hint in node.hints),
         ]
-        if node.hints - {"content"}:
+        if _is_suspect(node):
             traits.append("hint against")
-        if index <= headline <= last[index] or node.parent == headline >= 0:
+        if outline.paragraphs[index] > 1:
+            traits.append(f"{style} paragraphs")
+        if index <= headline <= outline.last[index] or node.parent == headline >= 0:
             traits.append("headline")
         if len(node.text) <= _SMALL_PRINT_CHARS and _SMALL_PRINT.search(node.text):
             traits.append("small print")
@@ -74,20 +71,68 @@ def observe(html: str) -> Observed:
     return page
 
 
-def _densest(nodes: Sequence[Node], last: Sequence[int]) -> int:
-    """The container with the most unlinked running text of its own, weighted by the hints above."""
-    weights, containers, in_content = [1.0], [0], [False]
-    mass, headed = Counter(), set()
-    for index, node in enumerate(nodes[1:], 1):
-        weights.append(weights[node.parent] * (0.02 if node.hints - {"content"} else 1))
-        in_content.append(in_content[node.parent] or "content" in node.hints)
-        is_prose = node.tag in _PROSE or (last[index] == index + 1 and not node.hints)
-        containers.append(containers[node.parent] if is_prose else index)
-        unlinked = len(node.text) - node.link_chars
-        mass[containers[index]] += unlinked * weights[index] * (4 if in_content[index] else 1)
-        if node.tag == "h1":
-            headed.add(containers[index])
-    return max(mass, key=lambda index: mass[index] * (4 if index in headed else 1), default=0)
+class _Outline:
+    """Totals below and above each node, and the landmarks of a page that follow from them."""
+
+    def __init__(self, nodes: Sequence[Node]):
+        self.nodes = nodes
+        self.chars = [len(node.text) for node in nodes]
+        self.links = [node.link_chars for node in nodes]
+        self.blocks = [int(node.tag == TEXT) for node in nodes]
+        self.paragraphs = Counter(node.parent for node in nodes if node.tag == "p")
+        self.last = list(range(len(nodes)))
+        for index in range(len(nodes) - 1, 0, -1):
+            parent = nodes[index].parent
+            for totals in (self.chars, self.links, self.blocks):
+                totals[parent] += totals[index]
+            self.last[parent] = max(self.last[parent], self.last[index])
+        self.doubts = [0]
+        for node in nodes[1:]:
+            self.doubts.append(self.doubts[node.parent] + _is_suspect(node))
+
+    def place(self, index: int, other: int) -> str:
+        """Where a node lies as seen from another."""
+        if index > other:
+            return "within" if index <= self.last[other] else "after"
+        return "same" if index == other else "around" if other <= self.last[index] else "before"
+
+    def densest(self) -> int:
+        """The container with the most unlinked text of its own, weighted by the hints above it."""
+        containers, in_content = [0], [False]
+        mass, headed = Counter(), set()
+        for index, node in enumerate(self.nodes[1:], 1):
+            in_content.append(in_content[node.parent] or "content" in node.hints)
+            is_prose = node.tag in _PROSE or (self.blocks[index] == 1 and not node.hints)
+            containers.append(containers[node.parent] if is_prose else index)
+            weight = 0.02 ** self.doubts[index] * (4 if in_content[index] else 1)
+            mass[containers[index]] += (len(node.text) - node.link_chars) * weight
+            if node.tag == "h1":
+                headed.add(containers[index])
+        return max(mass, key=lambda index: mass[index] * (4 if index in headed else 1), default=0)
+
+    def headline_before(self, densest: int) -> int:
+        """The last main heading that does not come after a container; -1 if there is none."""
+        earlier = range(self.last[densest] + 1)
+        return max((index for index in earlier if self.nodes[index].tag == "h1"), default=-1)
+
+    def story_around(self, region: int, headline: int) -> int:
+        """The nearest node that holds both, unless the headline is suspect."""
+        if headline >= 0 and self.doubts[headline] <= self.doubts[region]:
+            while region > headline:
+                region = self.nodes[region].parent
+        return region
+
+
+def _is_suspect(node: Node) -> bool:
+    return bool(node.hints) and "content" not in node.hints
+
+
+def _hint_at_comments(nodes: Sequence[Node]) -> None:
+    """An element that opens with a heading like "3 comments" is as good as named so."""
+    for index, (outer, heading, text) in enumerate(zip(nodes[1:], nodes[2:], nodes[3:]), 1):
+        opens = heading.parent == index and heading.tag in HEADINGS and heading.tag != "h1"
+        if opens and _COMMENTS_HEADING.fullmatch(text.text):
+            outer.hints = frozenset(["comments"])
 
 
 def _region_around(nodes: Sequence[Node], densest: int) -> int:
