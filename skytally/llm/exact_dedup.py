@@ -67,7 +67,7 @@ class ExactDeduplicator(StreamJob):
         for name, value in (on_disk | self.spark.conf.getAll).items():
             if defaults.get(name) != value:
                 session.conf.set(name, value)
-        reader = session.readStream.schema(_DOCUMENTS)
+        reader = session.readStream.schema(_DOCUMENTS).option("recursiveFileLookup", True)
         # A file stream takes a single file only if it is named by a pattern.
         parent, slash, name = self.source.rpartition("/")
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(
@@ -141,7 +141,7 @@ class ExactDeduplicator(StreamJob):
         files = [f"{file}L" for (file,) in rows.select("locator.file").distinct().collect()]
         texts = (
             self.spark.read.schema(_DOCUMENTS)
-            .parquet(self.source)
+            .parquet(self.source, recursiveFileLookup=True)
             .where(f"{_FILE} IN ({', '.join(files) or 'NULL'})")
             .selectExpr(f"{_LOCATOR} AS locator", "text")
         )

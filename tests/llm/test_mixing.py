@@ -80,6 +80,11 @@ def test_a_tiny_source_does_not_end_the_mixture(spark):
     assert schedule.where("NOT selected").isEmpty()
 
 
+def test_without_any_weight_nothing_is_selected(spark):
+    schedule = mixing.schedule_mixture(documents(spark, (1, "text", None, "web")), {"books": 1})
+    assert values(schedule, "doc_id", "weight", "slot", "selected") == [(1, 0, None, False)]
+
+
 def test_the_sample_is_mixed_fairly(spark, sample_dir):
     spans = queries.source_mixture(spark, sample_dir).collect()
     assert len({span.doc_id for span in spans}) == queries.documents(spark, sample_dir).count()
