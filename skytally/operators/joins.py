@@ -35,8 +35,8 @@ class Salting:
         These are the facts or anything cheaper that is skewed alike; they never change a result.
         """
         values = rows.selectExpr(f"xxhash64({', '.join(columns)}) AS value")
-        counts = values.rollup("value").count().orderBy(F.desc("count"))
-        hottest = dict(counts.take(_SALTED_VALUES + 1))
+        counts = values.rollup("value").count().where(f"count > {_LEAST_ROWS_PER_SALT}")
+        hottest = dict(counts.orderBy(F.desc("count")).take(_SALTED_VALUES + 1))
         total = hottest.pop(None, 0)
         fair = max(total / (2 * shuffle_partitions(rows.sparkSession)), _LEAST_ROWS_PER_SALT)
         return cls(columns, {value: ceil(n / fair) for value, n in hottest.items() if n > fair})
