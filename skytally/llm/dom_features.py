@@ -50,9 +50,10 @@ def observe(html: str) -> Observed:
         where = "/".join(outline.place(index, other) for other in (story, region, densest))
         kind = f"text in {nodes[node.parent].tag}" if node.tag == TEXT else node.tag
         links = f"links {bisect((0.1, 0.4, 0.8), outline.links[index] / outline.chars[index])}"
-        standing = "suspect" if outline.doubts[index] > outline.doubts[densest] else f"clear {style}"
+        is_suspect = outline.doubts[index] > outline.doubts[densest]
         traits = [
-            *(kind, links, f"{kind} {links}", standing),
+            *(kind, links, f"{kind} {links}"),
+            "suspect" if is_suspect else f"clear {style}",
             f"share {bisect((0.05, 0.25, 0.6), outline.chars[index] / outline.chars[0])}",
             *(f"hint {hint}" for hint in node.hints),
         ]
