@@ -29,7 +29,7 @@ _LOCATOR = f"struct({_FILE} AS file, _metadata.row_index AS row)"
 _STATE_STORE = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "rocksdb.boundedMemoryUsage": "true",
-    "rocksdb.maxMemoryUsageMB": "256",
+    "rocksdb.maxMemoryUsageMB": "128",
     "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.trackTotalNumberOfRows": "false",
     "rocksdb.allowFAllocate": "false",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.dom_features import Observed, observe
 from skytally.llm.tree_model import TreeModel
-from skytally.llm.workers import bounded_slices, ship_package
+from skytally.llm.workers import bounded_slices, prepare_workers
 
 BOILERPLATE, CONTENT, MIXED = _STATES = range(3)
 
@@ -28,7 +28,7 @@ def train(labelled: DataFrame, max_pages: int = 1000) -> TreeModel:
     The model is fitted on at most `max_pages` of them, those with the lowest hashes. They are
     parsed on the executors, and only their trees reach the driver. Rows with a null teach nothing.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     drawn = (
         labelled.select("html", "main_text")
         .dropna()
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     empty text, as does every page under a model that saw none. Rows are independent of each other,
     so repeated rows and null ids or addresses pass through.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def main_text(tree: Observed, marginals: np.ndarray) -> str:
         return "\n".join(filter(None, compress(tree.texts, marginals[:, CONTENT] > threshold)))

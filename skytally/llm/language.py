@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import named
-from skytally.llm.workers import bounded_slices, ship_package
+from skytally.llm.workers import bounded_slices, prepare_workers
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -69,7 +69,7 @@ def learn_profiles(
     their texts. Rows with a null text or language teach nothing. Only the profiles reach the
     driver; more than `MAX_LANGUAGES` languages are refused.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna(subset="lang")
     totals = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(totals) > MAX_LANGUAGES:
@@ -96,7 +96,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     A text that is null or has no letter is `und` with a score of 0, as is every text if no language
     was learned. Of equally close languages, the one that sorts first wins.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select("doc_id", _verdict(profiles).alias("verdict")).select("doc_id", "verdict.*")
 
 
@@ -106,7 +106,7 @@ def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.25
     The default rejects other scripts and gibberish, but not short texts. If no language was learned
     there is nothing to be far from, and only texts without a letter go.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     lettered = docs.where(r"text RLIKE r'\p{L}'")
     return lettered.where(_verdict(profiles).score >= min_score) if profiles.languages else lettered
 

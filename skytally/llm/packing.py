@@ -14,10 +14,10 @@ from skytally.functions import named
 from skytally.llm.corpus import texts_by_id
 from skytally.llm.skew import with_total_before
 from skytally.llm.tokenizing import encoder_for
-from skytally.llm.workers import bounded_slices, ship_package
+from skytally.llm.workers import bounded_slices, prepare_workers
 from skytally.session import materialize, small_table
 
-_TOKENIZED_AT_ONCE = 4 * 2**20
+_TOKENIZED_AT_ONCE = 5 * 2**20
 _ID = np.dtype("<u4")
 
 
@@ -46,7 +46,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,6 +54,7 @@ def cut_into_pieces(
                 ids, borders = encoder_for(tokenizer_path).encode(part["text"])
                 ended = np.insert(ids, borders[1:], end_id).astype(_ID)
                 yield _pieces(part["doc_id"], ended, np.diff(borders) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
     return texts_by_id(docs).mapInArrow(tokenize, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.workers import ship_package
+from skytally.llm.workers import prepare_workers
 from skytally.operators.joins import Salting
 
 BITS = 64
@@ -67,7 +67,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     `fingerprints` has one row per distinct `fingerprint`, with a distinct `node`, so the number of
     neighbours is bounded by the distance. It is read several times.
     """
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     partitions = _partitions(fingerprints, max_distance)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from skytally.llm.components import lowest_reachable
 from skytally.llm.corpus import identified, texts_by_id, without
 from skytally.llm.pigeonhole import BITS, close_pairs
 from skytally.llm.skew import look_up
-from skytally.llm.workers import ship_package
+from skytally.llm.workers import prepare_workers
 from skytally.session import materialize
 
 _SEED = 42
@@ -31,7 +31,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError("A shingle needs a word, and the distance must be from 0 to 63.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("bigint")
     def fingerprints_of(texts: pa.Array) -> pa.Array:

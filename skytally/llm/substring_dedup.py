@@ -29,7 +29,7 @@ from skytally.llm.parcels import (
     together,
     wrap,
 )
-from skytally.llm.workers import ship_package
+from skytally.llm.workers import prepare_workers
 from skytally.session import shuffle_partitions
 
 # A block travels as 32 bits: a hash and three flags. Its address supplies further bits of the hash.
@@ -67,7 +67,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = texts_by_id(docs)
     size = docs.selectExpr("nvl(sum(octet_length(text) + 8), 0)").first()[0]
     count = max(-(-size // bucket_bytes), shuffle_partitions(docs.sparkSession))

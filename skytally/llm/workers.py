@@ -16,9 +16,17 @@ import skytally
 from skytally.session import scratch_folder
 from skytally.sources.folders import locate
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this package even where it is not installed."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them texts a few megabytes at a time.
+
+    Spark's default batch of 10,000 rows is tens of megabytes of documents, of which the JVM and the
+    worker each keep several copies. A batch size that the session sets itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     _ship_once(spark.sparkContext, spark)
 
 
