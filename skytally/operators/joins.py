@@ -46,18 +46,20 @@ class Salting:
     ) -> DataFrame:
         """An inner, left or semi join on the `columns` and `more_keys`.
 
-        Hot facts are dealt out by the SQL `spread_by`, and their partners go to each part.
+        Hot facts are dealt out by the SQL `spread_by`, and their partners go to each part. The
+        columns of the facts come first, in their order.
         """
-        key = [*self.columns, *more_keys]
-        if not self.salts:
-            return facts.join(other, key, how)
-        value = f"xxhash64({', '.join(self.columns)})"
-        hot = ", ".join(f"{value}L" for value in self.salts)
-        entries = ", ".join(f"{value}L, {salts}" for value, salts in self.salts.items())
-        salts = f"IF({value} IN ({hot}), map({entries})[{value}], 1)"
-        dealt = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS salt")
-        repeated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-        return dealt.join(repeated, [*key, "salt"], how).drop("salt")
+        own, key = facts.columns, [*self.columns, *more_keys]
+        if self.salts:
+            value = f"xxhash64({', '.join(self.columns)})"
+            hot = ", ".join(f"{value}L" for value in self.salts)
+            entries = ", ".join(f"{value}L, {salts}" for value, salts in self.salts.items())
+            salts = f"IF({value} IN ({hot}), map({entries})[{value}], 1)"
+            facts = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS salt")
+            other = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+            key.append("salt")
+        joined = facts.join(other, key, how).drop("salt")
+        return joined.selectExpr(*dict.fromkeys(own + joined.columns))
 
 
 def join_skewed(
