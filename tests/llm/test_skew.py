@@ -36,7 +36,8 @@ def test_a_lookup_splits_a_hot_key_and_keeps_every_row(spark, skewed):
     with settings(spark, PLAIN_SHUFFLES):
         joined = skew.look_up(skewed, names, "source", spread_by="id")
         assert largest_share(joined) < 0.2
-        assert Counter(joined.collect()) == Counter(skewed.join(names, "source", "left").collect())
+        plain = skewed.join(names, "source", "left").select(*skewed.columns, "name")
+        assert Counter(joined.collect()) == Counter(plain.collect())
 
 
 def test_too_many_ids_are_not_broadcast(spark, monkeypatch):
