@@ -14,7 +14,7 @@ Nothing is overwritten or removed, so a DataFrame keeps seeing the state that it
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,7 +71,7 @@ class KeyedTable:
         self._identity = [*self.key, *self._dates, "revision"]
         # A finished folder never changes, so it is looked into only once.
         self._entries: dict[str, list[str]] = {}
-        self._listed: dict[str, DataFrame] = {}
+        self._scan_partitioned = lru_cache(lambda part: self._scan([part]))
 
     def is_created(self) -> bool:
         """Whether anything, even no rows, has been written."""
@@ -192,7 +192,6 @@ class KeyedTable:
         for folder in reversed(self._folders()):
             if (not live or folder < _first_revision(live[0])) and self._is_complete(folder):
                 live.insert(0, folder)
-        self._listed = {at: rows for at, rows in self._listed.items() if at.split("/")[0] in live}
         return live
 
     def _committed(self, label: str) -> str | None:
@@ -208,11 +207,7 @@ class KeyedTable:
         parts = [f"{folder}/{half}" for folder in folders if half in self._entries[folder]]
         parts += [folder for folder in folders if _kind(folder) == "snapshot" and not retired]
         scans = [self._scan([part for part in parts if _kind(part) == "changes"])]
-        for part in parts:
-            if _kind(part) != "changes":
-                if part not in self._listed:
-                    self._listed[part] = self._scan([part])
-                scans.append(self._listed[part])
+        scans += [self._scan_partitioned(part) for part in parts if _kind(part) != "changes"]
         return reduce(lambda rows, more: rows.unionByName(more), scans)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
