@@ -17,7 +17,7 @@ from skytally.llm.tokenizing import encoder_for
 from skytally.llm.workers import bounded_slices, prepare_workers
 from skytally.session import materialize, small_table
 
-_TOKENIZED_AT_ONCE = 5 * 2**20
+_TOKENIZED_AT_ONCE = 1_500_000
 _ID = np.dtype("<u4")
 
 

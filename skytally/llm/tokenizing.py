@@ -2,8 +2,9 @@
 
 import json
 import re
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Beyond Latin, Greek, Cyrillic and punctuation, regex engines may know different letters.
-_UNSETTLED_CHARACTER = "[^\0-\u052f\u2000-\u206f]"
+_UNSETTLED = "[^\0-\u052f\u2000-\u206f]"
 
 
 class BatchEncoder:
@@ -30,16 +31,24 @@ class BatchEncoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        settings = json.loads(self.tokenizer.to_str())
-        self._ranked = _by_rank(settings["model"]["vocab"]) if _is_plain_bpe(settings) else None
-        added = [re.escape(token["content"]) for token in settings["added_tokens"]]
-        self._needs_tokenizer = re.compile("|".join([_UNSETTLED_CHARACTER, *added]))
-        vocabulary = self.tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._path = path
+        self._ranked = None
+        settings = json.loads(Path(path).read_bytes())
+        if _is_plain_bpe(settings):
+            added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+            vocabulary = settings["model"]["vocab"] | added
+            self._ranked = _by_rank(settings["model"]["vocab"])
+            self._needs_tokenizer = re.compile("|".join([_UNSETTLED, *map(re.escape, added)]))
+            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, which takes up memory only once a text needs it."""
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts there and the last one ends."""
@@ -82,14 +91,15 @@ def _is_plain_bpe(settings: dict) -> bool:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = [
         settings["normalizer"],
-        splitter.get("add_prefix_space") or not splitter.get("use_regex"),
+        splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]),
         *(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"]),
         *(re.search("[^!-~]", token["content"]) for token in settings["added_tokens"]),
     ]
-    if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
+    if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         return False
-    merged = (model["vocab"]["".join(pair)] for pair in model["merges"])
+    # A merge is written as a pair of tokens, or as one string with a space between them.
+    merged = (model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"])
     return all(earlier < later for earlier, later in pairwise(merged))
 
 
