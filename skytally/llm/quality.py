@@ -17,7 +17,7 @@ RULES = {
     "too_short": "n_words < 50",
     "repetitive": "100 * n_repeat_words > 50 * n_words",
     "many_symbols": "100 * n_symbols > 10 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines AND n_dup_lines > 1",
+    "repeated_lines": "100 * n_dup_lines > 30 * n_lines AND n_dup_lines > 2",
     "odd_word_length": "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
     "few_letters": "100 * n_letters < 80 * word_chars",
     "mostly_capitals": "100 * n_capitals > 50 * n_letters",

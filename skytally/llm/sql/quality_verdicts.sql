@@ -34,7 +34,7 @@ WITH texts AS (
            (n_words < 50)::BIGINT
            + 2 * (100 * n_repeat_words > 50 * n_words)::INT
            + 4 * (100 * n_symbols > 10 * n_words)::INT
-           + 8 * (100 * n_dup_lines > 30 * n_lines AND n_dup_lines > 1)::INT
+           + 8 * (100 * n_dup_lines > 30 * n_lines AND n_dup_lines > 2)::INT
            + 16 * (word_chars NOT BETWEEN 3 * n_words AND 10 * n_words)::INT
            + 32 * (100 * n_letters < 80 * word_chars)::INT
            + 64 * (100 * n_capitals > 50 * n_letters)::INT

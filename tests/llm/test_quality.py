@@ -31,11 +31,11 @@ def ledger(spark):
     """A clean text, one that breaks each rule in turn, and one that breaks two."""
     dice = Random(1)
     texts = [
-        lettered(dice, 50),
+        lettered(dice, 47) + "\nagain" * 3,
         lettered(dice, 49),
         f"{lettered(dice, 20)} " * 3,
         lettered(dice, 60) + "#" * 7,
-        lettered(dice, 60) + "\nagain" * 3,
+        lettered(dice, 60) + "\nagain" * 4,
         lettered(dice, 60, length=11),
         lettered(dice, 60).replace("a", "1").replace("b", "2").replace("c", "3"),
         lettered(dice, 60).upper(),
