@@ -26,7 +26,7 @@ def train(labelled: DataFrame, max_pages: int = 1000) -> TreeModel:
     """Learn from pages whose `html` comes with its `main_text`, a line per block.
 
     The model is fitted on at most `max_pages` of them, those with the lowest hashes. They are
-    parsed on the executors, and only their trees reach the driver. Rows with a null teach nothing.
+    parsed on the executors, and only their trees are collected. Rows with a null teach nothing.
     """
     prepare_workers(labelled.sparkSession)
     drawn = (

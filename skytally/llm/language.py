@@ -66,8 +66,8 @@ def learn_profiles(
     """Profiles of the `size` most frequent n-grams in the `text` of each `lang`.
 
     A language with more than `max_documents` rows learns from about that many, drawn by a hash of
-    their texts. Rows with a null text or language teach nothing. Only the profiles reach the
-    driver; more than `MAX_LANGUAGES` languages are refused.
+    their texts. Rows with a null text or language teach nothing. Only the profiles are collected;
+    more than `MAX_LANGUAGES` languages are refused.
     """
     prepare_workers(labelled.sparkSession)
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna(subset="lang")
