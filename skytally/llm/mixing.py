@@ -7,23 +7,28 @@ the earliest deadline, so after any t slots a source is less than one block away
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import count, islice
 from math import lcm
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.llm.corpus import identified
 from skytally.llm.skew import broadcast_if_small, with_total_before
-from skytally.session import materialize, small_table
+from skytally.llm.workers import prepare_workers
+from skytally.session import materialize, shuffle_partitions, small_table
 
-# The schedule repeats after about this many slots at most. It is also the most sources allowed.
-PERIOD = 10_000
+# Every task needs the weights of all sources.
+MAX_SOURCES = 100_000
 
-_TURNS = "scheduled STRING, turn BIGINT, first_slot BIGINT"
-_QUOTAS = "listed STRING, quota BIGINT, blocks BIGINT"
+# Shares are whole parts of at most this many, which is as fine as a float can state them.
+_FINEST_PARTS = 10**16
+_SLOTS_PER_STRETCH = 2**16
+_QUOTAS = "listed STRING, number BIGINT, quota BIGINT, blocks BIGINT"
 
 Weights = Mapping[str | None, float]
 
@@ -40,15 +45,16 @@ def schedule_mixture(
     A document's size is its code points and one separator. Columns: `doc_id`, `source`, its
     `weight`, the `epoch`, the span's `start` and `length`, its `block` and `offset` there, the
     block's `release`, `deadline` and `slot`, and whether it is `selected`. The mixture ends when a
-    source has been read `max_epochs` times; the first epoch's later spans are listed unselected.
+    source has been read `max_epochs` times; the first epoch's later spans have no slot.
 
     Args:
         docs: `doc_id`, `source` and `text`. Null is a source like any other, and a null text is
-            empty. Rows without an id are left out, and rows that share one count once.
+            empty. Rows without an id are left out, and rows that share one count once. More than
+            `MAX_SOURCES` sources are refused.
         weights: Relative shares by source; by default, `flattened_weights`. A source without a
-            positive weight has no slots, and one without documents is ignored. Shares are rounded
-            to parts of `PERIOD` unless they are simpler fractions. A smaller share gets one part,
-            and when such a source runs out its slots stay empty instead of ending the mixture.
+            positive weight has no slots, and one without documents is ignored. A share is raised
+            to 1/10,000 or a hundredth of the mean share, whichever is less. When a source that was
+            raised runs out, its slots stay empty instead of ending the mixture.
         block_size: The size of a block. Only the last one of an epoch is smaller.
         max_epochs: How often a source may be read.
         seed: Decides the order of the documents within a source.
@@ -63,35 +69,32 @@ def schedule_mixture(
     )
     blocks = _blocks_by_source(sized, block_size)
     shares = _shares(flattened_weights(blocks) if weights is None else weights, blocks)
-    quotas = _quotas(shares)
-    period = sum(quotas.values())
-    slots = dict(zip(quotas, earliest_deadline_first(list(quotas.values())), strict=True))
-
-    def runs_out_at(source: str | None) -> int:
-        periods, turn = divmod(blocks[source] * max_epochs, quotas[source])
-        return periods * period + slots[source][turn]
-
-    end = min((runs_out_at(source) for source in shares if shares[source] * PERIOD >= 1), default=0)
-    per_source = [(source, quotas.get(source), count) for source, count in blocks.items()]
-    per_turn = [(source, *turn) for source in slots for turn in enumerate(slots[source])]
+    least = Fraction(1, max(10_000, 100 * len(shares)))
+    quotas = _quotas({source: max(share, least) for source, share in shares.items()})
+    period, parts = sum(quotas.values()), list(quotas.values())
+    numbers = {source: number for number, source in enumerate(quotas)}
+    supply = {numbers[s]: blocks[s] * max_epochs for s in shares if shares[s] >= least}
+    per_source = [(s, numbers.get(s), quotas.get(s), n) for s, n in blocks.items()]
     listed = F.broadcast(small_table(spark, per_source, StructType.fromDDL(_QUOTAS)))
-    turns = F.broadcast(small_table(spark, per_turn, StructType.fromDDL(_TURNS)))
+    # Spark takes the slots to be as few as their stretches, and would broadcast them.
+    slots = fill_slots(spark, parts, _first_shortage(parts, supply)).hint("merge")
+    wide_block = "CAST(block AS DECIMAL(19))"
     return (
         _spans(sized, block_size, seed)
         .join(listed, F.expr("source <=> listed"))
         .selectExpr("*", f"explode(sequence(0, {max_epochs - 1:d})) AS epoch")
         .withColumn("block", F.expr("epoch * blocks + block"))
-        .join(turns, F.expr("source <=> scheduled AND block % quota = turn"), "left")
+        .join(slots, ["number", "block"], "left")
         .selectExpr(
             "doc_id",
             "source",
             f"nvl(quota / {period}, 0D) AS weight",
             *("epoch", "start", "length", "block", "offset"),
-            f"block * {period} DIV quota AS release",
-            f"((block + 1) * {period} + quota - 1) DIV quota AS deadline",
-            f"block DIV quota * {period} + first_slot AS slot",
+            f"{wide_block} * {period} DIV quota AS release",
+            f"(({wide_block} + 1) * {period} + quota - 1) DIV quota AS deadline",
+            "slot",
+            "slot IS NOT NULL AS selected",
         )
-        .selectExpr("*", f"nvl(slot < {end}, false) AS selected")
         .where("selected OR epoch = 0")
     )
 
@@ -114,29 +117,69 @@ def flattened_weights(sizes: Mapping[str | None, int], exponent: float = 0.5) ->
     return {source: min(n, round(mean * (n / mean) ** exponent)) for source, n in sizes.items()}
 
 
-def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots of each source in one period, in which it has its quota of blocks.
+def fill_slots(spark: SparkSession, quotas: Sequence[int], end: int) -> DataFrame:
+    """Each `slot` before `end`, with the `number` of the source and the `block` that it takes.
 
-    A period ends with every block served, so all periods are alike. Ties go to the earlier source.
+    Tasks fill stretches of slots independently. A stretch is longer than any block may wait, so
+    finding its first state costs less than filling it.
+    """
+    prepare_workers(spark)
+    stretch = _SLOTS_PER_STRETCH + sum(quotas) // min(quotas, default=1)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch["id"].to_pylist():
+                filled = islice(earliest_deadline_first(quotas, start), min(stretch, end - start))
+                while rows := list(islice(filled, _SLOTS_PER_STRETCH)):
+                    yield pa.record_batch(list(zip(*rows)), ["slot", "number", "block"])
+
+    starts = spark.range(0, end, stretch, min(end // stretch + 1, shuffle_partitions(spark)))
+    return starts.mapInArrow(fill, "slot BIGINT, number BIGINT, block BIGINT")
+
+
+def earliest_deadline_first(
+    quotas: Sequence[int], start: int = 0
+) -> Iterator[tuple[int, int, int]]:
+    """Every slot from `start` on, with its source and block. Ties go to the earlier source.
+
+    Blocks that are due by `start` outrank all others, which therefore depend on how many of those
+    are pending but not on which. So any fair state will do at the slot that releases the first of
+    the others, and no earlier slot has to be filled.
     """
     period = sum(quotas)
-    slots = [[] for _ in quotas]
-    waiting, released = [(0, source) for source in range(len(quotas))], []
-    for slot in range(period):
+    origin = min(start * quota // period * period // quota for quota in quotas)
+    served = [origin * quota // period for quota in quotas]
+    behind = [source for source, quota in enumerate(quotas) if origin * quota % period]
+    for source in behind[: origin - sum(served)]:
+        served[source] += 1
+    waiting = sorted((n * period // quotas[source], source) for source, n in enumerate(served))
+    released = []
+    for slot in count(origin):
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // quotas[source])
+            deadline = -(-(served[source] + 1) * period // quotas[source])
             heapq.heappush(released, (deadline, source))
         _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // quotas[source], source))
-    return slots
+        if slot >= start:
+            yield slot, source, served[source]
+        served[source] += 1
+        heapq.heappush(waiting, (served[source] * period // quotas[source], source))
+
+
+def _first_shortage(quotas: Sequence[int], supply: Mapping[int, int]) -> int:
+    """The first slot that asks a source for more blocks than its `supply`; 0 without sources."""
+    if not supply:
+        return 0
+    period = sum(quotas)
+    soonest = min(blocks * period // quotas[source] for source, blocks in supply.items())
+    slots = earliest_deadline_first(quotas, soonest)
+    return next(slot for slot, source, block in slots if block == supply.get(source))
 
 
 def _blocks_by_source(sized: DataFrame, block_size: int) -> dict[str | None, int]:
-    totals = sized.groupBy("source").sum("size").orderBy("source").take(PERIOD + 1)
-    if len(totals) > PERIOD:
-        raise ValueError(f"There are more than {PERIOD} sources.")
+    totals = sized.groupBy("source").sum("size").orderBy("source").take(MAX_SOURCES + 1)
+    if len(totals) > MAX_SOURCES:
+        raise ValueError(f"There are more than {MAX_SOURCES} sources.")
     return {source: -(-size // block_size) for source, size in totals}
 
 
@@ -147,7 +190,7 @@ def _shares(weights: Weights, sources: Mapping[str | None, int]) -> dict[str | N
 
 
 def _quotas(shares: Mapping[str | None, Fraction]) -> dict[str | None, int]:
-    parts = min(lcm(*(share.denominator for share in shares.values())), PERIOD)
+    parts = min(lcm(*(share.denominator for share in shares.values())), _FINEST_PARTS)
     return {source: max(round(share * parts), 1) for source, share in shares.items()}
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import islice
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from skytally.llm import mixing, queries
 from tests.llm.corpus import documents
 from tests.support.compare import values
-from tests.support.spark import settings
+from tests.support.spark import largest_share, settings
 
 
 def assert_fair(sources_by_slot: dict, weights: dict) -> None:
@@ -32,10 +33,36 @@ def rows():
 
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
 def test_a_period_is_fair_at_every_slot(quotas):
-    slots = mixing.earliest_deadline_first(quotas)
+    period = islice(mixing.earliest_deadline_first(quotas), sum(quotas))
+    sources = {slot: source for slot, source, _ in period}
     weights = {source: Fraction(quota, sum(quotas)) for source, quota in enumerate(quotas)}
-    assert list(map(len, slots)) == quotas
-    assert_fair({slot: source for source, own in enumerate(slots) for slot in own}, weights)
+    assert Counter(sources.values()) == dict(enumerate(quotas))
+    assert_fair(sources, weights)
+
+
+@given(st.lists(st.integers(1, 300), min_size=1, max_size=12), st.integers(0, 600))
+def test_a_schedule_can_be_entered_at_any_slot(quotas, start):
+    period, served, expected = sum(quotas), [0] * len(quotas), []
+    for slot in range(start + 40):
+        released = [s for s, quota in enumerate(quotas) if served[s] * period // quota <= slot]
+        source = min(released, key=lambda s: -(-(served[s] + 1) * period // quotas[s]))
+        expected.append((slot, source, served[source]))
+        served[source] += 1
+    assert list(islice(mixing.earliest_deadline_first(quotas, start), 40)) == expected[start:]
+
+
+def test_blocks_meet_their_deadlines_after_billions_of_slots():
+    quotas = [3_141_592_653_589_793, 2_718_281_828_459_045, 1_414_213_562_373]
+    for slot, source, block in islice(mixing.earliest_deadline_first(quotas, 10**11), 10_000):
+        weight = Fraction(quotas[source], sum(quotas))
+        assert block / weight < slot + 1 and slot < (block + 1) / weight
+
+
+def test_tasks_fill_one_schedule_between_them(spark):
+    quotas, end = [70_001, 20_011, 9_973, 17], 200_000
+    slots = mixing.fill_slots(spark, quotas, end)
+    assert sorted(slots.collect()) == list(islice(mixing.earliest_deadline_first(quotas), end))
+    assert largest_share(slots.where("slot % 100 = 0")) < 0.5
 
 
 @pytest.mark.parametrize("epochs", [1, 3])
@@ -74,6 +101,15 @@ def test_the_default_damps_the_hot_source_whatever_the_partitions(spark, rows):
     assert after.pop("hot") < 0.8 * before.pop("hot") and after == before
 
 
+def test_sources_that_are_weighted_by_size_are_all_used_in_full(spark):
+    sizes = {"large": 30_011, "middle": 9_973, "small": 7}
+    docs = documents(spark, *((n, "x" * (n - 1), None, source) for source, n in sizes.items()))
+    spans = mixing.schedule_mixture(docs, sizes, block_size=1).where("selected").collect()
+    assert Counter(span.source for span in spans) == sizes
+    shares = {source: Fraction(n, sum(sizes.values())) for source, n in sizes.items()}
+    assert_fair({span.slot: span.source for span in spans}, shares)
+
+
 def test_a_tiny_source_does_not_end_the_mixture(spark):
     docs = documents(spark, (1, "x" * 39_999, None, "large"), (2, "", None, "tiny"))
     schedule = mixing.schedule_mixture(docs, {"large": 1, "tiny": 1e-9}, block_size=1)
@@ -85,6 +121,11 @@ def test_without_any_weight_nothing_is_selected(spark):
     assert values(schedule, "doc_id", "weight", "slot", "selected") == [(1, 0, None, False)]
 
 
+def test_many_small_sources_are_all_mixed(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'text' AS text", "string(id) AS source")
+    assert sorted(values(mixing.schedule_mixture(docs), "slot")) == list(range(12_000))
+
+
 def test_the_sample_is_mixed_fairly(spark, sample_dir):
     spans = queries.source_mixture(spark, sample_dir).collect()
     assert len({span.doc_id for span in spans}) == queries.documents(spark, sample_dir).count()
