@@ -16,6 +16,7 @@ _ARRIVAL = record(source=INT, major=LONG, minor=LONG)
 
 # Rows that were loaded rather than merged have no arrivals, and so come before every message.
 ARRIVALS = record(first_arrival=_ARRIVAL, last_arrival=_ARRIVAL)
+ARRIVAL_DIGITS = 20 * len(_ARRIVAL)
 
 
 class ArrivalOrder(Enum):
@@ -41,6 +42,12 @@ def as_arrivals(
     )
 
 
+def arrival_digits(arrival: str) -> str:
+    """SQL for an arrival as digits that sort as it does, for stores without structured values."""
+    parts = (f"lpad(string({arrival}.{name} + {2**63}), 20, '0')" for name in _ARRIVAL.names)
+    return f"nvl(concat({', '.join(parts)}), '0')"
+
+
 def upsert(kind: EventKind, arrivals: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One merged row per key, with its `action` and its number of `messages`.
 

@@ -4,7 +4,7 @@ The statements are standard SQL with `MERGE`, which PostgreSQL has from version
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
@@ -14,12 +14,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
+from skytally.operators.upsert import ARRIVAL_DIGITS, ARRIVALS, arrival_digits
 from skytally.schemas import FORECAST, READING, TEXT, TEXT_LIMITS, TIME, EventKind, outside_name
 from skytally.session import is_local, staged
 
 URL_SETTING = "spark.skytally.jdbc.url"
 
 _STAGING_ATTEMPTS = 3
+_ARRIVAL_COLUMNS = [
+    f""""{name}" VARCHAR({ARRIVAL_DIGITS}) DEFAULT '0' NOT NULL""" for name in ARRIVALS.names
+]
 
 # A trial database needs no log in the working directory and need not survive a power cut.
 _DERBY_SETTINGS = {
@@ -53,6 +57,7 @@ class Database:
         columns = [
             *(f"{self._definition(column)} NOT NULL" for column in kind.fields),
             self._definition(kind.schema["created_at"]),
+            *_ARRIVAL_COLUMNS,
             'CHECK ("humidity" BETWEEN 0 AND 100)',
         ]
         key = ", ".join(map(_quoted, kind.key))
@@ -69,6 +74,9 @@ class Database:
 
         `rows` must be valid and have distinct keys. They are written to a staging table in
         parallel, and one statement merges that, so they take effect together or not at all.
+
+        A stored row remembers its first and last arrival, as in `upsert`, so batches may come in
+        any order. Rows without arrivals come before every message.
         """
         same_key = [f"t.{_quoted(name)} = s.{_quoted(name)}" for name in kind.key]
         # Lengths are compared too, for databases that ignore trailing spaces.
@@ -77,9 +85,12 @@ class Database:
             for name in kind.key
             if name in TEXT_LIMITS
         ]
-        changes = ", ".join(f"{name} = s.{name}" for name in map(_quoted, kind.replaced))
-        columns = [_quoted(name) for name in kind.schema.names]
-        outgoing = rows.select(*kind.schema.names).toDF(*map(outside_name, kind.schema.names))
+        first, last = ARRIVALS.names
+        changes = f"{_taken_if('<', first, kind.fixed)}, {_taken_if('>=', last, kind.replaced)}"
+        names = [*kind.schema.names, first, last]
+        columns = [_quoted(name) for name in names]
+        arrivals = [arrival_digits(n) if n in rows.columns else "'0'" for n in (first, last)]
+        outgoing = rows.selectExpr(*kind.schema.names, *arrivals).toDF(*map(outside_name, names))
         with self._staging_table(kind) as staging:
             self._fill(staging, outgoing)
             self._execute(
@@ -132,7 +143,8 @@ class Database:
     def _staging_table(self, kind: EventKind) -> Iterator[str]:
         """The name of a new table without constraints, which lasts for a `with` block."""
         name = f"{kind.table}_{uuid.uuid4().hex}"
-        self._execute(f"CREATE TABLE {name} ({', '.join(map(self._definition, kind.schema))})")
+        columns = [*map(self._definition, kind.schema), *_ARRIVAL_COLUMNS]
+        self._execute(f"CREATE TABLE {name} ({', '.join(columns)})")
         try:
             yield name
         finally:
@@ -216,6 +228,13 @@ def _quoted(name: str) -> str:
     return f'"{outside_name(name)}"'
 
 
+def _taken_if(comparison: str, arrival: str, columns: Sequence[str]) -> str:
+    """Assignments that take an arrival and its columns from the staged row if it compares so."""
+    wins = f"s.{_quoted(arrival)} {comparison} t.{_quoted(arrival)}"
+    names = map(_quoted, [*columns, arrival])
+    return ", ".join(f"{name} = CASE WHEN {wins} THEN s.{name} ELSE t.{name} END" for name in names)
+
+
 def _recorded_from(day: date) -> str:
     return f""""recorded_at" >= '{day.isoformat()} 00:00:00'""" if day > date.min else "1 = 1"
 

@@ -7,8 +7,9 @@ from datetime import datetime
 import pytest
 
 from skytally import lookups
+from skytally.ingest.constraints import validate_messages
 from skytally.ingest.responses import decode_responses, response_messages
-from skytally.plans.database_sync import load_database
+from skytally.plans.database_sync import load_database, sync_database
 from skytally.plans.inputs import ReportInputs
 from skytally.schemas import FORECAST, MESSAGES, READING
 from skytally.sources.database import embedded_database
@@ -51,6 +52,18 @@ def test_the_consumer_merges_into_a_database(spark, database, tmp_path):
     assert WeatherStore(spark, str(tmp_path / "job")).quarantine.rows().count() == 1
 
 
+def test_the_later_offset_wins_whichever_batch_brings_it(spark, database):
+    load_database(database, readings_of(spark), build.forecasts_of(spark))
+    observed, predicted = reading(), build.forecast()
+    for offset in (10, 100, 9, 10):
+        moved = on_wire(observed, city=f"Town {offset}", temperature_f=offset)
+        resent = on_wire(predicted, event_id=str(offset), humidity=offset)
+        batch = [message(offset, moved), message(offset, resent, FORECAST.topic)]
+        sync_database(database, validate_messages(build.messages_of(spark, *batch)))
+    assert values(database.readings(), "city", "temperature_f") == [("Town 9", 100)]
+    assert values(database.forecasts(), "event_id", "humidity") == [("9", 100)]
+
+
 def test_rows_that_a_retried_task_staged_twice_are_merged_once(spark, database, monkeypatch):
     rows = readings_of(spark, reading())
     writer = type(rows.write)
