@@ -111,15 +111,29 @@ def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.25
     return lettered.where(_verdict(profiles).score >= min_score) if profiles.languages else lettered
 
 
-def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text in ascending order, and how often each occurs."""
-    codes = _letters_or_blank()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)]
-    is_letter = codes != _BLANK
-    chars = codes[is_letter | np.append(True, is_letter[:-1])].astype(np.int64)
-    in_word = chars != _BLANK
-    pairs = chars[:-1] << _CHARACTER_BITS | chars[1:]
-    triples = (pairs[:-1] << _CHARACTER_BITS | chars[2:])[in_word[1:-1]]
-    return np.unique(np.concatenate([chars[in_word], pairs, triples]), return_counts=True)
+def count_grams(text: str, stretch: int = 2**16) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a whole text in ascending order, and how often each occurs.
+
+    Counting takes about 90 bytes per character, so it goes through `stretch` characters at a time.
+    """
+    padded = f" {text.lower()} "
+    grams, counts = _count_inside(padded[: stretch + 2])
+    for start in range(stretch, len(padded) - 2, stretch):
+        more_grams, more_counts = _count_inside(padded[start : start + stretch + 2])
+        grams, places = np.unique(np.append(grams, more_grams), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+    return grams, counts
+
+
+def _count_inside(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams at each letter. The first and last character serve only as neighbours."""
+    chars = _letters_or_blank()[np.frombuffer(text.encode("utf-32-le"), np.uint32)].astype(np.int64)
+    at = np.flatnonzero(chars[1:-1] != _BLANK)
+    before, letters, after = chars[at], chars[1:][at], chars[2:][at]
+    pairs = before << _CHARACTER_BITS | letters
+    endings = letters[after == _BLANK] << _CHARACTER_BITS | _BLANK
+    triples = pairs << _CHARACTER_BITS | after
+    return np.unique(np.concatenate([letters, pairs, endings, triples]), return_counts=True)
 
 
 def _verdict(profiles: Profiles) -> Column:

@@ -1,10 +1,13 @@
 """Rank-order profiles against a plain version, and their accuracy on held-out documents."""
 
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from skytally.llm import language, queries
 from tests.llm.corpus import documents
@@ -17,10 +20,15 @@ LESSONS = {
 }
 
 
-def plain_profile(text: str, size: int) -> list[str]:
+def plain_counts(text: str) -> Counter:
     padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
     grams = Counter(w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del grams[" "]
+    return grams
+
+
+def plain_profile(text: str, size: int) -> list[str]:
+    grams = plain_counts(text)
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:size]
 
 
@@ -42,6 +50,28 @@ def test_the_score_is_the_out_of_place_distance(lessons, text):
     assert profiles.identify(text) == (best, pytest.approx(scores[best]))
 
 
+@settings(deadline=None)
+@given(st.text("abÉß𝔘字  \n1,"), st.integers(1, 9))
+def test_counts_do_not_depend_on_where_a_text_is_cut(text, stretch):
+    expected = {
+        sum(ord(char) << 21 * place for place, char in enumerate(reversed(gram))): count
+        for gram, count in plain_counts(text).items()
+    }
+    assert list(zip(*language.count_grams(text, stretch))) == sorted(expected.items())
+
+
+def test_a_very_long_text_is_counted_in_little_memory():
+    text = "the garden " * 500_000
+    _, once = language.count_grams("the garden")
+    tracemalloc.start()
+    try:
+        _, counts = language.count_grams(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(counts) == list(500_000 * once) and peak < 4 * len(text)
+
+
 def test_odd_rows_are_identified_and_unknown_scripts_are_rejected(spark, lessons):
     late = "the garden " * 300 + "die Kinder spielen " * 3000
     rows = [(1, None), (2, ""), (3, "12 + 3"), (4, "Погода хорошая"), (5, late, "en"), (5, late)]
