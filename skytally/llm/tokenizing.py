@@ -2,6 +2,8 @@
 
 import json
 import re
+import string
+from collections.abc import Iterator
 from functools import cache, cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -20,6 +22,10 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Beyond Latin, Greek, Cyrillic and punctuation, regex engines may know different letters.
 _UNSETTLED = "[^\0-\u052f\u2000-\u206f]"
+# Characters that every engine takes for letters (Latin, Greek, Cyrillic, kana, Han, Hangul), and
+# some that none does. A token never has one of the latter after one of the former.
+_LETTER = "[A-Za-zα-ωА-яぁ-ゖァ-ヺ一-龥가-힣]"
+_NON_LETTERS = f"{string.whitespace}{string.digits}{string.punctuation}、。，！？"
 
 
 class BatchEncoder:
@@ -28,10 +34,14 @@ class BatchEncoder:
     A byte-level BPE never merges across the space that begins a word. Texts are cut there, and only
     the distinct words of a batch are tokenized, by `tiktoken` on the same vocabulary wherever that
     is sure to agree. This is several times faster. Any other tokenizer gets the texts whole.
+
+    A call takes some 200 bytes per token, so a text that runs on without a space is also cut where
+    a run of letters ends, about every `stretch` characters.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, stretch: int = 2**14):
         self._path = path
+        self._stretch = stretch
         self._ranked = None
         settings = json.loads(Path(path).read_bytes())
         if _is_plain_bpe(settings):
@@ -39,6 +49,8 @@ class BatchEncoder:
             vocabulary = settings["model"]["vocab"] | added
             self._ranked = _by_rank(settings["model"]["vocab"])
             self._needs_tokenizer = re.compile("|".join([_UNSETTLED, *map(re.escape, added)]))
+            endings = "".join(c for c in _NON_LETTERS if c not in "".join(added))
+            self._after_letters = re.compile(f"(?<={_LETTER})[{re.escape(endings)}]")
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
@@ -70,10 +82,18 @@ class BatchEncoder:
         can_follow = _begins_word(data)[borders[:-1]] & (np.diff(borders) > 1)
         can_follow[::_WORDS_PER_CALL] = False
         lines = _strings(data, borders[np.append(~can_follow, True)])
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines.to_pylist())), np.int32)
+        stretches = chain.from_iterable(map(self._stretches, lines.to_pylist()))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, stretches)), np.int32)
         token_borders = np.append(0, np.cumsum(self._token_bytes[ids]))
         return pa.LargeListArray.from_arrays(np.searchsorted(token_borders, borders), ids)
 
+    def _stretches(self, text: str) -> Iterator[str]:
+        start = 0
+        while cut := self._after_letters.search(text, start + self._stretch):
+            yield text[start : cut.start()]
+            start = cut.start()
+        yield text[start:]
+
     def _ids(self, text: str) -> list[int]:
         if self._ranked is not None and not self._needs_tokenizer.search(text):
             return self._ranked.encode_ordinary(text)

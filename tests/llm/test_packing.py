@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from skytally.llm import packing, queries
-from skytally.llm.tokenizing import encoder_for
+from skytally.llm.tokenizing import BatchEncoder, encoder_for
 from tests.llm.corpus import documents, prose
 from tests.support.compare import values
 
@@ -37,6 +38,22 @@ def test_a_batch_gets_the_ids_of_its_texts_one_by_one(name, texts):
     assert [part.tolist() for part in np.split(ids, borders[1:-1])] == expected
 
 
+def test_cutting_wherever_letters_end_changes_no_id(ids_of):
+    dice, fragments = Random(3), [*FRAGMENTS, *"ωяのン中한、，！-_<|", "'re", "'ll", "42", "😀"]
+    texts = ["".join(dice.choices(fragments, k=dice.randrange(60))) for _ in range(3000)]
+    ids, borders = BatchEncoder(queries.default_tokenizer(), stretch=1).encode(pa.array(texts))
+    assert [[*part, 0] for part in np.split(ids, borders[1:-1])] == list(map(ids_of, texts))
+
+
+@pytest.mark.parametrize("phrase", ["今日は晴れです。", "😀sun,rain,", "맑음\n"])
+def test_a_long_text_without_spaces_is_tokenized_in_stretches(ids_of, phrase):
+    encoder = BatchEncoder(queries.default_tokenizer(), stretch=100)
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    assert [*encoder.encode(pa.array([phrase * 1000]))[0], 0] == ids_of(phrase * 1000)
+    calls = encoder.tokenizer.encode_batch_fast.call_args_list
+    assert max(len(text) for call in calls for text in call.args[0]) <= 100 + len(phrase)
+
+
 def test_every_character_is_split_as_the_tokenizer_splits_it():
     encoder = encoder_for(queries.default_tokenizer())
     for code in [*range(0x600), *range(0x1F00, 0x2100)]:
