@@ -1,14 +1,21 @@
 """Results as files that read back without loss.
 
-An export is a folder of part files called `<name>.<format>` inside the given output folder.
-Exporting a name again replaces that export and leaves the rest of the output folder alone. Every
-function returns what it wrote, read back under the declared schema.
+Every run writes an export as a new numbered folder of part files::
+
+    <output>/hourly_trends.csv/000001/part-...
+    <output>/hourly_trends.csv/000002/part-...
+
+The highest number that has a `_SUCCESS` file is the current one. A rerun therefore replaces an
+export at once and only if it succeeds, and nothing is overwritten or removed. Writing returns the
+rows as they read back under the declared schema.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from skytally.session import checkpointed
-from skytally.sources.folders import exists
+from skytally.sources.folders import children, exists, locate
+
+_FINISHED = "_SUCCESS"
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "ignoreNullFields": "false"}
 
@@ -34,30 +41,43 @@ _OPTIONS = {
 def export(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Write `rows` as Parquet, as JSON Lines with RFC 3339 times, or as CSV with a header."""
     writing, reading = _OPTIONS[file_format]
-    path = export_path(folder, name, file_format)
-    rows.write.save(path, file_format, "overwrite", **writing)
+    path = _next_revision(rows.sparkSession, export_path(folder, name, file_format))
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.save(path, file_format, **writing)
     return rows.sparkSession.read.load(path, file_format, rows.schema, **reading)
 
 
 def export_if_any(
     rows: DataFrame, folder: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Like `export`, but an empty result writes no file, not even a header.
+    """Like `export`, but an empty result writes no part file, not even a header.
 
-    It still replaces an earlier export, of which only the bare folder then remains.
+    It still replaces an earlier export, by a revision that holds only its `_SUCCESS`.
     """
     rows = checkpointed(rows)
     if not rows.isEmpty():
         return export(rows, folder, name, file_format)
     spark, path = rows.sparkSession, export_path(folder, name, file_format)
-    if exists(spark, path):
-        # A partitioned write starts a file only for a partition that has rows.
-        nothing = spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
-        unmarked = nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unmarked.save(path, file_format, "overwrite")
+    if current_revision(spark, path):
+        file_system, marker = locate(spark, f"{_next_revision(spark, path)}/{_FINISHED}")
+        file_system.create(marker, False).close()
     return rows
 
 
+def current_revision(spark: SparkSession, path: str) -> str | None:
+    """The folder to read of the export at `path`; none if no run, or not the last, wrote a file."""
+    latest = _latest_finished(spark, path)
+    has_files = latest and any(name.startswith("part-") for name in children(spark, latest))
+    return latest if has_files else None
+
+
+def superseded_revisions(spark: SparkSession, path: str) -> list[str]:
+    """The folders that a later run has replaced, which a retention policy may expire."""
+    latest = _latest_finished(spark, path)
+    revisions = list(_revisions(spark, path).values())
+    return revisions[: revisions.index(latest)] if latest else []
+
+
 def first_rows(written: DataFrame, count: int) -> list[Row]:
     """The first rows of what `export` returned, in the order in which they were written."""
     place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
@@ -65,5 +85,20 @@ def first_rows(written: DataFrame, count: int) -> list[Row]:
 
 
 def export_path(folder: str, name: str, file_format: str) -> str:
-    """Where an export lies."""
+    """Where the revisions of an export lie."""
     return f"{folder}/{name}.{file_format}"
+
+
+def _revisions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of each revision, finished or not, oldest first."""
+    names = sorted(filter(str.isdecimal, children(spark, path)), key=int)
+    return {int(name): f"{path}/{name}" for name in names}
+
+
+def _latest_finished(spark: SparkSession, path: str) -> str | None:
+    newest_first = reversed(_revisions(spark, path).values())
+    return next((folder for folder in newest_first if exists(spark, f"{folder}/{_FINISHED}")), None)
+
+
+def _next_revision(spark: SparkSession, path: str) -> str:
+    return f"{path}/{max(_revisions(spark, path), default=0) + 1:06d}"

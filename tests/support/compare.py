@@ -5,6 +5,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from skytally.sources.exports import current_revision
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -46,3 +49,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     # Dates are compared as text, because Python has none before the year 1.
     columns = [c.cast(pa.string()) if pa.types.is_date(c.type) else c for c in table.columns]
     return sorted(zip(*(column.to_pylist() for column in columns)), key=exact_values_first)
+
+
+def exported(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of an export, as another program would read them."""
+    return spark.read.load(current_revision(spark, path), Path(path).suffix[1:])

@@ -17,7 +17,7 @@ from skytally.streaming.hourly_trends import HourlyTrends
 from skytally.streaming.job import StreamJob
 from skytally.streaming.rain_spells import RainSpells
 from tests.support import builders as build
-from tests.support.compare import assert_same_rows, run_sql, values
+from tests.support.compare import assert_same_rows, exported, run_sql, values
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def test_load_produce_consume_and_analyse(spark, data, tmp_path, capsys):
     stored = WeatherStore(spark, f"{tmp_path}/store").readings().count()
     added = sum(values(HourlyTrends(spark, f"{tmp_path}/hourly").result(), "sample_count"))
     assert added > 0 and stored == DataFolder(spark, data).readings().count() + added
-    assert not spark.read.parquet(f"{tmp_path}/out/hourly_trends.parquet").isEmpty()
+    assert not exported(spark, f"{tmp_path}/out/hourly_trends.parquet").isEmpty()
 
 
 def test_produce_from_json_lines_and_a_configuration_file(spark, tmp_path):
@@ -67,7 +67,7 @@ def test_track_and_query_agree(spark, data, tmp_path):
     run(f"track rain --data {data} --folder {tmp_path}/rain --once")
     run(f"query stream_rain_spells --data {data} --output {tmp_path}")
     tracked = RainSpells(spark, f"{tmp_path}/rain").result().collect()
-    queried = spark.read.parquet(f"{tmp_path}/stream_rain_spells.parquet").collect()
+    queried = exported(spark, f"{tmp_path}/stream_rain_spells.parquet").collect()
     assert tracked and sorted(tracked) == sorted(queried)
 
 
@@ -86,7 +86,7 @@ def test_merge_export_and_report(spark, awkward_dir, tmp_path):
 
 def test_backfill(spark, awkward_dir, tmp_path):
     run(f"backfill --data {awkward_dir} --folder {tmp_path} --as-of {build.NOW.isoformat()}")
-    found = spark.read.parquet(f"{tmp_path}/forecast_accuracy.parquet").toArrow()
+    found = exported(spark, f"{tmp_path}/forecast_accuracy.parquet").toArrow()
     assert_same_rows(found, run_sql(awkward_dir, sql_definition("response_accuracy")))
 
 

@@ -18,7 +18,7 @@ from skytally.schemas import FORECAST, GEOCODE_RESPONSES, PRODUCER_RUNS, READING
 from skytally.sources.landing import DataFolder
 from tests.support import builders as build
 from tests.support.builders import NOW, message, messages_of, response, responses_of, weather_body
-from tests.support.compare import values
+from tests.support.compare import exported, values
 
 
 def decoded(spark, *bodies):
@@ -42,7 +42,7 @@ def test_invalid_configurations_are_reported(spark, tmp_path):
     runs = build.frame(spark, list(map(build.run, range(3), configs)), PRODUCER_RUNS)
     found = startup.read_configurations(runs, str(tmp_path))
     assert sorted(map(tuple, found.collect())) == [(0, 0, "", "", 30), (0, 1, " A", "", 30)]
-    report = spark.read.parquet(str(tmp_path / "invalid_configurations.parquet"))
+    report = exported(spark, str(tmp_path / "invalid_configurations.parquet"))
     assert sorted(values(report, "run_id", "detail")) == [
         (1, "$.update_interval_minutes is not a 64-bit integer"),
         (2, "not a complete JSON object"),
@@ -66,7 +66,7 @@ def test_namesakes_share_coordinates_and_failures_are_reported(spark, tmp_path):
     assert sorted(values(found, "state", "lat", "lon")) == [("ME", 1, 2), ("OR", 1, 2)]
 
     def reasons(report):
-        rows = spark.read.parquet(f"{tmp_path}/{report}.parquet")
+        rows = exported(spark, f"{tmp_path}/{report}.parquet")
         return sorted(values(rows, "run_id", "reason"))
 
     assert reasons("unresolved_locations") == [(1, "no_results"), (2, "no_response")]

@@ -21,7 +21,7 @@ from skytally.schemas import DOUBLE, TEXT, record
 from skytally.session import small_table
 from skytally.sources.landing import DataFolder
 from tests.support.builders import NOW, ago, forecast, forecasts_of, reading, readings_of
-from tests.support.compare import assert_same_rows, run_sql, values
+from tests.support.compare import assert_same_rows, exported, run_sql, values
 
 SPLIT = predictions.HELD_OUT_FROM
 
@@ -212,5 +212,5 @@ def test_every_feed_of_the_sample_is_scored(spark, sample_dir):
 def test_a_model_reports_its_held_out_errors(spark, sample_dir, tmp_path, query, figure, to_beat):
     with patch.object(predictions, "scratch_folder", return_value=str(tmp_path)):
         query(spark, sample_dir)
-    (errors,) = spark.read.json(f"{tmp_path}/held_out_errors.json").collect()
+    (errors,) = exported(spark, f"{tmp_path}/held_out_errors.json").collect()
     assert 0 < errors[figure] < errors[to_beat]

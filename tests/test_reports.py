@@ -6,10 +6,13 @@ import logging
 from dataclasses import replace
 from datetime import datetime
 from io import StringIO
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from skytally.plans.analysis_suite import run_analysis_suite
 from skytally.plans.analytics_export import export_trends_csv, run_analytics_export
@@ -19,7 +22,7 @@ from skytally.queries import reports
 from skytally.queries.definitions import sql_definition
 from skytally.schemas import DOUBLE, LONG, TEXT, TIME, record
 from skytally.session import scratch_folder, small_table
-from skytally.sources.exports import export
+from skytally.sources.exports import current_revision, export, export_if_any, superseded_revisions
 from skytally.sources.landing import DataFolder
 from tests.support.awkward import HOT
 from tests.support.builders import NOW, reading, readings_of
@@ -44,6 +47,14 @@ def size_of(awkward_dir):
     return lambda name: run_sql(awkward_dir, sql_definition(name)).num_rows
 
 
+def current_parts(spark, path):
+    return sorted(Path(current_revision(spark, str(path))).glob("part-*"))
+
+
+def contents(folder):
+    return {file: file.read_bytes() for file in folder.rglob("*") if file.is_file()}
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(',"\\\r\n\t #é𝔘a\0') | st.none(), min_size=100, max_size=150))
@@ -61,7 +72,7 @@ def test_exports_read_back_without_loss(spark, file_format, names):
 def test_json_has_plain_numbers_rfc3339_times_and_explicit_nulls(spark, tmp_path):
     table = small_table(spark, [(1.5, NOW, None)], record(x=DOUBLE, at=TIME, gap=LONG))
     export(table, str(tmp_path), "one", "json")
-    text = "".join(part.read_text() for part in tmp_path.glob("one.json/part-*"))
+    text = "".join(part.read_text() for part in current_parts(spark, tmp_path / "one.json"))
     assert json.loads(text) == {"x": 1.5, "at": "2024-02-15T06:00:00.000000Z", "gap": None}
 
 
@@ -69,7 +80,7 @@ def test_the_trends_csv_is_standard_and_replaces_only_itself(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     export_trends_csv(readings_of(spark, reading(city="Earlier")), NOW, str(tmp_path))
     export_trends_csv(readings_of(spark, reading(NOW, -0.5, city='A, "B"')), NOW, str(tmp_path))
-    (part,) = tmp_path.glob("hourly_trends.csv/part-*")
+    (part,) = current_parts(spark, tmp_path / "hourly_trends.csv")
     assert list(csv.reader(part.read_text().splitlines())) == [
         "City,State,Timestamp,AvgTemp,MaxTemp,MinTemp,TempVariance,SampleCount".split(","),
         ['A, "B"', "CA", "2024-02-15 06:00:00", "-0.50", "-0.50", "-0.50", "0.00", "1"],
@@ -77,6 +88,31 @@ def test_the_trends_csv_is_standard_and_replaces_only_itself(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_rerun_leaves_the_earlier_export_current(spark, tmp_path):
+    path = f"{tmp_path}/ids.parquet"
+    earlier = export(spark.range(3), str(tmp_path), "ids")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        export(spark.range(1).selectExpr("int(raise_error('lost')) AS id"), str(tmp_path), "ids")
+    assert spark.read.parquet(current_revision(spark, path)).count() == 3
+    assert superseded_revisions(spark, path) == []
+
+    export(earlier.where("id > 0"), str(tmp_path), "ids")
+    assert spark.read.parquet(current_revision(spark, path)).count() == 2
+    assert superseded_revisions(spark, path) == [f"{path}/000001", f"{path}/000002"]
+
+
+def test_reruns_change_no_file_that_was_there_before(spark, tmp_path):
+    path = tmp_path / "ids.csv"
+    export(spark.range(3), str(tmp_path), "ids", "csv")
+    (path / "notes.txt").write_text("keep me")
+    for rows in (2, 0, 0, 1):
+        before = contents(tmp_path)
+        assert export_if_any(spark.range(rows), str(tmp_path), "ids", "csv").count() == rows
+        assert contents(tmp_path).items() >= before.items()
+        assert (current_revision(spark, str(path)) is None) == (rows == 0)
+    assert current_revision(spark, str(path)) == f"{path}/000004"
+
+
 def test_the_suite_stores_all_analyses(spark, awkward_dir, size_of):
     manifest = reports.analysis_suite_run(spark, awkward_dir).collect()
     assert "".join(str(row.section) for row in manifest) == "111122222333444556677"
@@ -123,14 +159,15 @@ def test_the_report_is_complete_and_a_later_one_replaces_it(inputs, size_of, tmp
     for name, _, status, rows in manifest:
         assert (status, rows) == ("written", size_of(DEFINED_AS.get(name, name))), name
 
-    parts = sorted(tmp_path.glob("hourly_trends.csv/part-*"))
+    parts = current_parts(spark, tmp_path / "hourly_trends.csv")
     hours = [row["hour"] for part in parts for row in csv.DictReader(StringIO(part.read_text()))]
     assert hours and hours == sorted(hours, reverse=True)
 
     (tmp_path / "notes.txt").write_text("keep me")
     run_chart_report(replace(inputs, as_of=datetime(2030, 1, 1)), str(tmp_path), *HOT)
-    left = {file.relative_to(tmp_path).parts[0] for file in tmp_path.rglob("*") if file.is_file()}
-    assert left == {"notes.txt", "summary_report.json"}
+    left = {path.name for path in tmp_path.iterdir() if current_revision(spark, str(path))}
+    assert left == {"summary_report.json"}
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_the_report_writes_nothing_for_empty_results(inputs, tmp_path):
