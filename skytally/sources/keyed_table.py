@@ -19,6 +19,7 @@ from functools import lru_cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skytally.operators.sieve import anti_join, semi_join
 from skytally.schemas import DATE, LOCATION, LONG, record
 from skytally.sources.folders import children
 
@@ -72,6 +73,7 @@ class KeyedTable:
         # A finished folder never changes, so it is looked into only once.
         self._entries: dict[str, list[str]] = {}
         self._scan_partitioned = lru_cache(lambda part: self._scan([part]))
+        self._count_retired = lru_cache(lambda *folders: self._half(folders, retired=True).count())
 
     def is_created(self) -> bool:
         """Whether anything, even no rows, has been written."""
@@ -81,8 +83,9 @@ class KeyedTable:
         """The current rows, with their dates and revision."""
         folders = self._live_folders()
         rows = self._half(folders, retired=False)
-        if any("retired=true" in self._entries[folder] for folder in folders):
-            rows = rows.join(self._half(folders, retired=True), self._identity, "left_anti")
+        if retiring := [folder for folder in folders if "retired=true" in self._entries[folder]]:
+            retired = self._half(retiring, retired=True).select(*self._identity)
+            rows = anti_join(rows, retired, self._count_retired(*retiring))
         return rows
 
     def rows(self) -> DataFrame:
@@ -101,13 +104,7 @@ class KeyedTable:
         """
         if not self.is_created():
             return self.read()
-        days = {day for (day,) in others.selectExpr(f"unix_date({date})").distinct().collect()}
-        days.discard(None)
-        rows = self.read().where(_is_among(column, days))
-        if column not in self._partitions:
-            nearby = {day + step for day in days for step in (-1, 0, 1)}
-            rows = rows.where(_is_among("filed_date", nearby))
-        return rows
+        return self._on_days(column, _rows_per_day(others, date))
 
     def since(self, others: DataFrame, date: str) -> DataFrame:
         """The current rows whose key date is not before the first SQL `date` over `others`."""
@@ -117,9 +114,10 @@ class KeyedTable:
         return self.read().where("false" if day is None else f"key_date >= {_date_literal(day)}")
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of the given keys."""
-        candidates = self.on_dates("key_date", keys, self._dates["key_date"])
-        return candidates.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        """The current rows that have one of the given keys. Hardly any others are shuffled."""
+        per_day = _rows_per_day(keys, self._dates["key_date"]) if self.is_created() else {}
+        candidates = self._on_days("key_date", per_day)
+        return semi_join(candidates, keys.select(*self.key), sum(per_day.values()))
 
     def changes(self, label: str) -> DataFrame:
         """The rows that a change set added and, marked as `retired`, those that it replaced."""
@@ -163,6 +161,14 @@ class KeyedTable:
         replaced = [name for name in self._folders() if name < latest and name not in live]
         return [f"{self.path}/{name}" for name in replaced]
 
+    def _on_days(self, column: str, wanted: Iterable[int | None]) -> DataFrame:
+        days = {day for day in wanted if day is not None}
+        rows = self.read().where(_is_among(column, days))
+        if column not in self._partitions:
+            nearby = {day + step for day in days for step in (-1, 0, 1)}
+            rows = rows.where(_is_among("filed_date", nearby))
+        return rows
+
     def _fold(self) -> bool:
         """Fold the latest folders into one, if enough of them are of one level."""
         latest = self._live_folders()[-(self.fold_after or 0) :]
@@ -255,6 +261,10 @@ def _both(added: DataFrame, retired: DataFrame) -> DataFrame:
     return marked.unionByName(retired.selectExpr("*", "true AS retired"))
 
 
+def _rows_per_day(rows: DataFrame, date: str) -> dict[int | None, int]:
+    return dict(rows.selectExpr(f"unix_date({date}) AS day").groupBy("day").count().collect())
+
+
 def _is_among(column: str, days: Iterable[int]) -> str:
     wanted = ", ".join(map(_date_literal, sorted(days)))
     return f"{column} IN ({wanted})" if wanted else "false"

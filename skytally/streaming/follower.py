@@ -42,6 +42,10 @@ class ReadingsFollower(TableJob):
     def result(self) -> DataFrame:
         """The result as it stands."""
 
+    def start_from(self, readings: KeyedTable, label: str) -> None:
+        """Derive the first result from all readings that are stored already."""
+        self.follow(readings, readings.read(), label)
+
     def narrow(self, stream: DataFrame) -> DataFrame:
         """The columns that the result depends on."""
         return stream.select(*self._landed.schema.names)

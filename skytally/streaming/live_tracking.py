@@ -70,9 +70,7 @@ class LiveTracking(TableJob):
         """Derive the outputs from the stored history if that is still to do, then take messages."""
         readings = self._readings
         new = [follower for follower in self._followers.values() if not follower.table.is_created()]
-        run_together(
-            self.store.spark, [partial(f.follow, readings, readings.read(), "history") for f in new]
-        )
+        run_together(self.store.spark, [partial(f.start_from, readings, "history") for f in new])
         return super().writer(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -44,19 +44,27 @@ class RapidChanges(ReadingsFollower):
 
     def follow(self, readings: KeyedTable, changed: DataFrame, label: str) -> None:
         """Tally the touched days again, and link them to the days around them."""
-        with staged(_by_day(changed).select(*_LOCATION_DAY).distinct()) as touched:
+        with staged(_days_of(changed)) as touched:
             whole_days = readings_in(readings, touched, changed, day_start)
-            with (
-                staged(whole_days.select(*LOCATION, *_POINT.names)) as affected,
-                staged(self._on_or_next_after(touched)) as stored,
-            ):
-                revised = self._link(self._summarise(affected), stored, touched)
-                self.table.commit(label, revised, stored)
+            with staged(whole_days.select(*LOCATION, *_POINT.names)) as affected:
+                self._revise(affected, touched, label)
+
+    def start_from(self, readings: KeyedTable, label: str) -> None:
+        """Tally every day. That takes all readings, so they need not be picked out and copied."""
+        history = readings.read()
+        with staged(_days_of(history)) as touched:
+            self._revise(history, touched, label)
 
     def result(self) -> DataFrame:
         """The days with a rapid change: `rises`, `falls` and the rounded `fastest_rate`."""
         return self.table.rows().where("rises + falls > 0").select(*_LOCATION_DAY, *_TALLY.names)
 
+    def _revise(self, affected: DataFrame, touched: DataFrame, label: str) -> None:
+        """Store the `touched` days, given all their readings, and the days that follow them."""
+        with staged(self._on_or_next_after(touched)) as stored:
+            revised = self._link(self._summarise(affected), stored, touched)
+            self.table.commit(label, revised, stored)
+
     def _on_or_next_after(self, touched: DataFrame) -> DataFrame:
         """The stored days that are touched, or are the first after a touched one."""
         wanted = touched.selectExpr("city AS of_city", "state AS of_state", "day AS touched")
@@ -119,3 +127,7 @@ class RapidChanges(ReadingsFollower):
 
 def _by_day(readings: DataFrame) -> DataFrame:
     return readings.select("*", *named(day=day_start("recorded_at")))
+
+
+def _days_of(readings: DataFrame) -> DataFrame:
+    return _by_day(readings).select(*_LOCATION_DAY).distinct()

@@ -1,5 +1,6 @@
 """Changing session settings for a moment, and looking at plans."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -45,3 +46,9 @@ def largest_share(rows: DataFrame) -> float:
     """The share of the rows that comes out of the fullest task."""
     tasks = Counter(rows.selectExpr("spark_partition_id()").collect())
     return max(tasks.values()) / tasks.total()
+
+
+def shuffled_rows(rows: DataFrame) -> float:
+    """How many rows the largest shuffle takes that computing `rows` needs."""
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", final_plan(rows))
+    return max(map(float, counts), default=0)
