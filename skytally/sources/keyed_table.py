@@ -19,6 +19,7 @@ from functools import lru_cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skytally.functions import named
 from skytally.operators.sieve import anti_join, semi_join
 from skytally.schemas import DATE, LOCATION, LONG, record
 from skytally.sources.folders import children
@@ -28,6 +29,11 @@ FOLD_AFTER = 16
 # Nearly all rows of a batch have the same date, and should still be written and read in parallel.
 _CHANGE_PARTS_PER_DAY = 16
 
+# A load goes without a shuffle within these bounds. Extra files are those beyond one a partition.
+_MOST_ROWS_PER_TASK = 10_000_000
+_EXTRA_FILES_PER_TASK = 32
+_ROWS_PER_EXTRA_FILE = 10_000
+
 
 class KeyedTable:
     """A table with a key, for one writer at a time and any number of readers.
@@ -133,7 +139,8 @@ class KeyedTable:
         revision = self._next_revision()
         retired = self._scan([]) if retired is None else retired.selectExpr(*self._stored.names)
         rows = _both(self._stamped(added, revision), retired)
-        self._write(rows, f"{revision:09d}-changes-{label}", ["retired"], _CHANGE_PARTS_PER_DAY)
+        rows = self._by_date(rows, _CHANGE_PARTS_PER_DAY)
+        self._write(rows, f"{revision:09d}-changes-{label}", ["retired"])
         while self._fold():
             pass
 
@@ -148,7 +155,18 @@ class KeyedTable:
     def write_snapshot(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         revision = self._next_revision()
-        self._write(self._stamped(rows, revision), f"{revision:09d}-snapshot", self._partitions, 1)
+        rows = self._by_date(self._stamped(rows, revision))
+        self._write(rows, f"{revision:09d}-snapshot", self._partitions)
+
+    def load(self, rows: DataFrame) -> None:
+        """Like `write_snapshot`, but rows are shuffled only if they do not lie by date already.
+
+        They are scanned once more to find that out, so they should come from files.
+        """
+        revision = self._next_revision()
+        rows = self._stamped(rows, revision)
+        rows = rows if self._lie_by_date(rows) else self._by_date(rows)
+        self._write(rows, f"{revision:09d}-snapshot", self._partitions)
 
     def compact(self) -> None:
         """Write the current rows as a new snapshot."""
@@ -181,7 +199,7 @@ class KeyedTable:
             retired.join(added, self._identity, "left_anti"),
         )
         name = f"{self._next_revision():09d}-fold-{levels.pop() + 1}-{_first_revision(latest[0])}"
-        self._write(rows, name, ["retired", *self._partitions], 1)
+        self._write(self._by_date(rows), name, ["retired", *self._partitions])
         return True
 
     def _folders(self) -> list[str]:
@@ -226,15 +244,38 @@ class KeyedTable:
         dates = [f"{date} AS {name}" for name, date in self._dates.items()]
         return rows.to(self.schema).selectExpr("*", f"{revision}L AS revision", *dates)
 
-    def _write(self, rows: DataFrame, folder: str, partitions: list[str], day_parts: int) -> None:
-        """Write files that each hold few dates. Adaptive execution splits a large part further."""
+    def _lie_by_date(self, rows: DataFrame) -> bool:
+        """Whether several tasks hold the rows, and would leave few files if each wrote its own."""
+        tasks, total, fullest, extra_files = (
+            rows.select(*self._partitions, *named(task="spark_partition_id()"))
+            .groupBy("task", *self._partitions)
+            .agg(*named(in_file="count(*)"))
+            .select("*", *named(in_task="sum(in_file) OVER (PARTITION BY task)"))
+            .selectExpr(
+                "count(DISTINCT task)",
+                "sum(in_file)",
+                "max(in_task)",
+                f"count(*) - count(DISTINCT {', '.join(self._partitions)})",
+            )
+            .first()
+        )
+        if tasks < 2 or fullest > _MOST_ROWS_PER_TASK:
+            return False
+        return extra_files <= min(tasks * _EXTRA_FILES_PER_TASK, total / _ROWS_PER_EXTRA_FILE)
+
+    def _by_date(self, rows: DataFrame, day_parts: int = 1) -> DataFrame:
+        """Give each task few dates. Adaptive execution splits a large part further."""
+        return (
+            rows.selectExpr("*", f"pmod(hash({', '.join(self.key)}), {day_parts}) AS part")
+            .hint("rebalance", self._partitions[0], "part")
+            .drop("part")
+        )
+
+    def _write(self, rows: DataFrame, folder: str, partitions: list[str]) -> None:
         date = self._partitions[0]
         by_location = [name for name in LOCATION if name in self.schema.names]
         (
-            rows.selectExpr("*", f"pmod(hash({', '.join(self.key)}), {day_parts}) AS part")
-            .hint("rebalance", date, "part")
-            .drop("part")
-            .sortWithinPartitions(*dict.fromkeys([*partitions, date, *by_location, *self.key]))
+            rows.sortWithinPartitions(*dict.fromkeys([*partitions, date, *by_location, *self.key]))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{folder}", partitionBy=partitions)
         )

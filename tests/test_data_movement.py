@@ -1,5 +1,7 @@
 """Stored history is neither shuffled nor copied without need."""
 
+from pathlib import Path
+
 import pytest
 
 from skytally.operators import sieve
@@ -57,3 +59,31 @@ def test_live_tracking_starts_without_a_copy_of_the_history(spark, tmp_path, mon
     job.writer(data.stream("topic_messages"))
     assert values(job.outputs()["rapid_changes"], "rises", "falls") == [(50, 50)]
     assert sum(copied) == 1
+
+
+def history_in_four_tasks(spark, days_ago):
+    alike = readings_of(spark, reading()).withColumnsRenamed({"recorded_at": "latest"})
+    numbers = spark.range(0, 40_000, 1, 4).toDF("n")
+    return numbers.crossJoin(alike.hint("broadcast")).selectExpr(
+        "* EXCEPT (event_id)",
+        "string(n) AS event_id",
+        f"latest - make_dt_interval({days_ago}) AS recorded_at",
+    )
+
+
+def test_history_in_order_of_time_is_written_by_the_tasks_that_read_it(spark, tmp_path):
+    store = WeatherStore(spark, str(tmp_path))
+    load_table(store, READING, history_in_four_tasks(spark, "n DIV 20000"))
+    placed = store.readings().selectExpr(
+        "int(event_id) DIV 10000 AS read_by",
+        "int(regexp_extract(input_file_name(), '/part-([0-9]+)-')) AS written_by",
+    )
+    counts = placed.groupBy("read_by", "written_by").count()
+    assert sorted(counts.collect()) == [(task, task, 10_000) for task in range(4)]
+
+
+def test_history_in_no_order_is_still_gathered_into_one_file_a_day(spark, tmp_path):
+    store = WeatherStore(spark, str(tmp_path))
+    load_table(store, READING, history_in_four_tasks(spark, "n % 10"))
+    assert len(list(Path(store.path).rglob("*.parquet"))) == 10
+    assert store.readings().count() == 40_000
